@@ -1,5 +1,7 @@
 """Yearly economic figures per area, delivered as CSV files that later issues revise."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from ridgeway.functions.sql import exprs, literal
@@ -22,9 +24,12 @@ FIGURES = tuple(name for name in HEADERS if name != "year")
 _IS_YEAR = "coalesce(row_key RLIKE " + literal(r"\A[0-9]{4}\z") + ", false)"
 
 
-def parse(files: DataFrame) -> DataFrame:
-    """Every record of the deliveries, typed; `reason` is set on the rejected ones."""
-    return split_records(spread(files), HEADERS)
+def parse(files: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """Every record of the deliveries, typed; `reason` is set on the rejected ones.
+
+    `headers` replaces some of the usual ones.
+    """
+    return split_records(spread(files), {**HEADERS, **(headers or {})})
 
 
 def require_year_keys(records: DataFrame) -> DataFrame:

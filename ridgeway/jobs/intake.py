@@ -19,7 +19,7 @@ def scan_deliveries(spark: SparkSession, source: Input, output: str) -> JobOutpu
 
     Writes `records` and `quarantine`.
     """
-    records = economy.parse(read_deliveries(spark, source))
+    records = economy.parse(read_deliveries(spark, source), source.headers)
     out = JobOutput(spark, output, "scan_deliveries", [source.path], source=source)
     out.tables(
         records=lambda: records.where("reason IS NULL").select("file_id", "line_no", "row_key", *economy.HEADERS),

@@ -29,7 +29,7 @@ def simple_regression(spark: SparkSession, source: Input, output: str, points: i
     Writes `fitted_line`, `coefficients`, `coefficient_tests`, `fit_statistics`, `residual_statistics` and
     `quarantine`.
     """
-    parsed = economy.parse(read_deliveries(spark, source))
+    parsed = economy.parse(read_deliveries(spark, source), source.headers)
     missing = first_match(incomplete_conditions(parsed, ["gnp", "employed"]))
     judged = parsed.selectExpr("* EXCEPT (reason)", f"coalesce(reason, {missing}) AS reason").selectExpr(
         "file_id", "line_no", "gnp", "employed", "reason", "IF(reason IS NULL, NULL, line) AS line"

@@ -12,7 +12,7 @@ from ridgeway.runtime.scratch import scratch_path
 from ridgeway.sources.deliveries import infer_column_types
 from ridgeway.sources.inputs import Input
 from ridgeway.sources.tables import ECONOMY_FILES
-from ridgeway.streaming.economy import AreaModels, EconomyFigures
+from ridgeway.streaming.economy import AreaModels, merge_deliveries
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +28,7 @@ def csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def economy_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current figures per area and year, after merging all deliveries into a stored table."""
-    job = EconomyFigures(spark, scratch_path(spark, "figures"))
-    job.merge(ECONOMY_FILES.read(spark, folder))
+    job = merge_deliveries(spark, Input(ECONOMY_FILES.path(folder)), scratch_path(spark, "figures"))
     return job.read(job.FIGURES).drop("issued_at", "line_no")
 
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridgeway.datasets import economy
 from ridgeway.runtime.scratch import snapshot
+from ridgeway.sources.deliveries import read_deliveries
+from ridgeway.sources.inputs import Input
 from ridgeway.sources.tables import ECONOMY_FILES
 from ridgeway.streaming.incremental import IncrementalJob, Output
 
@@ -24,8 +26,12 @@ class EconomyFigures(IncrementalJob):
     )
     QUARANTINE = Output("quarantine", "file_id bigint, line_no int, line string, reason string")
 
+    def __init__(self, spark: SparkSession, output: str, *, headers: Mapping[str, str] | None = None):
+        super().__init__(spark, output)
+        self._headers = headers
+
     def update(self, rows: DataFrame) -> Mapping[Output, DataFrame]:
-        records = economy.require_year_keys(economy.parse(rows))
+        records = economy.require_year_keys(economy.parse(rows, self._headers))
         delivered = snapshot(economy.latest(economy.revisions(records))).rows
         stored = self.read(self.FIGURES, delivered.select(*self.FIGURES.key))
         return {self.FIGURES: economy.latest(stored.unionByName(delivered)), self.QUARANTINE: economy.rejected(records)}
@@ -52,3 +58,13 @@ class AreaModels(EconomyFigures):
             "IF(is_unique, slopes[0], NULL) AS slope",
         )
         return {**changes, self.MODELS: lines}
+
+
+def merge_deliveries(spark: SparkSession, source: Input, output: str) -> EconomyFigures:
+    """Merge the CSV deliveries that no earlier run took in into the stored figures per area and year.
+
+    Maintains `figures` and `quarantine`.
+    """
+    job = EconomyFigures(spark, output, headers=source.headers)
+    job.merge(read_deliveries(spark, source))
+    return job
