@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # Smaller p-values are reported as 0: their digits say more about the model's assumptions than the data.
 SMALLEST_P_VALUE = 1e-12
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-_erfc = np.vectorize(math.erfc, otypes=[float])
-
 
 def on_columns(function: Callable[..., np.ndarray], *arguments: str) -> Column:
     """Apply a function of this module to SQL expressions. An argument that is not finite gives null."""
@@ -84,6 +81,14 @@ def t_critical(confidence: np.ndarray, df: np.ndarray) -> np.ndarray:
     return t[repeat]
 
 
+def _erfc(values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.erfc, values), float)
+
+
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.lgamma, values), float)
+
+
 def _log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     small, large = np.minimum(a, b), np.maximum(a, b)
     # For very many rows two log-gamma values cancel, and their difference is known in closed form.

@@ -12,9 +12,9 @@ def quoted(column: str) -> str:
 
 
 def literal(value: str | int | float) -> str:
-    """A Python value as SQL. Floats become doubles, not decimals."""
+    """A Python value as SQL. Floats become doubles, and Spark substitutes no `${variable}` in texts."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     return f"double('{float(value)!r}')" if isinstance(value, float) else str(value)
 
 

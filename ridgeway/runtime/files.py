@@ -21,6 +21,12 @@ class Folder:
         """Whether the path turns out to name a single file."""
         return self._system.getFileStatus(self._locate("")).isFile() if self.has("") else False
 
+    def fingerprint(self) -> list[tuple[int, int, int]]:
+        """Modification time, file count and total size of whatever the path, or pattern, matches."""
+        matches = self._system.globStatus(self._locate("")) or []
+        sized = ((match, self._system.getContentSummary(match.getPath())) for match in matches)
+        return [(match.getModificationTime(), size.getFileCount(), size.getLength()) for match, size in sized]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))
         try:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridgeway.functions.sql import first_match, literals
 from ridgeway.sources.tables import Table
@@ -56,13 +57,15 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files of any size that share one header. A file with another header fails the job."""
     options = {"header": True, "escape": '"', "enforceSchema": False}
-    found = spark.read.options(**options).csv(path).schema
-    positions = _column_positions(found.names, table, headers or {})
+    named = enumerate(spark.read.options(**options).csv(path).columns)
+    found = ["" if name == f"_c{position}" else name for position, name in named]
+    positions = _column_positions(found, table, headers or {})
     table.check_columns(positions, path)
 
     fields = [f"field_{position}" for position in range(len(found))]
     lines = spark.read.options(**options, columnNameOfCorruptRecord="_malformed")
-    lines = lines.schema(found.add("_malformed", "string")).csv(path).toDF(*fields, "malformed")
+    all_text = StructType([StructField(name, StringType()) for name in [*found, "_malformed"]])
+    lines = lines.schema(all_text).csv(path).toDF(*fields, "malformed")
     # Spark checks a line's field count only if it parses every field; the generator keeps them all in use.
     lines = lines.selectExpr(f"explode(array(array({', '.join(fields)}))) AS fields", "malformed")
 
@@ -78,6 +81,6 @@ def read_csv(
 
 
 def _column_positions(found: list[str], table: Table, headers: Mapping[str, str]) -> dict[str, int]:
-    names = ["" if name == f"_c{position}" else name.lower() for position, name in enumerate(found)]
+    names = [name.lower() for name in found]
     wanted = {column: headers.get(column, column).lower() for column in table.columns}
     return {column: names.index(header) for column, header in wanted.items() if header in names}

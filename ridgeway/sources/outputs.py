@@ -1,6 +1,5 @@
 """Job outputs that survive a stop: every table appears whole, and exactly once."""
 
-import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -26,8 +25,8 @@ class JobOutput:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._written: dict[str, DataFrame] = {}
-        listings = {source: _listing_digest(spark, source) for source in inputs}
-        self._claim(json.dumps({"job": job, "inputs": listings, **parameters}, sort_keys=True, default=repr))
+        versions = {source: Folder(spark, source).fingerprint() for source in inputs}
+        self._claim(json.dumps({"job": job, "inputs": versions, **parameters}, sort_keys=True, default=repr))
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table `name`. `build` is called only if no earlier run finished it."""
@@ -61,9 +60,3 @@ class JobOutput:
 
 def _draft_name(name: str) -> str:
     return f"_draft-{name}-{uuid.uuid4().hex}"
-
-
-def _listing_digest(spark: SparkSession, path: str) -> str:
-    """A value that changes when a file is added below `path`, or taken away."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
-    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()

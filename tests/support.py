@@ -1,7 +1,10 @@
 """Reading and writing test tables without Spark, and comparing results."""
 
+import importlib
+import inspect
 import math
 import os
+import pkgutil
 import uuid
 from collections import defaultdict
 from contextlib import contextmanager
@@ -14,11 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridgeway import plans
 from ridgeway.sources import tables
 
 ALL_TABLES = [value for value in vars(tables).values() if isinstance(value, tables.Table)]
 
 
+def plan_modules():
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return [importlib.import_module(module.name) for module in found]
+
+
+def all_queries():
+    return [
+        function
+        for module in plan_modules()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
 def write_table(table, path, rows, files=1):
     """Add rows, given as tuples, to the Parquet folder at `path`."""
     schema = to_arrow_schema(StructType.fromDDL(table.schema))
@@ -94,5 +112,5 @@ def _sorted_tuples(rows):
 
 def _is_close(a, b, rel, absolute):
     if isinstance(a, float) and b is not None:
-        return math.isclose(a, b, rel_tol=rel, abs_tol=absolute)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=absolute) or (math.isnan(a) and math.isnan(b))
     return a == b
