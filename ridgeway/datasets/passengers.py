@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ridgeway.functions.sql import first_match
-from ridgeway.operators.logistic import LogisticModels, fit_logistic
+from ridgeway.operators.logistic import LogisticModels, fit_logistic, fit_logistic_groups
 from ridgeway.operators.preparation import encode_categories, incomplete_conditions, is_unlisted, select_features
 from ridgeway.operators.scoring import predict_class
 from ridgeway.sources.tables import PASSENGERS
@@ -40,6 +40,10 @@ def fit_survival(passengers: DataFrame) -> LogisticModels:
     return fit_logistic(training_rows(passengers), FEATURES, TARGET)
 
 
+def fit_survival_by_line(passengers: DataFrame) -> LogisticModels:
+    return fit_logistic_groups(training_rows(passengers), FEATURES, TARGET, ["line_id"])
+
+
 def score(passengers: DataFrame, coefficients: DataFrame) -> DataFrame:
     """Keys, `probability` of survival and `predicted` class; the last two are null if they are unknown."""
     encoded = encode_categories(passengers, CODES, strict=False)

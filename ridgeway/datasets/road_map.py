@@ -1,13 +1,14 @@
-"""The road map: towns with coordinates, and one adjacency record per place."""
+"""The road map: towns with coordinates, and one adjacency record per place; and the requests for routes on it."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgeway.operators.requests import distinct_requests
 from ridgeway.operators.roads import adjacency_entries, undirected_roads
-from ridgeway.operators.routing.network import REGION_TOWNS, RoadNetwork, build_network
+from ridgeway.operators.routing.network import REGION_TOWNS, RoadNetwork
 from ridgeway.sources.inputs import read_parquet
-from ridgeway.sources.tables import ROAD_LISTS, TOWNS
+from ridgeway.sources.tables import ROAD_LISTS, ROUTE_REQUESTS, TOWNS
 
 
 @dataclass(frozen=True)
@@ -32,4 +33,9 @@ class RoadMap:
 
     def network(self, region_towns: int = REGION_TOWNS) -> RoadNetwork:
         """The map, prepared for routing. This runs Spark jobs."""
-        return build_network(self.entries(), self.towns, region_towns)
+        return RoadNetwork(self.entries(), self.towns, region_towns)
+
+
+def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request once, with its names stripped."""
+    return distinct_requests(ROUTE_REQUESTS.read(spark, folder))

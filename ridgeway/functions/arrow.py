@@ -40,6 +40,29 @@ def enumerate_runs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets(sizes)[run]
 
 
+def sorted_names(*columns: pa.ChunkedArray) -> pa.Array:
+    """The distinct names in code point order, so that comparing their positions compares the names."""
+    return pc.unique(pa.chunked_array([part for c in columns for part in c.chunks], columns[0].type)).sort()
+
+
+def positions(column: ArrowColumn, names: pa.Array) -> np.ndarray:
+    """Where each value stands in `names`; -1 if it is not there."""
+    return to_numpy(pc.index_in(column, names), null=-1).astype(np.int64)
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative integers in order and without repeats. Sorting beats the hashing of `np.unique` here."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
+def is_among(numbers: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """`np.isin` for a second array that is sorted already."""
+    if not ordered.size:
+        return np.zeros(len(numbers), bool)
+    return ordered.take(np.searchsorted(ordered, numbers), mode="clip") == numbers
+
+
 def with_columns(table: pa.Table, **columns: ArrowColumn | np.ndarray) -> pa.Table:
     """The table with some columns replaced, in the same schema."""
     return pa.table({name: columns.get(name, table[name]) for name in table.column_names}).cast(table.schema)

@@ -5,8 +5,12 @@ from dataclasses import asdict, dataclass, replace
 import numpy as np
 
 MAX_STEPS = 100
+# A fit has converged once a step changes no estimate by more than this share.
 _TOLERANCE = 1e-8
+# The least ratio of eigenvalues at which a scaled information matrix is inverted.
 _SINGULAR = 1e-13
+# Estimates that still move this much, for this little log-likelihood, are on their way to infinity.
+_LONG_STRIDE, _NO_GAIN = 1e-3, 1e-14
 
 STATE_SCHEMA = """struct<
     status: string, steps: int, n: bigint, positives: bigint, log_likelihood: double,
@@ -66,14 +70,17 @@ class NewtonState:
         if not likelihood >= max(self.log_likelihood, -n * np.log(2)) * (1 + 1e-10):
             return replace(state, direction=[part / 2 for part in self.direction])
 
-        # Dependent features are singular at once. Quasi-complete separation becomes so, or never settles.
+        # Dependent features are singular at once. Quasi-complete separation becomes so, or strides on in vain.
         covariance = _inverse(information.reshape(p, p))
         if covariance is None:
             return replace(state, status="no_fit")
         direction, errors = covariance @ gradient, np.sqrt(covariance.diagonal())
         state = replace(state, log_likelihood=float(likelihood), std_errors=errors.tolist())
-        if np.all(np.abs(direction) <= _TOLERANCE * (np.abs(trial) + np.minimum(errors, 1))):
+        stride = np.max(np.abs(direction) / (np.abs(trial) + np.minimum(errors, 1)))
+        if stride <= _TOLERANCE:
             return replace(state, status="ok", estimates=(trial + direction).tolist())
+        if stride > _LONG_STRIDE and gradient @ direction < _NO_GAIN:
+            return replace(state, status="no_fit")
         return replace(state, estimates=trial.tolist(), direction=direction.tolist())
 
 

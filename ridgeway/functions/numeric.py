@@ -2,8 +2,8 @@
 
 
 def finite(*values: str) -> str:
-    """True if none of the values is null, NaN or infinite. As a filter it reaches the Parquet scan."""
-    tests = (f"{v} IS NOT NULL AND {v} > double('-inf') AND {v} < double('inf')" for v in values)
+    """True if none of the values is null, NaN or infinite."""
+    tests = (f"{v} IS NOT NULL AND abs(double({v})) < double('inf')" for v in values)
     return f"({' AND '.join(tests)})"
 
 

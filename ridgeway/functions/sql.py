@@ -32,6 +32,14 @@ def first_match(conditions: Mapping[str, str], otherwise: str | None = None) ->
     return f"CASE {branches} ELSE {literal(otherwise) if otherwise else 'NULL'} END"
 
 
+def computed_once(columns: str) -> str:
+    """Select costly `<expression> AS <name>, ...` through a one-row generator.
+
+    Catalyst copies a plain projection into every filter that uses it, but pushes nothing through a generator.
+    """
+    return f"inline_outer(array(struct({columns})))"
+
+
 def exprs(**named: str) -> list[Column]:
     """Named SQL expressions as columns for `agg`."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in named.items()]

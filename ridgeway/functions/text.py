@@ -40,9 +40,11 @@ def is_integer(text: str) -> str:
 
 
 def parse_decimal(text: str) -> str:
-    """A finite decimal with optional sign and exponent, else null. A cast would also take `NaN` or `1f`."""
-    value = f"IF({text} RLIKE {literal(_DECIMAL)}, double({text}), NULL)"
-    return f"get(array_remove(array_remove(array({value}), double('inf')), double('-inf')), 0)"
+    """A decimal with optional sign and exponent, else null; infinite if it overflows.
+
+    A plain cast would also take `NaN`, `Infinity` or `1f`.
+    """
+    return f"double(IF({text} RLIKE {literal(_DECIMAL)}, {text}, NULL))"
 
 
 def route_text(path: str) -> str:

@@ -13,7 +13,8 @@ from ridgeway.sources.inputs import Input, read_input, screen
 from ridgeway.sources.outputs import JobOutput
 from ridgeway.sources.tables import XY_POINTS
 
-MODEL_COLUMNS = ("series_id", "n", "theta", "cost", "iterations", "status")
+_MODEL_COLUMNS = ("series_id", "n", "theta", "cost", "iterations", "status")
+_DIVERGED_COLUMNS = ("series_id", "n", "rate", "2 / curvature AS rate_limit")
 
 
 def gradient_descent(
@@ -22,7 +23,7 @@ def gradient_descent(
     """Fit y = theta * x to every series by batch gradient descent.
 
     Input without a `series_id` is one series. Writes `models`, `steps` (theta and cost after every step),
-    `diverged` (with the greatest learning rate that would have worked) and `quarantine`.
+    `diverged` (with the learning rate below which descent would have converged) and `quarantine`.
     """
     rows = read_input(spark, source, replace(XY_POINTS, optional=("series_id",)))
     points, unusable = screen(rows, first_match(incomplete_conditions(rows, ["x", "y"])))
@@ -30,9 +31,9 @@ def gradient_descent(
     runs = once(lambda: checkpoint(planned))
     out = JobOutput(spark, output, "gradient_descent", [source.path], source=source, rate=rate, tolerance=tolerance)
     out.tables(
-        models=lambda: runs().select(*MODEL_COLUMNS),
+        models=lambda: runs().select(*_MODEL_COLUMNS),
         steps=lambda: descent_steps(runs(), ["series_id"]),
-        diverged=lambda: runs().where("status = 'diverged'").selectExpr("series_id", "n", "rate", "2 / curvature AS rate_limit"),
+        diverged=lambda: runs().where("status = 'diverged'").selectExpr(*_DIVERGED_COLUMNS),
         quarantine=lambda: unusable,
     )
     return out

@@ -43,9 +43,8 @@ def simple_regression(spark: SparkSession, source: Input, output: str, points: i
 
     def fitted_line() -> DataFrame:
         line = model().prediction_grid(["point"], points)
-        return line.selectExpr(
-            "point", "employed", "predicted AS predicted_gnp", "n", f"{CORRELATION} AS corr", "intercept", "slopes[0] AS slope"
-        )
+        fit = ("n", f"{CORRELATION} AS corr", "intercept", "slopes[0] AS slope")
+        return line.selectExpr("point", "employed", "predicted AS predicted_gnp", *fit)
 
     out = JobOutput(spark, output, "simple_regression", [source.path], source=source, points=points)
     out.tables(
@@ -92,7 +91,8 @@ def score_sales(spark: SparkSession, source: Input, output: str) -> JobOutput:
         quarantine=lambda: unusable,
     )
     distinct = results.select("result_id", "brand_id", *_SALES_COLUMNS).distinct()
-    scored = with_residuals(predict_linear(distinct, coefficients, advertising.FEATURES, ["brand_id"]), advertising.TARGET)
+    predicted = predict_linear(distinct, coefficients, advertising.FEATURES, ["brand_id"])
+    scored = with_residuals(predicted, advertising.TARGET)
     out.table("predictions", lambda: scored.select("result_id", "brand_id", "predicted", "residual"))
     return out
 

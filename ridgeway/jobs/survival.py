@@ -50,7 +50,9 @@ def survival_classifier(
         rows = snapshot(complete).rows
         return exact_split(rows, "passenger_id", test_share, seed).label(rows)
 
-    out = JobOutput(spark, output, "survival_classifier", [source.path], source=source, test_share=test_share, seed=seed)
+    out = JobOutput(
+        spark, output, "survival_classifier", [source.path], source=source, test_share=test_share, seed=seed
+    )
     stored, _ = out.tables(
         model=lambda: fit_logistic(sides().where("side = 'train'"), FEATURES, TARGET).table,
         quarantine=lambda: unusable,

@@ -11,10 +11,10 @@ def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFram
 
     Spark broadcasts `per_group` if it turns out small, and otherwise splits hot keys over many tasks. It
     does the latter only for a join that is fed by two plain shuffles, not by an aggregation on the same
-    key; the rebalance guarantees that. Without `by`, the single row is a scalar subquery, not a join.
+    key; the generator hides that partitioning. Without `by`, the single row is a scalar subquery, not a join.
     """
     if by:
-        return rows.join(per_group.hint("rebalance"), list(by), "left")
+        return rows.join(per_group.selectExpr("inline(array(struct(*)))"), list(by), "left")
     only_row = per_group.selectExpr("struct(*)").scalar()
     return rows.withColumn("_attached", only_row).selectExpr("* EXCEPT (_attached)", "_attached.*")
 

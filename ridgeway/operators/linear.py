@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridgeway.functions.arrays import dot, sweep, total
 from ridgeway.functions.distributions import f_tail, on_columns, p_value, t_critical, t_two_sided
 from ridgeway.functions.numeric import evenly_spaced
-from ridgeway.functions.sql import array, literal, literals, quoted
+from ridgeway.functions.sql import array, computed_once, literal, literals, quoted
 from ridgeway.operators.moments import moments
 from ridgeway.operators.preparation import INTERCEPT
 from ridgeway.runtime.scratch import checkpoint
@@ -150,7 +150,7 @@ def solve_moments(
 ) -> LinearModels:
     """Fit from the `moments` of the features followed by the target."""
     p, width = len(features), len(features) + 1
-    swept = _with_sweep(summaries, width, f"sequence(0, {p - 1})")
+    swept = summaries.selectExpr("*", computed_once(f"{sweep('cov', width, f'sequence(0, {p - 1})')} AS swept"))
     inflation = array(f"inverse[{i * (p + 1)}] * cov[{i * (width + 1)}]" for i in range(p))
     variance = "element_at(cov, -1)"
     explained = dot("slopes", f"slice(cov, {p * width + 1}, {p})")
@@ -202,11 +202,6 @@ def compare_subsets(rows: DataFrame, features: Sequence[str], target: str, by: S
     )
 
 
-def _with_sweep(summaries: DataFrame, width: int, pivots: str) -> DataFrame:
-    """The generator keeps Catalyst from copying the sweep into every filter on the fitted models."""
-    return summaries.selectExpr("*", f"explode_outer(array({sweep('cov', width, pivots)})) AS swept")
-
-
 def _log_likelihood(error_variance: str) -> str:
     return f"(-n / 2 * (ln(2 * pi() * {error_variance}) + 1))"
 

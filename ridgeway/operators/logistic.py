@@ -5,17 +5,19 @@ adds these up. Where no unique finite maximum exists (one outcome only, dependen
 the model says so instead of giving the large coefficients at which an optimiser happened to stop.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridgeway.functions.arrow import to_lists, to_matrix, to_numpy
+from ridgeway.functions.arrow import to_matrix, to_numpy, with_columns
 from ridgeway.functions.distributions import chi_squared_tail, normal_two_sided, p_value
 from ridgeway.functions.newton import STATE_SCHEMA, NewtonState, fit_block, likelihood_sums
 from ridgeway.functions.numeric import finite
@@ -24,9 +26,11 @@ from ridgeway.operators.combine import attach, stack
 from ridgeway.operators.preparation import INTERCEPT
 from ridgeway.runtime.scratch import snapshot
 
-# Groups are cut into blocks of about this many rows, and no task ever holds more than a block of one.
+# Groups are cut into blocks of about this many rows, so that no task needs a large group whole.
 BLOCK_ROWS = 20_000
 
+_RUNNING = "state.status = 'running'"
+
 
 @dataclass(frozen=True)
 class LogisticModels:
@@ -89,10 +93,10 @@ def fit_logistic_subsets(
     """Fit one model per SQL condition, numbered from 0 as `subset`. All models share each pass."""
     members = array(f"coalesce({condition}, false)" for condition in conditions)
     design = _design(rows, features, target, f"{members} AS members").persist()
-    states = [NewtonState.start([0.0] * (len(features) + 1)) for _ in conditions]
     try:
+        states = [NewtonState.start(guess) for guess in _first_guesses(design, len(conditions), len(features) + 1)]
         while trials := {i: state.trial for i, state in enumerate(states) if state.status == "running"}:
-            for subset, sums in _subset_sums(design, trials).items():
+            for subset, sums in zip(trials, _subset_sums(design, trials)):
                 states[subset] = states[subset].advance(sums)
     finally:
         design.unpersist()
@@ -110,45 +114,56 @@ def fit_logistic_groups(
     Every group's first block is fitted inside one task. For most groups that is the whole group and the
     answer. For the others it is a starting point, from which a few passes over all their blocks finish.
     """
-    by, width = list(by), len(features) + 2
+    by, n_terms = list(by), len(features) + 1
     design = snapshot(_design(rows, features, target, *by, "monotonically_increasing_id() AS serial"))
-    sizes = design.rows.groupBy(*by).agg(*exprs(n_blocks=f"ceil(count(*) / {block_rows})"))
-    blocks = attach(design.rows, sizes.where("n_blocks > 1"), by).selectExpr(
+    step = snapshot(_start_blocks(design.rows, by, n_terms, block_rows), running=f"count_if({_RUNNING})")
+    design.discard()
+    blocks, finished = step.rows.where("packed IS NOT NULL").drop("state"), []
+    while True:
+        states = step.rows.select(*by, "state")
+        finished.append(states.where(f"NOT ({_RUNNING})"))
+        if not step.measured["running"]:
+            return _models(stack(finished), features, target, by)
+        step = snapshot(_advance_groups(blocks, states.where(_RUNNING), by), running=f"count_if({_RUNNING})")
+
+
+def _start_blocks(design: DataFrame, by: list[str], n_terms: int, block_rows: int) -> DataFrame:
+    """One row per block: the group's `state` if it is the first, and its `packed` rows if there are others."""
+    schema = StructType.fromDDL(f"{design.select(*by).schema.toDDL()}, state {STATE_SCHEMA}, packed binary")
+    arrow_schema = to_arrow_schema(schema)
+
+    def start(block: pa.Table) -> pa.Table:
+        vectors, (first,), state = to_matrix(block["vector"]), block[:1].to_pylist(), None
+        if first["block"] == 0:
+            state = fit_block(vectors)
+        if state and not first["is_whole"]:
+            state = NewtonState.start(state.estimates if state.status == "ok" else [0.0] * n_terms)
+        packed = None if first["is_whole"] else vectors.tobytes()
+        return pa.Table.from_pylist([first | {"state": state and state.as_dict(), "packed": packed}], arrow_schema)
+
+    sizes = design.groupBy(*by).agg(*exprs(n_blocks=f"ceil(count(*) / {block_rows})"))
+    salted = attach(design, sizes.where("n_blocks > 1"), by).selectExpr(
         *by, "vector", "n_blocks IS NULL AS is_whole", "pmod(xxhash64(serial), coalesce(n_blocks, 1)) AS block"
     )
-    schema = StructType.fromDDL(f"{rows.select(*by).schema.toDDL()}, state {STATE_SCHEMA}")
-    state_type = to_arrow_schema(schema).field("state").type
+    return salted.groupBy(*by, "block").applyInArrow(start, schema)
 
-    def keyed(group: pa.Table, state: NewtonState) -> pa.Table:
-        return group.select(by).slice(0, 1).append_column("state", pa.array([state.as_dict()], state_type))
 
-    def fit_first_block(block: pa.Table) -> pa.Table:
-        state = fit_block(to_matrix(block["vector"]))
-        if not block["is_whole"][0].as_py():
-            state = NewtonState.start(state.estimates if state.status == "ok" else [0.0] * (width - 1))
-        return keyed(block, state)
+def _advance_groups(blocks: DataFrame, states: DataFrame, by: list[str]) -> DataFrame:
+    """One Newton step for every group in `states`."""
 
-    def sum_block(block: pa.Table) -> pa.Table:
-        trial = NewtonState(**block["state"][0].as_py()).trial
-        sums = likelihood_sums(to_matrix(block["vector"]), trial)
-        return block.select([*by, "state"]).slice(0, 1).append_column("sums", pa.array([sums]))
+    @F.pandas_udf("array<double>")
+    def block_sums(packed: pd.Series, trials: pd.Series) -> pd.Series:
+        pairs = zip(map(np.frombuffer, packed), trials)
+        return pd.Series(likelihood_sums(values.reshape(-1, len(trial) + 1), trial) for values, trial in pairs)
 
     def advance(totals: pa.Table) -> pa.Table:
-        state = NewtonState(**totals["state"][0].as_py())
-        return keyed(totals, state.advance(to_numpy(totals.sort_by("position")["total"])))
+        group = totals.select([*by, "state"])[:1]
+        state = NewtonState(**group["state"][0].as_py()).advance(to_numpy(totals.sort_by("position")["total"]))
+        return with_columns(group, state=pa.array([state.as_dict()], group["state"].type))
 
-    finished = []
-    states = blocks.where("block = 0").groupBy(*by).applyInArrow(fit_first_block, schema)
-    while True:
-        step = snapshot(states, running="count_if(state.status = 'running')")
-        finished.append(step.rows.where("state.status != 'running'"))
-        if not step.measured["running"]:
-            break
-        open_blocks = blocks.join(step.rows.where("state.status = 'running'"), by).groupBy(*by, "block")
-        partial = open_blocks.applyInArrow(sum_block, f"{schema.toDDL()}, sums array<double>")
-        states = _add_up(partial, *by, "state").groupBy(*by).applyInArrow(advance, schema)
-    design.discard()
-    return _models(stack(finished), features, target, by)
+    trial = F.expr("zip_with(state.estimates, state.direction, (estimate, change) -> estimate + change)")
+    partial = blocks.join(states, by).withColumn("sums", block_sums("packed", trial))
+    return _add_up(partial, *by, "state").groupBy(*by).applyInArrow(advance, states.schema)
 
 
 def _design(rows: DataFrame, features: Sequence[str], target: str, *others: str) -> DataFrame:
@@ -157,27 +172,42 @@ def _design(rows: DataFrame, features: Sequence[str], target: str, *others: str)
     return usable.selectExpr(*others, f"{array(['1D', *columns, quoted(target)])} AS vector")
 
 
-def _subset_sums(design: DataFrame, trials: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """One pass over the design. Only the model-sized totals are collected."""
-    totals = {i: likelihood_sums(np.empty((0, len(trial) + 1)), trial) for i, trial in trials.items()}
-    nothing = np.array(list(totals.values()))
+def _first_guesses(design: DataFrame, n_subsets: int, n_terms: int) -> list[list[float]]:
+    """The weighted mean of the fits to each partition's first batch, which saves half of the passes."""
+
+    def weighted_fits(number: int, vectors: np.ndarray, members: np.ndarray) -> np.ndarray | int:
+        if number:
+            return 0
+        fits = [fit_block(vectors[is_member]) for is_member in members.T]
+        return np.array([np.multiply([1, *fit.estimates], fit.n * (fit.status == "ok")) for fit in fits])
+
+    totals = _sum_batches(design, weighted_fits, (n_subsets, n_terms + 1))
+    return (totals[:, 1:] / np.maximum(totals[:, :1], 1)).tolist()
+
+
+def _subset_sums(design: DataFrame, trials: dict[int, np.ndarray]) -> np.ndarray:
+    def sums(_: int, vectors: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return np.array([likelihood_sums(vectors[members[:, i]], trial) for i, trial in trials.items()])
+
+    p = len(next(iter(trials.values())))
+    return _sum_batches(design, sums, (len(trials), 3 + p + p * p))
+
+
+def _sum_batches(design: DataFrame, term: Callable[..., np.ndarray | int], shape: tuple[int, int]) -> np.ndarray:
+    """Add up `term` over all batches of the design, in one pass. Only the model-sized total is collected."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = nothing.copy()
-        for batch in batches:
-            vectors, members = to_matrix(batch["vector"]), to_matrix(batch["members"])
-            sums += [likelihood_sums(vectors[members[:, i]], trial) for i, trial in trials.items()]
-        lists = to_lists(sums.ravel(), np.full(len(sums), sums.shape[1]))
-        yield pa.record_batch({"subset": list(trials), "sums": lists})
-
-    partial = design.mapInArrow(sum_partition, "subset bigint, sums array<double>")
-    for subset, position, total in _add_up(partial, "subset").collect():
-        totals[subset][position] = total
+        terms = (term(n, to_matrix(rows["vector"]), to_matrix(rows["members"])) for n, rows in enumerate(batches))
+        yield pa.record_batch({"sums": [sum(terms, np.zeros(shape)).ravel()]})
+
+    totals = np.zeros(shape)
+    for position, total in _add_up(design.mapInArrow(sum_partition, "sums array<double>")).collect():
+        totals.flat[position] = total
     return totals
 
 
 def _add_up(partial: DataFrame, *keys: str) -> DataFrame:
-    entries = partial.selectExpr(*keys, "posexplode(sums) AS (position, value)")
+    entries = partial.selectExpr(*keys, "posexplode_outer(sums) AS (position, value)")
     return entries.groupBy(*keys, "position").agg(*exprs(total="sum(value)"))
 
 

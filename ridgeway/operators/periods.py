@@ -6,7 +6,7 @@ All arithmetic is on microseconds since the plan's start, inside the plan's row:
 from pyspark.sql import DataFrame
 
 from ridgeway.functions.arrays import running_totals, total
-from ridgeway.functions.sql import exprs, first_match
+from ridgeway.functions.sql import computed_once, exprs, first_match
 
 _SECOND = 1_000_000
 _DAY = 86_400 * _SECOND
@@ -92,18 +92,18 @@ def weekly_load(plans: DataFrame) -> DataFrame:
 
 
 def _usable(plans: DataFrame, weighted: bool) -> DataFrame:
-    span = _micros_between("start_at", "end_at")
-    return plans.where(f"{range_problem(weighted)} IS NULL").selectExpr("*", f"{span} AS span", f"span div {_DAY} AS days")
+    usable = plans.where(f"{range_problem(weighted)} IS NULL")
+    return usable.selectExpr("*", f"{_micros_between('start_at', 'end_at')} AS span", f"span div {_DAY} AS days")
 
 
 def _laid_out(plans: DataFrame, normalize: bool = False) -> DataFrame:
-    """Add the arrays `lengths` and `ends`. The generator keeps filters from computing them again."""
+    """Add the arrays `lengths` and `ends`."""
     whole = f"coalesce(nullif({total('phases.fraction')}, 0), 1)" if normalize else "1"
     return (
         _usable(plans, weighted=True)
-        .selectExpr("*", f"explode_outer(array(days * {_DAY} / {whole})) AS unit")
+        .selectExpr("*", computed_once(f"days * {_DAY} / {whole} AS unit"))
         .selectExpr("*", "transform(phases.fraction, f -> bigint(rint(f * unit))) AS lengths")
-        .selectExpr("*", f"explode_outer(array({running_totals('lengths')})) AS ends")
+        .selectExpr("*", computed_once(f"{running_totals('lengths')} AS ends"))
     )
 
 

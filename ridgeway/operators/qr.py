@@ -15,6 +15,7 @@ from ridgeway.functions.arrow import to_lists, to_matrix
 from ridgeway.functions.numeric import finite
 from ridgeway.functions.sql import array, exprs, quoted
 from ridgeway.operators.preparation import INTERCEPT
+from ridgeway.runtime.scratch import checkpoint
 
 # The most factors that one task, or the application, merges.
 FAN_IN = 64
@@ -36,7 +37,7 @@ def triangular_factor(vectors: DataFrame, width: int, fan_in: int = FAN_IN) -> t
         n, factor = fold((b["n"].sum().as_py(), to_matrix(b["factor"])) for b in batches if b.num_rows)
         yield pa.record_batch({"n": [n], "factor": [factor.ravel()]})
 
-    factors = vectors.selectExpr("1L AS n", "vector AS factor").mapInArrow(reduce_partition, _FACTOR)
+    factors = checkpoint(vectors.selectExpr("1L AS n", "vector AS factor").mapInArrow(reduce_partition, _FACTOR))
     count = factors.rdd.getNumPartitions()
     while count > fan_in:
         count = math.ceil(count / fan_in)

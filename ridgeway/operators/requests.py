@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 
 from ridgeway.functions.numeric import exact_squared_distance, straight_line
-from ridgeway.functions.sql import exprs, first_match
+from ridgeway.functions.sql import exprs, first_match, literal
 from ridgeway.functions.text import strip, title_case
 from ridgeway.operators.combine import attach
 from ridgeway.operators.roads import locate
 
 ENDS = ("origin", "goal")
 
+_REFUSALS = {"unknown_origin": "origin_x IS NULL", "unknown_goal": "goal_x IS NULL", "same_endpoints": "origin = goal"}
+
 
 def strip_names(requests: DataFrame) -> DataFrame:
     """Take the outer white space off `origin` and `goal`."""
@@ -30,10 +32,7 @@ def normalize_names(requests: DataFrame, towns: DataFrame) -> DataFrame:
 
 def validate(requests: DataFrame, towns: DataFrame) -> DataFrame:
     """Add `status`: 'ok', or the first reason to refuse the request."""
-    status = first_match(
-        {"unknown_origin": "origin_x IS NULL", "unknown_goal": "goal_x IS NULL", "same_endpoints": "origin = goal"},
-        otherwise="ok",
-    )
+    status = first_match(_REFUSALS, otherwise="ok")
     return locate(requests, towns, *ENDS, how="left").selectExpr(*requests.columns, f"{status} AS status")
 
 
@@ -45,6 +44,13 @@ def refused(validated: DataFrame) -> DataFrame:
     return validated.where("status != 'ok'").withColumnRenamed("status", "reason")
 
 
+def summarize_sessions(validated: DataFrame) -> DataFrame:
+    """Per `session_id`: its requests, how many were refused for each reason, and the status of its last one."""
+    refusals = {reason: f"count_if(status = {literal(reason)})" for reason in _REFUSALS}
+    last_status = "max(struct(asked_at, request_id, status)).status"
+    return validated.groupBy("session_id").agg(*exprs(requests="count(*)", **refusals, last_status=last_status))
+
+
 def with_straight_line(requests: DataFrame, towns: DataFrame) -> DataFrame:
     """The requests between known towns, with the `straight_line` distance between their ends."""
     distance = straight_line("origin_x", "origin_y", "goal_x", "goal_y")

@@ -15,6 +15,7 @@ Until it has them it stays within a radius, and pairs that prove to lie beyond i
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ridgeway.functions.numeric import straight_line
 from ridgeway.functions.sql import exprs, literal
@@ -85,12 +86,15 @@ def _search(
                 AS (town, region, cost, path, fresh, x, y, radius)""",
         )
     )
-    n_wanted, answers = labels.measured["wanted"], []
+    n_wanted, answers, schema = labels.measured["wanted"], [], StructType.fromDDL(FOUND_SCHEMA)
     task = partial(grow_trees, stretch=network.least_stretch, slack=slack, with_paths=with_paths)
     while True:
-        work = labels.rows.join(_active_regions(labels.rows, slack), [*_TREE, "region"])
-        work = work.selectExpr("* EXCEPT (region, x, y, radius)", "radius IS NOT NULL AS wanted", "array(region) AS regions")
-        grown = network.in_regions(work, labels.measured["rows"], "root", task, FOUND_SCHEMA, network.interiors)
+        placed = labels.rows.selectExpr("*", "array(region) AS regions", "xxhash64(root) AS seed")
+        active = placed.join(_active_regions(labels.rows, slack), [*_TREE, "region"])
+        states = active.selectExpr("* EXCEPT (region, x, y, radius)", "radius IS NOT NULL AS wanted")
+        grown = network.in_regions(
+            placed.where("fresh"), labels.measured["fresh"], task, schema, states, with_crossings=False
+        )
         found = snapshot(grown, borders="count_if(border)", answers="count_if(wanted)")
         answers.append(found.rows.where("wanted").select(*_TREE, "town", "cost", "path"))
         previous = labels
@@ -158,7 +162,7 @@ def _cross_borders(network: RoadNetwork, labels: DataFrame, found: DataFrame, wi
     leaving = found.where("border").withColumnRenamed("town", "src")
     path = "IF(outward, array_append(path, dst), array_prepend(path, dst))" if with_paths else "path"
     offers = (
-        leaving.join(network.crossings, "src")
+        leaving.join(network.crossings(), "src")
         .where("cost + distance <= bound")
         .selectExpr(
             *_TREE, "dst AS town", "dst_region AS region", "cost + distance AS cost", f"{path} AS path", "true AS fresh"

@@ -1,35 +1,36 @@
 """Connected road networks, each named after its first town in code point order."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ridgeway.functions.arrow import positions, sorted_names
 from ridgeway.functions.sql import exprs
 from ridgeway.operators.combine import attach
 from ridgeway.operators.forest import trace_to_roots
 from ridgeway.operators.routing.network import RoadNetwork
-from ridgeway.operators.routing.region import positions, sorted_names
+from ridgeway.operators.routing.region import first_connected
 from ridgeway.runtime.scratch import snapshot
 
 
 def with_components(network: RoadNetwork) -> DataFrame:
-    """The network's towns, with their `component`.
+    """The network's towns with their `component`, as a stored table.
 
-    Each region first merges what its own roads connect. Only the much smaller graph of these fragments and
-    the crossings between them is then contracted by joins.
+    Each region has merged what its own roads connect into fragments. Only the much smaller graph of these
+    and the crossings between them is contracted here.
     """
-    inner = network.roads.where("src_region = dst_region AND src < dst")
-    fragments = _merge_within(inner.selectExpr("src", "dst", "src_region AS part"))
-    towns = network.towns.selectExpr("*", "town AS component")
+    towns = network.fragments().withColumnRenamed("fragment", "component")
     if network.n_regions == 1:
-        return _rename(towns, fragments, "component")
-    fragments = snapshot(fragments).rows
-    merges = _contract(network.crossings.where("src < dst").select("src", "dst"), fragments, network.region_towns)
-    return _rename(_rename(towns, fragments, "component"), merges, "component")
+        return towns
+    links = network.crossings().where("src < dst").select("src", "dst")
+    merges = _contract(links, towns.selectExpr("town AS name", "component AS renamed"), network.region_towns)
+    return snapshot(_rename(towns, merges, "component")).rows
 
 
 def _contract(links: DataFrame, renames: DataFrame, max_task_links: int) -> DataFrame:
-    """Apply `renames` to the links, and map each name that is left to the first name it is connected to.
+    """Apply `renames` to the links, and map each `name` that is left to the first one it is connected to.
 
     Every name is hooked to its first neighbour and the resulting trees collapse, which at least halves the
     names in two passes. Once the links that remain are few enough for one task, that task finishes.
@@ -38,7 +39,7 @@ def _contract(links: DataFrame, renames: DataFrame, max_task_links: int) -> Data
     ordered = renamed.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     left = snapshot(ordered.distinct(), links="count(*)")
     if left.measured["links"] <= max_task_links:
-        return _merge_within(left.rows.selectExpr("*", "'all' AS part"))
+        return left.rows.coalesce(1).mapInArrow(_merge_few, "name string, renamed string")
 
     hooks = left.rows.selectExpr("stack(2, dst, src, src, NULL) AS (name, parent)")
     pointers = snapshot(hooks.groupBy("name").agg(*exprs(parent="min(parent)"))).rows
@@ -51,19 +52,9 @@ def _rename(rows: DataFrame, renames: DataFrame, column: str) -> DataFrame:
     return joined.selectExpr(*(f"coalesce(_new, {c}) AS {c}" if c == column else c for c in rows.columns))
 
 
-def _merge_within(links: DataFrame) -> DataFrame:
-    """Per `part` of the links, map every `name` to the first name that it is connected to in that part."""
-    return links.groupBy("part").applyInArrow(_first_connected, "name string, renamed string")
-
-
-def _first_connected(links: pa.Table) -> pa.Table:
-    names = sorted_names(links["src"], links["dst"])
-    ends = np.array([positions(links["src"], names), positions(links["dst"], names)])
-    label = np.arange(len(names))
-    while ends.size:
-        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(label, jumped := label[label]):
-            label = jumped
-        ends = label[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"name": names, "renamed": names.take(label)})
+def _merge_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if parts := list(batches):
+        ends = pa.Table.from_batches(parts).columns
+        names = sorted_names(*ends)
+        first = first_connected(len(names), np.array([positions(end, names) for end in ends]))
+        yield pa.record_batch({"name": names, "renamed": names.take(first)})

@@ -2,9 +2,8 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -15,120 +14,134 @@ from ridgeway.functions.numeric import straight_line
 from ridgeway.functions.sql import exprs
 from ridgeway.operators.combine import attach
 from ridgeway.operators.roads import both_directions, undirected_roads
-from ridgeway.operators.routing.region import RegionRoads
-from ridgeway.runtime.parallel import parallelism
+from ridgeway.operators.routing.region import RegionRoads, first_connected
+from ridgeway.runtime.parallel import once, parallelism
 from ridgeway.runtime.scratch import snapshot
 
-# Towns per region: about 15 MB of roads in a task.
-REGION_TOWNS = 50_000
-# A region's work is split over tasks that each get a copy of its roads. Below the first number of rows a
-# copy isn't worth making; above the second a task would hold too much.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 4_000, 100_000
+# Towns per region: about 25 MB of arrays in a task.
+REGION_TOWNS = 200_000
+# A region's searches are split over tasks that each get a copy of its roads. For fewer searches than a
+# sixteenth of its towns, or than the first number, a copy isn't worth making; above the second a task
+# would hold too much.
+MIN_TASK_SEARCHES, MAX_TASK_SEARCHES = 1_000, 100_000
+
+_DETAILS = ("x", "y", "region")
 
 
-@dataclass(frozen=True)
 class RoadNetwork:
-    """`towns` with their `region`, and `roads` in both directions with both ends' position and region.
+    """`entries(src, dst, distance)` and `towns(town, x, y)`, in whole numbers, prepared for routing.
 
-    No route is shorter than `least_stretch` times the straight line between its ends.
+    - `towns`: with their `region`;
+    - `roads`: in both directions, with both ends' position and region;
+    - `least_stretch`: no route is shorter than this times the straight line between its ends;
+    - `typical_distance`: the geometric mean of the roads.
     """
 
-    towns: DataFrame
-    roads: DataFrame
-    n_regions: int
-    region_towns: int
-    least_stretch: float
-    typical_distance: float
+    def __init__(self, entries: DataFrame, towns: DataFrame, region_towns: int = REGION_TOWNS):
+        n_towns = towns.count()
+        self.region_towns = region_towns
+        self.n_regions = max(math.ceil(n_towns / region_towns), 1)
+        self._min_task_searches = max(n_towns // self.n_regions // 16, MIN_TASK_SEARCHES)
+        self.towns = _assign_regions(towns.select("town", "x", "y"), self.n_regions)
+        roads = snapshot(
+            both_directions(undirected_roads(entries, self.towns, _DETAILS), _DETAILS),
+            least_stretch=f"min(try_divide(distance, {straight_line('src_x', 'src_y', 'dst_x', 'dst_y')}))",
+            typical_distance="exp(avg(ln(distance)))",
+        )
+        self.roads = roads.rows
+        self.least_stretch = roads.measured["least_stretch"] or 0.0
+        self.typical_distance = roads.measured["typical_distance"] or 1.0
+        self._crossings = once(lambda: snapshot(self.roads.where("src_region != dst_region")).rows)
+        self._wholes = once(lambda: self._pack(self.roads))
+        self._interiors = self._wholes if self.n_regions == 1 else once(self._pack_interiors)
 
-    @property
     def undirected(self) -> DataFrame:
         """Each road once: `town_a`, `town_b`, `distance` and both towns' positions."""
         ends = {"src": "town_a", "dst": "town_b"}
-        positions = (f"{end}_{axis} AS {town}_{axis}" for end, town in ends.items() for axis in "xy")
-        return self.roads.where("src < dst").selectExpr("src AS town_a", "dst AS town_b", "distance", *positions)
+        points = (f"{end}_{axis} AS {town}_{axis}" for end, town in ends.items() for axis in "xy")
+        return self.roads.where("src < dst").selectExpr("src AS town_a", "dst AS town_b", "distance", *points)
 
-    @cached_property
     def crossings(self) -> DataFrame:
         """The roads between regions."""
-        return snapshot(self.roads.where("src_region != dst_region")).rows
-
-    @cached_property
-    def interiors(self) -> DataFrame:
-        """The roads within regions, plus one crossing per border town to mark it as such.
+        return self._crossings()
 
-        This bounds a region's rows even if one of its towns has roads to half of the map.
-        """
-        if self.n_regions == 1:
-            return self.roads
-        return self.roads.where("src_region = dst_region").unionByName(self.crossings.dropDuplicates(["src"]))
+    def fragments(self) -> DataFrame:
+        """The towns, each with the first town that it can reach within its region as `fragment`."""
+        return self._interiors().where("town IS NOT NULL").drop("packed")
 
     def in_regions(
         self,
-        work: DataFrame,
-        n_rows: int,
-        unit: str,
+        searches: DataFrame,
+        n_searches: int,
         task: Callable[[RegionRoads, pa.Table], pa.Table],
-        schema: StructType | str,
-        roads: DataFrame | None = None,
+        schema: StructType,
+        states: DataFrame | None = None,
+        with_crossings: bool = True,
     ) -> DataFrame:
-        """Call `task` on shares of `work`, each with the roads of the `regions` that its rows list.
+        """Call `task` on shares of `searches`, each with the roads of the `regions` that its rows list.
 
-        Busy regions are salted into lanes. Rows that agree in the SQL expression `unit` share a lane.
-        `n_rows` is about the size of `work`, whose column `town` holds towns of those regions.
+        Busy regions are salted into lanes by the column `seed`; `n_searches` is an estimate that sizes them.
+        Where a search is more than one row, `states` holds these rows and goes to `task` instead.
+        Without `with_crossings`, a town keeps just one of its roads out of the region.
         """
-        spark, roads = work.sparkSession, self.roads if roads is None else roads
-        task_rows = min(max(math.ceil(n_rows / parallelism(spark)), MIN_TASK_ROWS), MAX_TASK_ROWS)
-        n_lanes = max(math.ceil(n_rows / task_rows), 1)
-        each_lane = "explode(sequence(0L, lanes - 1)) AS lane"
+        per_core = math.ceil(n_searches / parallelism(searches.sparkSession))
+        per_task = min(max(per_core, self._min_task_searches), MAX_TASK_SEARCHES)
+        n_lanes, work = max(math.ceil(n_searches / per_task), 1), searches if states is None else states
+        stored = self._wholes() if with_crossings else self._interiors()
+        packed = stored.where("town IS NULL").select("region", "packed")
         if self.n_regions == 1:
             work = work.selectExpr("*", f"{n_lanes} AS lanes")
-            copies = roads.selectExpr("*", "array(0) AS regions", f"{n_lanes} AS lanes").selectExpr("*", each_lane)
+            needed = packed.selectExpr("packed", "array(region) AS regions", f"{n_lanes} AS lanes")
         else:
-            demand = work.groupBy("regions").agg(*exprs(lanes=f"ceil(count(*) / {task_rows})"))
-            work = attach(work, demand, ["regions"])
-            needs = demand.selectExpr("*", each_lane).selectExpr("*", "explode(regions) AS src_region")
-            copies = roads.join(needs, "src_region")
+            demand = searches.groupBy("regions").agg(*exprs(lanes=f"least(ceil(count(*) / {per_task}), {n_lanes})"))
+            work = attach(work, demand, ["regions"]) if n_lanes > 1 else work.selectExpr("*", "1 AS lanes")
+            needed = packed.join(demand.selectExpr("*", "explode_outer(regions) AS region"), "region")
 
         # A region's lanes go to consecutive partitions, so that no task gets two of them.
-        n_tasks = n_lanes + min(self.n_regions - 1, n_rows)
+        n_tasks = n_lanes + min(self.n_regions - 1, n_searches)
         address = ["xxhash64(regions, lane) AS share", f"int(pmod(hash(regions) + lane, {n_tasks})) AS slot"]
-
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         result = to_arrow_schema(schema)
 
         def grouped(rows: DataFrame) -> GroupedData:
             addressed = rows.selectExpr("* EXCEPT (regions, lanes, lane)", *address)
             return addressed.repartitionById(n_tasks, F.col("slot")).groupBy("slot", "share")
 
-        def run(rows: pa.Table, region: pa.Table) -> pa.Table:
+        def run(rows: pa.Table, regions: pa.Table) -> pa.Table:
             if not rows.num_rows:
                 return result.empty_table()
-            return task(RegionRoads(region, rows["town"]), rows.drop_columns(["slot", "share"])).cast(result)
+            roads = RegionRoads.unpack([region.as_buffer() for region in regions["packed"]])
+            return task(roads, rows.drop_columns(["slot", "share"])).cast(result)
 
-        salted = work.selectExpr("*", f"pmod(xxhash64({unit}), lanes) AS lane")
+        salted = work.selectExpr("*", "pmod(seed, lanes) AS lane")
+        copies = needed.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
         return grouped(salted).cogroup(grouped(copies)).applyInArrow(run, schema)
 
+    def _pack_interiors(self) -> DataFrame:
+        """One crossing marks a border town, so a town with roads to half of the map bloats no region."""
+        inner = self.roads.where("src_region = dst_region")
+        return self._pack(inner.unionByName(self.crossings().dropDuplicates(["src"])))
 
-def build_network(entries: DataFrame, towns: DataFrame, region_towns: int = REGION_TOWNS) -> RoadNetwork:
-    """Prepare `entries(src, dst, distance)` and `towns(town, x, y)` for routing.
+    def _pack(self, roads: DataFrame) -> DataFrame:
+        """Per region, one row for each town, and one without a town that holds the `packed` roads."""
+        towns = self.towns.repartitionById(self.n_regions, F.col("region")).groupBy("region")
+        leaving = roads.drop("src_x", "src_y").repartitionById(self.n_regions, F.col("src_region"))
+        schema = "town string, x bigint, y bigint, region int, fragment string, packed binary"
+        return snapshot(towns.cogroup(leaving.groupBy("src_region")).applyInArrow(_pack_region, schema)).rows
 
-    Distances and coordinates are whole numbers.
-    """
-    towns = towns.select("town", "x", "y")
-    n_regions = max(math.ceil(towns.count() / region_towns), 1)
-    towns = towns.selectExpr("*", "0 AS region") if n_regions == 1 else _assign_regions(towns, n_regions)
-    details = ("x", "y", "region")
-    roads = snapshot(
-        both_directions(undirected_roads(entries, towns, details), details),
-        least_stretch=f"min(try_divide(distance, {straight_line('src_x', 'src_y', 'dst_x', 'dst_y')}))",
-        typical_distance="exp(avg(ln(distance)))",
-    )
-    stretch, typical = roads.measured["least_stretch"] or 0.0, roads.measured["typical_distance"] or 1.0
-    return RoadNetwork(towns, roads.rows, n_regions, region_towns, stretch, typical)
+
+def _pack_region(towns: pa.Table, roads: pa.Table) -> pa.Table:
+    region = RegionRoads.build(towns, roads)
+    inner = region.inside[region.target] & (region.source < region.target)
+    first = first_connected(region.size, np.array([region.source[inner], region.target[inner]]))
+    labelled = region.towns().append_column("fragment", region.names.take(first[region.inside]))
+    packed = pa.table({"region": labelled["region"][:1], "packed": [region.pack()]})
+    return pa.concat_tables([labelled, packed], promote_options="default")
 
 
 def _assign_regions(towns: DataFrame, n_regions: int) -> DataFrame:
     """Cut the map into strips, and these into tiles, by rank: regions are even however towns cluster."""
+    if n_regions == 1:
+        return towns.selectExpr("*", "0 AS region")
     strips = towns.repartitionByRange(math.isqrt(n_regions), "x", "town")
     winding = strips.selectExpr("*", "spark_partition_id() AS strip").selectExpr(
         "*", "IF(strip % 2 = 0, y, ~y) AS along"

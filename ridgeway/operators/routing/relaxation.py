@@ -7,15 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ridgeway.functions.arrow import to_lists, to_numpy
-from ridgeway.operators.routing.region import RegionRoads, positions
+from ridgeway.functions.arrow import distinct, is_among, positions, to_lists, to_numpy
+from ridgeway.operators.routing.region import RegionRoads
 
 FOUND_SCHEMA = """root string, outward boolean, town string, region int, cost bigint, path array<string>,
     wanted boolean, border boolean, bound double"""
 
+# Trees grow in batches. One that reaches more cells than this starts again with a quarter of its trees.
+BATCH_TREES, BATCH_CELLS = 2048, 1_000_000
+
 _UNREACHED = 2**62
-# Trees are grown in batches whose cost table has at most this many cells (32 MB).
-_BATCH_CELLS = 4_000_000
 # Keeps floating-point error from ever pruning a cheapest route.
 _MARGIN = 1 - 1e-12
 
@@ -24,59 +25,80 @@ def grow_trees(region: RegionRoads, labels: pa.Table, stretch: float, slack: flo
     """The labels of wanted and border towns that are new after spreading `labels` through the region."""
     key = 2 * positions(labels["root"], pc.unique(labels["root"])) + to_numpy(labels["outward"])
     order = np.argsort(key)
-    labels, tree = labels.take(order), np.unique(key[order], return_inverse=True)[1]
-    batch_trees = min(max(_BATCH_CELLS // region.size, 1), tree[-1] + 1)
-    cells = tree % batch_trees * region.size + region.number(labels["town"])
-    is_border = np.zeros(region.size, bool)
+    labels, tree = labels.take(order), np.searchsorted(distinct(key), key[order])
+    town, is_border = region.number(labels["town"]), np.zeros(region.size, bool)
     is_border[region.source[~region.inside[region.target]]] = True
 
-    costs, found = np.full(batch_trees * region.size, _UNREACHED), []
-    for rows in np.split(np.arange(len(tree)), np.flatnonzero(np.diff(tree // batch_trees)) + 1):
-        batch = _Batch(region, labels.slice(rows[0], len(rows)), cells[rows], costs, stretch)
-        reached = batch.relax(slack)
-        found.append(batch.report(reached[is_border[reached % region.size]], with_paths))
-        costs[reached] = _UNREACHED
+    found, start, n_trees = [], 0, BATCH_TREES
+    while start < len(tree):
+        rows = slice(start, np.searchsorted(tree, tree[start] + n_trees))
+        batch = _Batch(region, labels[rows], (tree[rows] - tree[start]) * region.size + town[rows], stretch)
+        if batch.relax(slack, max(BATCH_CELLS, region.size + 1)):
+            found.append(batch.report(is_border, with_paths))
+            start = rows.stop
+        else:
+            n_trees = max(n_trees // 4, 1)
     return pa.concat_tables(found)
 
 
+class _Costs:
+    """The least known cost of every cell that was reached, in cell order, before a sentinel."""
+
+    def __init__(self):
+        self.cells, self._values = np.array([_UNREACHED]), np.array([_UNREACHED])
+
+    def __getitem__(self, cells: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.cells, cells)
+        return np.where(self.cells[at] == cells, self._values[at], _UNREACHED)
+
+    def lower(self, cells: np.ndarray, offers: np.ndarray) -> np.ndarray:
+        """Take the best of `offers` for each of `cells`, and return these without repeats."""
+        touched = distinct(cells)
+        new = touched[~is_among(touched, self.cells)]
+        at = np.searchsorted(self.cells, new)
+        self.cells, self._values = np.insert(self.cells, at, new), np.insert(self._values, at, _UNREACHED)
+        np.minimum.at(self._values, np.searchsorted(self.cells, cells), offers)
+        return touched
+
+
 class _Batch:
-    def __init__(self, region: RegionRoads, labels: pa.Table, cells: np.ndarray, costs: np.ndarray, stretch: float):
-        self.region, self.labels, self.cells, self.costs, self.stretch = region, labels, cells, costs, stretch
+    def __init__(self, region: RegionRoads, labels: pa.Table, cells: np.ndarray, stretch: float):
+        self.region, self.labels, self.cells, self.stretch = region, labels, cells, stretch
         self.trees = labels.take(np.unique(cells // region.size, return_index=True)[1])
         self.box = [to_numpy(self.trees[side]) for side in ("west", "east", "south", "north")]
         self.bound = to_numpy(self.trees["bound"])
         self.given = to_numpy(labels["cost"], null=_UNREACHED)
         self.was_spread = ~to_numpy(labels["fresh"], null=True)
-        self.wanted = cells[to_numpy(labels["wanted"])]
-
-    def relax(self, slack: float) -> np.ndarray:
-        """Lower `costs` road by road until nothing promising improves. Returns all cells with a cost."""
-        region, costs, holds_all = self.region, self.costs, to_numpy(self.trees["holds_all"])
-        costs[self.cells] = self.given
-        frontier = self.cells[self.given < _UNREACHED]
-        reached = [frontier]
-        while frontier.size:
+        self.wanted = np.sort(cells[to_numpy(labels["wanted"])])
+        self.costs = _Costs()
+
+    def relax(self, slack: float, max_cells: int) -> bool:
+        """Lower `costs` road by road until nothing promising improves. False if they outgrow `max_cells`."""
+        costs, holds_all, known = self.costs, to_numpy(self.trees["holds_all"]), self.given < _UNREACHED
+        frontier = costs.lower(self.cells[known], self.given[known])
+        while frontier.size and costs.cells.size <= max_cells:
             dearest = np.zeros(len(self.bound), np.int64)
-            np.maximum.at(dearest, self.wanted // region.size, costs[self.wanted])
+            np.maximum.at(dearest, self.wanted // self.region.size, costs[self.wanted])
             np.minimum(self.bound, dearest / slack, out=self.bound, where=holds_all & (dearest < _UNREACHED))
 
             here, there, distance = self._steps(frontier)
             offer = costs[here] + distance
             better = np.flatnonzero(offer < costs[there])
             better = better[self._is_promising(there[better], offer[better])]
-            np.minimum.at(costs, there[better], offer[better])
-            frontier = np.unique(there[better])
-            reached.append(frontier)
-        return np.concatenate(reached)
+            frontier = costs.lower(there[better], offer[better])
+        return not frontier.size
 
-    def report(self, borders: np.ndarray, with_paths: bool) -> pa.Table:
+    def report(self, is_border: np.ndarray, with_paths: bool) -> pa.Table:
         """The labels that the other regions, or the requests, have not seen yet."""
+        reached = self.costs.cells[:-1]
+        borders = reached[is_border[reached % self.region.size]]
         borders = borders[self._is_promising(borders, self.costs[borders])]
-        cells = np.union1d(borders, self.wanted[self.costs[self.wanted] < _UNREACHED])
+        cells = distinct(np.concatenate([borders, self.wanted[is_among(self.wanted, reached)]]))
         if with_paths:
             cells, costs, paths = self._trace(cells)
         else:
-            cells = np.setdiff1d(cells, self.cells[self.was_spread & (self.costs[self.cells] == self.given)])
+            unchanged = self.cells[self.was_spread & (self.costs[self.cells] == self.given)]
+            cells = cells[~is_among(cells, np.sort(unchanged))]
             costs, paths = self.costs[cells], to_lists(self.region.names[:0], np.zeros_like(cells))
         tree, town = np.divmod(cells, self.region.size)
         return pa.table(
@@ -84,11 +106,11 @@ class _Batch:
                 "root": self.trees["root"].take(tree),
                 "outward": self.trees["outward"].take(tree),
                 "town": self.region.names.take(town),
-                "region": self.region.region[town].astype(np.int32),
+                "region": self.region.region[town],
                 "cost": costs,
                 "path": paths,
-                "wanted": np.isin(cells, self.wanted),
-                "border": np.isin(cells, borders),
+                "wanted": is_among(cells, self.wanted),
+                "border": is_among(cells, borders),
                 "bound": self.bound[tree],
             }
         )
@@ -106,28 +128,30 @@ class _Batch:
         return self.region.inside[town] & ((costs + self.stretch * to_box) * _MARGIN <= self.bound[tree])
 
     def _cheapest_steps(self, cells: np.ndarray) -> np.ndarray:
-        """All steps on cheapest ways to `cells`, as rows (cell, cell before it, distance), nearest first."""
-        steps, seen = [np.empty((0, 3), np.int64)], cells
+        """All steps on cheapest ways to `cells`, as columns (cell, cell before it, distance), nearest first."""
+        steps, seen = [np.empty((3, 0), np.int64)], np.zeros(self.costs.cells.size, bool)
         while cells.size:
-            back = np.column_stack(self._steps(cells))
-            steps.append(back[self.costs[back[:, 1]] + back[:, 2] <= self.costs[back[:, 0]]])
-            cells = np.setdiff1d(steps[-1][:, 1], seen)
-            seen = np.concatenate([seen, cells])
-        steps = np.concatenate(steps)
-        return steps[np.argsort(self.costs[steps[:, 0]])]
+            seen[np.searchsorted(self.costs.cells, cells)] = True
+            cell, before, distance = back = np.array(self._steps(cells))
+            steps.append(back[:, self.costs[before] + distance <= self.costs[cell]])
+            earlier = distinct(steps[-1][1])
+            cells = earlier[~seen[np.searchsorted(self.costs.cells, earlier)]]
+        steps = np.hstack(steps)
+        return steps[:, np.argsort(self.costs[steps[0]])]
 
     def _trace(self, cells: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
         """The cheapest path, first in name order, of those `cells` for which it is news."""
-        size, outward = self.region.size, self.trees["outward"].to_pylist()
-        given = zip(self.cells.tolist(), self.given.tolist(), self.labels["path"].to_pylist())
-        best = {cell: (cost, path) for cell, cost, path in given if path}
+        given = zip(self.cells.tolist(), self.given.tolist(), to_numpy(self.labels["path"]))
+        best = {cell: (cost, tuple(path)) for cell, cost, path in given if path is not None}
         known = {cell: best[cell] for cell in self.cells[self.was_spread].tolist()}
         steps = self._cheapest_steps(cells)
-        names = self.region.names.take(steps[:, 0] % size).to_pylist()
-        for (cell, before, distance), name in zip(steps.tolist(), names):
+        tree, town = np.divmod(steps[0], self.region.size)
+        names, directions = to_numpy(self.region.names.take(town)), to_numpy(self.trees["outward"])[tree]
+        for cell, before, distance, name, outward in zip(*steps.tolist(), names, directions):
             cost, path = best[before]
-            offer = (cost + distance, [*path, name] if outward[cell // size] else [name, *path])
-            best[cell] = min(offer, best.get(cell, offer))
+            offer = (cost + distance, path + (name,) if outward else (name,) + path)
+            if offer < best.setdefault(cell, offer):
+                best[cell] = offer
         news = [cell for cell in cells.tolist() if best[cell] != known.get(cell)]
         return (
             np.array(news, np.int64),

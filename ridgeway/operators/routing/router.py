@@ -29,7 +29,7 @@ class Router:
     def __init__(self, network: RoadNetwork, requests: DataFrame):
         self._network = network
         self._requests = requests.select("request_id", *ENDS)
-        self._pairs = once(lambda: locate_pairs(network, requests))
+        self._pairs = once(lambda: locate_pairs(requests, with_components(network)))
 
     def cheapest(self, slack: float = 1.0, with_paths: bool = True) -> DataFrame:
         """The route of least cost, or with `slack` one within that factor of it; else 'unreachable'."""
@@ -98,12 +98,11 @@ class Router:
         )
 
 
-def locate_pairs(network: RoadNetwork, asked: DataFrame, towns: DataFrame | None = None) -> Snapshot:
-    """The distinct pairs of towns in `asked`, with positions, regions and whether they are `reachable`.
+def locate_pairs(asked: DataFrame, towns: DataFrame) -> Snapshot:
+    """The distinct pairs in `asked`, with positions, regions and whether they are `reachable`.
 
-    `towns` may hold the stored result of `with_components`, for callers that ask again and again.
+    `towns` is the result of `with_components`.
     """
-    towns = snapshot(with_components(network)).rows if towns is None else towns
     demand = asked.groupBy(*ENDS).agg(*exprs(requests="count(*)"))
     located = locate(demand, towns, *ENDS, details=("x", "y", "region", "component"))
     pairs = located.selectExpr(
@@ -114,7 +113,7 @@ def locate_pairs(network: RoadNetwork, asked: DataFrame, towns: DataFrame | None
 
 def with_least_costs(network: RoadNetwork, rows: DataFrame) -> DataFrame:
     """Add the `least_cost` between each row's `origin` and `goal`; null if no route joins them."""
-    pairs = locate_pairs(network, rows).rows.where("reachable")
+    pairs = locate_pairs(rows, with_components(network)).rows.where("reachable")
     costs = cheapest_routes(network, pairs, with_paths=False).selectExpr(*ENDS, "cost AS least_cost")
     return rows.join(costs, list(ENDS), "left")
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ridgeway.functions.arrow import list_sizes, offsets, to_lists, to_numpy
 from ridgeway.functions.numeric import straight_line
-from ridgeway.functions.sql import exprs, first_match
+from ridgeway.functions.sql import computed_once, exprs, first_match
 from ridgeway.functions.two_opt import descend_tours
 from ridgeway.operators.roads import locate
 from ridgeway.runtime.parallel import spread_by
@@ -73,8 +73,8 @@ def distance_matrix(tours: DataFrame) -> DataFrame:
     bands = tours.where("size(points) > 0").selectExpr(
         "tour_id", "points", "int(greatest(64, sqrt(size(points)))) AS height"
     )
-    bands = bands.selectExpr("*", "explode(sequence(1, size(points), height)) AS band")
-    rows = spread_by(bands, "tour_id", "band").selectExpr("tour_id", "points", "explode(slice(points, band, height)) AS a")
+    bands = spread_by(bands.selectExpr("*", "explode(sequence(1, size(points), height)) AS band"), "tour_id", "band")
+    rows = bands.selectExpr("tour_id", "points", "explode(slice(points, band, height)) AS a")
     return rows.selectExpr("tour_id", "a", "explode(points) AS b").selectExpr(
         "tour_id", "a.name AS place_a", "b.name AS place_b", f"{straight_line('a.x', 'a.y', 'b.x', 'b.y')} AS distance"
     )
@@ -115,7 +115,8 @@ def improve_with_restarts(tours: DataFrame, restarts: int, seed: int = 0) -> Dat
     """Improve each tour from several random orders, and mark the first of least `tour_length` as best."""
     drawn = f"transform(points, p -> (xxhash64({seed}L, tour_id, restart, p.name) AS draw, p AS point))"
     starts = tours.selectExpr("tour_id", "points", f"explode(sequence(1, {restarts})) AS restart")
-    shuffled = spread_by(starts, "tour_id", "restart").selectExpr("tour_id", "restart", f"sort_array({drawn}).point AS points")
+    dealt = spread_by(starts, "tour_id", "restart")
+    shuffled = dealt.selectExpr("tour_id", "restart", f"sort_array({drawn}).point AS points")
     measured = improve(shuffled).selectExpr("*", f"{tour_length()} AS tour_length")
     return measured.selectExpr(
         "*", "row_number() OVER (PARTITION BY tour_id ORDER BY tour_length, restart) = 1 AS is_best"
@@ -123,9 +124,8 @@ def improve_with_restarts(tours: DataFrame, restarts: int, seed: int = 0) -> Dat
 
 
 def _with_points(tours: DataFrame, candidates: str) -> DataFrame:
-    """The generator keeps Catalyst from building the array again for every filter on it."""
     located = f"filter({candidates}, p -> p.x IS NOT NULL AND p.y IS NOT NULL)"
-    return tours.selectExpr("*", f"explode_outer(array(coalesce({located}, array()))) AS points")
+    return tours.selectExpr("*", computed_once(f"coalesce({located}, array()) AS points"))
 
 
 def _improved(tours: pa.ListArray, resolution: int) -> tuple[pa.ListArray, np.ndarray]:

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgeway.datasets.advertising import CHANNELS, FEATURES, TARGET, TIME_ORDER, fit_sales
 from ridgeway.functions.sql import exprs, literals
 from ridgeway.jobs.regression import multiple_regression, score_sales
-from ridgeway.operators import moments, preparation
+from ridgeway.operators import moments
 from ridgeway.operators.combine import attach
 from ridgeway.operators.descent import descend
 from ridgeway.operators.linear import compare_subsets, fit_linear
+from ridgeway.operators.preparation import INTERCEPT, add_intercept, drop_incomplete, select_features
 from ridgeway.operators.residuals import MIN_OMNIBUS_ROWS, residual_quantiles, residual_statistics, residuals
 from ridgeway.operators.scoring import predict_linear
-from ridgeway.operators.splits import exact_split
+from ridgeway.operators.splits import approximate_split, exact_split
 from ridgeway.runtime.scratch import scratch_path, snapshot
 from ridgeway.sources.inputs import Input
 from ridgeway.sources.tables import AD_RESULTS
@@ -19,6 +20,8 @@ from ridgeway.streaming.models import BrandModels
 
 ERROR_BAND_PERCENTS = (5, 25, 50, 75, 95)
 
+_THETA_PER_TERM = f"inline(arrays_zip(array({literals([INTERCEPT, *CHANNELS])}), thetas)) AS (term, theta)"
+
 
 def column_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand, the least and greatest finite value of each spend and sales column."""
@@ -31,8 +34,8 @@ def pearson_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The input of the sales model for outside tools: each usable result once, with a column of ones."""
-    return preparation.add_intercept(_distinct_usable(spark, folder), ["result_id"])
+    """The sales model's input for outside tools: each usable result once, with a column of ones and a side."""
+    return approximate_split(add_intercept(_distinct_usable(spark, folder), ["result_id"]), "result_id")
 
 
 def multiple_regression_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +71,13 @@ def ols_residual_stats(spark: SparkSession, folder: str) -> DataFrame:
     return residual_statistics(residuals(results, model), TIME_ORDER)
 
 
+def residual_stats_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the errors of each brand's own sales model are normal, and uncorrelated over time."""
+    results = AD_RESULTS.read(spark, folder)
+    models = fit_sales(results, "brand_id").where("is_testable").stored()
+    return residual_statistics(residuals(results, models), TIME_ORDER, models.by)
+
+
 def approx_residual_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand, approximate percentiles of the overall sales model's errors."""
     results = AD_RESULTS.read(spark, folder)
@@ -109,8 +119,13 @@ def ols_holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def gradient_descent_multi(spark: SparkSession, folder: str) -> DataFrame:
     """One sales model on all three standardised channels, trained by batch gradient descent."""
     run = descend(AD_RESULTS.read(spark, folder), CHANNELS, TARGET, standardize=True)
-    terms = f"arrays_zip(array({literals([preparation.INTERCEPT, *CHANNELS])}), thetas)"
-    return run.selectExpr(f"inline({terms}) AS (term, theta)", "iterations", "cost", "n")
+    return run.selectExpr(_THETA_PER_TERM, "iterations", "cost", "n")
+
+
+def gradient_descent_multi_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """The cost curve of that descent: all coefficients at every tenth step, and at the last."""
+    steps = descend(AD_RESULTS.read(spark, folder), CHANNELS, TARGET, standardize=True, trace_every=10)
+    return steps.selectExpr("step", _THETA_PER_TERM, "cost", "status")
 
 
 def stream_brand_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,5 +136,5 @@ def stream_brand_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _distinct_usable(spark: SparkSession, folder: str) -> DataFrame:
-    selected = preparation.select_features(AD_RESULTS.read(spark, folder), FEATURES, TARGET, ["result_id"])
-    return preparation.drop_incomplete(selected).distinct()
+    selected = select_features(AD_RESULTS.read(spark, folder), FEATURES, TARGET, ["result_id"])
+    return drop_incomplete(selected).distinct()

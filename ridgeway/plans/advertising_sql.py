@@ -43,9 +43,6 @@ SELECT brand_id, column_a, column_b, coalesce(n, 0) AS n, corr
 FROM (SELECT DISTINCT brand_id, column_a, column_b FROM pairs)
 LEFT JOIN measured USING (brand_id, column_a, column_b)"""
 
-SALES_DESIGN_MATRIX = f"""
-SELECT DISTINCT result_id, 1::DOUBLE AS intercept, tv, radio, units_sold FROM ad_results WHERE {_USABLE}"""
-
 MULTIPLE_REGRESSION_JOB = f"""
 WITH used AS (SELECT * REPLACE (0 AS brand_id) FROM ad_results WHERE {_USABLE}), {_MODELS},
 ranges AS (

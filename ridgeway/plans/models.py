@@ -1,11 +1,10 @@
-"""Queries on models that belong to no single data set's module."""
+"""Linear scorers on embeddings, and the report on all sales and survival models."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeway.datasets import advertising, passengers
 from ridgeway.functions.sql import literal
 from ridgeway.operators.combine import stack
-from ridgeway.operators.logistic import fit_logistic_groups
 from ridgeway.operators.qr import fit_one_versus_rest
 from ridgeway.operators.reports import linear_summaries, logistic_summaries
 from ridgeway.operators.residuals import residual_statistics, residuals
@@ -30,10 +29,6 @@ def model_summary_report(spark: SparkSession, folder: str) -> DataFrame:
         errors = residuals(results, models.where("is_testable"))
         return linear_summaries(models, residual_statistics(errors, advertising.TIME_ORDER, by))
 
-    def survival_by_line() -> DataFrame:
-        rows = passengers.training_rows(people)
-        return logistic_summaries(fit_logistic_groups(rows, passengers.FEATURES, passengers.TARGET, ["line_id"]))
-
     def section(summaries: DataFrame, model: str, scope: str, key: str = "NULL") -> DataFrame:
         labels = (f"{literal(model)} AS model", f"{literal(scope)} AS scope", f"bigint({key}) AS group_id")
         return checkpoint(summaries.selectExpr(*labels, "n", "status", "notes", "summary"))
@@ -44,6 +39,6 @@ def model_summary_report(spark: SparkSession, folder: str) -> DataFrame:
             lambda: section(sales(), "sales", "overall"),
             lambda: section(sales("brand_id"), "sales", "brand", "brand_id"),
             lambda: section(logistic_summaries(passengers.fit_survival(people)), "survival", "overall"),
-            lambda: section(survival_by_line(), "survival", "line", "line_id"),
+            lambda: section(logistic_summaries(passengers.fit_survival_by_line(people)), "survival", "line", "line_id"),
         )
     )

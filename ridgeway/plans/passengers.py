@@ -4,17 +4,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeway.datasets.passengers import ATTRIBUTES, CODES, FEATURES, TARGET, fit_survival, training_rows
+from ridgeway.datasets.passengers import (
+    ATTRIBUTES,
+    CODES,
+    FEATURES,
+    TARGET,
+    fit_survival,
+    fit_survival_by_line,
+    training_rows,
+)
 from ridgeway.functions.sql import array, literals
 from ridgeway.jobs.survival import predict_survival, prepare_passengers, survival_classifier
 from ridgeway.operators import preparation
-from ridgeway.operators.logistic import fit_logistic_groups, fit_logistic_subsets
+from ridgeway.operators.logistic import fit_logistic_subsets
 from ridgeway.operators.metrics import ACCURACY, CELLS, outcome_counts
 from ridgeway.operators.roc import rank_thresholds, roc_area
 from ridgeway.operators.scoring import predict_class
 from ridgeway.operators.splits import exact_split
 from ridgeway.runtime.parallel import together
-from ridgeway.runtime.scratch import scratch_path, snapshot
+from ridgeway.runtime.scratch import checkpoint, scratch_path, snapshot
 from ridgeway.sources.inputs import Input
 from ridgeway.sources.tables import PASSENGERS
 from ridgeway.streaming.models import PassengerScoring
@@ -72,8 +80,12 @@ def logit_fit_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def logit_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """A survival model per shipping line, or 'no_fit' where the likelihood has no unique maximum."""
-    rows = training_rows(PASSENGERS.read(spark, folder))
-    return fit_logistic_groups(rows, FEATURES, TARGET, ["line_id"]).coefficients("n", "status")
+    return fit_survival_by_line(PASSENGERS.read(spark, folder)).coefficients("n", "status")
+
+
+def logit_tests_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard error, z test and 95% interval of every term, for each shipping line that can be fitted."""
+    return fit_survival_by_line(PASSENGERS.read(spark, folder)).fitted().coefficient_tests()
 
 
 def logit_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,9 +103,8 @@ def logit_repeated_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
     sides = rows.selectExpr("*", f"posexplode({array(split.is_test for split in splits)}) AS (subset, is_test)")
     scored = predict_class(sides.where("is_test"), models.coefficients(), FEATURES, models.by)
-    held_out = scored.where("predicted IS NOT NULL").selectExpr(
-        "subset", f"{TARGET} AS actual", "probability AS score", "predicted"
-    )
+    judged = checkpoint(scored.selectExpr("subset", f"{TARGET} AS actual", "probability AS score", "predicted"))
+    held_out = judged.where("predicted IS NOT NULL")
     quality = outcome_counts(held_out, models.by).join(roc_area(rank_thresholds(held_out, models.by)), "subset")
     return models.table.join(quality, "subset", "left").selectExpr(
         "subset + 1 AS trial",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeway.datasets.road_map import RoadMap
+from ridgeway.datasets.road_map import RoadMap, read_requests
 from ridgeway.jobs.intake import screen_requests
 from ridgeway.operators import requests
 from ridgeway.operators.roads import both_directions, with_road_distance
@@ -11,10 +11,6 @@ from ridgeway.sources.tables import ROUTE_REQUESTS, TOWNS
 from ridgeway.streaming.traffic import RequestValidation
 
 
-def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.distinct_requests(ROUTE_REQUESTS.read(spark, folder))
-
-
 def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every request's names stripped and title-cased, and whether they then name a town."""
     cleaned = requests.normalize_names(read_requests(spark, folder), TOWNS.read(spark, folder))
@@ -28,6 +24,12 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     return out.read("accepted").selectExpr("*", "'ok' AS status").unionByName(refused)
 
 
+def session_refusals(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each sitting at the prompt was asked to try again, and whether it ended with a valid request."""
+    asked = ROUTE_REQUESTS.read(spark, folder).drop("received_at").distinct()
+    return requests.summarize_sessions(requests.validate(requests.strip_names(asked), TOWNS.read(spark, folder)))
+
+
 def edge_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The direct road, if there is one, between the two places of every request."""
     roads = RoadMap.in_folder(spark, folder).roads()

@@ -19,6 +19,14 @@ requests AS (
 
 VALIDATE_REQUESTS = f"WITH {REQUEST_TABLES} SELECT request_id, origin, goal, status FROM requests"
 
+SESSION_REFUSALS = f"""
+WITH {REQUEST_TABLES}
+SELECT session_id, count(*) AS requests, count(*) FILTER (status = 'unknown_origin') AS unknown_origin,
+       count(*) FILTER (status = 'unknown_goal') AS unknown_goal,
+       count(*) FILTER (status = 'same_endpoints') AS same_endpoints,
+       last(status ORDER BY asked_at, request_id) AS last_status
+FROM requests GROUP BY session_id"""
+
 EDGE_LOOKUP = f"""
 WITH {ROAD_TABLES}, {REQUEST_TABLES}
 SELECT request_id, distance, distance IS NOT NULL AS is_direct

@@ -32,6 +32,5 @@ def gradient_descent_trace(spark: SparkSession, folder: str) -> DataFrame:
 def learning_rate_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Descent at four learning rates per series, beside the exact least-squares answer."""
     runs = descend_through_origin(XY_POINTS.read(spark, folder), "x", "y", ["series_id"], SWEPT_RATES)
-    return runs.selectExpr(
-        "series_id", "int(rint(1000 * rate)) AS rate_thousandths", "theta", "cost", "iterations", "status", "exact_theta"
-    )
+    rate = "int(rint(1000 * rate)) AS rate_thousandths"
+    return runs.selectExpr("series_id", rate, "theta", "cost", "iterations", "status", "exact_theta")

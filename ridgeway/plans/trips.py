@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeway.datasets.road_map import RoadMap
+from ridgeway.datasets.road_map import RoadMap, read_requests
 from ridgeway.operators import paths
 from ridgeway.operators.routing.router import with_least_costs
-from ridgeway.plans.requests import read_requests
 from ridgeway.runtime.scratch import scratch_path, snapshot
 from ridgeway.sources.tables import ROAD_LISTS, TOWNS, TRIPS
 from ridgeway.streaming.traffic import RoadUsage
@@ -40,7 +39,7 @@ def trip_audit(spark: SparkSession, folder: str) -> DataFrame:
 def trip_detours(spark: SparkSession, folder: str) -> DataFrame:
     """How much farther every trip went than the cheapest route between its own ends."""
     network = RoadMap.in_folder(spark, folder).network()
-    driven = paths.driven_costs(_trips(spark, folder), network.undirected).where("origin != goal")
+    driven = paths.driven_costs(_trips(spark, folder), network.undirected()).where("origin != goal")
     return with_least_costs(network, snapshot(driven).rows).selectExpr(
         *("trip_id", "driven_cost", "least_cost"),
         "driven_cost - least_cost AS excess",

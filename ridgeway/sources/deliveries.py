@@ -8,16 +8,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeway.functions.sql import exprs, first_match, literal, literals
+from ridgeway.functions.numeric import finite_or_null
+from ridgeway.functions.sql import computed_once, exprs, first_match, literal, literals
 from ridgeway.functions.text import is_integer, parse_decimal
 from ridgeway.sources.inputs import NULL_MARKERS, Input, read_parquet
 from ridgeway.sources.tables import ECONOMY_FILES
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack for long fields.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+# A field with neither a comma nor a quote inside. Most lines hold no others and can simply be split.
+_PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 _BYTE_ORDER_MARK = literal(r"\A\ufeff")
-_LINE_END = literal(r"\r?\n|\r\z")
 
 
 def read_deliveries(spark: SparkSession, source: Input) -> DataFrame:
@@ -51,42 +52,42 @@ def split_records(files: DataFrame, numbers: Mapping[str, str]) -> DataFrame:
     carried = [column for column in files.columns if column != "csv_text"]
     positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in numbers.values())
     headed = _with_header(files).selectExpr("*", f"array({positions}) AS positions")
-    values = (
-        f"{parse_decimal(f'get(fields, positions[{index}])')} AS {column}"
-        for index, column in enumerate(numbers)
-    )
-    records = _lines(headed, [*carried, "positions"]).where("NOT is_header")
+    texts = (f"get(fields, positions[{index}])" for index in range(len(numbers)))
+    values = ", ".join(f"{parse_decimal(text)} AS {column}" for text, column in zip(texts, numbers))
+    records = _lines(headed, [*carried, "positions"]).where("NOT is_header").selectExpr("*", computed_once(values))
     return records.selectExpr(
-        *carried, "line_no", "line", "reason", "nullif(get(fields, 0), '') AS row_key", *values
+        *(*carried, "line_no", "line", "reason"),
+        "nullif(get(fields, 0), '') AS row_key",
+        *(f"{finite_or_null(column)} AS {column}" for column in numbers),
     )
 
 
 def infer_column_types(files: DataFrame, key: str = "file_id") -> DataFrame:
     """Per file and header field: its records, its missing values and the narrowest type of the rest."""
-    accepted = _lines(_with_header(files), [key]).where("reason IS NULL")
-    cells = accepted.selectExpr(key, "is_header", "posexplode(fields) AS (position, field)")
+    accepted = _lines(_with_header(files), [key, "header"]).where("reason IS NULL")
+    cells = accepted.selectExpr(key, "header", "is_header", "posexplode(fields) AS (position, field)")
     ranked = cells.selectExpr(
         key,
         "position",
+        "header[position] AS column_name",
         f"""CASE WHEN is_header THEN NULL
                  WHEN trim(field) IN ({literals(NULL_MARKERS)}) THEN 0
                  WHEN {is_integer('field')} THEN 1
-                 WHEN {parse_decimal('field')} IS NOT NULL THEN 2
+                 WHEN abs({parse_decimal('field')}) < double('inf') THEN 2
                  ELSE 3 END AS width""",
     )
-    counted = ranked.groupBy(key, "position").agg(
+    return ranked.groupBy(key, "position", "column_name").agg(
         *exprs(
             n_records="count(width)",
             n_missing="count_if(width = 0)",
             inferred_type="array('empty', 'integer', 'float', 'text')[coalesce(max(width), 0)]",
         )
     )
-    names = _with_header(files).selectExpr(key, "posexplode(header) AS (position, column_name)")
-    return names.join(counted, [key, "position"])
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    lines = f"split(regexp_replace(csv_text, {_BYTE_ORDER_MARK}, ''), {_LINE_END})"
+    text = f"concat(regexp_replace(csv_text, {_BYTE_ORDER_MARK}, ''), char(10))"
+    lines = f"split(replace({text}, char(13) || char(10), char(10)), char(10))"
     return (
         files.selectExpr("*", f"{lines} AS lines")
         .selectExpr("*", "get(array_remove(lines, ''), 0) AS header_line")
@@ -98,9 +99,8 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def _lines(headed: DataFrame, carried: list[str]) -> DataFrame:
     lines = headed.selectExpr(*carried, "header_no", "array_size(header) AS n_fields", "lines")
-    lines = lines.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (offset, line)").where("line != ''")
-    # Behind a generator a line is split once, however many later filters and columns look at its fields.
-    split = lines.selectExpr("*", f"explode_outer(array({_fields('line')})) AS fields")
+    lines = lines.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (offset, line)")
+    split = lines.where("line != ''").selectExpr("*", computed_once(f"{_fields('line')} AS fields"))
     reason = first_match(
         {
             "broken_header": "n_fields IS NULL",
@@ -120,6 +120,8 @@ def _lines(headed: DataFrame, carried: list[str]) -> DataFrame:
 
 def _fields(line: str) -> str:
     """SQL for the unquoted fields of a line; null if its quoting is broken."""
-    raw = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"IF({line} RLIKE {_WELL_QUOTED}, transform({raw}, f -> {unquoted}), NULL)"
+    is_plain, is_valid = (f"{line} RLIKE " + literal(rf"\A{f}(?:,{f})*+\z") for f in (_PLAIN_FIELD, _FIELD))
+    # A line holds no line feed, so that can stand for the commas between its fields.
+    unquoted = f"substr(regexp_replace(',' || {line}, {literal(',' + _FIELD)}, char(10) || '$1$2'), 2)"
+    return f"""CASE WHEN {is_plain} THEN split(replace({line}, '"'), ',')
+                    WHEN {is_valid} THEN split(replace({unquoted}, '""', '"'), char(10)) END"""

@@ -117,9 +117,11 @@ class IncrementalJob(ABC):
         (_newest(rows, output) if absorbed else rows).write.parquet(self._folder.child(f"{draft}/{output.name}"))
 
     def _scan(self, output: Output, numbers: Sequence[int]) -> DataFrame:
+        schema = f"{output.schema}, _batch bigint"
+        if not numbers:
+            return self.spark.createDataFrame([], schema).where("false")
         paths = (self._folder.child(f"{_batch_name(number)}/{output.name}") for number in numbers)
-        rows = self.spark.read.schema(f"{output.schema}, _batch bigint").parquet(*paths)
-        return rows if numbers else rows.where("false")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _is_compacted(self, output: Output) -> bool:
         return bool(output.key) or output == self._seen

@@ -80,7 +80,8 @@ class PassengerScoring(IncrementalJob):
         self._fallback_reason = "'no_model'" if self._coefficients.isEmpty() else "NULL"
 
     def update(self, rows: DataFrame) -> Mapping[Output, DataFrame]:
-        judged = rows.selectExpr("*", f"coalesce({passengers.scoring_problem(rows)}, {self._fallback_reason}) AS reason")
+        reason = f"coalesce({passengers.scoring_problem(rows)}, {self._fallback_reason})"
+        judged = rows.selectExpr("*", f"{reason} AS reason")
         scored = passengers.score(judged.where("reason IS NULL"), self._coefficients)
         lines = scored.groupBy("line_id").agg(
             *exprs(n_scored="count(*)", predicted_survivors="sum(predicted)", expected_survivors="sum(probability)")

@@ -63,13 +63,13 @@ class RouteAnswers(IncrementalJob):
     def __init__(self, spark: SparkSession, output: str, towns: str, road_lists: str):
         super().__init__(spark, output)
         self._network = RoadMap.at(spark, towns, road_lists).network()
-        self._towns = snapshot(with_components(self._network)).rows
+        self._towns = with_components(self._network)
 
     def update(self, rows: DataFrame) -> Mapping[Output, DataFrame]:
         validated = validate(strip_names(rows), self._towns)
         demand = accepted(validated).groupBy(*ENDS).agg(*exprs(requests="count(*)", last_asked_at="max(asked_at)"))
         unanswered = demand.join(self.read(self.ANSWERS, demand.select(*ENDS)), list(ENDS), "left_anti")
-        pairs = locate_pairs(self._network, unanswered, self._towns).rows.where("reachable")
+        pairs = locate_pairs(unanswered, self._towns).rows.where("reachable")
         routes = cheapest_routes(self._network, pairs).selectExpr(*ENDS, f"{route_text('path')} AS path", "cost")
         answers = self.accumulate(
             self.ANSWERS,

@@ -87,13 +87,29 @@ def test_fit_statistics(spark, folder):
     assert_rows(advertising.ols_fit_stats(spark, folder), expected, rel=1e-6, absolute=1e-13)
 
 
-def test_residual_statistics(spark, folder):
-    errors = least_squares(matrix(sorted(usable(folder), key=lambda row: (row["booked_at"], row["result_id"]))))[2]
+def plain_residual_statistics(rows):
+    errors = least_squares(matrix(sorted(rows, key=lambda row: (row["booked_at"], row["result_id"]))))[2]
     skew, kurtosis = (np.mean((errors / errors.std()) ** power) for power in (3, 4))
     jarque_bera = len(errors) / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4)
     durbin_watson = np.sum(np.diff(errors) ** 2) / (errors @ errors)
-    expected = (len(errors), skew, kurtosis, jarque_bera, reported(math.exp(-jarque_bera / 2)), durbin_watson)
-    assert_rows(advertising.ols_residual_stats(spark, folder).drop("omnibus", "omnibus_p_value"), [expected])
+    return len(errors), skew, kurtosis, jarque_bera, reported(math.exp(-jarque_bera / 2)), durbin_watson
+
+
+def test_residual_statistics(spark, folder):
+    result = advertising.ols_residual_stats(spark, folder).drop("omnibus", "omnibus_p_value")
+    assert_rows(result, [plain_residual_statistics(usable(folder))])
+
+
+def test_residual_statistics_by_brand(spark, folder):
+    rows = grouped(usable(folder), "brand_id")
+    expected = [(brand, *plain_residual_statistics(rows[brand])) for brand, *_ in brands_with_tests(folder)]
+    assert_rows(advertising.residual_stats_by_brand(spark, folder).drop("omnibus", "omnibus_p_value"), expected)
+
+
+def test_design_matrix_holds_each_usable_result_once(spark, folder):
+    design, rows = advertising.sales_design_matrix(spark, folder), once_each(usable(folder))
+    assert_rows(design.drop("side"), [(row["result_id"], 1.0, *(row[name] for name in SALES)) for row in rows])
+    assert abs(design.where("side = 'test'").count() - 0.3 * len(rows)) < 2 * math.sqrt(len(rows))
 
 
 def test_omnibus_statistic_of_a_textbook_sample(spark):
@@ -204,14 +220,15 @@ def test_five_dotted_predictors_agree_with_mllib(spark):
 def test_descent_on_all_channels(spark, folder):
     values = matrix(usable(folder, ALL_CHANNELS), ALL_CHANNELS)
     design, sales = least_squares((values - values.mean(axis=0)) / values.std(axis=0))[0], values[:, 3]
-    errors, thetas, steps, change = design.sum(axis=1) - sales, np.ones(4), 0, math.inf
-    while change > 1e-4:
-        thetas = thetas - 0.01 * errors @ design / len(sales)
-        before, errors, steps = errors, design @ thetas - sales, steps + 1
-        change = abs(np.mean(before**2 - errors**2)) / 2
-    terms = zip(["intercept", *ALL_CHANNELS], thetas)
-    expected = [(term, theta, steps, np.mean(errors**2) / 2, len(sales)) for term, theta in terms]
-    assert_rows(advertising.gradient_descent_multi(spark, folder), expected)
+    thetas, costs = [np.ones(4)], [np.mean((design.sum(axis=1) - sales) ** 2) / 2]
+    while len(costs) == 1 or abs(costs[-2] - costs[-1]) > 1e-4:
+        thetas.append(thetas[-1] - 0.01 * (design @ thetas[-1] - sales) @ design / len(sales))
+        costs.append(np.mean((design @ thetas[-1] - sales) ** 2) / 2)
+    terms, last = ["intercept", *ALL_CHANNELS], len(costs) - 1
+    final = [(term, theta, last, costs[last], len(sales)) for term, theta in zip(terms, thetas[last])]
+    assert_rows(advertising.gradient_descent_multi(spark, folder), final)
+    trace = [(step, *pair, costs[step]) for step in [*range(0, last, 10), last] for pair in zip(terms, thetas[step])]
+    assert_rows(advertising.gradient_descent_multi_trace(spark, folder).drop("status"), trace)
 
 
 @pytest.fixture(scope="module")
@@ -236,7 +253,7 @@ def test_both_forms_of_descent_match_the_worked_example(twenty_points, rate, the
 
 def test_descent_can_be_traced_and_cut_short(twenty_points):
     trace = descend(twenty_points, ["x"], "y", max_steps=5, trace_every=2).collect()
-    assert [(row.step, row.status) for row in trace] == [(0, "running"), (2, "running"), (4, "running"), (5, "step_limit")]
+    assert {row.step: row.status for row in trace} == {0: "running", 2: "running", 4: "running", 5: "step_limit"}
     assert trace[0].cost == pytest.approx(384.15)
     with pytest.raises(ValueError, match="positive"):
         descend(twenty_points, ["x"], "y", tolerance=0)

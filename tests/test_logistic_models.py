@@ -86,6 +86,18 @@ def test_one_model_per_line(spark, folder):
     assert_rows(passengers.logit_by_line(spark, folder), expected_by_line(folder))
 
 
+def test_standard_errors_per_line(spark, folder):
+    expected = []
+    for line, rows in grouped(complete(folder), "line_id").items():
+        if (estimates := plain_fit(rows)) is not None:
+            fitted = chances(rows, estimates)
+            weighted = np.array([encoded(row) for row in rows]) * np.sqrt(fitted * (1 - fitted))[:, None]
+            errors = np.linalg.norm(np.linalg.pinv(weighted), axis=1)
+            expected += [(line, *term) for term in zip(TERMS, errors, estimates / errors)]
+    result = passengers.logit_tests_by_line(spark, folder)
+    assert_rows(result.select("line_id", "term", "std_error", "z_value"), expected, rel=1e-6)
+
+
 def test_lines_larger_than_a_block_get_the_same_models(spark, awkward_folder):
     rows = training_rows(PASSENGERS.read(spark, awkward_folder))
     fitted = fit_logistic_groups(rows, FEATURES, "survived", ["line_id"], block_rows=50)

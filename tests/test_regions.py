@@ -6,15 +6,15 @@ from collections import Counter
 
 import pytest
 
-from ridgeway.datasets.road_map import RoadMap
+from ridgeway.datasets.road_map import RoadMap, read_requests
 from ridgeway.functions.annealing import exponential_cooling
 from ridgeway.operators.routing import network as regions
+from ridgeway.operators.routing import relaxation
 from ridgeway.operators.routing.best_first import weighted_estimate
 from ridgeway.operators.routing.components import with_components
-from ridgeway.operators.routing.network import build_network
+from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.operators.routing.router import Router
 from ridgeway.operators.routing.walks import Annealing
-from ridgeway.plans.requests import read_requests
 from tests.plain_routing import PlainMap, known_requests, plain_map
 from tests.support import as_dicts
 
@@ -29,9 +29,12 @@ def cut_router(spark, awkward_folder, cut_network):
     return Router(cut_network, read_requests(spark, awkward_folder))
 
 
-@pytest.fixture(autouse=True)
-def many_lanes(monkeypatch):
-    monkeypatch.setattr(regions, "MIN_TASK_ROWS", 100)
+@pytest.fixture(scope="module", autouse=True)
+def small_lanes_and_batches():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(regions, "MIN_TASK_SEARCHES", 20)
+        patch.setattr(relaxation, "BATCH_CELLS", 150)
+        yield
 
 
 def paths_of(routes):
@@ -40,7 +43,7 @@ def paths_of(routes):
 
 def network_of(spark, points, entries, **options):
     towns = spark.createDataFrame([(name, *point) for name, point in points.items()], "town string, x long, y long")
-    return build_network(spark.createDataFrame(entries, "src string, dst string, distance long"), towns, **options)
+    return RoadNetwork(spark.createDataFrame(entries, "src string, dst string, distance long"), towns, **options)
 
 
 def test_regions_are_even_even_if_all_towns_share_a_spot(spark):
