@@ -1,6 +1,9 @@
-"""Steepest-descent 2-opt (Croes 1958) on a stack of equally long tours.
+"""Shorten closed tours by segment reversals (2-opt; Croes 1958), many equally long tours at a time.
 
-Leg k of a tour leads into position k. Replacing legs i < j reverses the positions from i to j - 1.
+`points` has the shape (2, tours, stops). Leg k of a tour leads into position k, and replacing legs i < j
+reverses the positions from i to j - 1. Legs are measured in whole units of 1 / `resolution`, so gains are
+exact and no tour can cycle. Both searches end where no reversal helps, and return the new orders and the
+number of reversals.
 """
 
 import numpy as np
@@ -8,26 +11,42 @@ import numpy as np
 # The most gains that are evaluated in one array, which keeps it in the processor's cache.
 _BLOCK_CELLS = 65_536
 
+Moves = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def descend_tours(points: np.ndarray, resolution: float) -> tuple[np.ndarray, np.ndarray]:
-    """Apply the best reversal to each tour until none helps. Returns the new orders and reversal counts.
 
-    `points` has the shape (2, tours, stops). Legs are measured in whole units of 1 / `resolution`, so gains
-    are exact and no tour can cycle. Equal gains go to the reversal that starts, then ends, first.
-    """
+def sweep_legs(points: np.ndarray, resolution: float) -> tuple[np.ndarray, np.ndarray]:
+    """Go from leg to leg and apply each one's best reversal. A few laps suffice, whatever the size."""
+    _, n_tours, n = points.shape
+    orders, reversals = np.tile(np.arange(n), (n_tours, 1)), np.zeros(n_tours, np.int32)
+    active = np.arange(n_tours)
+    while active.size:
+        before, loops = reversals[active], _loops(points, orders, active)
+        legs = _length(loops[..., :-1], loops[..., 1:], resolution)
+        for leg in range(n):
+            between = _length(loops[..., leg : leg + 2, None], loops[..., None, :], resolution)
+            gains = (legs[:, leg, None] + legs) - (between[:, 0, :-1] + between[:, 1, 1:])
+            gains[:, leg] = 0
+            helped = np.flatnonzero(gains.max(axis=1) > 0)
+            if helped.size:
+                other = gains[helped].argmax(axis=1)
+                _reverse(orders, active[helped], np.minimum(leg, other), np.maximum(leg, other))
+                reversals[active[helped]] += 1
+                loops[:, helped] = changed = _loops(points, orders, active[helped])
+                legs[helped] = _length(changed[..., :-1], changed[..., 1:], resolution)
+        active = active[reversals[active] > before]
+    return orders, reversals
+
+
+def descend_steepest(points: np.ndarray, resolution: float) -> tuple[np.ndarray, np.ndarray]:
+    """Always apply a tour's best reversal; equal gains go to the one that starts, then ends, first."""
     _, n_tours, n = points.shape
     orders, reversals = np.tile(np.arange(n), (n_tours, 1)), np.zeros(n_tours, np.int32)
-    if n < 4:
-        return orders, reversals
-    position = np.arange(n)
+    best_moves = _best_of_all if n * n <= _BLOCK_CELLS else _best_of_longest
     for active in np.array_split(np.arange(n_tours), min(n_tours, n_tours * n * n // _BLOCK_CELLS + 1)):
         while active.size:
-            current = points[:, active[:, None], orders[active]]
-            best_move = _best_of_all if n * n <= _BLOCK_CELLS else _best_of_longest
-            gain, i, j = best_move(np.concatenate([current[..., -1:], current], axis=2), resolution)
-            active, i, j = active[gain > 0], i[gain > 0, None], j[gain > 0, None]
-            source = np.where((i <= position) & (position < j), i + j - 1 - position, position)
-            orders[active] = orders[active[:, None], source]
+            gain, i, j = best_moves(_loops(points, orders, active), resolution)
+            active = active[gain > 0]
+            _reverse(orders, active, i[gain > 0], j[gain > 0])
             reversals[active] += 1
     return orders, reversals
 
@@ -36,8 +55,18 @@ def _length(a: np.ndarray, b: np.ndarray, resolution: float) -> np.ndarray:
     return np.rint(np.sqrt((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2) * resolution)
 
 
-def _best_of_all(loops: np.ndarray, resolution: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each tour's greatest gain and its two legs. `loops` repeats the last stop before the first."""
+def _loops(points: np.ndarray, orders: np.ndarray, tours: np.ndarray) -> np.ndarray:
+    """The points of some tours in their current order, with the last one repeated before the first."""
+    return points[:, tours[:, None], np.hstack([orders[tours, -1:], orders[tours]])]
+
+
+def _reverse(orders: np.ndarray, tours: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    position, i, j = np.arange(orders.shape[1]), i[:, None], j[:, None]
+    orders[tours] = orders[tours[:, None], np.where((i <= position) & (position < j), i + j - 1 - position, position)]
+
+
+def _best_of_all(loops: np.ndarray, resolution: float) -> Moves:
+    """Each tour's greatest gain and its two legs."""
     between = _length(loops[..., :, None], loops[..., None, :], resolution)
     legs = between.diagonal(1, axis1=1, axis2=2)
     n_tours, n = legs.shape
@@ -48,7 +77,7 @@ def _best_of_all(loops: np.ndarray, resolution: float) -> tuple[np.ndarray, np.n
     return gains[np.arange(n_tours), best], *np.divmod(best, n)
 
 
-def _best_of_longest(loops: np.ndarray, resolution: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best_of_longest(loops: np.ndarray, resolution: float) -> Moves:
     """The same for one long tour, in bounded memory.
 
     By the triangle inequality a reversal gains at most twice its shorter leg. So each leg is tried against

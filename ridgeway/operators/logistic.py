@@ -92,14 +92,12 @@ def fit_logistic_subsets(
 ) -> LogisticModels:
     """Fit one model per SQL condition, numbered from 0 as `subset`. All models share each pass."""
     members = array(f"coalesce({condition}, false)" for condition in conditions)
-    design = _design(rows, features, target, f"{members} AS members").persist()
-    try:
-        states = [NewtonState.start(guess) for guess in _first_guesses(design, len(conditions), len(features) + 1)]
-        while trials := {i: state.trial for i, state in enumerate(states) if state.status == "running"}:
-            for subset, sums in zip(trials, _subset_sums(design, trials)):
-                states[subset] = states[subset].advance(sums)
-    finally:
-        design.unpersist()
+    design = snapshot(_design(rows, features, target, f"{members} AS members"))
+    states = [NewtonState.start(guess) for guess in _first_guesses(design.rows, len(conditions), len(features) + 1)]
+    while trials := {i: state.trial for i, state in enumerate(states) if state.status == "running"}:
+        for subset, sums in zip(trials, _subset_sums(design.rows, trials)):
+            states[subset] = states[subset].advance(sums)
+    design.discard()
     schema = StructType.fromDDL(f"subset int, state {STATE_SCHEMA}")
     finished = {"subset": range(len(states)), "state": [state.as_dict() for state in states]}
     table = rows.sparkSession.createDataFrame(pa.table(finished, to_arrow_schema(schema)), schema)

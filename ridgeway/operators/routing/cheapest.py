@@ -92,9 +92,8 @@ def _search(
         placed = labels.rows.selectExpr("*", "array(region) AS regions", "xxhash64(root) AS seed")
         active = placed.join(_active_regions(labels.rows, slack), [*_TREE, "region"])
         states = active.selectExpr("* EXCEPT (region, x, y, radius)", "radius IS NOT NULL AS wanted")
-        grown = network.in_regions(
-            placed.where("fresh"), labels.measured["fresh"], task, schema, states, with_crossings=False
-        )
+        seeds, n_seeds = placed.where("fresh"), labels.measured["fresh"]
+        grown = network.in_regions(seeds, n_seeds, task, schema, states, with_crossings=False, effort=widening**2)
         found = snapshot(grown, borders="count_if(border)", answers="count_if(wanted)")
         answers.append(found.rows.where("wanted").select(*_TREE, "town", "cost", "path"))
         previous = labels

@@ -24,6 +24,8 @@ REGION_TOWNS = 200_000
 # sixteenth of its towns, or than the first number, a copy isn't worth making; above the second a task
 # would hold too much.
 MIN_TASK_SEARCHES, MAX_TASK_SEARCHES = 1_000, 100_000
+# Up to this many searches, the numbers of their regions are collected.
+FEW_SEARCHES = 10_000
 
 _DETAILS = ("x", "y", "region")
 
@@ -77,18 +79,19 @@ class RoadNetwork:
         schema: StructType,
         states: DataFrame | None = None,
         with_crossings: bool = True,
+        effort: int = 1,
     ) -> DataFrame:
         """Call `task` on shares of `searches`, each with the roads of the `regions` that its rows list.
 
-        Busy regions are salted into lanes by the column `seed`; `n_searches` is an estimate that sizes them.
+        Busy regions are salted into lanes by the column `seed`. Lanes are sized for at most `n_searches`
+        in all, each taking `effort` times the work of an ordinary one.
         Where a search is more than one row, `states` holds these rows and goes to `task` instead.
         Without `with_crossings`, a town keeps just one of its roads out of the region.
         """
         per_core = math.ceil(n_searches / parallelism(searches.sparkSession))
-        per_task = min(max(per_core, self._min_task_searches), MAX_TASK_SEARCHES)
+        per_task = min(max(per_core, self._min_task_searches // effort, 1), MAX_TASK_SEARCHES)
         n_lanes, work = max(math.ceil(n_searches / per_task), 1), searches if states is None else states
-        stored = self._wholes() if with_crossings else self._interiors()
-        packed = stored.where("town IS NULL").select("region", "packed")
+        packed = self._packed_for(searches, n_searches, with_crossings)
         if self.n_regions == 1:
             work = work.selectExpr("*", f"{n_lanes} AS lanes")
             needed = packed.selectExpr("packed", "array(region) AS regions", f"{n_lanes} AS lanes")
@@ -116,6 +119,15 @@ class RoadNetwork:
         copies = needed.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
         return grouped(salted).cogroup(grouped(copies)).applyInArrow(run, schema)
 
+    def _packed_for(self, searches: DataFrame, n_searches: int, with_crossings: bool) -> DataFrame:
+        """The packed regions. The last few searches of a run name theirs, so that Parquet skips the others."""
+        stored = self._wholes() if with_crossings else self._interiors()
+        packed = stored.where("town IS NULL").select("region", "packed")
+        if n_searches >= min(self.n_regions, FEW_SEARCHES):
+            return packed
+        named = {region for row in searches.select("regions").collect() for region in row.regions}
+        return packed.where(F.col("region").isin(named))
+
     def _pack_interiors(self) -> DataFrame:
         """One crossing marks a border town, so a town with roads to half of the map bloats no region."""
         inner = self.roads.where("src_region = dst_region")

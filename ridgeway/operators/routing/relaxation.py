@@ -14,7 +14,7 @@ FOUND_SCHEMA = """root string, outward boolean, town string, region int, cost bi
     wanted boolean, border boolean, bound double"""
 
 # Trees grow in batches. One that reaches more cells than this starts again with a quarter of its trees.
-BATCH_TREES, BATCH_CELLS = 2048, 1_000_000
+BATCH_TREES, BATCH_CELLS = 2048, 2_000_000
 
 _UNREACHED = 2**62
 # Keeps floating-point error from ever pruning a cheapest route.
@@ -33,9 +33,9 @@ def grow_trees(region: RegionRoads, labels: pa.Table, stretch: float, slack: flo
     while start < len(tree):
         rows = slice(start, np.searchsorted(tree, tree[start] + n_trees))
         batch = _Batch(region, labels[rows], (tree[rows] - tree[start]) * region.size + town[rows], stretch)
-        if batch.relax(slack, max(BATCH_CELLS, region.size + 1)):
+        if batch.relax(slack, BATCH_CELLS if n_trees > 1 else np.inf):
             found.append(batch.report(is_border, with_paths))
-            start = rows.stop
+            start, n_trees = rows.stop, min(n_trees + n_trees // 4 + 1, BATCH_TREES)
         else:
             n_trees = max(n_trees // 4, 1)
     return pa.concat_tables(found)
@@ -72,11 +72,13 @@ class _Batch:
         self.wanted = np.sort(cells[to_numpy(labels["wanted"])])
         self.costs = _Costs()
 
-    def relax(self, slack: float, max_cells: int) -> bool:
+    def relax(self, slack: float, max_cells: float) -> bool:
         """Lower `costs` road by road until nothing promising improves. False if they outgrow `max_cells`."""
         costs, holds_all, known = self.costs, to_numpy(self.trees["holds_all"]), self.given < _UNREACHED
         frontier = costs.lower(self.cells[known], self.given[known])
-        while frontier.size and costs.cells.size <= max_cells:
+        while frontier.size:
+            if costs.cells.size + self.region.degree(frontier % self.region.size).sum() > max_cells:
+                return False
             dearest = np.zeros(len(self.bound), np.int64)
             np.maximum.at(dearest, self.wanted // self.region.size, costs[self.wanted])
             np.minimum(self.bound, dearest / slack, out=self.bound, where=holds_all & (dearest < _UNREACHED))
@@ -86,7 +88,7 @@ class _Batch:
             better = np.flatnonzero(offer < costs[there])
             better = better[self._is_promising(there[better], offer[better])]
             frontier = costs.lower(there[better], offer[better])
-        return not frontier.size
+        return True
 
     def report(self, is_border: np.ndarray, with_paths: bool) -> pa.Table:
         """The labels that the other regions, or the requests, have not seen yet."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ridgeway.functions.arrow import list_sizes, offsets, to_lists, to_numpy
 from ridgeway.functions.numeric import straight_line
 from ridgeway.functions.sql import computed_once, exprs, first_match
-from ridgeway.functions.two_opt import descend_tours
+from ridgeway.functions.two_opt import descend_steepest, sweep_legs
 from ridgeway.operators.roads import locate
 from ridgeway.runtime.parallel import spread_by
 
@@ -98,12 +98,16 @@ def road_legs(tours: DataFrame, towns: DataFrame) -> DataFrame:
     return legs.where("origin != goal")
 
 
-def improve(tours: DataFrame, resolution: int = FINE_RESOLUTION) -> DataFrame:
-    """Reorder `points` by the most helpful segment reversal until none helps, counting the `reversals`."""
+def improve(tours: DataFrame, resolution: int = FINE_RESOLUTION, steepest: bool = False) -> DataFrame:
+    """Reverse segments of `points` until no reversal shortens the tour, counting the `reversals`.
+
+    With `steepest`, each reversal is the most helpful of all. That fixes the result, but takes time cubic
+    instead of quadratic in a tour's stops.
+    """
 
     def improve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, reversals = _improved(batch["points"], resolution)
+            points, reversals = _improved(batch["points"], resolution, steepest)
             reordered = batch.set_column(batch.schema.get_field_index("points"), "points", points)
             yield reordered.append_column("reversals", pa.array(reversals))
 
@@ -128,7 +132,7 @@ def _with_points(tours: DataFrame, candidates: str) -> DataFrame:
     return tours.selectExpr("*", computed_once(f"coalesce({located}, array()) AS points"))
 
 
-def _improved(tours: pa.ListArray, resolution: int) -> tuple[pa.ListArray, np.ndarray]:
+def _improved(tours: pa.ListArray, resolution: int, steepest: bool) -> tuple[pa.ListArray, np.ndarray]:
     points, sizes = pc.list_flatten(tours), list_sizes(tours)
     coordinates = np.array([to_numpy(points.field("x")), to_numpy(points.field("y"))])
     order, reversals = np.arange(len(points)), np.zeros(len(sizes), np.int32)
@@ -137,6 +141,6 @@ def _improved(tours: pa.ListArray, resolution: int) -> tuple[pa.ListArray, np.nd
         first = offsets(sizes)[alike, None]
         slots = first + np.arange(size)
         relative = (coordinates[:, slots] - coordinates[:, first]).astype(float)
-        orders, reversals[alike] = descend_tours(relative, resolution)
+        orders, reversals[alike] = (descend_steepest if steepest else sweep_legs)(relative, resolution)
         order[slots] = first + orders
     return to_lists(points.take(order), sizes), reversals

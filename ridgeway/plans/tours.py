@@ -47,7 +47,7 @@ def improve_tours(spark: SparkSession, folder: str) -> DataFrame:
     """Every planned tour after steepest descent over segment reversals, and what that saves."""
     length = tours.tour_length(THOUSANDTHS)
     planned = _usable(spread(TOURS.read(spark, folder))).selectExpr("*", f"{length} AS start_thousandths")
-    return tours.improve(planned, THOUSANDTHS).selectExpr(
+    return tours.improve(planned, THOUSANDTHS, steepest=True).selectExpr(
         "tour_id", "start_thousandths", f"{length} AS final_thousandths", "reversals", _ROUTE
     )
 

@@ -1,11 +1,12 @@
 import os
+from functools import cache, partial
 
 import pytest
 
 from ridgeway.runtime.scratch import discard_scratch
 from ridgeway.runtime.session import build_session
 from tests import awkward_tables
-from tests.support import ALL_TABLES, write_table
+from tests.support import ALL_TABLES, Results, write_table
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +46,17 @@ def empty_folder(spark, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
+@pytest.fixture(params=["sample", "awkward"])
 def folder(request):
     """Each query is checked on the sample tables, and on small ones that are full of edge cases."""
     return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(scope="session")
+def results(spark):
+    return cache(partial(Results, spark))
+
+
+@pytest.fixture
+def result_of(results, folder):
+    return results(folder)

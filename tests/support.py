@@ -7,17 +7,20 @@ import os
 import pkgutil
 import uuid
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridgeway import plans
+from ridgeway.runtime.scratch import checkpoint
 from ridgeway.sources import tables
 
 ALL_TABLES = [value for value in vars(tables).values() if isinstance(value, tables.Table)]
@@ -37,6 +40,24 @@ def all_queries():
     ]
 
 
+class Results:
+    """Query results on one folder. Small queries mostly wait, so those of a module are run side by side."""
+
+    def __init__(self, spark, folder):
+        self._spark, self._folder, self._outcomes = spark, folder, {}
+
+    def __call__(self, query):
+        if query not in self._outcomes:
+            with ThreadPoolExecutor(6) as pool:
+                for other in all_queries():
+                    if other.__module__ == query.__module__:
+                        self._outcomes[other] = pool.submit(inheritable_thread_target(self._spark)(self._run), other)
+        return self._outcomes[query].result()
+
+    def _run(self, query):
+        return checkpoint(query(self._spark, self._folder))
+
+
 def write_table(table, path, rows, files=1):
     """Add rows, given as tuples, to the Parquet folder at `path`."""
     schema = to_arrow_schema(StructType.fromDDL(table.schema))

@@ -42,8 +42,8 @@ def test_order_carries_across_slices_without_groups(spark):
         assert_rows(rows.select("id", "next", "is_first", "so_far", "total_so_far"), expected)
 
 
-def test_approximate_areas(spark, folder):
-    assert_rows(scores.approx_roc_auc(spark, folder), run_sql(folder, scores_sql.ROC_AUC), absolute=0.003)
+def test_approximate_areas(result_of, folder):
+    assert_rows(result_of(scores.approx_roc_auc), run_sql(folder, scores_sql.ROC_AUC), absolute=0.003)
 
 
 def test_approximate_area_of_a_log_that_outgrows_the_sketch(spark):
@@ -55,9 +55,9 @@ def test_approximate_area_of_a_log_that_outgrows_the_sketch(spark):
     assert_rows(roc.approximate_roc_area(rows), roc.roc_area(roc.rank_thresholds(rows)), absolute=0.003)
 
 
-def test_approximate_curves(spark, folder):
+def test_approximate_curves(result_of, folder):
     used = [row for row in once_each(read_rows(folder, "score_log")) if is_finite(row["score"])]
-    curves = grouped(as_dicts(scores.approx_roc_curve(spark, folder).orderBy("fpr_percent")), "model_id")
+    curves = grouped(as_dicts(result_of(scores.approx_roc_curve).orderBy("fpr_percent")), "model_id")
     for model, rows in grouped(used, "model_id").items():
         negatives, positives = (np.array([row["score"] for row in rows if row["actual"] == c]) for c in (0, 1))
         if not (negatives.size and positives.size):

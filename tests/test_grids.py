@@ -52,8 +52,8 @@ def test_walkers_end_where_the_chain_says(spark, awkward_folder, moves):
         assert abs(np.mean(counts) - expected_moves) <= 4.5 * np.std(counts) / math.sqrt(n) + 1e-6
 
 
-def test_every_started_grid_has_a_hundred_walkers_on_its_cells(spark, folder):
-    walks = by_grid(grids.grid_walkers(spark, folder))
+def test_every_started_grid_has_a_hundred_walkers_on_its_cells(result_of, folder):
+    walks = by_grid(result_of(grids.grid_walkers))
     for grid, cells, (i, j) in startable(folder):
         assert sorted(walk["walker"] for walk in walks[grid]) == list(range(100))
         for walk in walks.pop(grid):
@@ -62,10 +62,10 @@ def test_every_started_grid_has_a_hundred_walkers_on_its_cells(spark, folder):
     assert not walks
 
 
-def test_peak_search_tallies_the_same_walks_under_any_partitioning(spark, folder):
+def test_peak_search_tallies_the_same_walks_under_any_partitioning(spark, result_of, folder):
     walks, expected = by_grid(annealed_walkers(HEIGHT_GRIDS.read(spark, folder).coalesce(1))), []
     for grid, cells, start in startable(folder):
         heights = Counter(walk["height"] for walk in walks[grid])
         outcomes = ",".join(f"{height}:{heights[height]}" for height in sorted(heights))
         expected.append((grid, cells[start], 100, outcomes, max(heights), max(cells.values())))
-    assert_rows(grids.peak_search_job(spark, folder), expected)
+    assert_rows(result_of(grids.peak_search_job), expected)

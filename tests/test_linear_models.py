@@ -62,8 +62,8 @@ def brands_with_tests(folder):
                 yield brand, design, estimates, errors, r2
 
 
-def test_coefficient_tests(spark, folder):
-    result, expected, freedom = as_dicts(advertising.ols_coefficients(spark, folder)), [], {}
+def test_coefficient_tests(result_of, folder):
+    result, expected, freedom = as_dicts(result_of(advertising.ols_coefficients)), [], {}
     for brand, design, estimates, errors, _ in brands_with_tests(folder):
         freedom[brand] = len(errors) - 3
         for term, estimate, error in zip(["intercept", "tv", "radio"], estimates, standard_errors(design, errors)):
@@ -76,7 +76,7 @@ def test_coefficient_tests(spark, folder):
         assert student_two_sided(critical, freedom[row["brand_id"]]) == pytest.approx(0.05, rel=1e-8)
 
 
-def test_fit_statistics(spark, folder):
+def test_fit_statistics(result_of, folder):
     expected = []
     for brand, design, _, errors, r2 in brands_with_tests(folder):
         n, df = len(errors), len(errors) - 3
@@ -84,7 +84,7 @@ def test_fit_statistics(spark, folder):
         fit = (r2, 1 - (1 - r2) * (n - 1) / df, f_value, reported((1 - r2) ** (df / 2)), likelihood)
         criteria = (6 - 2 * likelihood, 3 * math.log(n) - 2 * likelihood)
         expected.append((brand, n, df, *fit, *criteria, np.linalg.cond(design)))
-    assert_rows(advertising.ols_fit_stats(spark, folder), expected, rel=1e-6, absolute=1e-13)
+    assert_rows(result_of(advertising.ols_fit_stats), expected, rel=1e-6, absolute=1e-13)
 
 
 def plain_residual_statistics(rows):
@@ -95,19 +95,19 @@ def plain_residual_statistics(rows):
     return len(errors), skew, kurtosis, jarque_bera, reported(math.exp(-jarque_bera / 2)), durbin_watson
 
 
-def test_residual_statistics(spark, folder):
-    result = advertising.ols_residual_stats(spark, folder).drop("omnibus", "omnibus_p_value")
+def test_residual_statistics(result_of, folder):
+    result = result_of(advertising.ols_residual_stats).drop("omnibus", "omnibus_p_value")
     assert_rows(result, [plain_residual_statistics(usable(folder))])
 
 
-def test_residual_statistics_by_brand(spark, folder):
+def test_residual_statistics_by_brand(result_of, folder):
     rows = grouped(usable(folder), "brand_id")
     expected = [(brand, *plain_residual_statistics(rows[brand])) for brand, *_ in brands_with_tests(folder)]
-    assert_rows(advertising.residual_stats_by_brand(spark, folder).drop("omnibus", "omnibus_p_value"), expected)
+    assert_rows(result_of(advertising.residual_stats_by_brand).drop("omnibus", "omnibus_p_value"), expected)
 
 
-def test_design_matrix_holds_each_usable_result_once(spark, folder):
-    design, rows = advertising.sales_design_matrix(spark, folder), once_each(usable(folder))
+def test_design_matrix_holds_each_usable_result_once(result_of, folder):
+    design, rows = result_of(advertising.sales_design_matrix), once_each(usable(folder))
     assert_rows(design.drop("side"), [(row["result_id"], 1.0, *(row[name] for name in SALES)) for row in rows])
     assert abs(design.where("side = 'test'").count() - 0.3 * len(rows)) < 2 * math.sqrt(len(rows))
 
@@ -134,10 +134,10 @@ def test_residuals_exist_even_where_the_coefficients_are_not_unique(spark):
     assert_rows(residuals(rows, model).select("id", "residual"), enumerate(expected))
 
 
-def test_residual_quantiles_are_within_one_percent_of_their_rank(spark, folder):
+def test_residual_quantiles_are_within_one_percent_of_their_rank(result_of, folder):
     rows = usable(folder)
     errors, brands = least_squares(matrix(rows))[2], np.array([row["brand_id"] for row in rows])
-    result = as_dicts(advertising.approx_residual_quantiles(spark, folder))
+    result = as_dicts(result_of(advertising.approx_residual_quantiles))
     assert len(result) == 5 * len(set(brands))
     for row in result:
         ranked, n = np.sort(errors[brands == row["brand_id"]]), row["n"]
@@ -145,7 +145,7 @@ def test_residual_quantiles_are_within_one_percent_of_their_rank(spark, folder):
         assert n == len(ranked) and ranked[low - 1] - 1e-6 <= row["residual"] <= ranked[high - 1] + 1e-6
 
 
-def test_channel_selection(spark, folder):
+def test_channel_selection(result_of, folder):
     expected = []
     for brand, rows in grouped(usable(folder, ALL_CHANNELS), "brand_id").items():
         values, n, fits = matrix(rows, ALL_CHANNELS), len(rows), []
@@ -156,12 +156,12 @@ def test_channel_selection(spark, folder):
             bic = n * (math.log(2 * math.pi * variance) + 1) + (len(chosen) + 1) * math.log(n)
             fits.append(("+".join(ALL_CHANNELS[i] for i in chosen), n, 1 - variance / values[:, 3].var(), bic))
         expected += [(brand, *fit, fit is min(fits, key=lambda other: other[-1])) for fit in fits]
-    assert_rows(advertising.ols_channel_selection(spark, folder), expected)
+    assert_rows(result_of(advertising.ols_channel_selection), expected)
 
 
-def test_holdout_scoring_is_reproduced_by_refitting_its_train_side(spark, folder):
+def test_holdout_scoring_is_reproduced_by_refitting_its_train_side(result_of, folder):
     rows = once_each(usable(folder))
-    result = as_dicts(advertising.ols_holdout_scoring(spark, folder))
+    result = as_dicts(result_of(advertising.ols_holdout_scoring))
     side = {row["result_id"]: row["side"] for row in result}
     values, is_test = matrix(rows), np.array([side[row["result_id"]] == "test" for row in rows])
     assert is_test.sum() == -(-3 * len(rows) // 10)
@@ -172,14 +172,14 @@ def test_holdout_scoring_is_reproduced_by_refitting_its_train_side(spark, folder
     assert_rows(result, [(key, sold, side[key], value, cost[side[key]]) for key, sold, value in keyed])
 
 
-def test_collinear_figures(spark, folder):
+def test_collinear_figures(result_of, folder):
     columns = ("gnp_deflator", "gnp", "unemployed", "armed_forces", "population", "year", "employed")
     records = as_dicts(run_sql(folder, economy_sql.CSV_SCAN))
     design, estimates, errors = least_squares(
         matrix([row for row in records if is_finite(*(row[name] for name in columns))], columns)
     )
     expected = zip(["intercept", *columns], estimates, standard_errors(design, errors), [len(errors)] * 7)
-    assert_rows(economy.ols_collinear(spark, folder), expected, absolute=0)
+    assert_rows(result_of(economy.ols_collinear), expected, absolute=0)
 
 
 def test_qr_recovers_a_polynomial_that_normal_equations_would_lose(spark):
@@ -197,14 +197,14 @@ def test_factors_merge_in_a_tree(spark):
     assert n == 1000 and factor.T @ factor == pytest.approx(values.T @ values)
 
 
-def test_one_scorer_per_label_has_the_least_norm(spark, folder):
+def test_one_scorer_per_label_has_the_least_norm(result_of, folder):
     rows = [row for row in read_rows(folder, "embeddings") if row["label"] is not None and row["embedding"]]
     rows = [row for row in rows if len(row["embedding"]) == 64 and is_finite(*row["embedding"])]
     expected = []
     for label in {row["label"] for row in rows}:
         estimates = least_squares(np.array([[*row["embedding"], row["label"] == label] for row in rows]))[1]
         expected += [(label, term, estimate) for term, estimate in enumerate(estimates)]
-    assert_rows(models.ols_wide(spark, folder), expected)
+    assert_rows(result_of(models.ols_wide), expected)
 
 
 def test_five_dotted_predictors_agree_with_mllib(spark):
@@ -217,7 +217,7 @@ def test_five_dotted_predictors_agree_with_mllib(spark):
     assert_rows(tests.select("term", "std_error", "t_value", "p_value"), expected)
 
 
-def test_descent_on_all_channels(spark, folder):
+def test_descent_on_all_channels(result_of, folder):
     values = matrix(usable(folder, ALL_CHANNELS), ALL_CHANNELS)
     design, sales = least_squares((values - values.mean(axis=0)) / values.std(axis=0))[0], values[:, 3]
     thetas, costs = [np.ones(4)], [np.mean((design.sum(axis=1) - sales) ** 2) / 2]
@@ -226,9 +226,9 @@ def test_descent_on_all_channels(spark, folder):
         costs.append(np.mean((design @ thetas[-1] - sales) ** 2) / 2)
     terms, last = ["intercept", *ALL_CHANNELS], len(costs) - 1
     final = [(term, theta, last, costs[last], len(sales)) for term, theta in zip(terms, thetas[last])]
-    assert_rows(advertising.gradient_descent_multi(spark, folder), final)
+    assert_rows(result_of(advertising.gradient_descent_multi), final)
     trace = [(step, *pair, costs[step]) for step in [*range(0, last, 10), last] for pair in zip(terms, thetas[step])]
-    assert_rows(advertising.gradient_descent_multi_trace(spark, folder).drop("status"), trace)
+    assert_rows(result_of(advertising.gradient_descent_multi_trace).drop("status"), trace)
 
 
 @pytest.fixture(scope="module")

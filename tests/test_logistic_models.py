@@ -64,7 +64,7 @@ def test_coefficients_agree_with_mllib(spark, sample_folder):
     assert_rows(passengers.logit_coefficients(spark, sample_folder), expected, rel=1e-6, absolute=1e-8)
 
 
-def test_fit_statistics(spark, folder):
+def test_fit_statistics(result_of, folder):
     rows = complete(folder)
     labels, fitted = np.array([row["survived"] for row in rows]), chances(rows, plain_fit(rows))
     full, null = (np.log(np.where(labels, p, 1 - p)).sum() for p in (fitted, labels.mean()))
@@ -72,7 +72,7 @@ def test_fit_statistics(spark, folder):
     grid = gain + np.linspace(0, 60, 200_001)
     p_value = np.trapezoid(grid**2.5 * np.exp(-grid), grid) / math.gamma(3.5)
     expected = (len(rows), labels.sum(), full, null, 1 - full / null, 2 * gain, p_value * (p_value >= 1e-12))
-    assert_rows(passengers.logit_fit_stats(spark, folder), [expected], absolute=0)
+    assert_rows(result_of(passengers.logit_fit_stats), [expected], absolute=0)
 
 
 def expected_by_line(folder):
@@ -82,11 +82,11 @@ def expected_by_line(folder):
             yield line, term, len(rows), *(("no_fit", None) if estimates is None else ("ok", estimates[place]))
 
 
-def test_one_model_per_line(spark, folder):
-    assert_rows(passengers.logit_by_line(spark, folder), expected_by_line(folder))
+def test_one_model_per_line(result_of, folder):
+    assert_rows(result_of(passengers.logit_by_line), expected_by_line(folder))
 
 
-def test_standard_errors_per_line(spark, folder):
+def test_standard_errors_per_line(result_of, folder):
     expected = []
     for line, rows in grouped(complete(folder), "line_id").items():
         if (estimates := plain_fit(rows)) is not None:
@@ -94,7 +94,7 @@ def test_standard_errors_per_line(spark, folder):
             weighted = np.array([encoded(row) for row in rows]) * np.sqrt(fitted * (1 - fitted))[:, None]
             errors = np.linalg.norm(np.linalg.pinv(weighted), axis=1)
             expected += [(line, *term) for term in zip(TERMS, errors, estimates / errors)]
-    result = passengers.logit_tests_by_line(spark, folder)
+    result = result_of(passengers.logit_tests_by_line)
     assert_rows(result.select("line_id", "term", "std_error", "z_value"), expected, rel=1e-6)
 
 
@@ -120,17 +120,17 @@ def test_separated_rows_give_no_model(spark):
     assert model.table.select("status", "n", "estimates").collect() == [("no_fit", 40, None)]
 
 
-def test_unknown_outcomes_are_predicted(spark, folder):
+def test_unknown_outcomes_are_predicted(result_of, folder):
     estimates, expected = plain_fit(complete(folder)), []
     for row in everyone(folder):
         if row["survived"] is None:
             chance = chances([row], estimates)[0] if encoded(row) else None
             expected.append((row["passenger_id"], chance, chance and int(chance >= 0.5)))
-    assert_rows(passengers.logit_predict(spark, folder), expected)
+    assert_rows(result_of(passengers.logit_predict), expected)
 
 
-def test_classifier_is_reproduced_by_refitting_its_train_side(spark, folder):
-    rows, result = complete(folder), as_dicts(passengers.survival_classifier_job(spark, folder))
+def test_classifier_is_reproduced_by_refitting_its_train_side(result_of, folder):
+    rows, result = complete(folder), as_dicts(result_of(passengers.survival_classifier_job))
     side = {row["passenger_id"]: row["side"] for row in result}
     assert list(side.values()).count("test") == -(-3 * len(rows) // 10)
     fitted = chances(rows, plain_fit([row for row in rows if side[row["passenger_id"]] == "train"]))
@@ -138,7 +138,7 @@ def test_classifier_is_reproduced_by_refitting_its_train_side(spark, folder):
     assert_rows(result, [(key, label, side[key], chance, int(chance >= 0.5)) for key, label, chance in keyed])
 
 
-def test_repeated_holdout(spark, folder):
+def test_repeated_holdout(spark, result_of, folder):
     rows, design, expected = complete(folder), training_rows(PASSENGERS.read(spark, folder)), []
     for trial in range(1, 6):
         held_out = design.where(exact_split(design, "passenger_id", seed=trial).is_test)
@@ -149,15 +149,15 @@ def test_repeated_holdout(spark, folder):
         accuracy = (cells[0] + cells[3]) / len(test)
         expected.append((trial, len(train), len(test), *cells, accuracy, area_by_pairs(labels, scores)))
     assert len({row[-1] for row in expected}) == 5
-    assert_rows(passengers.logit_repeated_holdout(spark, folder), expected)
+    assert_rows(result_of(passengers.logit_repeated_holdout), expected)
 
 
-def test_streamed_scores_add_up_per_line(spark, folder):
+def test_streamed_scores_add_up_per_line(result_of, folder):
     estimates, expected = plain_fit(complete(folder)), []
     for line, rows in grouped(filter(encoded, everyone(folder)), "line_id").items():
         fitted = chances(rows, estimates)
         expected.append((line, len(rows), (fitted >= 0.5).sum(), fitted.sum()))
-    assert_rows(passengers.stream_passenger_scoring(spark, folder), expected)
+    assert_rows(result_of(passengers.stream_passenger_scoring), expected)
 
 
 def test_summary_report_covers_every_model_and_explains_failures(spark, awkward_folder):

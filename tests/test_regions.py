@@ -3,30 +3,42 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
 from ridgeway.datasets.road_map import RoadMap, read_requests
 from ridgeway.functions.annealing import exponential_cooling
 from ridgeway.operators.routing import network as regions
-from ridgeway.operators.routing import relaxation
+from ridgeway.operators.routing import relaxation, walks
 from ridgeway.operators.routing.best_first import weighted_estimate
 from ridgeway.operators.routing.components import with_components
 from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.operators.routing.router import Router
 from ridgeway.operators.routing.walks import Annealing
+from ridgeway.runtime.parallel import together
 from tests.plain_routing import PlainMap, known_requests, plain_map
-from tests.support import as_dicts
+from tests.support import as_dicts, assert_rows
 
-
-@pytest.fixture(scope="module")
-def cut_network(spark, awkward_folder):
-    return RoadMap.in_folder(spark, awkward_folder).network(region_towns=23)
+WALKS = {"self-avoiding": Annealing(), "revisiting": Annealing(revisits=True)}
+SEARCHES = {
+    "cheapest": Router.cheapest,
+    "costs": partial(Router.cheapest, with_paths=False),
+    "slack": partial(Router.cheapest, slack=1.5),
+    "greedy": Router.greedy,
+    "weighted": partial(Router.best_first, priority=weighted_estimate(2)),
+    "climbs": Router.hill_climb,
+    "walks": partial(Router.walks, variants=WALKS),
+}
 
 
 @pytest.fixture(scope="module")
-def cut_router(spark, awkward_folder, cut_network):
-    return Router(cut_network, read_requests(spark, awkward_folder))
+def cut(spark, awkward_folder):
+    """The results of all searches on a map of four regions."""
+    network = RoadMap.in_folder(spark, awkward_folder).network(region_towns=23)
+    assert network.n_regions == 4
+    router = Router(network, read_requests(spark, awkward_folder))
+    return dict(zip(SEARCHES, together(spark, *(partial(search, router) for search in SEARCHES.values()))))
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -34,6 +46,7 @@ def small_lanes_and_batches():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(regions, "MIN_TASK_SEARCHES", 20)
         patch.setattr(relaxation, "BATCH_CELLS", 150)
+        patch.setattr(walks, "STEP_ROADS", 200)
         yield
 
 
@@ -52,22 +65,21 @@ def test_regions_are_even_even_if_all_towns_share_a_spot(spark):
     assert len(sizes) == 9 and max(sizes) <= 130
 
 
-def test_cheapest_routes(awkward_folder, cut_network, cut_router):
-    assert cut_network.n_regions == 4
+def test_cheapest_routes(awkward_folder, cut):
     plain = plain_map(awkward_folder)
     expected = {key: plain.cheapest(*ends) for key, ends in known_requests(awkward_folder).items()}
-    assert paths_of(cut_router.cheapest()) == expected
+    assert paths_of(cut["cheapest"]) == expected
 
 
-def test_least_costs_without_paths(awkward_folder, cut_router):
+def test_least_costs_without_paths(awkward_folder, cut):
     plain = plain_map(awkward_folder)
     expected = {key: plain.least_cost(*ends) for key, ends in known_requests(awkward_folder).items()}
-    assert {row["request_id"]: row["cost"] for row in as_dicts(cut_router.cheapest(with_paths=False))} == expected
+    assert {row["request_id"]: row["cost"] for row in as_dicts(cut["costs"])} == expected
 
 
-def test_routes_with_slack(awkward_folder, cut_router):
+def test_routes_with_slack(awkward_folder, cut):
     plain, asked = plain_map(awkward_folder), known_requests(awkward_folder)
-    result = as_dicts(cut_router.cheapest(slack=1.5).where("status = 'ok'"))
+    result = as_dicts(cut["slack"].where("status = 'ok'"))
     assert len(result) == sum(plain.least_cost(*ends) is not None for ends in asked.values())
     for row in result:
         path, ends = row["path"], asked[row["request_id"]]
@@ -75,25 +87,35 @@ def test_routes_with_slack(awkward_folder, cut_router):
         assert plain.cost(path) == row["cost"] <= 1.5 * plain.least_cost(*ends)
 
 
-def test_best_first_routes(awkward_folder, cut_router):
+def test_best_first_routes(awkward_folder, cut):
     plain, asked = plain_map(awkward_folder), known_requests(awkward_folder)
-    assert paths_of(cut_router.greedy()) == {key: plain.best_first(*ends) for key, ends in asked.items()}
+    assert paths_of(cut["greedy"]) == {key: plain.best_first(*ends) for key, ends in asked.items()}
     weighted = {key: plain.best_first(*ends, 1, 2) for key, ends in asked.items()}
-    assert paths_of(cut_router.best_first(weighted_estimate(2))) == weighted
+    assert paths_of(cut["weighted"]) == weighted
 
 
-def test_hill_climbs(awkward_folder, cut_router):
+def test_hill_climbs(awkward_folder, cut):
     plain = plain_map(awkward_folder)
     expected = {key: plain.climb(*ends) for key, ends in known_requests(awkward_folder).items()}
-    assert paths_of(cut_router.hill_climb()) == expected
+    assert paths_of(cut["climbs"]) == expected
 
 
-@pytest.mark.parametrize("revisits", [False, True])
-def test_annealed_walks_take_the_same_steps(spark, awkward_folder, cut_router, revisits):
+def test_annealed_walks_take_the_same_steps(spark, awkward_folder, cut):
     whole = Router(RoadMap.in_folder(spark, awkward_folder).network(), read_requests(spark, awkward_folder))
-    variants = {"only": Annealing(revisits=revisits)}
-    assert paths_of(cut_router.walks(variants)) == paths_of(whole.walks(variants))
-    assert paths_of(whole.walks(variants, seed=1)) != paths_of(whole.walks(variants))
+    assert_rows(cut["walks"], whole.walks(WALKS))
+    assert not whole.walks(WALKS, seed=1).exceptAll(cut["walks"]).isEmpty()
+
+
+def test_a_few_searches_read_only_their_own_regions(spark):
+    points = {f"town {n:02}": (n, n) for n in range(36)}
+    names = list(points)
+    network = network_of(spark, points, [(a, b, 2) for a, b in zip(names, names[1:])], region_towns=9)
+    search = network.towns.where("x = 0").selectExpr("array(region) AS regions", "0 AS seed")
+    untouched = network.in_regions(search, 1, lambda _, rows: rows, search.select("seed").schema)
+    assert "EqualTo(region,0)" in untouched._jdf.queryExecution().executedPlan().toString()
+
+    request = spark.createDataFrame([(1, names[0], names[-1])], "request_id long, origin string, goal string")
+    assert paths_of(Router(network, request).hill_climb()) == {1: names}
 
 
 def test_components_when_nearly_every_road_crosses_a_border(spark):
@@ -116,7 +138,7 @@ def test_skipping_idle_steps_leaves_the_law_of_a_walk_unchanged(spark, revisits,
 
     requests = spark.range(n).selectExpr("id AS request_id", "'trap' AS origin", "'goal' AS goal")
     rules = Annealing(exponential_cooling(5, 0.05), "cost" if by_cost else "straight_line", revisits, steps=25)
-    walks = Router(network_of(spark, points, entries), requests).walks({"only": rules})
-    observed = Counter(map(tuple, paths_of(walks).values()))
+    walked = Router(network_of(spark, points, entries), requests).walks({"only": rules})
+    observed = Counter(map(tuple, paths_of(walked).values()))
     for path, count in (observed + expected).most_common(20):
         assert abs(observed[path] - expected[path]) <= 4 * math.sqrt(count)

@@ -28,22 +28,22 @@ def assert_same_share(ours, theirs):
     assert abs(sum(ours) - sum(theirs)) <= 4 * math.sqrt(disagreements)
 
 
-def test_shortest_routes(spark, folder):
+def test_shortest_routes(result_of, folder):
     plain = plain_map(folder)
     expected = [(key, *described(plain, plain.cheapest(*ends))) for key, ends in known_requests(folder).items()]
-    assert_rows(routes.shortest_routes(spark, folder), expected)
+    assert_rows(result_of(routes.shortest_routes), expected)
 
 
 @pytest.mark.parametrize(("query", "weights"), [(routes.greedy_routes, (0, 1)), (routes.priority_routes, (1, 2))])
-def test_best_first_routes(spark, folder, query, weights):
+def test_best_first_routes(result_of, folder, query, weights):
     plain = plain_map(folder)
     paths = {key: plain.best_first(*ends, *weights) for key, ends in known_requests(folder).items()}
-    assert_rows(query(spark, folder), [(key, *described(plain, path)) for key, path in paths.items()])
+    assert_rows(result_of(query), [(key, *described(plain, path)) for key, path in paths.items()])
 
 
-def test_near_shortest_routes_stay_within_a_tenth(spark, folder):
+def test_near_shortest_routes_stay_within_a_tenth(result_of, folder):
     plain, asked = plain_map(folder), known_requests(folder)
-    result = as_dicts(routes.near_shortest_routes(spark, folder))
+    result = as_dicts(result_of(routes.near_shortest_routes))
     assert sorted(row["request_id"] for row in result) == sorted(asked)
     for row in result:
         least = plain.least_cost(*asked[row["request_id"]])
@@ -55,9 +55,9 @@ def test_near_shortest_routes_stay_within_a_tenth(spark, folder):
         assert row["cost"] == plain.cost(path) and 10 * row["cost"] <= 11 * least
 
 
-def test_annealed_routes_arrive_as_often_as_plain_walks_and_fall_back_to_greedy(spark, folder):
+def test_annealed_routes_arrive_as_often_as_plain_walks_and_fall_back_to_greedy(result_of, folder):
     plain, asked, draw = plain_map(folder), known_requests(folder), random.Random(0)
-    result = {row["request_id"]: row for row in as_dicts(routes.annealed_routes(spark, folder))}
+    result = {row["request_id"]: row for row in as_dicts(result_of(routes.annealed_routes))}
     assert result.keys() == asked.keys()
     for key, row in result.items():
         assert row["reachable"] == (plain.least_cost(*asked[key]) is not None) == (row["status"] != "unreachable")
@@ -68,9 +68,9 @@ def test_annealed_routes_arrive_as_often_as_plain_walks_and_fall_back_to_greedy(
     assert_same_share([result[key]["status"] == "ok" for key in asked], arrivals)
 
 
-def test_annealing_variants_follow_their_rules(spark, folder):
+def test_annealing_variants_follow_their_rules(result_of, folder):
     plain, asked, draw = plain_map(folder), valid_requests(folder), random.Random(0)
-    variants = grouped(as_dicts(routes.annealing_variants(spark, folder).orderBy("request_id")), "variant")
+    variants = grouped(as_dicts(result_of(routes.annealing_variants).orderBy("request_id")), "variant")
     assert variants.keys() == HEAT.keys()
     for name, heat in HEAT.items():
         assert [row["request_id"] for row in variants[name]] == sorted(asked)
@@ -83,7 +83,7 @@ def test_annealing_variants_follow_their_rules(spark, folder):
         assert_same_share([row["arrived"] for row in variants[name]], arrivals)
 
 
-def test_route_method_gaps(spark, folder):
+def test_route_method_gaps(result_of, folder):
     plain, expected = plain_map(folder), []
     connected = [ends for ends in valid_requests(folder).values() if plain.least_cost(*ends)]
     for method, search in {"greedy": plain.best_first, "hill_climb": plain.climb}.items():
@@ -91,39 +91,39 @@ def test_route_method_gaps(spark, folder):
         costs = [(plain.cost(path), plain.least_cost(path[0], path[-1])) for path in paths]
         optimal, worst = sum(a == b for a, b in costs), max(a / b for a, b in costs)
         expected.append((method, len(connected), len(paths), optimal, *map(sum, zip(*costs)), worst))
-    assert_rows(routes.route_method_gaps(spark, folder), expected)
+    assert_rows(result_of(routes.route_method_gaps), expected)
 
 
-def test_routes_to_busiest_goal(spark, folder):
+def test_routes_to_busiest_goal(result_of, folder):
     plain, demand = plain_map(folder), Counter(goal for _, goal in valid_requests(folder).values())
     goal = min(demand, key=lambda town: (-demand[town], town))
     expected = [(town, goal, plain.least_cost(town, goal), plain.next_town(town, goal)) for town in plain.points]
-    assert_rows(routes.routes_to_busiest_goal(spark, folder), expected)
+    assert_rows(result_of(routes.routes_to_busiest_goal), expected)
 
 
-def test_route_comparison(spark, folder):
+def test_route_comparison(result_of, folder):
     plain, asked = plain_map(folder), valid_requests(folder)
-    statuses = {row["request_id"]: row["status"] for row in as_dicts(requests.validate_requests(spark, folder))}
-    annealed = {row["request_id"]: row["path"] for row in as_dicts(routes.annealed_routes(spark, folder))}
+    statuses = {row["request_id"]: row["status"] for row in as_dicts(result_of(requests.validate_requests))}
+    annealed = {row["request_id"]: row["path"] for row in as_dicts(result_of(routes.annealed_routes))}
     expected = [(key, status, *[None] * 8) for key, status in statuses.items() if key not in asked]
     for key, ends in asked.items():
         walk = annealed[key] and annealed[key].split(ARROW)
         paths = [plain.best_first(*ends), plain.cheapest(*ends), plain.climb(*ends), walk]
         answers = [value for path in paths for value in described(plain, path)[1::2]]
         expected.append((key, "ok" if paths[1] else "unreachable", *answers))
-    assert_rows(routes.route_comparison_job(spark, folder), expected)
+    assert_rows(result_of(routes.route_comparison_job), expected)
 
 
-def test_route_overlay(spark, folder):
+def test_route_overlay(result_of, folder):
     plain = plain_map(folder)
     paths = [plain.cheapest(*ends) or [] for ends in valid_requests(folder).values()]
     uses = Counter(tuple(sorted(leg)) for path in paths for leg in zip(path, path[1:]))
     roads = [(a, b, distance) for a, onward in plain.roads.items() for b, distance in onward.items() if a < b]
     expected = [(a, b, distance, uses[a, b], uses[a, b] > 0) for a, b, distance in roads]
-    assert_rows(routes.route_overlay_job(spark, folder), expected)
+    assert_rows(result_of(routes.route_overlay_job), expected)
 
 
-def test_streamed_route_answers(spark, folder):
+def test_streamed_route_answers(result_of, folder):
     plain, asked = plain_map(folder), valid_requests(folder)
     rows = [row | {"ends": asked.get(row["request_id"])} for row in once_each(read_rows(folder, "route_requests"))]
     expected = [
@@ -131,32 +131,32 @@ def test_streamed_route_answers(spark, folder):
         for ends, group in grouped(rows, "ends").items()
         if ends
     ]
-    assert_rows(routes.stream_route_answers(spark, folder), expected)
+    assert_rows(result_of(routes.stream_route_answers), expected)
 
 
-def test_trip_detours(spark, folder):
+def test_trip_detours(result_of, folder):
     plain, expected = plain_map(folder), []
     for trip in once_each(read_rows(folder, "trips")):
         path = trip["visited"] or [None]
         if path[0] != path[-1] and all(b in plain.roads.get(a, ()) for a, b in zip(path, path[1:])):
             driven, least = plain.cost(path), plain.least_cost(path[0], path[-1])
             expected.append((trip["trip_id"], driven, least, driven - least, driven / least))
-    assert_rows(trips.trip_detours(spark, folder), expected)
+    assert_rows(result_of(trips.trip_detours), expected)
 
 
-def test_tour_road_cost(spark, folder):
+def test_tour_road_cost(result_of, folder):
     plain, expected = plain_map(folder), []
     for tour in read_rows(folder, "tours"):
         stops = [stop for stop in dict.fromkeys(tour["stops"] or []) if stop in plain.points]
         legs = [plain.least_cost(a, b) for a, b in zip(stops, stops[1:] + stops[:1])]
         if len(stops) > 1:
             expected.append((tour["tour_id"], len(legs), legs.count(None), None if None in legs else sum(legs)))
-    assert_rows(tours.tour_road_cost(spark, folder), expected)
+    assert_rows(result_of(tours.tour_road_cost), expected)
 
 
-def test_normalize_names(spark, folder):
+def test_normalize_names(result_of, folder):
     points, expected = plain_map(folder).points, []
     for row in once_each(read_rows(folder, "route_requests")):
         names = [row[end] and row[end].strip().title() for end in ("origin", "goal")]
         expected.append((row["request_id"], *names, *(name in points for name in names)))
-    assert_rows(requests.normalize_names(spark, folder), expected)
+    assert_rows(result_of(requests.normalize_names), expected)

@@ -53,27 +53,27 @@ def assert_locally_shortest(route, points, length):
     assert length == pytest.approx(tried[0]) and tried.min() >= tried[0] - 1e-5
 
 
-def test_improve_tours(spark, folder):
+def test_improve_tours(result_of, folder):
     expected = []
     for tour in read_rows(folder, "tours"):
         if stops := usable_stops(tour):
             *figures, order = plain_descent(stops.values())
             expected.append((tour["tour_id"], *figures, ARROW.join(list(stops)[place] for place in order)))
-    assert_rows(tours.improve_tours(spark, folder), expected)
+    assert_rows(result_of(tours.improve_tours), expected)
 
 
 @pytest.mark.parametrize("extent", [4, 1000])
 def test_long_tours_take_the_same_reversals_block_by_block(monkeypatch, extent):
     monkeypatch.setattr(two_opt, "_BLOCK_CELLS", 100)
     points = np.random.default_rng(extent).integers(0, extent, (2, 12, 30)).astype(float)
-    for tour, (order, count) in enumerate(zip(*two_opt.descend_tours(points, 1000))):
+    for tour, (order, count) in enumerate(zip(*two_opt.descend_steepest(points, 1000))):
         *_, expected_count, expected_order = plain_descent(points[:, tour].T)
         assert (count, order.tolist()) == (expected_count, expected_order.tolist())
 
 
-def test_planned_tours_cannot_be_shortened_by_a_reversal(spark, folder):
+def test_planned_tours_cannot_be_shortened_by_a_reversal(result_of, folder):
     located = {tour["tour_id"]: points for tour in read_rows(folder, "tours") if (points := places(tour))}
-    result = as_dicts(tours.tour_planning_job(spark, folder))
+    result = as_dicts(result_of(tours.tour_planning_job))
     assert sorted(row["tour_id"] for row in result) == sorted(located)
     for row in result:
         points = located[row["tour_id"]]
@@ -82,9 +82,9 @@ def test_planned_tours_cannot_be_shortened_by_a_reversal(spark, folder):
         assert_locally_shortest(row["route"], points, row["final_length"])
 
 
-def test_restarts_find_the_shortest_small_tours(spark, folder):
+def test_restarts_find_the_shortest_small_tours(result_of, folder):
     planned = {row["tour_id"]: stops for row in read_rows(folder, "tours") if (stops := usable_stops(row))}
-    result, near_best = grouped(as_dicts(tours.tour_restarts(spark, folder)), "tour_id"), []
+    result, near_best = grouped(as_dicts(result_of(tours.tour_restarts)), "tour_id"), []
     assert result.keys() == planned.keys()
     for tour, rows in result.items():
         assert sorted(row["restart"] for row in rows) == list(range(1, 11))
