@@ -68,7 +68,7 @@ def expand_frontier(paths: DataFrame, roads: DataFrame, key: str) -> DataFrame:
 
 
 def audit_answers(paths: DataFrame, requests: DataFrame, roads: DataFrame, key: str) -> DataFrame:
-    """Judge whether each path answers the request that its `request_id` names; the first fault is its verdict."""
+    """Check whether each path answers the request that its `request_id` names; the first fault is its verdict."""
     described = paths.selectExpr(
         "*",
         *_ends("first_town", "last_town"),

@@ -22,12 +22,13 @@ from ridgeway.functions.sql import exprs, literal
 from ridgeway.operators.combine import attach, stack
 from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.operators.routing.relaxation import FOUND_SCHEMA, grow_trees
-from ridgeway.runtime.scratch import Snapshot, snapshot
+from ridgeway.runtime.scratch import snapshot
 
 # The first radius is this many straight lines plus this many typical roads; each retry multiplies it.
 _DETOUR, _SPARE_ROADS, _WIDENING = 3, 32, 8
 
 _TREE = ["root", "outward"]
+_FRESH = {"fresh": "count_if(fresh)"}
 
 
 def cheapest_routes(
@@ -75,17 +76,7 @@ def _search(
     network: RoadNetwork, wanted: DataFrame, widening: int, slack: float, with_paths: bool
 ) -> tuple[DataFrame, bool]:
     """The final labels of the wanted towns within the radius, and whether that is all of them."""
-    per_line = literal(widening * _DETOUR * max(network.least_stretch, 1.0))
-    radius = f"{per_line} * straight_line + {literal(widening * _SPARE_ROADS * network.typical_distance)}"
-    root_path = "array(root)" if with_paths else "array()"
-    labels = _best_labels(
-        wanted.selectExpr(
-            *_TREE,
-            f"""stack(2, root, root_region, 0L, CAST({root_path} AS array<string>), true, NULL, NULL, NULL,
-                         town, region, NULL, NULL, NULL, x, y, {radius})
-                AS (town, region, cost, path, fresh, x, y, radius)""",
-        )
-    )
+    labels = snapshot(_first_labels(network, wanted, widening, with_paths), wanted="count(radius)", **_FRESH)
     n_wanted, answers, schema = labels.measured["wanted"], [], StructType.fromDDL(FOUND_SCHEMA)
     task = partial(grow_trees, stretch=network.least_stretch, slack=slack, with_paths=with_paths)
     while True:
@@ -96,12 +87,13 @@ def _search(
         grown = network.in_regions(seeds, n_seeds, task, schema, states, with_crossings=False, effort=widening**2)
         found = snapshot(grown, borders="count_if(border)", answers="count_if(wanted)")
         answers.append(found.rows.where("wanted").select(*_TREE, "town", "cost", "path"))
-        previous = labels
-        if found.measured["borders"]:
-            labels = _best_labels(_cross_borders(network, labels.rows, found.rows, with_paths))
-        previous.discard()
-        if labels is previous or not labels.measured["fresh"]:
+        if not found.measured["borders"]:
             break
+        spent, labels = labels, snapshot(_cross_borders(network, labels.rows, found.rows, with_paths), **_FRESH)
+        spent.discard()
+        if not labels.measured["fresh"]:
+            break
+    labels.discard()
 
     if len(answers) == 1:
         return answers[0], found.measured["answers"] == n_wanted
@@ -110,21 +102,17 @@ def _search(
     return final.rows, final.measured["answers"] == n_wanted
 
 
-def _best_labels(offers: DataFrame) -> Snapshot:
-    """One label per tree and town. A label is `fresh` until its region has spread it.
+def _first_labels(network: RoadNetwork, wanted: DataFrame, widening: int, with_paths: bool) -> DataFrame:
+    """A label for every root, `fresh` until its region has spread it, and a blank one for every wanted town.
 
-    Wanted towns are those with a position and a radius; they have a row even before they have a cost.
+    Wanted towns are those with a position and a radius.
     """
-    best = offers.groupBy(*_TREE, "town", "region").agg(
-        *exprs(
-            best="min(struct(cost, path, fresh)) FILTER (WHERE cost IS NOT NULL)",
-            x="max(x)",
-            y="max(y)",
-            radius="max(radius)",
-        )
-    )
-    labels = best.selectExpr("* EXCEPT (best)", "best.*")
-    return snapshot(labels, rows="count(*)", wanted="count(radius)", fresh="count_if(fresh)")
+    per_line = literal(widening * _DETOUR * max(network.least_stretch, 1.0))
+    radius = f"{per_line} * straight_line + {literal(widening * _SPARE_ROADS * network.typical_distance)}"
+    both_ends = f"""stack(2, root, root_region, 0L, true, NULL, NULL, NULL, town, region, NULL, NULL, x, y, {radius})
+                    AS (town, region, cost, fresh, x, y, radius)"""
+    path = "array(root)" if with_paths else "CAST(array() AS array<string>)"
+    return wanted.selectExpr(*_TREE, both_ends).distinct().selectExpr("*", f"IF(fresh, {path}, NULL) AS path")
 
 
 def _active_regions(labels: DataFrame, slack: float) -> DataFrame:
@@ -157,16 +145,21 @@ def _active_regions(labels: DataFrame, slack: float) -> DataFrame:
 
 
 def _cross_borders(network: RoadNetwork, labels: DataFrame, found: DataFrame, with_paths: bool) -> DataFrame:
-    """Offer improved border labels to the towns across the border. Trees without any are finished."""
+    """Offer improved border labels to the towns across the border, and keep each town's best label.
+
+    A tree without such a label is finished and drops out. An offer that merely equals a label is not fresh.
+    """
     leaving = found.where("border").withColumnRenamed("town", "src")
     path = "IF(outward, array_append(path, dst), array_prepend(path, dst))" if with_paths else "path"
-    offers = (
-        leaving.join(network.crossings(), "src")
-        .where("cost + distance <= bound")
-        .selectExpr(
-            *_TREE, "dst AS town", "dst_region AS region", "cost + distance AS cost", f"{path} AS path", "true AS fresh"
-        )
-    )
+    offer = ("dst AS town", "dst_region AS region", "cost + distance AS cost", f"{path} AS path", "true AS fresh")
+    offers = leaving.join(network.crossings(), "src").where("cost + distance <= bound").selectExpr(*_TREE, *offer)
     spread = stack([labels.drop("fresh"), found.drop("wanted", "border", "bound")])
-    growing = attach(spread, leaving.selectExpr(*_TREE, "false AS fresh").distinct(), _TREE)
-    return stack([growing.where("fresh IS NOT NULL"), offers])
+    growing = attach(spread, leaving.selectExpr(*_TREE, "false AS fresh").distinct(), _TREE).where("NOT fresh")
+    best = exprs(
+        best="min(struct(cost, path, fresh)) FILTER (WHERE cost IS NOT NULL)",
+        x="max(x)",
+        y="max(y)",
+        radius="max(radius)",
+    )
+    merged = stack([growing, offers]).groupBy(*_TREE, "town", "region").agg(*best)
+    return merged.selectExpr("* EXCEPT (best)", "best.*")

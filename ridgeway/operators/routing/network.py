@@ -26,6 +26,8 @@ REGION_TOWNS = 200_000
 MIN_TASK_SEARCHES, MAX_TASK_SEARCHES = 1_000, 100_000
 # Up to this many searches, the numbers of their regions are collected.
 FEW_SEARCHES = 10_000
+# Up to this many copies of a region are written by the task that reads it.
+DIRECT_COPIES = 64
 
 _DETAILS = ("x", "y", "region")
 
@@ -116,8 +118,7 @@ class RoadNetwork:
             return task(roads, rows.drop_columns(["slot", "share"])).cast(result)
 
         salted = work.selectExpr("*", "pmod(seed, lanes) AS lane")
-        copies = needed.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
-        return grouped(salted).cogroup(grouped(copies)).applyInArrow(run, schema)
+        return grouped(salted).cogroup(grouped(_copy_per_lane(needed, n_lanes, n_tasks))).applyInArrow(run, schema)
 
     def _packed_for(self, searches: DataFrame, n_searches: int, with_crossings: bool) -> DataFrame:
         """The packed regions. The last few searches of a run name theirs, so that Parquet skips the others."""
@@ -141,6 +142,17 @@ class RoadNetwork:
         return snapshot(towns.cogroup(leaving.groupBy("src_region")).applyInArrow(_pack_region, schema)).rows
 
 
+def _copy_per_lane(regions: DataFrame, n_lanes: int, n_tasks: int) -> DataFrame:
+    """Many copies are made in two stages, so that no one task writes all those of a busy region."""
+    if n_lanes <= DIRECT_COPIES:
+        return regions.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
+    stride = math.isqrt(n_lanes)
+    seeded = regions.selectExpr("*", f"explode(sequence(0L, lanes - 1, {stride}L)) AS first")
+    return seeded.repartition(n_tasks, "regions", "first").selectExpr(
+        "* EXCEPT (first)", f"explode(sequence(first, least(first + {stride}, lanes) - 1)) AS lane"
+    )
+
+
 def _pack_region(towns: pa.Table, roads: pa.Table) -> pa.Table:
     region = RegionRoads.build(towns, roads)
     inner = region.inside[region.target] & (region.source < region.target)

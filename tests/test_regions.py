@@ -45,6 +45,7 @@ def cut(spark, awkward_folder):
 def small_lanes_and_batches():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(regions, "MIN_TASK_SEARCHES", 20)
+        patch.setattr(regions, "DIRECT_COPIES", 4)
         patch.setattr(relaxation, "BATCH_CELLS", 150)
         patch.setattr(walks, "STEP_ROADS", 200)
         yield

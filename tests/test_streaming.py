@@ -88,6 +88,18 @@ def test_compacted_batches_replace_those_before_them(spark, awkward_folder, tmp_
     assert_rows(days, run_sql(awkward_folder, scores_sql.STREAM_DAILY_CONFUSION))
 
 
+def test_updates_are_planned_adaptively_so_that_hot_keys_get_split(spark, awkward_folder, tmp_path):
+    plans = []
+
+    class Watched(DailyConfusion):
+        def update(self, rows):
+            plans.append(rows.distinct()._jdf.queryExecution().executedPlan().toString())
+            return super().update(rows)
+
+    Watched(spark, str(tmp_path)).catch_up(SCORE_LOG.path(awkward_folder))
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     job = DailyConfusion(spark, str(tmp_path / "out"))
     landing = write_table(SCORE_LOG, tmp_path / "landing", [])
