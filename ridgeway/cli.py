@@ -5,6 +5,7 @@ A command's options are the parameters of its job, so the two cannot drift apart
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,8 @@ _HELP = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ridgeway").setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
         run(spark, options)

@@ -1,7 +1,7 @@
 """Window functions over groups, or whole tables, that are too large for one task.
 
 Rows are cut into consecutive slices of similar size. Windows run inside a slice, and one summary row per
-slice carries totals and boundary values across the cuts.
+slice carries totals and boundary values across the cuts. `order` ascends, and identifies a row in its group.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from ridgeway.runtime.scratch import checkpoint
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in ascending `order` within each group. The order columns must identify a row in its group."""
+    """Rows with their slice, to which values from other rows of their group can be added."""
 
     sliced: DataFrame
     order: Sequence[str]
@@ -27,59 +27,74 @@ class OrderedRows:
 
     def with_running_sums(self, **values: str) -> "OrderedRows":
         """Add each value's sum up to this row as `<name>`, and over the whole group as `total_<name>`."""
-        sums = self._per_slice(**{name: f"sum({value})" for name, value in values.items()})
-        earlier = self._across_slices("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        whole = self._across_slices("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        keys = [*self.by, "_slice"]
+        sums = self.sliced.groupBy(*keys).agg(*exprs(**{name: f"sum({value})" for name, value in values.items()}))
+        earlier = _across_slices(self.by, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        whole = _across_slices(self.by, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
         offsets = sums.selectExpr(
-            *map(quoted, self._keys),
+            *keys,
             *(f"coalesce(sum({name}) {earlier}, 0) AS _before_{name}" for name in values),
             *(f"sum({name}) {whole} AS total_{name}" for name in values),
         )
-        so_far = self._within_slice("ROWS UNBOUNDED PRECEDING")
+        so_far = _within_slice(self.order, self.by, "ROWS UNBOUNDED PRECEDING")
         running = (f"_before_{name} + sum({value}) {so_far} AS {name}" for name, value in values.items())
-        summed = self.sliced.join(offsets, self._keys).selectExpr("*", *running)
+        summed = self.sliced.join(offsets, keys).selectExpr("*", *running)
         return replace(self, sliced=summed.drop(*(f"_before_{name}" for name in values)))
 
-    def with_next(self, name: str, value: str) -> "OrderedRows":
-        """Add the following row's `value` as `name`, and `is_first` for the row that follows no other.
+    def with_next(self, *columns: str) -> "OrderedRows":
+        """Add the following row's columns as `next_<column>`, and `is_first` for the row that follows none.
 
-        `value` must not be null; a group's last row gets null.
+        The columns must not hold nulls; a group's last row gets null.
         """
-        order = f"struct({self._order_sql})"
-        openers = self._per_slice(_opener=f"min(struct({order} AS place, {value} AS value))")
+        keys, within, across = [*self.by, "_slice"], _within_slice(self.order, self.by), _across_slices(self.by)
+        place = f"({_listed(self.order)})"
+        firsts = {name: f"min_by({name}, {place})" for name in columns}
+        openers = self.sliced.groupBy(*keys).agg(*exprs(_start=f"min({place})", **firsts))
         edges = openers.selectExpr(
-            *map(quoted, self._keys),
-            f"lead(_opener.value) {self._across_slices()} AS _following",
-            f"first(_opener.place) {self._across_slices()} AS _start",
+            *keys, f"first(_start) {across} AS _start", *(f"lead({name}) {across} AS _after_{name}" for name in columns)
         )
-        linked = self.sliced.join(edges, self._keys).selectExpr(
-            "* EXCEPT (_following, _start)",
-            f"coalesce(lead({value}) {self._within_slice()}, _following) AS {name}",
-            f"{order} = _start AS is_first",
+        linked = self.sliced.join(edges, keys).selectExpr(
+            *map(quoted, self.sliced.columns),
+            *(f"coalesce(lead({name}) {within}, _after_{name}) AS next_{name}" for name in columns),
+            f"{place} = _start AS is_first",
         )
         return replace(self, sliced=linked)
 
-    @property
-    def _keys(self) -> list[str]:
-        return [*self.by, "_slice"]
 
-    @property
-    def _order_sql(self) -> str:
-        return ", ".join(map(quoted, self.order))
+def in_order(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> OrderedRows:
+    """Slice `rows` by range. The cuts come from a sample, so the checkpoint fixes them for all readers."""
+    return OrderedRows(checkpoint(_slice(rows, order, by)), order, by)
+
+
+def squared_steps(rows: DataFrame, column: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, `squared_steps`: the sum of the squared differences between consecutive values of `column`."""
+    within, across = _within_slice(order, by), _across_slices(by)
+    linked = _slice(rows, order, by).selectExpr(
+        *by, "_slice", f"{column} AS _value", f"lag({column}) {within} AS _before", f"lead({column}) {within} AS _after"
+    )
+    slices = linked.groupBy(*by, "_slice").agg(
+        *exprs(
+            _inside="sum(pow(_value - _before, 2))",
+            _first="max(IF(_before IS NULL, _value, NULL))",
+            _last="max(IF(_after IS NULL, _value, NULL))",
+        )
+    )
+    bridged = slices.selectExpr("*", f"pow(_first - lag(_last) {across}, 2) AS _bridge")
+    return bridged.groupBy(*by).agg(*exprs(squared_steps="coalesce(sum(_inside), 0) + coalesce(sum(_bridge), 0)"))
 
-    def _per_slice(self, **aggregates: str) -> DataFrame:
-        return self.sliced.groupBy(*self._keys).agg(*exprs(**aggregates))
 
-    def _within_slice(self, frame: str = "") -> str:
-        return f"OVER (PARTITION BY {', '.join(map(quoted, self._keys))} ORDER BY {self._order_sql} {frame})"
+def _slice(rows: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*map(quoted, [*by, *order])).selectExpr("*", "spark_partition_id() AS _slice")
 
-    def _across_slices(self, frame: str = "") -> str:
-        """A window over summaries, of which a group has at most one per shuffle partition."""
-        groups = ", ".join(map(quoted, self.by)) or "_slice >= 0"
-        return f"OVER (PARTITION BY {groups} ORDER BY _slice {frame})"
 
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(map(quoted, columns))
 
-def in_order(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> OrderedRows:
-    """Slice `rows` by range. The cuts come from a sample, so the checkpoint fixes them for all readers."""
-    ranged = rows.repartitionByRange(*map(quoted, [*by, *order]))
-    return OrderedRows(checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _slice")), order, by)
+
+def _within_slice(order: Sequence[str], by: Sequence[str], frame: str = "") -> str:
+    return f"OVER (PARTITION BY {_listed([*by, '_slice'])} ORDER BY {_listed(order)} {frame})"
+
+
+def _across_slices(by: Sequence[str], frame: str = "") -> str:
+    """A window over summaries, of which a group, or the whole table, has at most one per shuffle partition."""
+    return f"OVER (PARTITION BY {_listed(by) or '_slice >= 0'} ORDER BY _slice {frame})"

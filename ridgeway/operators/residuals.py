@@ -9,7 +9,7 @@ from ridgeway.functions.numeric import finite
 from ridgeway.functions.sql import exprs, literals, quoted
 from ridgeway.operators.combine import attach
 from ridgeway.operators.linear import LinearModels
-from ridgeway.operators.ordering import in_order
+from ridgeway.operators.ordering import squared_steps
 from ridgeway.operators.scoring import predict_linear, with_residuals
 
 # The normal approximation behind the omnibus test needs this many rows.
@@ -55,10 +55,9 @@ def residual_statistics(errors: DataFrame, order: Sequence[str], by: Sequence[st
             rss="sum(residual * residual)",
         )
     )
-    steps = in_order(errors.select(*by, *order, "residual").distinct(), order, by).with_next("next", "residual")
-    jumps = steps.rows.groupBy(*by).agg(*exprs(jumps="sum(pow(next - residual, 2))"))
+    steps = squared_steps(errors.select(*by, *order, "residual").distinct(), "residual", order, by)
     tested = (
-        attach(shape.where("n > 0"), jumps, by)
+        attach(shape.where("n > 0"), steps, by)
         .selectExpr("*", *_NORMAL_SCORES)
         .selectExpr(
             "*",
@@ -72,7 +71,7 @@ def residual_statistics(errors: DataFrame, order: Sequence[str], by: Sequence[st
         f"{_two_df_tail('jarque_bera')} AS jb_p_value",
         "omnibus",
         f"{_two_df_tail('omnibus')} AS omnibus_p_value",
-        "try_divide(coalesce(jumps, 0D), rss) AS durbin_watson",
+        "try_divide(squared_steps, rss) AS durbin_watson",
     )
 
 

@@ -16,9 +16,15 @@ from ridgeway.operators.ordering import in_order
 
 def adjacency_entries(road_lists: DataFrame) -> DataFrame:
     """`src`, `dst`, `distance` and `form` of every entry in a neighbour map or list, as written."""
-    from_map = "transform(map_entries(neighbour_map), e -> (e.key AS dst, e.value AS distance, 'map' AS form))"
-    from_list = "transform(neighbour_list, e -> (e.neighbour AS dst, e.distance AS distance, 'list' AS form))"
-    return road_lists.selectExpr("town AS src", f"inline(flatten(array_compact(array({from_map}, {from_list}))))")
+    from_map = "CAST(map_entries(neighbour_map) AS array<struct<neighbour: string, distance: bigint>>)"
+    entries = road_lists.selectExpr(
+        "town AS src",
+        "array_size(map_keys(neighbour_map)) AS n_mapped",
+        f"posexplode(concat(coalesce({from_map}, array()), coalesce(neighbour_list, array()))) AS (place, entry)",
+    )
+    return entries.selectExpr(
+        "src", "entry.neighbour AS dst", "entry.distance", "IF(place < n_mapped, 'map', 'list') AS form"
+    )
 
 
 def locate(

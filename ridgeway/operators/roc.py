@@ -33,8 +33,8 @@ def roc_curve(thresholds: OrderedRows, drop_redundant: bool = True) -> DataFrame
 
     A threshold other than the first and last is redundant if the next one repeats its step.
     """
-    stepped = thresholds.with_next("next_step", "struct(hits, alarms)")
-    turns = "NOT (struct(hits, alarms) <=> next_step)" if drop_redundant else "true"
+    stepped = thresholds.with_next("hits", "alarms")
+    turns = "NOT (hits <=> next_hits AND alarms <=> next_alarms)" if drop_redundant else "true"
     summed = stepped.with_running_sums(tp="hits", fp="alarms", point=f"int(is_first OR {turns})")
     kept = summed.rows.where(f"{_BOTH_CLASSES} AND (is_first OR {turns})")
     here = "struct(point, score AS threshold, tp, fp, tp / total_tp AS tpr, fp / total_fp AS fpr)"

@@ -1,5 +1,6 @@
 """The road map cut into regions, and the way work is brought to them."""
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -31,6 +32,8 @@ DIRECT_COPIES = 64
 
 _DETAILS = ("x", "y", "region")
 
+log = logging.getLogger(__name__)
+
 
 class RoadNetwork:
     """`entries(src, dst, distance)` and `towns(town, x, y)`, in whole numbers, prepared for routing.
@@ -93,6 +96,7 @@ class RoadNetwork:
         per_core = math.ceil(n_searches / parallelism(searches.sparkSession))
         per_task = min(max(per_core, self._min_task_searches // effort, 1), MAX_TASK_SEARCHES)
         n_lanes, work = max(math.ceil(n_searches / per_task), 1), searches if states is None else states
+        log.info("advancing %d searches on a map of %d regions", n_searches, self.n_regions)
         packed = self._packed_for(searches, n_searches, with_crossings)
         if self.n_regions == 1:
             work = work.selectExpr("*", f"{n_lanes} AS lanes")

@@ -23,7 +23,8 @@ class Router:
     """Routes `requests(request_id, origin, goal)`; those whose ends are not both towns are left out.
 
     Strategies return `request_id`, `status`, `path` (an array of names) and `cost`. Requests with the same
-    ends are searched once, except by annealing, where each takes its own chances.
+    ends are searched once, except by annealing, where each takes its own chances. `requests` is read more
+    than once, so it should be a stored table.
     """
 
     def __init__(self, network: RoadNetwork, requests: DataFrame):

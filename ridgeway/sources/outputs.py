@@ -1,6 +1,7 @@
 """Job outputs that survive a stop: every table appears whole, and exactly once."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -12,6 +13,8 @@ from ridgeway.runtime.parallel import together
 
 _MANIFEST = "_run.json"
 
+log = logging.getLogger(__name__)
+
 
 class JobOutput:
     """The output folder of one job, holding one Parquet table per subfolder.
@@ -30,11 +33,14 @@ class JobOutput:
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table `name`. `build` is called only if no earlier run finished it."""
-        if not self._folder.has(name):
+        if self._folder.has(name):
+            log.info("keeping %s from an earlier run", self._folder.child(name))
+        else:
             rows, draft = build(), _draft_name(name)
             rows.write.parquet(self._folder.child(draft))
             self._folder.publish(draft, name)
             self._written[name] = self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
+            log.info("wrote %s", self._folder.child(name))
         return self.read(name)
 
     def tables(self, **builds: Callable[[], DataFrame]) -> list[DataFrame]:

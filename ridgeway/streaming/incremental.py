@@ -5,6 +5,7 @@ it took in. The folder appears by a single rename, so a batch is applied wholly
 that is replayed after a stop finds its ids already there.
 """
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ridgeway.functions.sql import exprs, literal
+from ridgeway.functions.sql import exprs
 from ridgeway.runtime.files import Folder
 from ridgeway.runtime.parallel import together
 from ridgeway.runtime.scratch import Snapshot, snapshot
@@ -24,6 +25,8 @@ from ridgeway.sources.tables import Table
 # A reader thus opens a number of folders that grows with the logarithm of the job's age.
 COMPACTION = 16
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Output:
@@ -79,19 +82,27 @@ class IncrementalJob(ABC):
         unseen = self._unseen(rows, is_first=number == 1)
         if unseen.measured["rows"]:
             new = unseen.rows
-            changes = {**self.update(new), self._seen: new.selectExpr(self._id, f"{self.arrival} AS arrival")}
+            changes = {**self.update(new), self._seen: self._identify(new)}
             draft = f"_draft-{uuid.uuid4().hex}"
             together(self.spark, *(partial(self._write, draft, number, *change) for change in changes.items()))
             self._folder.publish(draft, _batch_name(number))
+            log.info("merged %d new rows into %s", unseen.measured["rows"], self._folder.child(_batch_name(number)))
         unseen.discard()
 
     def read(self, output: Output, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of an output; with `matching`, those that share its columns' values with a row of it."""
+        """The current rows of an output; with `matching`, those that agree with one of its rows.
+
+        The range of the first column of `matching` is pushed into the scan. If that is a time, a batch
+        skips the files of all the history that it doesn't touch.
+        """
         last = self._last_batch()
         numbers = _covering(last) if self._is_compacted(output) else range(1, last + 1)
         rows = self._scan(output, numbers)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        if matching is not None and numbers:
+            lead = matching.columns[0]
+            low, high = matching.selectExpr(f"string(min({lead}))", f"string(max({lead}))").first()
+            nearby = rows.where(rows[lead].between(low, high))
+            rows = nearby.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return (_newest(rows, output) if len(numbers) > 1 else rows).drop("_batch")
 
     def accumulate(self, output: Output, additions: DataFrame, **aggregates: str) -> DataFrame:
@@ -101,16 +112,17 @@ class IncrementalJob(ABC):
         return stored.unionByName(additions, allowMissingColumns=True).groupBy(*output.key).agg(*exprs(**values))
 
     def _unseen(self, rows: DataFrame, is_first: bool) -> Snapshot:
-        bounds = {"low": f"string(min({self.arrival}))", "high": f"string(max({self.arrival}))"}
-        arrived = snapshot(rows.distinct(), rows="count(*)", **bounds)
+        arrived = snapshot(rows.distinct(), rows="count(*)")
         if is_first or not arrived.measured["rows"]:
             return arrived
-        low, high = (literal(arrived.measured[bound]) for bound in bounds)
-        repeats = self.read(self._seen, arrived.rows.select(self._id)).where(f"arrival BETWEEN {low} AND {high}")
+        repeats = self.read(self._seen, self._identify(arrived.rows))
         unseen = snapshot(arrived.rows.join(repeats, self._id, "left_anti"), rows="count(*)")
         arrived.discard()
         return unseen
 
+    def _identify(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"{self.arrival} AS arrival", self._id)
+
     def _write(self, draft: str, number: int, output: Output, rows: DataFrame) -> None:
         absorbed = _covering(number - 1, after=number - _span(number)) if self._is_compacted(output) else []
         rows = self._scan(output, absorbed).unionByName(rows.selectExpr("*", f"{number}L AS _batch"))

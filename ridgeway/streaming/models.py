@@ -52,7 +52,7 @@ class DailyConfusion(IncrementalJob):
     DAYS = Output(
         "days",
         "model_id bigint, day date, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double",
-        key=("model_id", "day"),
+        key=("day", "model_id"),
     )
 
     def update(self, rows: DataFrame) -> Mapping[Output, DataFrame]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -87,6 +88,10 @@ def test_compacted_batches_replace_those_before_them(spark, awkward_folder, tmp_
     assert {path.split("/")[-3] for path in days.inputFiles()} == {"batch-000000004", "batch-000000005"}
     assert_rows(days, run_sql(awkward_folder, scores_sql.STREAM_DAILY_CONFUSION))
 
+    one_day = job.read(job.DAYS, spark.createDataFrame([(date(2024, 3, 12),)], ["day"]))
+    assert_rows(one_day, days.where("day = '2024-03-12'"))
+    assert "GreaterThanOrEqual(day,2024-03-12)" in one_day._jdf.queryExecution().executedPlan().toString()
+
 
 def test_updates_are_planned_adaptively_so_that_hot_keys_get_split(spark, awkward_folder, tmp_path):
     plans = []
