@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from ridgeway.catalog import describe_queries, save_query
 from ridgeway.jobs import descent, intake, local_search, regression, routes, schedules, survival
 from ridgeway.runtime.scratch import discard_scratch
 from ridgeway.runtime.session import build_session
@@ -34,6 +35,7 @@ BATCH_JOBS = {
     "search-peaks": local_search.search_peaks,
     "even-schedule": schedules.even_schedule,
     "weighted-schedule": schedules.weighted_schedule,
+    "query": save_query,
 }
 STREAMS = {
     "stream-area-models": economy.AreaModels,
@@ -47,6 +49,8 @@ STREAMS = {
 
 _HELP = {
     "output": "folder to write to; run again with the same one to resume",
+    "name": "one of the queries below",
+    "tables": "folder that holds each input table as <table>.parquet",
     "towns": "Parquet table of towns and their coordinates",
     "road_lists": "Parquet table of adjacency records",
     "requests": "Parquet table of route requests",
@@ -94,7 +98,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in (BATCH_JOBS | STREAMS).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=f"queries:\n{describe_queries()}" if job is save_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         if name in STREAMS:
             command.add_argument("--input", required=True, help="folder in which Parquet files land")
             command.add_argument("--every", help="keep running, e.g. '1 minute'; by default catch up and stop")

@@ -16,6 +16,11 @@ def running_totals(values: str) -> str:
         (sums, pass) -> transform(sums, (own, at) -> own + coalesce(get(sums, at - shiftleft(1, pass)), 0)))"""
 
 
+def diagonal(matrix: str, width: int, index: int) -> str:
+    """A diagonal cell of a square matrix that is stored row by row."""
+    return f"{matrix}[{index * (width + 1)}]"
+
+
 def sweep(matrix: str, width: int, pivots: str) -> str:
     """The sweep operator (Goodnight 1979) on a covariance matrix that is stored row by row.
 

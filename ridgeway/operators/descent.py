@@ -94,7 +94,7 @@ def descend(
     max_steps: int | None = None,
     trace_every: int | None = None,
 ) -> DataFrame:
-    """Fit several coefficients per group, giving `n`, `step`, the array `thetas`, `cost` and `status`.
+    """Fit several coefficients per group, giving `n`, `step`, the array `thetas`, `cost`, `status` and `iterations`.
 
     Features are used as they are. With `standardize` they are scaled to mean 0 and deviation 1, and an
     intercept comes first. Each group has one row with a final status ('step_limit' if `max_steps` ended the

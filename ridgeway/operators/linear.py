@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeway.functions.arrays import dot, sweep, total
+from ridgeway.functions.arrays import diagonal, dot, sweep, total
 from ridgeway.functions.distributions import f_tail, on_columns, p_value, t_critical, t_two_sided
 from ridgeway.functions.numeric import evenly_spaced
 from ridgeway.functions.sql import array, computed_once, literal, literals, quoted
@@ -26,6 +26,11 @@ MAX_EXPLAINED = 0.999999
 # Predictors are compared only if their correlation matrix with the target has at least this determinant.
 MIN_DETERMINANT = 1e-6
 
+# SQL for the Pearson correlation of predictor and target, in a model with one predictor.
+CORRELATION = "signum(slopes[0]) * sqrt(r2)"
+# The target is the last column of the covariance matrix.
+_TARGET_VARIANCE = "element_at(cov, -1)"
+
 
 @dataclass(frozen=True)
 class LinearModels:
@@ -67,7 +72,7 @@ class LinearModels:
         """Per term: classical standard error, two-sided t test and confidence interval."""
         p = len(self.features)
         leverage = total(f"transform(inverse, (v, at) -> v * means[int(at div {p})] * means[at % {p}])")
-        factors = array([f"1 + {leverage}", *(f"inverse[{i * (p + 1)}]" for i in range(p))])
+        factors = array([f"1 + {leverage}", *(diagonal("inverse", p, i) for i in range(p))])
         terms = f"arrays_zip({self._terms}, concat(array(intercept), slopes), {factors})"
         per_term = self.table.selectExpr(
             *self.by, "n", "rss", f"{self._df_resid} AS df", f"inline({terms}) AS (term, estimate, factor)"
@@ -93,7 +98,7 @@ class LinearModels:
         measured = self.table.selectExpr(
             "*",
             f"{self._df_resid} AS df_resid",
-            f"try_divide(r2 * element_at(cov, -1) * n / {p}, rss / df_resid) AS f_value",
+            f"try_divide(r2 * {_TARGET_VARIANCE} * n / {p}, rss / df_resid) AS f_value",
             f"{_log_likelihood('try_divide(rss, n)')} AS log_likelihood",
         ).withColumns(
             {
@@ -134,10 +139,6 @@ class LinearModels:
         return f"IF(n > {terms}, n - {terms}, NULL)"
 
 
-# SQL for the Pearson correlation of predictor and target, in a model with one predictor.
-CORRELATION = "signum(slopes[0]) * sqrt(r2)"
-
-
 def fit_linear(
     rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = (), **extra: str
 ) -> LinearModels:
@@ -150,22 +151,27 @@ def solve_moments(
 ) -> LinearModels:
     """Fit from the `moments` of the features followed by the target."""
     p, width = len(features), len(features) + 1
-    swept = summaries.selectExpr("*", computed_once(f"{sweep('cov', width, f'sequence(0, {p - 1})')} AS swept"))
-    inflation = array(f"inverse[{i * (p + 1)}] * cov[{i * (width + 1)}]" for i in range(p))
-    variance = "element_at(cov, -1)"
-    explained = dot("slopes", f"slice(cov, {p * width + 1}, {p})")
-    table = swept.selectExpr(
+    swept = sweep("cov", width, pivots=f"sequence(0, {p - 1})")
+    target_row = p * width + 1
+    inverse = array(f"-swept[{row * width + column}]" for row in range(p) for column in range(p))
+    solved = summaries.selectExpr("*", computed_once(f"{swept} AS swept")).selectExpr(
         "* EXCEPT (swept)",
-        f"slice(swept, {p * width + 1}, {p}) AS slopes",
-        f"{array(f'-swept[{i * width + j}]' for i in range(p) for j in range(p))} AS inverse",
+        f"slice(swept, {target_row}, {p}) AS slopes",
+        f"{inverse} AS inverse",
         "n * greatest(element_at(swept, -1), 0D) AS rss",
-    ).selectExpr(
+    )
+
+    at_means = dot("slopes", f"slice(means, 1, {p})")
+    explained = dot("slopes", f"slice(cov, {target_row}, {p})")
+    # Variance inflation factors: 1 / (1 - the share that the other predictors explain); 0 for a redundant one.
+    inflation = array(f"{diagonal('inverse', p, i)} * {diagonal('cov', width, i)}" for i in range(p))
+    are_independent = f"IF(is_unique, 1 - 1 / array_max({inflation}) <= {MAX_EXPLAINED}, false)"
+    table = solved.selectExpr(
         "*",
-        f"means[{p}] - {dot('slopes', f'slice(means, 1, {p})')} AS intercept",
-        f"IF({variance} > 0, greatest(0D, least(1D, {explained} / {variance})), NULL) AS r2",
+        f"means[{p}] - {at_means} AS intercept",
+        f"IF({_TARGET_VARIANCE} > 0, greatest(0D, least(1D, {explained} / {_TARGET_VARIANCE})), NULL) AS r2",
         f"array_min({inflation}) > 0 AS is_unique",
-        f"""IF(is_unique, 1 - 1 / array_max({inflation}) <= {MAX_EXPLAINED}, false)
-            AND n > {width} AND {variance} > 0 AS is_sound""",
+        f"{are_independent} AND n > {width} AND {_TARGET_VARIANCE} > 0 AS is_sound",
         f"coalesce(r2 <= {MAX_EXPLAINED}, false) AS has_errors",
         "is_sound AND has_errors AS is_testable",
     )
@@ -179,29 +185,30 @@ def compare_subsets(rows: DataFrame, features: Sequence[str], target: str, by: S
     determine each other, are left out. Ties go to fewer features, then to the subset's name.
     """
     width = len(features) + 1
-    unexplained = (
-        f"try_divide({sweep('cov', width, f'sequence(0, {k - 1})')}[{k * (width + 1)}], cov[{k * (width + 1)}])"
-        for k in range(1, width)
-    )
     comparable = moments(rows, [*features, target], by).where(
-        f"n > {width} AND cov[0] > 0 AND {' * '.join(unexplained)} >= {MIN_DETERMINANT}"
-    )
-    subsets = array(
-        f"struct({literal('+'.join(features[i] for i in chosen))} AS subset, array({literals(chosen)}) AS pivots)"
-        for size in range(1, width)
-        for chosen in combinations(range(width - 1), size)
+        f"n > {width} AND {_correlation_determinant(width)} >= {MIN_DETERMINANT}"
     )
-    fits = f"""transform({subsets}, s -> struct(
-        s.subset AS subset, size(s.pivots) + 1 AS terms,
-        element_at({sweep('cov', width, 's.pivots')}, -1) AS variance))"""
-    ranked = f"""sort_array(transform({fits}, fit -> struct(
-        fit.terms * ln(n) - 2 * {_log_likelihood('fit.variance')} AS bic, fit.terms AS terms,
-        fit.subset AS subset, 1 - fit.variance / element_at(cov, -1) AS r2)))"""
+    choices = [chosen for size in range(1, width) for chosen in combinations(range(width - 1), size)]
+    named = {"+".join(features[i] for i in chosen): chosen for chosen in choices}
+    subsets = array(f"({literal(name)} AS name, array({literals(chosen)}) AS pivots)" for name, chosen in named.items())
+    error_variance = f"element_at({sweep('cov', width, 'subset.pivots')}, -1)"
+    fit = f"(subset.name AS subset, size(subset.pivots) + 1 AS terms, {error_variance} AS variance)"
+    bic = f"fit.terms * ln(n) - 2 * {_log_likelihood('fit.variance')}"
+    scored = f"({bic} AS bic, fit.terms AS terms, fit.subset AS subset, 1 - fit.variance / {_TARGET_VARIANCE} AS r2)"
+    ranked = f"sort_array(transform(transform({subsets}, subset -> {fit}), fit -> {scored}))"
     return comparable.selectExpr(*by, "n", f"posexplode({ranked}) AS (rank, fit)").selectExpr(
         *by, "fit.subset", "n", "fit.r2", "fit.bic", "rank = 0 AS is_best"
     )
 
 
+def _correlation_determinant(width: int) -> str:
+    """The product of each column's share of variance that those before it leave; null if one is constant."""
+    matrices = ["cov", *(sweep("cov", width, f"sequence(0, {last})") for last in range(width - 1))]
+    return " * ".join(
+        f"try_divide({diagonal(matrix, width, k)}, {diagonal('cov', width, k)})" for k, matrix in enumerate(matrices)
+    )
+
+
 def _log_likelihood(error_variance: str) -> str:
     return f"(-n / 2 * (ln(2 * pi() * {error_variance}) + 1))"
 

@@ -102,8 +102,9 @@ def _render(
     facts: DataFrame, by: Sequence[str], title: str, figures: Mapping[str, str], notes: Mapping[str, str]
 ) -> DataFrame:
     raised = array(f"IF({condition}, {literal(note)}, NULL)" for note, condition in notes.items())
+    formats = {column: "%14.6g" if kind == "double" else "%14d" for column, kind in facts.dtypes}
     figure_lines = array(
-        f"IF({column} IS NULL, NULL, format_string('%-28s%14.6g', {literal(label)}, double({column})))"
+        f"IF({column} IS NULL, NULL, format_string('%-28s{formats[column]}', {literal(label)}, {column}))"
         for label, column in figures.items()
     )
     note_lines = "IF(size(notes) > 0, concat(array('', 'Notes:'), transform(notes, n -> '- ' || n)), NULL)"

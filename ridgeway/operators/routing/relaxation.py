@@ -62,6 +62,8 @@ class _Costs:
 
 
 class _Batch:
+    """Some trees with their labels in this region. `trees` holds one of the labels of each, for its bounds."""
+
     def __init__(self, region: RegionRoads, labels: pa.Table, cells: np.ndarray, stretch: float):
         self.region, self.labels, self.cells, self.stretch = region, labels, cells, stretch
         self.trees = labels.take(np.unique(cells // region.size, return_index=True)[1])

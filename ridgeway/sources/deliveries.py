@@ -24,16 +24,17 @@ _BYTE_ORDER_MARK = literal(r"\A\ufeff")
 def read_deliveries(spark: SparkSession, source: Input) -> DataFrame:
     """One row per delivery, from the table of deliveries or from a folder of `<area>/<file>.csv`.
 
-    In a folder, a file is issued when it was last modified. A file or area whose name is a number has that
+    In a folder, a file is issued when it was last modified, in UTC. A file or area whose name is a number has that
     id; any other gets a hash of its path.
     """
     if source.format == "parquet":
         return read_parquet(spark, source.path, ECONOMY_FILES)
     files = spark.read.text(source.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    modified = "unix_micros(_metadata.file_modification_time)"
     located = files.selectExpr(
         "regexp_replace(_metadata.file_path, '[.]csv$', '') AS file",
         "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS area",
-        "convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz)) AS issued_at",
+        f"TIMESTAMP_NTZ '1970-01-01' + {modified} * INTERVAL '0.000001' SECOND AS issued_at",
         "value AS csv_text",
     )
     ids = [

@@ -1,4 +1,8 @@
-"""The input tables and their declared schemas."""
+"""The input tables and their declared schemas.
+
+Ids, event times, and a town's name and position are never null; anything else may be. In a table that is
+"resent", rows with the same first column are exact copies. In the others that column is unique.
+"""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -35,6 +39,7 @@ class Table:
             raise ValueError(f"{path} lacks required columns of {self.name}: {', '.join(missing)}")
 
 
+# Spend per advertising channel and the sales that followed, with the times of booking and arrival. Resent.
 AD_RESULTS = Table(
     "ad_results",
     {
@@ -48,11 +53,14 @@ AD_RESULTS = Table(
         "received_at": "timestamp_ntz",
     },
 )
+# Whole CSV files of yearly figures. A later issue revises an area's earlier ones.
 ECONOMY_FILES = Table(
     "economy_files",
     {"file_id": "bigint", "area_id": "bigint", "issued_at": "timestamp_ntz", "csv_text": "string"},
 )
+# Observations of many series. This table has no key: equal rows are separate observations.
 XY_POINTS = Table("xy_points", {"series_id": "bigint", "x": "int", "y": "int"})
+# Passengers per shipping line; `survived` is null where it is not yet known. Resent.
 PASSENGERS = Table(
     "passengers",
     {
@@ -71,6 +79,7 @@ PASSENGERS = Table(
         "embarked": "string",
     },
 )
+# Each classifier's probability of class 1, with the true class. Resent.
 SCORE_LOG = Table(
     "score_log",
     {
@@ -82,10 +91,13 @@ SCORE_LOG = Table(
         "received_at": "timestamp_ntz",
     },
 )
+# Labelled vectors.
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<double>", "label": "int"})
+# The places of the map. `feeder` is a parent pointer: the town that deliveries come through.
 TOWNS = Table(
     "towns", {"town": "string", "x": "bigint", "y": "bigint", "feeder": "string"}, optional=("feeder",)
 )
+# The roads that leave a place, as a map, as a list of pairs, or both.
 ROAD_LISTS = Table(
     "road_lists",
     {
@@ -94,6 +106,7 @@ ROAD_LISTS = Table(
         "neighbour_list": "array<struct<neighbour: string, distance: bigint>>",
     },
 )
+# Origins and goals as people typed them. Resent.
 ROUTE_REQUESTS = Table(
     "route_requests",
     {
@@ -106,10 +119,12 @@ ROUTE_REQUESTS = Table(
     },
     optional=("session_id", "asked_at", "received_at"),
 )
+# The towns passed on a reported trip, in order, and the request it served. Resent.
 TRIPS = Table(
     "trips",
     {"trip_id": "bigint", "request_id": "bigint", "started_at": "timestamp_ntz", "visited": "array<string>"},
 )
+# Closed tours: stops in planned order, their own coordinates, and the ends of a segment to reverse.
 TOURS = Table(
     "tours",
     {
@@ -121,9 +136,11 @@ TOURS = Table(
     },
     optional=("stops", "cut_a", "cut_b"),
 )
+# Terrain tiles, row by row, with the cell where a search starts.
 HEIGHT_GRIDS = Table(
     "height_grids", {"grid_id": "bigint", "start_i": "int", "start_j": "int", "heights": "array<array<int>>"}
 )
+# Date ranges, and their tasks in order, each with its share of the range.
 WORK_PLANS = Table(
     "work_plans",
     {

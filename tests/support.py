@@ -1,10 +1,7 @@
 """Reading and writing test tables without Spark, and comparing results."""
 
-import importlib
-import inspect
 import math
 import os
-import pkgutil
 import uuid
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -19,27 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridgeway import plans
+from ridgeway.catalog import queries
 from ridgeway.runtime.scratch import checkpoint
 from ridgeway.sources import tables
 
 ALL_TABLES = [value for value in vars(tables).values() if isinstance(value, tables.Table)]
 
 
-def plan_modules():
-    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    return [importlib.import_module(module.name) for module in found]
-
-
-def all_queries():
-    return [
-        function
-        for module in plan_modules()
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 class Results:
     """Query results on one folder. Small queries mostly wait, so those of a module are run side by side."""
 
@@ -49,7 +32,7 @@ class Results:
     def __call__(self, query):
         if query not in self._outcomes:
             with ThreadPoolExecutor(6) as pool:
-                for other in all_queries():
+                for other in queries().values():
                     if other.__module__ == query.__module__:
                         self._outcomes[other] = pool.submit(inheritable_thread_target(self._spark)(self._run), other)
         return self._outcomes[query].result()

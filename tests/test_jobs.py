@@ -212,6 +212,13 @@ def test_quarantine_reasons(run, awkward_folder, command, table, expected):
     assert reasons(run(*command.split(), table.path(awkward_folder))("quarantine")) == expected
 
 
+def test_any_query_can_be_saved(run, awkward_folder):
+    with pytest.raises(ValueError, match="no query named nonsense"):
+        run("query", "--name", "nonsense", "--tables", awkward_folder)
+    read = run("query", "--name", "column_ranges", "--tables", awkward_folder)
+    assert_rows(read("column_ranges"), run_sql(awkward_folder, advertising_sql.COLUMN_RANGES))
+
+
 def test_a_stream_command_catches_up_and_stops(run, requests, map_options):
     read = run("stream-request-validation", "--input", requests, *map_options[:2])
     asked = {row[0] for row in awkward_tables.route_requests()}

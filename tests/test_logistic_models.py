@@ -52,8 +52,8 @@ def area_by_pairs(labels, scores):
     return np.mean(np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])) + 1) / 2
 
 
-def test_coefficients_agree_with_mllib(spark, sample_folder):
-    rows = training_rows(PASSENGERS.read(spark, sample_folder))
+def test_coefficients_agree_with_mllib(spark, result_of, folder):
+    rows = training_rows(PASSENGERS.read(spark, folder))
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     model = GeneralizedLinearRegression(family="binomial", labelCol="survived", tol=1e-10).fit(assembled)
     columns = [[*model.coefficients, model.intercept], model.summary.coefficientStandardErrors, model.summary.pValues]
@@ -61,7 +61,7 @@ def test_coefficients_agree_with_mllib(spark, sample_folder):
         (term, estimate, error, estimate / error, p_value, estimate - 1.959964 * error, estimate + 1.959964 * error)
         for term, estimate, error, p_value in zip([*FEATURES, "intercept"], *columns)
     ]
-    assert_rows(passengers.logit_coefficients(spark, sample_folder), expected, rel=1e-6, absolute=1e-8)
+    assert_rows(result_of(passengers.logit_coefficients), expected, rel=1e-6, absolute=1e-8)
 
 
 def test_fit_statistics(result_of, folder):
@@ -169,7 +169,9 @@ def test_summary_report_covers_every_model_and_explains_failures(spark, awkward_
     table = [line.split() for line in survival["summary"].splitlines() if line.startswith(TERMS)]
     assert [line[0] for line in table] == list(TERMS) and "Pseudo R-squared" in survival["summary"]
     assert [float(line[1]) for line in table] == pytest.approx(plain_fit(complete(awkward_folder)), rel=1e-5)
-    assert "Durbin-Watson" in report["sales", "brand", 0]["summary"]
+    brand = report["sales", "brand", 0]
+    assert "Durbin-Watson" in brand["summary"]
+    assert brand["summary"].splitlines()[2].split()[-1] == str(brand["n"] - 3)
 
     notes = {
         ("sales", "brand", 1): "Not fitted",

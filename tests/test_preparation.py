@@ -48,9 +48,9 @@ def test_an_approximate_split_keeps_copies_together(spark):
     assert sides.where("side = 'test'").count() == pytest.approx(12_000, abs=500)
 
 
-def test_passenger_split_is_unrelated_to_ids_and_columns(spark, sample_folder):
-    rows = sorted(once_each(read_rows(sample_folder, "passengers")), key=lambda row: row["passenger_id"])
-    result = as_dicts(passengers.train_test_split(spark, sample_folder))
+def test_passenger_split_is_unrelated_to_ids_and_columns(result_of, folder):
+    rows = sorted(once_each(read_rows(folder, "passengers")), key=lambda row: row["passenger_id"])
+    result = as_dicts(result_of(passengers.train_test_split))
     held_out = {row["passenger_id"] for row in result if row["side"] == "test"}
     assert len(result) == len(rows) and len(held_out) == -(-3 * len(rows) // 10)
     assert {(row["n_train"], row["n_test"]) for row in result} == {(len(rows) - len(held_out), len(held_out))}
