@@ -14,7 +14,7 @@ Until it has them it stays within a radius, and pairs that prove to lie beyond i
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from ridgeway.functions.numeric import straight_line
@@ -41,19 +41,34 @@ def cheapest_routes(
     """
     if slack < 1:
         raise ValueError("no route is cheaper than the cheapest: slack must be at least 1")
-    wanted, answers, widening = _root_at_busier_end(pairs), [], 1
-    while True:
+    return _reach_all(network, _root_at_busier_end(pairs), slack, with_paths).selectExpr(
+        "IF(outward, root, town) AS origin", "IF(outward, town, root) AS goal", "path", "cost"
+    )
+
+
+def least_costs_to(network: RoadNetwork, towns: DataFrame, goal: Row) -> DataFrame:
+    """Each `town` of `towns` with its `cost` to `goal`, which is one of their rows and connected to all."""
+    wanted = towns.selectExpr(
+        "false AS outward",
+        f"{literal(goal.town)} AS root",
+        f"{goal.region} AS root_region",
+        *("town", "region", "x", "y"),
+        f"{straight_line('x', 'y', f'{goal.x}L', f'{goal.y}L')} AS straight_line",
+    )
+    return _reach_all(network, wanted, slack=1.0, with_paths=False).select("town", "cost")
+
+
+def _reach_all(network: RoadNetwork, wanted: DataFrame, slack: float, with_paths: bool) -> DataFrame:
+    """The final labels of all wanted towns, widening the radius for those that it leaves out."""
+    answers, widening = [], 1
+    while widening < 2**63:
         found, is_complete = _search(network, wanted, widening, slack, with_paths)
         answers.append(found)
         if is_complete:
-            break
+            return stack(answers)
         wanted = snapshot(wanted.join(found, [*_TREE, "town"], "left_anti")).rows
         widening *= _WIDENING
-        if widening > 2**63:
-            raise ValueError("some pairs are not connected")
-    return stack(answers).selectExpr(
-        "IF(outward, root, town) AS origin", "IF(outward, town, root) AS goal", "path", "cost"
-    )
+    raise ValueError("some pairs are not connected")
 
 
 def _root_at_busier_end(pairs: DataFrame) -> DataFrame:

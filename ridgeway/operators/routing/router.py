@@ -9,7 +9,7 @@ from ridgeway.operators.combine import stack
 from ridgeway.operators.requests import ENDS
 from ridgeway.operators.roads import locate
 from ridgeway.operators.routing.best_first import Priority, best_first_routes, nearest_to_goal
-from ridgeway.operators.routing.cheapest import cheapest_routes
+from ridgeway.operators.routing.cheapest import cheapest_routes, least_costs_to
 from ridgeway.operators.routing.components import with_components
 from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.operators.routing.walks import Annealing, annealed_walks, hill_climbs
@@ -121,11 +121,15 @@ def with_least_costs(network: RoadNetwork, rows: DataFrame) -> DataFrame:
 
 def signposts(network: RoadNetwork, goal: str) -> DataFrame:
     """For every town: the least `cost` to `goal`, and the first `next_town` on a cheapest route."""
-    towns = network.towns.selectExpr("town AS origin", f"{literal(goal)} AS goal")
-    costs = with_least_costs(network, towns).selectExpr("origin AS town", "goal", "least_cost AS cost")
-    steps = locate(network.roads, costs.where("cost IS NOT NULL"), "src", "dst", details=["cost"])
-    onward = steps.where("dst_cost + distance = src_cost").selectExpr("src AS town", "dst")
-    return costs.join(onward.groupBy("town").agg(*exprs(next_town="min(dst)")), "town", "left")
+    towns = with_components(network)
+    root = towns.where(f"town = {literal(goal)}").first()
+    if root is None:
+        raise ValueError(f"{goal} is no town of the map")
+    costs = least_costs_to(network, towns.where(f"component = {literal(root.component)}"), root)
+    onward = locate(network.roads, costs, "src", "dst", details=["cost"]).where("dst_cost + distance = src_cost")
+    next_towns = onward.withColumnRenamed("src", "town").groupBy("town").agg(*exprs(next_town="min(dst)"))
+    signed = towns.join(costs, "town", "left").join(next_towns, "town", "left")
+    return signed.selectExpr("town", f"{literal(goal)} AS goal", "cost", "next_town")
 
 
 def compare_with_cheapest(methods: Mapping[str, DataFrame], cheapest: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time shows up any date arithmetic that depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
+        # Fails any plan in which the optimiser is left with a join that has no condition.
+        "spark.sql.crossJoin.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

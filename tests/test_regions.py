@@ -17,6 +17,7 @@ from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.operators.routing.router import Router
 from ridgeway.operators.routing.walks import Annealing
 from ridgeway.runtime.parallel import together
+from ridgeway.runtime.scratch import snapshot
 from tests.plain_routing import PlainMap, known_requests, plain_map
 from tests.support import as_dicts, assert_rows
 
@@ -139,7 +140,7 @@ def test_skipping_idle_steps_leaves_the_law_of_a_walk_unchanged(spark, revisits,
 
     requests = spark.range(n).selectExpr("id AS request_id", "'trap' AS origin", "'goal' AS goal")
     rules = Annealing(exponential_cooling(5, 0.05), "cost" if by_cost else "straight_line", revisits, steps=25)
-    walked = Router(network_of(spark, points, entries), requests).walks({"only": rules})
+    walked = Router(network_of(spark, points, entries), snapshot(requests).rows).walks({"only": rules})
     observed = Counter(map(tuple, paths_of(walked).values()))
     for path, count in (observed + expected).most_common(20):
         assert abs(observed[path] - expected[path]) <= 4 * math.sqrt(count)
