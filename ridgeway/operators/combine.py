@@ -5,6 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from ridgeway.runtime.parallel import shuffle_width
+
 
 def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to every row the columns of its group's one row in `per_group`, or nulls if there is none.
@@ -19,6 +21,17 @@ def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFram
     return rows.withColumn("_attached", only_row).selectExpr("* EXCEPT (_attached)", "_attached.*")
 
 
+def attach_salted(rows: DataFrame, per_group: DataFrame, by: Sequence[str], spread_by: str) -> DataFrame:
+    """`attach` for groups that are expected to be huge: the SQL expression `spread_by` deals out their rows.
+
+    A group's row is copied once for every salt that occurs in the group, so small groups cost no copies and
+    no task gets more than its share of a large one. `rows` is read twice and should be a stored table.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {shuffle_width(rows.sparkSession)}) AS _salt")
+    copies = salted.select(*by, "_salt").distinct().join(per_group, list(by))
+    return attach(salted, copies, [*by, "_salt"]).drop("_salt")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

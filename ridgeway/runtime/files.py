@@ -17,6 +17,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the folder's own entries that match a glob pattern."""
+        return sorted(match.getPath().getName() for match in self._system.globStatus(self._locate(pattern)) or [])
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._system.getFileStatus(self._locate("")).isFile() if self.has("") else False

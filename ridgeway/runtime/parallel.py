@@ -34,6 +34,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks over which a wide shuffle is dealt."""
+    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan. A scan that has enough splits is not shuffled."""
     cores = parallelism(scan.sparkSession)
@@ -42,6 +47,4 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are small now but costly next, which Spark would merge into few tasks by size."""
-    spark = rows.sparkSession
-    tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
