@@ -21,6 +21,10 @@ class Folder:
         """The names of the folder's own entries that match a glob pattern."""
         return sorted(match.getPath().getName() for match in self._system.globStatus(self._locate(pattern)) or [])
 
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to the folder."""
+        return self._system.makeQualified(self._locate("")).depth()
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._system.getFileStatus(self._locate("")).isFile() if self.has("") else False
@@ -64,5 +68,10 @@ class OwnFolder(Folder):
             raise FileExistsError(self.path)
         self._system.mkdirs(self._locate(""))
 
+    def publish_in(self, parent: Folder, name: str) -> None:
+        """Give this folder, a draft in `parent`, its final name. It stays this process's own."""
+        parent.publish(self.path.rpartition("/")[2], name)
+        self.path = parent.child(name)
+
     def remove(self, name: str = "") -> None:
         self._system.delete(self._locate(name), True)

@@ -6,6 +6,9 @@ Everything goes below the folder named by `spark.checkpoint.dir`.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +19,7 @@ from ridgeway.runtime.files import OwnFolder
 
 _folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
 @dataclass(frozen=True)
@@ -39,12 +43,25 @@ def snapshot(rows: DataFrame, /, **measures: str) -> Snapshot:
     """
     spark, name = rows.sparkSession, f"table-{uuid.uuid4().hex}"
     path, observation = _scratch_folder(spark).child(name), Observation()
+    _temporary.get([]).append(name)
     if measures:
         rows = rows.observe(observation, *(F.expr(f"{sql} AS {key}") for key, sql in measures.items()))
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return Snapshot(spark.read.schema(rows.schema).parquet(path), observation.get if measures else {}, name)
 
 
+@contextmanager
+def temporary_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Discard, on leaving, the snapshots that this thread took inside."""
+    token = _temporary.set([])
+    try:
+        yield
+    finally:
+        for name in _temporary.get():
+            _scratch_folder(spark).remove(name)
+        _temporary.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, reliably, for a result that several branches of a plan read."""
     _scratch_folder(rows.sparkSession)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeway.functions.sql import exprs
-from ridgeway.runtime.files import Folder
+from ridgeway.runtime.files import Folder, OwnFolder
 from ridgeway.runtime.parallel import together
-from ridgeway.runtime.scratch import Snapshot, snapshot
+from ridgeway.runtime.scratch import Snapshot, snapshot, temporary_snapshots
 from ridgeway.sources.tables import Table
 
 # Every 16th batch also holds the keyed rows of the 15 before it, every 256th those of 255, and so on.
@@ -52,6 +52,7 @@ class IncrementalJob(ABC):
         self._folder = Folder(spark, output)
         self._id = next(iter(self.source.columns))
         self._seen = Output("seen", f"{self._id} bigint, arrival {self.source.columns[self.arrival]}")
+        self._own_batches: dict[int, OwnFolder] = {}
 
     @abstractmethod
     def update(self, rows: DataFrame) -> Mapping[Output, DataFrame]:
@@ -79,15 +80,21 @@ class IncrementalJob(ABC):
     def merge(self, rows: DataFrame) -> None:
         """Apply the rows that no earlier batch had. Only one run may merge into an output at a time."""
         number = self._last_batch() + 1
-        unseen = self._unseen(rows, is_first=number == 1)
-        if unseen.measured["rows"]:
-            new = unseen.rows
-            changes = {**self.update(new), self._seen: self._identify(new)}
-            draft = f"_draft-{uuid.uuid4().hex}"
+        with temporary_snapshots(self.spark):
+            unseen = self._unseen(rows, is_first=number == 1)
+            if not unseen.measured["rows"]:
+                return
+            changes = {**self.update(unseen.rows), self._seen: self._identify(unseen.rows)}
+            draft = OwnFolder(self.spark, self._folder.child(f"_draft-{uuid.uuid4().hex}"))
             together(self.spark, *(partial(self._write, draft, number, *change) for change in changes.items()))
-            self._folder.publish(draft, _batch_name(number))
-            log.info("merged %d new rows into %s", unseen.measured["rows"], self._folder.child(_batch_name(number)))
-        unseen.discard()
+            draft.publish_in(self._folder, _batch_name(number))
+        log.info("merged %d new rows into %s", unseen.measured["rows"], draft.path)
+
+        # Compacted tables that the new batch has absorbed are freed, as far as this run wrote them.
+        self._own_batches[number] = draft
+        for absorbed in map(self._own_batches.pop, self._own_batches.keys() - _covering(number)):
+            for output in filter(self._is_compacted, changes):
+                absorbed.remove(output.name)
 
     def read(self, output: Output, matching: DataFrame | None = None) -> DataFrame:
         """The current rows of an output; with `matching`, those that agree with one of its rows.
@@ -112,21 +119,20 @@ class IncrementalJob(ABC):
         return stored.unionByName(additions, allowMissingColumns=True).groupBy(*output.key).agg(*exprs(**values))
 
     def _unseen(self, rows: DataFrame, is_first: bool) -> Snapshot:
-        arrived = snapshot(rows.distinct(), rows="count(*)")
-        if is_first or not arrived.measured["rows"]:
-            return arrived
-        repeats = self.read(self._seen, self._identify(arrived.rows))
-        unseen = snapshot(arrived.rows.join(repeats, self._id, "left_anti"), rows="count(*)")
-        arrived.discard()
-        return unseen
+        """Ids are compared first, so that rows which an earlier batch had are neither shuffled nor stored."""
+        if not is_first:
+            ids = snapshot(self._identify(rows).distinct()).rows
+            new_ids = snapshot(ids.join(self.read(self._seen, ids), self._id, "left_anti")).rows
+            rows = rows.join(new_ids, self._id, "left_semi")
+        return snapshot(rows.distinct(), rows="count(*)")
 
     def _identify(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(f"{self.arrival} AS arrival", self._id)
 
-    def _write(self, draft: str, number: int, output: Output, rows: DataFrame) -> None:
+    def _write(self, draft: Folder, number: int, output: Output, rows: DataFrame) -> None:
         absorbed = _covering(number - 1, after=number - _span(number)) if self._is_compacted(output) else []
         rows = self._scan(output, absorbed).unionByName(rows.selectExpr("*", f"{number}L AS _batch"))
-        (_newest(rows, output) if absorbed else rows).write.parquet(self._folder.child(f"{draft}/{output.name}"))
+        (_newest(rows, output) if absorbed else rows).write.parquet(draft.child(output.name))
 
     def _scan(self, output: Output, numbers: Sequence[int]) -> DataFrame:
         schema = f"{output.schema}, _batch bigint"

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from ridgeway.datasets.passengers import fit_survival
 from ridgeway.plans import scores_sql
 from ridgeway.runtime.files import Folder
+from ridgeway.runtime.scratch import scratch_path
 from ridgeway.sources.tables import PASSENGERS, ROAD_LISTS, SCORE_LOG, TOWNS
 from ridgeway.streaming import incremental
-from ridgeway.streaming.economy import AreaModels
+from ridgeway.streaming.economy import AreaModels, EconomyFigures
 from ridgeway.streaming.incremental import Output
 from ridgeway.streaming.models import BrandModels, DailyConfusion, PassengerScoring
 from ridgeway.streaming.traffic import RequestValidation, RoadUsage, RouteAnswers
@@ -119,3 +121,20 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
             assert job.read(job.DAYS).selectExpr("sum(tn + fp + fn + tp)").first()[0] == number
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(("kind", "n_batches"), [(EconomyFigures, 20), (RouteAnswers, 1)])
+def test_batches_leave_no_scratch_tables_and_compaction_frees_what_it_replaces(
+    spark, awkward_folder, tmp_path, kind, n_batches
+):
+    if kind is RouteAnswers:
+        job = kind(spark, str(tmp_path), TOWNS.path(awkward_folder), ROAD_LISTS.path(awkward_folder))
+    else:
+        job = kind(spark, str(tmp_path))
+    rows, scratch = kind.source.read(spark, awkward_folder), Path(scratch_path(spark, "probe")).parent
+    key, before = rows.columns[0], set(scratch.iterdir())
+    for batch in range(n_batches):
+        job.merge(rows.withColumn(key, rows[key] * 100 + batch))
+        assert set(scratch.iterdir()) == before
+    assert len(list(tmp_path.glob("batch-*/quarantine"))) == n_batches
+    assert len(list(tmp_path.glob("batch-*/seen"))) == sum(divmod(n_batches, incremental.COMPACTION))
