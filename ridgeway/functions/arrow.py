@@ -17,6 +17,11 @@ def to_matrix(lists: ArrowColumn) -> np.ndarray:
     return to_numpy(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
+def to_tuples(lists: ArrowColumn) -> np.ndarray:
+    """Lists, none of them null, as an array of tuples."""
+    return np.fromiter(map(tuple, to_numpy(lists)), object, len(lists))
+
+
 def list_sizes(lists: ArrowColumn) -> np.ndarray:
     """The length of every list; 0 for null."""
     return to_numpy(pc.list_value_length(lists), null=0).astype(np.int64)
@@ -50,6 +55,12 @@ def positions(column: ArrowColumn, names: pa.Array) -> np.ndarray:
     return to_numpy(pc.index_in(column, names), null=-1).astype(np.int64)
 
 
+def number_groups(one: ArrowColumn, other: ArrowColumn) -> np.ndarray:
+    """For each row the number, from 0 and without gaps, of its pair of values."""
+    pairs = positions(one, pc.unique(one)) * len(other) + positions(other, pc.unique(other))
+    return np.searchsorted(distinct(pairs), pairs)
+
+
 def distinct(numbers: np.ndarray) -> np.ndarray:
     """Non-negative integers in order and without repeats. Sorting beats the hashing of `np.unique` here."""
     ordered = np.sort(numbers)

@@ -98,6 +98,22 @@ def shortcuts(roads: DataFrame) -> DataFrame:
     )
 
 
+def dispensable_roads(edges: DataFrame, slack: float) -> DataFrame:
+    """`src` and `dst`, both ways, of roads that can all go without any route getting dearer by more than `slack`.
+
+    Such a road has a detour through the nearest neighbour of one of its ends, and is part of no other's detour.
+    `edges` holds the roads in both directions. Trying one neighbour per town keeps the work linear at a hub.
+    """
+    edges = edges.select("src", "dst", "distance")
+    nearest = edges.groupBy("src").agg(*exprs(via="min(struct(distance, dst)).dst", first_leg="min(distance)"))
+    onward = edges.toDF("via", "dst", "second_leg")
+    detours = attach(edges, nearest, ["src"]).join(onward, ["via", "dst"])
+    cheap = detours.where(f"first_leg + second_leg <= {float(slack)!r} * distance")
+    roles = cheap.selectExpr("stack(3, src, dst, true, src, via, false, via, dst, false) AS (a, b, is_spare)")
+    ways = roles.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "is_spare").groupBy("src", "dst")
+    return ways.agg(*exprs(is_spare="every(is_spare)")).where("is_spare").drop("is_spare")
+
+
 def list_places(road_lists: DataFrame, towns: DataFrame) -> DataFrame:
     """Every name that the map mentions, numbered in code point order, with its number of roads."""
     entries = adjacency_entries(road_lists)

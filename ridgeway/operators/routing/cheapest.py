@@ -9,12 +9,14 @@ were asked for and those on region borders have one. Each pass
 3. keeps the best label per tree and town.
 
 As in A*, a tree grows only where cost plus a lower bound of the remaining way can still beat its answers.
-Until it has them it stays within a radius, and pairs that prove to lie beyond it start again with a wider one.
+For the first passes it also stays within a radius, which is enough for near pairs. A tree that has not reached
+all its towns by then grows without one, a ring of regions per pass, until it has.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridgeway.functions.numeric import straight_line
@@ -24,24 +26,19 @@ from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.operators.routing.relaxation import FOUND_SCHEMA, grow_trees
 from ridgeway.runtime.scratch import snapshot
 
-# The first radius is this many straight lines plus this many typical roads; each retry multiplies it.
-_DETOUR, _SPARE_ROADS, _WIDENING = 3, 32, 8
+# The radius is this many straight lines plus this many typical roads, and holds for this many passes.
+_DETOUR, _SPARE_ROADS, _NARROW_PASSES = 3, 32, 2
 
 _TREE = ["root", "outward"]
-_FRESH = {"fresh": "count_if(fresh)"}
+_BOX = {"west": "min(x)", "east": "max(x)", "south": "min(y)", "north": "max(y)"}
 
 
-def cheapest_routes(
-    network: RoadNetwork, pairs: DataFrame, slack: float = 1.0, with_paths: bool = True
-) -> DataFrame:
+def cheapest_routes(network: RoadNetwork, pairs: DataFrame, with_paths: bool = True) -> DataFrame:
     """`origin`, `goal`, `cost` and `path` for distinct, connected pairs with both ends' x, y and region.
 
-    Among equally cheap routes the first in name order is taken. With a `slack` above 1, searches stop early
-    and a route costs at most that multiple of the least. Without `with_paths`, `path` is empty.
+    Among equally cheap routes the first in name order is taken. Without `with_paths`, `path` is empty.
     """
-    if slack < 1:
-        raise ValueError("no route is cheaper than the cheapest: slack must be at least 1")
-    return _reach_all(network, _root_at_busier_end(pairs), slack, with_paths).selectExpr(
+    return _reach_all(network, _root_at_busier_end(pairs), with_paths).selectExpr(
         "IF(outward, root, town) AS origin", "IF(outward, town, root) AS goal", "path", "cost"
     )
 
@@ -55,20 +52,7 @@ def least_costs_to(network: RoadNetwork, towns: DataFrame, goal: Row) -> DataFra
         *("town", "region", "x", "y"),
         f"{straight_line('x', 'y', f'{goal.x}L', f'{goal.y}L')} AS straight_line",
     )
-    return _reach_all(network, wanted, slack=1.0, with_paths=False).select("town", "cost")
-
-
-def _reach_all(network: RoadNetwork, wanted: DataFrame, slack: float, with_paths: bool) -> DataFrame:
-    """The final labels of all wanted towns, widening the radius for those that it leaves out."""
-    answers, widening = [], 1
-    while widening < 2**63:
-        found, is_complete = _search(network, wanted, widening, slack, with_paths)
-        answers.append(found)
-        if is_complete:
-            return stack(answers)
-        wanted = snapshot(wanted.join(found, [*_TREE, "town"], "left_anti")).rows
-        widening *= _WIDENING
-    raise ValueError("some pairs are not connected")
+    return _reach_all(network, wanted, with_paths=False).select("town", "cost")
 
 
 def _root_at_busier_end(pairs: DataFrame) -> DataFrame:
@@ -87,94 +71,90 @@ def _root_at_busier_end(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _search(
-    network: RoadNetwork, wanted: DataFrame, widening: int, slack: float, with_paths: bool
-) -> tuple[DataFrame, bool]:
-    """The final labels of the wanted towns within the radius, and whether that is all of them."""
-    labels = snapshot(_first_labels(network, wanted, widening, with_paths), wanted="count(radius)", **_FRESH)
-    n_wanted, answers, schema = labels.measured["wanted"], [], StructType.fromDDL(FOUND_SCHEMA)
-    task = partial(grow_trees, stretch=network.least_stretch, slack=slack, with_paths=with_paths)
+def _reach_all(network: RoadNetwork, wanted: DataFrame, with_paths: bool) -> DataFrame:
+    """The final labels of all wanted towns."""
+    task = partial(grow_trees, stretch=network.least_stretch, with_paths=with_paths)
+    candidates, answers, schema = _first_labels(network, wanted, with_paths), [], StructType.fromDDL(FOUND_SCHEMA)
     while True:
-        placed = labels.rows.selectExpr("*", "array(region) AS regions", "xxhash64(root) AS seed")
-        active = placed.join(_active_regions(labels.rows, slack), [*_TREE, "region"])
-        states = active.selectExpr("* EXCEPT (region, x, y, radius)", "radius IS NOT NULL AS wanted")
-        seeds, n_seeds = placed.where("fresh"), labels.measured["fresh"]
-        grown = network.in_regions(seeds, n_seeds, task, schema, states, with_crossings=False, effort=widening**2)
-        found = snapshot(grown, borders="count_if(border)", answers="count_if(wanted)")
-        answers.append(found.rows.where("wanted").select(*_TREE, "town", "cost", "path"))
-        if not found.measured["borders"]:
-            break
-        spent, labels = labels, snapshot(_cross_borders(network, labels.rows, found.rows, with_paths), **_FRESH)
-        spent.discard()
-        if not labels.measured["fresh"]:
-            break
-    labels.discard()
-
-    if len(answers) == 1:
-        return answers[0], found.measured["answers"] == n_wanted
-    best = stack(answers).groupBy(*_TREE, "town").agg(*exprs(best="min(struct(cost, path))"))
-    final = snapshot(best.select(*_TREE, "town", "best.*"), answers="count(*)")
-    return final.rows, final.measured["answers"] == n_wanted
-
-
-def _first_labels(network: RoadNetwork, wanted: DataFrame, widening: int, with_paths: bool) -> DataFrame:
+        best = snapshot(_best_labels(candidates))
+        labels = snapshot(
+            _with_tree_facts(best.rows, widen=len(answers) == _NARROW_PASSES),
+            active="count_if(is_active)",
+            unreached="count_if(is_final AND cost IS NULL)",
+        )
+        best.discard()
+        if labels.measured["unreached"]:
+            raise ValueError("some pairs are not connected")
+        answers.append(labels.rows.where("is_final").select(*_TREE, "town", "cost", "path"))
+        if not labels.measured["active"]:
+            return stack(answers)
+        active = labels.rows.where("is_active").selectExpr(
+            *(*_TREE, "town", "cost", "path", "fresh", "bound", "holds_all", *_BOX),
+            *("radius IS NOT NULL AS wanted", "array(region) AS regions", "xxhash64(root) AS seed"),
+        )
+        found = network.in_regions(active, labels.measured["active"], task, schema, with_crossings=False)
+        spread = labels.rows.where("NOT is_final").selectExpr(
+            *_TREE, "town", "region", "cost", "path", "false AS fresh", "x", "y", "radius"
+        )
+        candidates = stack([spread, _with_offers(network, found, with_paths)])
+
+
+def _first_labels(network: RoadNetwork, wanted: DataFrame, with_paths: bool) -> DataFrame:
     """A label for every root, `fresh` until its region has spread it, and a blank one for every wanted town.
 
     Wanted towns are those with a position and a radius.
     """
-    per_line = literal(widening * _DETOUR * max(network.least_stretch, 1.0))
-    radius = f"{per_line} * straight_line + {literal(widening * _SPARE_ROADS * network.typical_distance)}"
+    per_line = literal(_DETOUR * max(network.least_stretch, 1.0))
+    radius = f"{per_line} * straight_line + {literal(_SPARE_ROADS * network.typical_distance)}"
     both_ends = f"""stack(2, root, root_region, 0L, true, NULL, NULL, NULL, town, region, NULL, NULL, x, y, {radius})
                     AS (town, region, cost, fresh, x, y, radius)"""
     path = "array(root)" if with_paths else "CAST(array() AS array<string>)"
-    return wanted.selectExpr(*_TREE, both_ends).distinct().selectExpr("*", f"IF(fresh, {path}, NULL) AS path")
+    return wanted.selectExpr(*_TREE, both_ends).selectExpr("*", f"IF(fresh, {path}, NULL) AS path")
 
 
-def _active_regions(labels: DataFrame, slack: float) -> DataFrame:
-    """The regions in which a tree has fresh labels, each with what it must know of the whole tree.
+def _with_offers(network: RoadNetwork, found: DataFrame, with_paths: bool) -> DataFrame:
+    """The labels that the regions found, and fresh ones that border towns offer across the border."""
+    crossings = network.crossings.select("src", "dst", "dst_region", "distance")
+    leaving = found.join(crossings, F.expr("town = src AND border AND cost + distance <= bound"), "left")
+    path = "IF(outward, array_append(path, dst), array_prepend(path, dst))" if with_paths else "path"
+    both = f"""stack(2, town, region, cost, path, false, dst, dst_region, cost + distance, {path}, true)
+               AS (town, region, cost, path, fresh)"""
+    return leaving.selectExpr(*_TREE, both).where("town IS NOT NULL")
 
-    That is the box around the wanted towns, the `bound` beyond which no cost can matter, and whether the
-    region holds all wanted towns and may thus lower the bound itself.
-    """
-    box = {"west": "min", "east": "max", "south": "min", "north": "max"}
-    per_region = labels.groupBy(*_TREE, "region").agg(
-        *exprs(
-            has_fresh="max(fresh)",
-            wanted="count(radius)",
-            radius="max(radius)",
-            dearest="max(IF(radius IS NULL, NULL, coalesce(cost, double('inf'))))",
-            **{side: f"{extreme}({axis})" for (side, extreme), axis in zip(box.items(), "xxyy")},
-        )
-    )
-    tree = f"OVER (PARTITION BY {', '.join(_TREE)})"
-    return (
-        per_region.selectExpr(
-            *(*_TREE, "region", "has_fresh"),
-            f"least(max(radius) {tree}, max(dearest) {tree} / {literal(float(slack))}) AS bound",
-            f"wanted = sum(wanted) {tree} AS holds_all",
-            *(f"{extreme}({side}) {tree} AS {side}" for side, extreme in box.items()),
-        )
-        .where("has_fresh")
-        .drop("has_fresh")
-    )
+
+def _best_labels(candidates: DataFrame) -> DataFrame:
+    """Each town's `best` label. An offer that only ties with a label is not fresh."""
+    best = "min(struct(cost, path, fresh)) FILTER (WHERE cost IS NOT NULL)"
+    places = candidates.groupBy(*_TREE, "town", "region")
+    return places.agg(*exprs(best=best, x="max(x)", y="max(y)", radius="max(radius)"))
 
 
-def _cross_borders(network: RoadNetwork, labels: DataFrame, found: DataFrame, with_paths: bool) -> DataFrame:
-    """Offer improved border labels to the towns across the border, and keep each town's best label.
+def _with_tree_facts(labels: DataFrame, widen: bool) -> DataFrame:
+    """The labels, with what their regions must know of the whole tree.
 
-    A tree without such a label is finished and drops out. An offer that merely equals a label is not fresh.
+    That is the box around the wanted towns, the `bound` beyond which no cost can matter, and whether the region
+    `holds_all` wanted towns and may thus lower the bound itself. A label `is_active` if its region has a fresh one.
+
+    A tree that lacks an answer loses its radius, and spreads all its labels again, when it has no fresh one or it
+    is time to `widen`. Any other tree without a fresh label `is_final`, and keeps only those of its wanted towns.
     """
-    leaving = found.where("border").withColumnRenamed("town", "src")
-    path = "IF(outward, array_append(path, dst), array_prepend(path, dst))" if with_paths else "path"
-    offer = ("dst AS town", "dst_region AS region", "cost + distance AS cost", f"{path} AS path", "true AS fresh")
-    offers = leaving.join(network.crossings(), "src").where("cost + distance <= bound").selectExpr(*_TREE, *offer)
-    spread = stack([labels.drop("fresh"), found.drop("wanted", "border", "bound")])
-    growing = attach(spread, leaving.selectExpr(*_TREE, "false AS fresh").distinct(), _TREE).where("NOT fresh")
-    best = exprs(
-        best="min(struct(cost, path, fresh)) FILTER (WHERE cost IS NOT NULL)",
-        x="max(x)",
-        y="max(y)",
-        radius="max(radius)",
+    trees = labels.groupBy(*_TREE).agg(
+        *exprs(
+            **_BOX,
+            grows="max(best.fresh)",
+            widens=f"max(best IS NULL AND radius < double('inf')) AND ({widen} OR NOT max(best.fresh))",
+            reach="least(max(radius), max(IF(radius IS NULL, NULL, coalesce(best.cost, double('inf')))))",
+            first_region="min(IF(radius IS NULL, NULL, region))",
+            last_region="max(IF(radius IS NULL, NULL, region))",
+        )
+    )
+    informed = attach(labels, trees, _TREE).selectExpr(
+        *(*_TREE, "town", "region", "best.cost", "best.path", "x", "y", *_BOX),
+        "IF(widens, best IS NOT NULL, best.fresh) AS fresh",
+        "IF(widens, radius + double('inf'), radius) AS radius",
+        "IF(widens, double('inf'), reach) AS bound",
+        "region = first_region AND region = last_region AS holds_all",
+        "NOT (grows OR widens) AS is_final",
     )
-    merged = stack([growing, offers]).groupBy(*_TREE, "town", "region").agg(*best)
-    return merged.selectExpr("* EXCEPT (best)", "best.*")
+    is_active = f"max(fresh) OVER (PARTITION BY {', '.join(_TREE)}, region) AS is_active"
+    return informed.where("NOT is_final OR radius IS NOT NULL").selectExpr("*", is_active)

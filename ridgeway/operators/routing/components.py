@@ -7,54 +7,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ridgeway.functions.arrow import positions, sorted_names
-from ridgeway.functions.sql import exprs
-from ridgeway.operators.combine import attach
-from ridgeway.operators.forest import trace_to_roots
+from ridgeway.operators.components import connected_components
 from ridgeway.operators.routing.network import RoadNetwork
-from ridgeway.operators.routing.region import first_connected
 from ridgeway.runtime.scratch import snapshot
 
 
 def with_components(network: RoadNetwork) -> DataFrame:
     """The network's towns with their `component`, as a stored table.
 
-    Each region has merged what its own roads connect into fragments. Only the much smaller graph of these
-    and the crossings between them is contracted here.
+    Roads are stored by region, so each batch of them covers a compact area. Turning every batch into stars first
+    leaves Spark a graph of small diameter, which takes few steps.
     """
-    towns = network.fragments().withColumnRenamed("fragment", "component")
-    if network.n_regions == 1:
-        return towns
-    links = network.crossings().where("src < dst").select("src", "dst")
-    merges = _contract(links, towns.selectExpr("town AS name", "component AS renamed"), network.region_towns)
-    return snapshot(_rename(towns, merges, "component")).rows
-
-
-def _contract(links: DataFrame, renames: DataFrame, max_task_links: int) -> DataFrame:
-    """Apply `renames` to the links, and map each `name` that is left to the first one it is connected to.
-
-    Every name is hooked to its first neighbour and the resulting trees collapse, which at least halves the
-    names in two passes. Once the links that remain are few enough for one task, that task finishes.
-    """
-    renamed = _rename(_rename(links, renames, "src"), renames, "dst").where("src != dst")
-    ordered = renamed.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    left = snapshot(ordered.distinct(), links="count(*)")
-    if left.measured["links"] <= max_task_links:
-        return left.rows.coalesce(1).mapInArrow(_merge_few, "name string, renamed string")
-
-    hooks = left.rows.selectExpr("stack(2, dst, src, src, NULL) AS (name, parent)")
-    pointers = snapshot(hooks.groupBy("name").agg(*exprs(parent="min(parent)"))).rows
-    roots = trace_to_roots(pointers, "name", "parent", with_paths=False).selectExpr("name", "root AS renamed")
-    return _rename(roots, _contract(left.rows, roots, max_task_links), "renamed")
-
-
-def _rename(rows: DataFrame, renames: DataFrame, column: str) -> DataFrame:
-    joined = attach(rows, renames.selectExpr(f"name AS {column}", "renamed AS _new"), [column])
-    return joined.selectExpr(*(f"coalesce(_new, {c}) AS {c}" if c == column else c for c in rows.columns))
-
-
-def _merge_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if parts := list(batches):
-        ends = pa.Table.from_batches(parts).columns
-        names = sorted_names(*ends)
-        first = first_connected(len(names), np.array([positions(end, names) for end in ends]))
-        yield pa.record_batch({"name": names, "renamed": names.take(first)})
+    stars = network.roads.where("src < dst").select("src", "dst").mapInArrow(_as_stars, "src string, dst string")
+    named = network.towns.join(connected_components(stars).withColumnRenamed("node", "town"), "town", "left")
+    return snapshot(named.selectExpr("* EXCEPT (component)", "coalesce(component, town) AS component")).rows
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each town of a batch to the first one that the batch connects it to."""
+    for batch in batches:
+        names = sorted_names(*pa.table(batch).columns)
+        first, links = np.arange(len(names)), np.array([positions(end, names) for end in batch.columns])
+        while links.size:
+            np.minimum.at(first, links.max(axis=0), links.min(axis=0))
+            while not np.array_equal(first, jumped := first[first]):
+                first = jumped
+            links = first[links]
+            links = links[:, links[0] != links[1]]
+        yield pa.record_batch({"src": names, "dst": names.take(first)})

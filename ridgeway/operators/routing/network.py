@@ -1,8 +1,9 @@
 """The road map cut into regions, and the way work is brought to them."""
 
+import copy
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +14,25 @@ from pyspark.sql.types import StructType
 
 from ridgeway.functions.numeric import straight_line
 from ridgeway.functions.sql import exprs
-from ridgeway.operators.combine import attach
-from ridgeway.operators.roads import both_directions, undirected_roads
-from ridgeway.operators.routing.region import RegionRoads, first_connected
-from ridgeway.runtime.parallel import once, parallelism
+from ridgeway.operators.combine import attach, stack
+from ridgeway.operators.roads import both_directions, dispensable_roads, locate, undirected_roads
+from ridgeway.operators.routing.region import RegionRoads
+from ridgeway.runtime.parallel import parallelism
 from ridgeway.runtime.scratch import snapshot
 
-# Towns per region: about 25 MB of arrays in a task.
-REGION_TOWNS = 200_000
-# A region's searches are split over tasks that each get a copy of its roads. For fewer searches than a
-# sixteenth of its towns, or than the first number, a copy isn't worth making; above the second a task
+# Roads per region, each direction counted, and the fewest regions: no map goes to one task whole.
+REGION_ROADS, MIN_REGIONS = 250_000, 3
+# A region's searches are split over tasks that each get a copy of its roads. For fewer rows of searches than a
+# sixteenth of its roads, or than the first number, a copy isn't worth making; above the second a task
 # would hold too much.
 MIN_TASK_SEARCHES, MAX_TASK_SEARCHES = 1_000, 100_000
+# A task advances so many searches at once that together they could reach this many roads.
+BATCH_ROADS = 8_000_000
 # Up to this many searches, the numbers of their regions are collected.
 FEW_SEARCHES = 10_000
 # Up to this many copies of a region are written by the task that reads it.
 DIRECT_COPIES = 64
 
-_DETAILS = ("x", "y", "region")
-
 log = logging.getLogger(__name__)
 
 
@@ -39,28 +40,32 @@ class RoadNetwork:
     """`entries(src, dst, distance)` and `towns(town, x, y)`, in whole numbers, prepared for routing.
 
     - `towns`: with their `region`;
-    - `roads`: in both directions, with both ends' position and region;
+    - `roads`: in both directions, with both ends' position and region, stored by region;
+    - `crossings`: the roads between regions;
     - `least_stretch`: no route is shorter than this times the straight line between its ends;
     - `typical_distance`: the geometric mean of the roads.
     """
 
-    def __init__(self, entries: DataFrame, towns: DataFrame, region_towns: int = REGION_TOWNS):
-        n_towns = towns.count()
-        self.region_towns = region_towns
-        self.n_regions = max(math.ceil(n_towns / region_towns), 1)
-        self._min_task_searches = max(n_towns // self.n_regions // 16, MIN_TASK_SEARCHES)
-        self.towns = _assign_regions(towns.select("town", "x", "y"), self.n_regions)
+    def __init__(self, entries: DataFrame, towns: DataFrame, region_roads: int = REGION_ROADS):
         roads = snapshot(
-            both_directions(undirected_roads(entries, self.towns, _DETAILS), _DETAILS),
+            both_directions(undirected_roads(entries, towns)),
+            roads="count(*)",
             least_stretch=f"min(try_divide(distance, {straight_line('src_x', 'src_y', 'dst_x', 'dst_y')}))",
             typical_distance="exp(avg(ln(distance)))",
         )
-        self.roads = roads.rows
         self.least_stretch = roads.measured["least_stretch"] or 0.0
         self.typical_distance = roads.measured["typical_distance"] or 1.0
-        self._crossings = once(lambda: snapshot(self.roads.where("src_region != dst_region")).rows)
-        self._wholes = once(lambda: self._pack(self.roads))
-        self._interiors = self._wholes if self.n_regions == 1 else once(self._pack_interiors)
+        self.n_regions = max(math.ceil(roads.measured["roads"] / region_roads), MIN_REGIONS)
+        self._min_task_searches = max(roads.measured["roads"] // self.n_regions // 16, MIN_TASK_SEARCHES)
+        self.towns = _assign_regions(towns, roads.rows, self.n_regions)
+        self._store(locate(roads.rows, self.towns, "dst", "src", details=["region"]))
+        roads.discard()
+
+    def thinned(self, slack: float) -> "RoadNetwork":
+        """The map without roads that can be driven around, so that no least cost grows by more than `slack`."""
+        thinned = copy.copy(self)
+        thinned._store(self.roads.join(dispensable_roads(self.roads, slack), ["src", "dst"], "left_anti"))
+        return thinned
 
     def undirected(self) -> DataFrame:
         """Each road once: `town_a`, `town_b`, `distance` and both towns' positions."""
@@ -68,43 +73,26 @@ class RoadNetwork:
         points = (f"{end}_{axis} AS {town}_{axis}" for end, town in ends.items() for axis in "xy")
         return self.roads.where("src < dst").selectExpr("src AS town_a", "dst AS town_b", "distance", *points)
 
-    def crossings(self) -> DataFrame:
-        """The roads between regions."""
-        return self._crossings()
-
-    def fragments(self) -> DataFrame:
-        """The towns, each with the first town that it can reach within its region as `fragment`."""
-        return self._interiors().where("town IS NOT NULL").drop("packed")
-
     def in_regions(
         self,
         searches: DataFrame,
         n_searches: int,
         task: Callable[[RegionRoads, pa.Table], pa.Table],
         schema: StructType,
-        states: DataFrame | None = None,
         with_crossings: bool = True,
-        effort: int = 1,
     ) -> DataFrame:
         """Call `task` on shares of `searches`, each with the roads of the `regions` that its rows list.
 
-        Busy regions are salted into lanes by the column `seed`. Lanes are sized for at most `n_searches`
-        in all, each taking `effort` times the work of an ordinary one.
-        Where a search is more than one row, `states` holds these rows and goes to `task` instead.
+        Busy regions are salted into lanes by the column `seed`. Lanes are sized for at most `n_searches` rows.
         Without `with_crossings`, a town keeps just one of its roads out of the region.
         """
         per_core = math.ceil(n_searches / parallelism(searches.sparkSession))
-        per_task = min(max(per_core, self._min_task_searches // effort, 1), MAX_TASK_SEARCHES)
-        n_lanes, work = max(math.ceil(n_searches / per_task), 1), searches if states is None else states
-        log.info("advancing %d searches on a map of %d regions", n_searches, self.n_regions)
-        packed = self._packed_for(searches, n_searches, with_crossings)
-        if self.n_regions == 1:
-            work = work.selectExpr("*", f"{n_lanes} AS lanes")
-            needed = packed.selectExpr("packed", "array(region) AS regions", f"{n_lanes} AS lanes")
-        else:
-            demand = searches.groupBy("regions").agg(*exprs(lanes=f"least(ceil(count(*) / {per_task}), {n_lanes})"))
-            work = attach(work, demand, ["regions"]) if n_lanes > 1 else work.selectExpr("*", "1 AS lanes")
-            needed = packed.join(demand.selectExpr("*", "explode_outer(regions) AS region"), "region")
+        per_task = min(max(per_core, self._min_task_searches), MAX_TASK_SEARCHES)
+        n_lanes = max(math.ceil(n_searches / per_task), 1)
+        log.info("advancing %d rows of searches on a map of %d regions", n_searches, self.n_regions)
+        demand = searches.groupBy("regions").agg(*exprs(lanes=f"least(ceil(count(*) / {per_task}), {n_lanes})"))
+        roads = self._rows_for(searches, n_searches, with_crossings)
+        needed = roads.join(demand.selectExpr("*", "explode_outer(regions) AS src_region"), "src_region")
 
         # A region's lanes go to consecutive partitions, so that no task gets two of them.
         n_tasks = n_lanes + min(self.n_regions - 1, n_searches)
@@ -115,35 +103,37 @@ class RoadNetwork:
             addressed = rows.selectExpr("* EXCEPT (regions, lanes, lane)", *address)
             return addressed.repartitionById(n_tasks, F.col("slot")).groupBy("slot", "share")
 
-        def run(rows: pa.Table, regions: pa.Table) -> pa.Table:
+        def run(rows: pa.Table, own_roads: pa.Table) -> pa.Table:
             if not rows.num_rows:
                 return result.empty_table()
-            roads = RegionRoads.unpack([region.as_buffer() for region in regions["packed"]])
-            return task(roads, rows.drop_columns(["slot", "share"])).cast(result)
+            return task(RegionRoads(own_roads), rows.drop_columns(["slot", "share"])).cast(result)
 
-        salted = work.selectExpr("*", "pmod(seed, lanes) AS lane")
+        salted = attach(searches, demand, ["regions"]).selectExpr("*", "pmod(seed, lanes) AS lane")
         return grouped(salted).cogroup(grouped(_copy_per_lane(needed, n_lanes, n_tasks))).applyInArrow(run, schema)
 
-    def _packed_for(self, searches: DataFrame, n_searches: int, with_crossings: bool) -> DataFrame:
-        """The packed regions. The last few searches of a run name theirs, so that Parquet skips the others."""
-        stored = self._wholes() if with_crossings else self._interiors()
-        packed = stored.where("town IS NULL").select("region", "packed")
+    def _store(self, roads: DataFrame) -> None:
+        self.roads = snapshot(roads.repartitionById(self.n_regions, F.col("src_region"))).rows
+        self.crossings = snapshot(self.roads.where("src_region != dst_region")).rows
+
+    def _rows_for(self, searches: DataFrame, n_searches: int, with_crossings: bool) -> DataFrame:
+        """The roads, and a row for each town. The last few searches name their regions, so that Parquet skips others.
+
+        One crossing is enough to mark a border town, so then a town with roads to half of the map bloats no region.
+        """
+        marked = [self.roads.where("src_region = dst_region"), self.crossings.dropDuplicates(["src"])]
+        towns = self.towns.selectExpr("town AS src", "x AS src_x", "y AS src_y", "region AS src_region")
+        rows = stack([*([self.roads] if with_crossings else marked), towns])
         if n_searches >= min(self.n_regions, FEW_SEARCHES):
-            return packed
+            return rows
         named = {region for row in searches.select("regions").collect() for region in row.regions}
-        return packed.where(F.col("region").isin(named))
+        return rows.where(F.col("src_region").isin(named))
 
-    def _pack_interiors(self) -> DataFrame:
-        """One crossing marks a border town, so a town with roads to half of the map bloats no region."""
-        inner = self.roads.where("src_region = dst_region")
-        return self._pack(inner.unionByName(self.crossings().dropDuplicates(["src"])))
 
-    def _pack(self, roads: DataFrame) -> DataFrame:
-        """Per region, one row for each town, and one without a town that holds the `packed` roads."""
-        towns = self.towns.repartitionById(self.n_regions, F.col("region")).groupBy("region")
-        leaving = roads.drop("src_x", "src_y").repartitionById(self.n_regions, F.col("src_region"))
-        schema = "town string, x bigint, y bigint, region int, fragment string, packed binary"
-        return snapshot(towns.cogroup(leaving.groupBy("src_region")).applyInArrow(_pack_region, schema)).rows
+def in_batches(rows: pa.Table, search: np.ndarray, region: RegionRoads) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows of a few whole searches at a time, in order of their number, which starts from 0 in each batch."""
+    per_batch, order = max(BATCH_ROADS // (len(region.target) + region.size), 1), np.argsort(search)
+    for part in np.split(order, np.flatnonzero(np.diff(search[order] // per_batch)) + 1):
+        yield rows.take(part), search[part] % per_batch
 
 
 def _copy_per_lane(regions: DataFrame, n_lanes: int, n_tasks: int) -> DataFrame:
@@ -157,22 +147,14 @@ def _copy_per_lane(regions: DataFrame, n_lanes: int, n_tasks: int) -> DataFrame:
     )
 
 
-def _pack_region(towns: pa.Table, roads: pa.Table) -> pa.Table:
-    region = RegionRoads.build(towns, roads)
-    inner = region.inside[region.target] & (region.source < region.target)
-    first = first_connected(region.size, np.array([region.source[inner], region.target[inner]]))
-    labelled = region.towns().append_column("fragment", region.names.take(first[region.inside]))
-    packed = pa.table({"region": labelled["region"][:1], "packed": [region.pack()]})
-    return pa.concat_tables([labelled, packed], promote_options="default")
-
-
-def _assign_regions(towns: DataFrame, n_regions: int) -> DataFrame:
-    """Cut the map into strips, and these into tiles, by rank: regions are even however towns cluster."""
-    if n_regions == 1:
-        return towns.selectExpr("*", "0 AS region")
-    strips = towns.repartitionByRange(math.isqrt(n_regions), "x", "town")
+def _assign_regions(towns: DataFrame, roads: DataFrame, n_regions: int) -> DataFrame:
+    """Cut the map into strips, and these into tiles, by rank. A town counts once more for each of its roads, so
+    regions have as many roads as each other however towns and roads cluster.
+    """
+    weighted = towns.select("town", "x", "y").union(roads.select("src", "src_x", "src_y"))
+    strips = weighted.repartitionByRange(math.isqrt(n_regions), "x", "town")
     winding = strips.selectExpr("*", "spark_partition_id() AS strip").selectExpr(
         "*", "IF(strip % 2 = 0, y, ~y) AS along"
     )
     tiles = winding.repartitionByRange(n_regions, "strip", "along", "town")
-    return snapshot(tiles.selectExpr("town", "x", "y", "spark_partition_id() AS region")).rows
+    return snapshot(tiles.selectExpr("town", "x", "y", "spark_partition_id() AS region").distinct()).rows

@@ -1,97 +1,45 @@
-"""The part of the map that one task holds, as arrays."""
+"""The rows of the map that one task was given, as arrays."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from ridgeway.functions.arrow import ArrowColumn, enumerate_runs, positions, sorted_names, to_lists, to_numpy
+from ridgeway.functions.arrow import ArrowColumn, enumerate_runs, positions, sorted_names, to_numpy
 
 
-@dataclass(frozen=True)
 class RegionRoads:
     """The roads that leave the towns of a region, ordered by `source` and `target`.
 
     Towns are numbered by name. A town is `inside` if its own roads are here; the others are only led to.
     """
 
-    names: pa.Array
-    x: np.ndarray
-    y: np.ndarray
-    region: np.ndarray
-    inside: np.ndarray
-    source: np.ndarray
-    target: np.ndarray
-    distance: np.ndarray
-
-    @classmethod
-    def build(cls, towns: pa.Table, roads: pa.Table) -> "RegionRoads":
-        names = sorted_names(towns["town"], roads["dst"])
-        own, src, dst = (positions(column, names) for column in (towns["town"], roads["src"], roads["dst"]))
-        *details, inside = (np.zeros(len(names), kind) for kind in (np.int64, np.int64, np.int32, bool))
+    def __init__(self, rows: pa.Table):
+        """`rows` are roads with the details of both ends, and one row without `dst` for each town."""
+        roads = rows.filter(rows["dst"].is_valid())
+        self.names = sorted_names(rows["src"], roads["dst"])
+        self.size = len(self.names)
+        own, src, dst = (self.number(column) for column in (rows["src"], roads["src"], roads["dst"]))
+        self.x, self.y, self.region = details = np.zeros((3, self.size), np.int64)
         for values, name in zip(details, ("x", "y", "region")):
-            values[own], values[dst] = to_numpy(towns[name]), to_numpy(roads[f"dst_{name}"])
-        inside[own] = True
-        order = np.argsort(src * len(names) + dst)
-        return cls(names, *details, inside, src[order], dst[order], to_numpy(roads["distance"])[order])
-
-    @classmethod
-    def unpack(cls, packed: Sequence[pa.Buffer]) -> "RegionRoads":
-        """One or more packed regions as one."""
-        regions = []
-        for buffer in packed:
-            names, *arrays = (lists.values for lists in pa.ipc.open_stream(buffer).read_next_batch().columns)
-            regions.append(cls(names, *map(to_numpy, arrays)))
-        if len(regions) == 1:
-            return regions[0]
-        return cls.build(*map(pa.concat_tables, zip(*((part.towns(), part.roads()) for part in regions))))
-
-    def pack(self) -> bytes:
-        """The region as one Arrow message, which Spark can move without handling it road by road."""
-        arrays = {field.name: getattr(self, field.name) for field in fields(self)}
-        batch = pa.record_batch({name: to_lists(values, [len(values)]) for name, values in arrays.items()})
-        message = pa.BufferOutputStream()
-        with pa.ipc.new_stream(message, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
-            out.write(batch)
-        return message.getvalue().to_pybytes()
-
-    def towns(self) -> pa.Table:
-        return pa.table({"town": self.names, "x": self.x, "y": self.y, "region": self.region}).filter(self.inside)
-
-    def roads(self) -> pa.Table:
-        ends = {"src": self.names.take(self.source), "dst": self.names.take(self.target)}
-        details = {f"dst_{name}": getattr(self, name)[self.target] for name in ("x", "y", "region")}
-        return pa.table({**ends, **details, "distance": self.distance})
-
-    @property
-    def size(self) -> int:
-        return len(self.names)
+            values[own], values[dst] = to_numpy(rows[f"src_{name}"]), to_numpy(roads[f"dst_{name}"])
+        self.inside = np.bincount(own, minlength=self.size) > 0
+        order = np.argsort(src * self.size + dst)
+        self.source, self.target, self.distance = src[order], dst[order], to_numpy(roads["distance"])[order]
+        self._first_road = np.searchsorted(self.source, np.arange(self.size + 1))
 
     @cached_property
-    def first_road(self) -> np.ndarray:
-        return np.searchsorted(self.source, np.arange(self.size + 1))
+    def stops(self) -> np.ndarray:
+        """Each town as a path of its own. Paths are tuples of names, which NumPy joins and compares in bulk."""
+        return np.fromiter(zip(to_numpy(self.names)), object, self.size)
 
     def number(self, names: ArrowColumn) -> np.ndarray:
         return positions(names, self.names)
 
     def degree(self, towns: np.ndarray) -> np.ndarray:
-        return self.first_road[towns + 1] - self.first_road[towns]
+        return self._first_road[towns + 1] - self._first_road[towns]
 
     def roads_from(self, towns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every road out of any of `towns`: the position of that town in `towns`, and the road."""
         owner, nth = enumerate_runs(self.degree(towns))
-        return owner, self.first_road[towns][owner] + nth
-
-
-def first_connected(size: int, links: np.ndarray) -> np.ndarray:
-    """For each number below `size`, the least one that the pairs in the columns of `links` connect it to."""
-    label = np.arange(size)
-    while links.size:
-        np.minimum.at(label, links.max(axis=0), links.min(axis=0))
-        while not np.array_equal(label, jumped := label[label]):
-            label = jumped
-        links = label[links]
-        links = links[:, links[0] != links[1]]
-    return label
+        return owner, self._first_road[towns][owner] + nth

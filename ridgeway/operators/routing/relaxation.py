@@ -5,120 +5,86 @@ A cell is a (tree, town) pair, numbered `tree * towns + town`.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from ridgeway.functions.arrow import distinct, is_among, positions, to_lists, to_numpy
+from ridgeway.functions.arrow import distinct, enumerate_runs, is_among, number_groups, to_numpy, to_tuples
+from ridgeway.operators.routing.network import in_batches
 from ridgeway.operators.routing.region import RegionRoads
 
 FOUND_SCHEMA = """root string, outward boolean, town string, region int, cost bigint, path array<string>,
-    wanted boolean, border boolean, bound double"""
-
-# Trees grow in batches. One that reaches more cells than this starts again with a quarter of its trees.
-BATCH_TREES, BATCH_CELLS = 2048, 2_000_000
+    border boolean, bound double"""
 
 _UNREACHED = 2**62
 # Keeps floating-point error from ever pruning a cheapest route.
 _MARGIN = 1 - 1e-12
 
 
-def grow_trees(region: RegionRoads, labels: pa.Table, stretch: float, slack: float, with_paths: bool) -> pa.Table:
+def grow_trees(region: RegionRoads, labels: pa.Table, stretch: float, with_paths: bool) -> pa.Table:
     """The labels of wanted and border towns that are new after spreading `labels` through the region."""
-    key = 2 * positions(labels["root"], pc.unique(labels["root"])) + to_numpy(labels["outward"])
-    order = np.argsort(key)
-    labels, tree = labels.take(order), np.searchsorted(distinct(key), key[order])
-    town, is_border = region.number(labels["town"]), np.zeros(region.size, bool)
-    is_border[region.source[~region.inside[region.target]]] = True
-
-    found, start, n_trees = [], 0, BATCH_TREES
-    while start < len(tree):
-        rows = slice(start, np.searchsorted(tree, tree[start] + n_trees))
-        batch = _Batch(region, labels[rows], (tree[rows] - tree[start]) * region.size + town[rows], stretch)
-        if batch.relax(slack, BATCH_CELLS if n_trees > 1 else np.inf):
-            found.append(batch.report(is_border, with_paths))
-            start, n_trees = rows.stop, min(n_trees + n_trees // 4 + 1, BATCH_TREES)
-        else:
-            n_trees = max(n_trees // 4, 1)
-    return pa.concat_tables(found)
-
-
-class _Costs:
-    """The least known cost of every cell that was reached, in cell order, before a sentinel."""
-
-    def __init__(self):
-        self.cells, self._values = np.array([_UNREACHED]), np.array([_UNREACHED])
-
-    def __getitem__(self, cells: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.cells, cells)
-        return np.where(self.cells[at] == cells, self._values[at], _UNREACHED)
-
-    def lower(self, cells: np.ndarray, offers: np.ndarray) -> np.ndarray:
-        """Take the best of `offers` for each of `cells`, and return these without repeats."""
-        touched = distinct(cells)
-        new = touched[~is_among(touched, self.cells)]
-        at = np.searchsorted(self.cells, new)
-        self.cells, self._values = np.insert(self.cells, at, new), np.insert(self._values, at, _UNREACHED)
-        np.minimum.at(self._values, np.searchsorted(self.cells, cells), offers)
-        return touched
-
-
-class _Batch:
+    batches = in_batches(labels, number_groups(labels["root"], labels["outward"]), region)
+    return pa.concat_tables(_Trees(region, batch, tree, stretch).grow(with_paths) for batch, tree in batches)
+
+
+class _Trees:
     """Some trees with their labels in this region. `trees` holds one of the labels of each, for its bounds."""
 
-    def __init__(self, region: RegionRoads, labels: pa.Table, cells: np.ndarray, stretch: float):
-        self.region, self.labels, self.cells, self.stretch = region, labels, cells, stretch
-        self.trees = labels.take(np.unique(cells // region.size, return_index=True)[1])
+    def __init__(self, region: RegionRoads, labels: pa.Table, tree: np.ndarray, stretch: float):
+        self.region, self.labels, self.stretch = region, labels, stretch
+        self.cells = tree * region.size + region.number(labels["town"])
+        self.trees = labels.take(np.flatnonzero(np.diff(tree, prepend=-1)))
         self.box = [to_numpy(self.trees[side]) for side in ("west", "east", "south", "north")]
         self.bound = to_numpy(self.trees["bound"])
         self.given = to_numpy(labels["cost"], null=_UNREACHED)
-        self.was_spread = ~to_numpy(labels["fresh"], null=True)
-        self.wanted = np.sort(cells[to_numpy(labels["wanted"])])
-        self.costs = _Costs()
-
-    def relax(self, slack: float, max_cells: float) -> bool:
-        """Lower `costs` road by road until nothing promising improves. False if they outgrow `max_cells`."""
-        costs, holds_all, known = self.costs, to_numpy(self.trees["holds_all"]), self.given < _UNREACHED
-        frontier = costs.lower(self.cells[known], self.given[known])
-        while frontier.size:
-            if costs.cells.size + self.region.degree(frontier % self.region.size).sum() > max_cells:
-                return False
-            dearest = np.zeros(len(self.bound), np.int64)
-            np.maximum.at(dearest, self.wanted // self.region.size, costs[self.wanted])
-            np.minimum(self.bound, dearest / slack, out=self.bound, where=holds_all & (dearest < _UNREACHED))
-
-            here, there, distance = self._steps(frontier)
-            offer = costs[here] + distance
-            better = np.flatnonzero(offer < costs[there])
-            better = better[self._is_promising(there[better], offer[better])]
-            frontier = costs.lower(there[better], offer[better])
-        return True
+        self.wanted = np.sort(self.cells[to_numpy(labels["wanted"])])
+        self.costs = np.full(len(self.trees) * region.size, _UNREACHED)
+        np.minimum.at(self.costs, self.cells, self.given)
 
-    def report(self, is_border: np.ndarray, with_paths: bool) -> pa.Table:
+    def grow(self, with_paths: bool) -> pa.Table:
         """The labels that the other regions, or the requests, have not seen yet."""
-        reached = self.costs.cells[:-1]
-        borders = reached[is_border[reached % self.region.size]]
+        region = self.region
+        self._relax()
+        edge = distinct(region.source[~region.inside[region.target]])
+        borders = np.add.outer(np.arange(len(self.trees)) * region.size, edge).ravel()
+        borders = borders[self.costs[borders] < _UNREACHED]
         borders = borders[self._is_promising(borders, self.costs[borders])]
-        cells = distinct(np.concatenate([borders, self.wanted[is_among(self.wanted, reached)]]))
-        if with_paths:
-            cells, costs, paths = self._trace(cells)
-        else:
-            unchanged = self.cells[self.was_spread & (self.costs[self.cells] == self.given)]
-            cells = cells[~is_among(cells, np.sort(unchanged))]
-            costs, paths = self.costs[cells], to_lists(self.region.names[:0], np.zeros_like(cells))
-        tree, town = np.divmod(cells, self.region.size)
+        cells = distinct(np.concatenate([borders, self.wanted[self.costs[self.wanted] < _UNREACHED]]))
+
+        stands = (self.costs[self.cells] == self.given) & (self.given < _UNREACHED)
+        starts, known = self.cells[stands], to_tuples(self.labels["path"].filter(stands))
+        paths = self._trace(cells, starts, known) if with_paths else np.repeat(known[:1], len(cells))
+        seen = ~to_numpy(self.labels["fresh"], null=True)[stands] & is_among(starts, cells)
+        is_news, at = np.ones(len(cells), bool), np.searchsorted(cells, starts[seen])
+        is_news[at] = paths[at] != known[seen]
+        cells = cells[is_news]
+        tree, town = np.divmod(cells, region.size)
         return pa.table(
             {
                 "root": self.trees["root"].take(tree),
                 "outward": self.trees["outward"].take(tree),
-                "town": self.region.names.take(town),
-                "region": self.region.region[town],
-                "cost": costs,
-                "path": paths,
-                "wanted": is_among(cells, self.wanted),
+                "town": region.names.take(town),
+                "region": region.region[town],
+                "cost": self.costs[cells],
+                "path": pa.array(paths[is_news], self.labels["path"].type),
                 "border": is_among(cells, borders),
                 "bound": self.bound[tree],
             }
         )
 
+    def _relax(self) -> None:
+        """Lower `costs` road by road until nothing promising improves."""
+        costs, holds_all = self.costs, to_numpy(self.trees["holds_all"])
+        frontier = self.cells[self.given < _UNREACHED]
+        while frontier.size:
+            dearest = np.zeros(len(self.bound), np.int64)
+            np.maximum.at(dearest, self.wanted // self.region.size, costs[self.wanted])
+            np.minimum(self.bound, dearest, out=self.bound, where=holds_all & (dearest < _UNREACHED))
+
+            here, there, distance = self._steps(frontier)
+            offer = costs[here] + distance
+            better = np.flatnonzero(offer < costs[there])
+            better = better[self._is_promising(there[better], offer[better])]
+            np.minimum.at(costs, there[better], offer[better])
+            frontier = distinct(there[better])
+
     def _steps(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every road out of `cells`: the cell it leaves, the cell it reaches and its distance."""
         towns = cells % self.region.size
@@ -132,33 +98,34 @@ class _Batch:
         return self.region.inside[town] & ((costs + self.stretch * to_box) * _MARGIN <= self.bound[tree])
 
     def _cheapest_steps(self, cells: np.ndarray) -> np.ndarray:
-        """All steps on cheapest ways to `cells`, as columns (cell, cell before it, distance), nearest first."""
-        steps, seen = [np.empty((3, 0), np.int64)], np.zeros(self.costs.cells.size, bool)
+        """All steps on cheapest ways to `cells`, as columns (cell, next cell), in the order of the first."""
+        steps, seen = [np.empty((2, 0), np.int64)], np.zeros(len(self.costs), bool)
         while cells.size:
-            seen[np.searchsorted(self.costs.cells, cells)] = True
-            cell, before, distance = back = np.array(self._steps(cells))
-            steps.append(back[:, self.costs[before] + distance <= self.costs[cell]])
-            earlier = distinct(steps[-1][1])
-            cells = earlier[~seen[np.searchsorted(self.costs.cells, earlier)]]
+            seen[cells] = True
+            cell, before, distance = self._steps(cells)
+            steps.append(np.array([before, cell])[:, self.costs[before] + distance == self.costs[cell]])
+            earlier = distinct(steps[-1][0])
+            cells = earlier[~seen[earlier]]
         steps = np.hstack(steps)
-        return steps[:, np.argsort(self.costs[steps[0]])]
+        return steps[:, np.argsort(steps[0])]
 
-    def _trace(self, cells: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        """The cheapest path, first in name order, of those `cells` for which it is news."""
-        given = zip(self.cells.tolist(), self.given.tolist(), to_numpy(self.labels["path"]))
-        best = {cell: (cost, tuple(path)) for cell, cost, path in given if path is not None}
-        known = {cell: best[cell] for cell in self.cells[self.was_spread].tolist()}
+    def _trace(self, cells: np.ndarray, starts: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The cheapest path, first in name order, to each of `cells`, given the `known` ones to `starts`."""
         steps = self._cheapest_steps(cells)
-        tree, town = np.divmod(steps[0], self.region.size)
-        names, directions = to_numpy(self.region.names.take(town)), to_numpy(self.trees["outward"])[tree]
-        for cell, before, distance, name, outward in zip(*steps.tolist(), names, directions):
-            cost, path = best[before]
-            offer = (cost + distance, path + (name,) if outward else (name,) + path)
-            if offer < best.setdefault(cell, offer):
-                best[cell] = offer
-        news = [cell for cell in cells.tolist() if best[cell] != known.get(cell)]
-        return (
-            np.array(news, np.int64),
-            pa.array([best[cell][0] for cell in news], pa.int64()),
-            pa.array([best[cell][1] for cell in news], pa.list_(self.region.names.type)),
-        )
+        involved = distinct(np.concatenate([cells, starts, steps[0]]))
+        (earlier, later), changed = np.searchsorted(involved, steps), np.searchsorted(involved, starts)
+        tree, town = np.divmod(involved, self.region.size)
+        outward, paths = to_numpy(self.trees["outward"])[tree], np.empty(len(involved), object)
+        has_path = np.zeros(len(involved), bool)
+        paths[changed], has_path[changed] = known, True
+        first_step = np.searchsorted(earlier, np.arange(len(involved) + 1))
+        while changed.size:
+            owner, nth = enumerate_runs(first_step[changed + 1] - first_step[changed])
+            to = later[first_step[changed][owner] + nth]
+            so_far, stop = paths[changed][owner], self.region.stops[town[to]]
+            offers = np.where(outward[to], so_far, stop) + np.where(outward[to], stop, so_far)
+            better = np.less(offers, paths[to], out=np.ones(len(to), bool), where=has_path[to])
+            paths[to[better]], has_path[to] = offers[better], True
+            np.minimum.at(paths, to[better], offers[better])
+            changed = distinct(to[better])
+        return paths[np.searchsorted(involved, cells)]

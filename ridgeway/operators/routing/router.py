@@ -33,8 +33,11 @@ class Router:
         self._pairs = once(lambda: locate_pairs(requests, with_components(network)))
 
     def cheapest(self, slack: float = 1.0, with_paths: bool = True) -> DataFrame:
-        """The route of least cost, or with `slack` one within that factor of it; else 'unreachable'."""
-        return self._answer(cheapest_routes(self._network, self._connected(), slack, with_paths))
+        """The route of least cost, or with `slack` the cheapest on a map thinned by that factor; else 'unreachable'."""
+        if slack < 1:
+            raise ValueError("no route is cheaper than the cheapest: slack must be at least 1")
+        network = self._network.thinned(slack) if slack > 1 else self._network
+        return self._answer(cheapest_routes(network, self._connected(), with_paths))
 
     def best_first(self, priority: Priority) -> DataFrame:
         """The first route that a search by `priority` finds; else 'unreachable'."""
@@ -119,6 +122,12 @@ def with_least_costs(network: RoadNetwork, rows: DataFrame) -> DataFrame:
     return rows.join(costs, list(ENDS), "left")
 
 
+def with_cheapest_routes(network: RoadNetwork, rows: DataFrame) -> DataFrame:
+    """Add the cheapest `path` from each row's `origin` to its `goal`, and its `cost`; null if there is none."""
+    pairs = locate_pairs(rows, with_components(network)).rows.where("reachable")
+    return rows.join(cheapest_routes(network, pairs), list(ENDS), "left")
+
+
 def signposts(network: RoadNetwork, goal: str) -> DataFrame:
     """For every town: the least `cost` to `goal`, and the first `next_town` on a cheapest route."""
     towns = with_components(network)

@@ -1,5 +1,6 @@
 """Routing gives the same answers however the map is cut into regions."""
 
+import copy
 import math
 import random
 from collections import Counter
@@ -9,8 +10,9 @@ import pytest
 
 from ridgeway.datasets.road_map import RoadMap, read_requests
 from ridgeway.functions.annealing import exponential_cooling
+from ridgeway.operators.roads import dispensable_roads
 from ridgeway.operators.routing import network as regions
-from ridgeway.operators.routing import relaxation, walks
+from ridgeway.operators.routing import walks
 from ridgeway.operators.routing.best_first import weighted_estimate
 from ridgeway.operators.routing.components import with_components
 from ridgeway.operators.routing.network import RoadNetwork
@@ -33,13 +35,29 @@ SEARCHES = {
 }
 
 
+def search_all(spark, network, folder):
+    """The results of all searches, none of whose tasks may be given the whole map."""
+    n_towns, in_regions = network.towns.count(), network.in_regions
+
+    def checked(task, region, rows):
+        if region.inside.sum() == n_towns:
+            raise AssertionError("a task was given the whole map")
+        return task(region, rows)
+
+    watched = copy.copy(network)
+    watched.in_regions = lambda rows, n, task, *more, **named: in_regions(rows, n, partial(checked, task), *more, **named)
+    watched.thinned = network.thinned
+    router = Router(watched, read_requests(spark, folder))
+    return dict(zip(SEARCHES, together(spark, *(partial(search, router) for search in SEARCHES.values()))))
+
+
 @pytest.fixture(scope="module")
 def cut(spark, awkward_folder):
-    """The results of all searches on a map of four regions."""
-    network = RoadMap.in_folder(spark, awkward_folder).network(region_towns=23)
-    assert network.n_regions == 4
-    router = Router(network, read_requests(spark, awkward_folder))
-    return dict(zip(SEARCHES, together(spark, *(partial(search, router) for search in SEARCHES.values()))))
+    """The results of all searches on a map of more regions than usual."""
+    road_map = RoadMap.in_folder(spark, awkward_folder)
+    network = road_map.network(region_roads=math.ceil(2 * road_map.roads().count() / 4))
+    assert network.n_regions == 4 > regions.MIN_REGIONS
+    return search_all(spark, network, awkward_folder)
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -47,7 +65,7 @@ def small_lanes_and_batches():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(regions, "MIN_TASK_SEARCHES", 20)
         patch.setattr(regions, "DIRECT_COPIES", 4)
-        patch.setattr(relaxation, "BATCH_CELLS", 150)
+        patch.setattr(regions, "BATCH_ROADS", 1500)
         patch.setattr(walks, "STEP_ROADS", 200)
         yield
 
@@ -61,10 +79,12 @@ def network_of(spark, points, entries, **options):
     return RoadNetwork(spark.createDataFrame(entries, "src string, dst string, distance long"), towns, **options)
 
 
-def test_regions_are_even_even_if_all_towns_share_a_spot(spark):
-    network = network_of(spark, {f"town {n}": (7, 7) for n in range(900)}, [], region_towns=100)
-    sizes = [row["count"] for row in network.towns.groupBy("region").count().collect()]
-    assert len(sizes) == 9 and max(sizes) <= 130
+def test_regions_are_even_in_roads_even_if_all_towns_share_a_spot(spark):
+    names = [f"town {n:03}" for n in range(900)]
+    entries = [(a, b, 1) for n, a in enumerate(names) for b in names[n + 1 : n + (10 if n < 100 else 2)]]
+    network = network_of(spark, dict.fromkeys(names, (7, 7)), entries, region_roads=380)
+    sizes = [row["count"] for row in network.roads.groupBy("src_region").count().collect()]
+    assert len(sizes) == 9 and max(sizes) <= 1.3 * 380
 
 
 def test_cheapest_routes(awkward_folder, cut):
@@ -89,6 +109,12 @@ def test_routes_with_slack(awkward_folder, cut):
         assert plain.cost(path) == row["cost"] <= 1.5 * plain.least_cost(*ends)
 
 
+def test_only_roads_with_a_cheap_detour_that_stays_are_dispensable(spark):
+    roads = [("a", "b", 1), ("b", "c", 10), ("a", "c", 10), ("x", "y", 4), ("y", "z", 7), ("x", "z", 10)]
+    edges = spark.createDataFrame(roads + [(b, a, distance) for a, b, distance in roads], ["src", "dst", "distance"])
+    assert_rows(dispensable_roads(edges, 1.1), [("x", "z"), ("z", "x")])
+
+
 def test_best_first_routes(awkward_folder, cut):
     plain, asked = plain_map(awkward_folder), known_requests(awkward_folder)
     assert paths_of(cut["greedy"]) == {key: plain.best_first(*ends) for key, ends in asked.items()}
@@ -102,19 +128,21 @@ def test_hill_climbs(awkward_folder, cut):
     assert paths_of(cut["climbs"]) == expected
 
 
-def test_annealed_walks_take_the_same_steps(spark, awkward_folder, cut):
-    whole = Router(RoadMap.in_folder(spark, awkward_folder).network(), read_requests(spark, awkward_folder))
-    assert_rows(cut["walks"], whole.walks(WALKS))
-    assert not whole.walks(WALKS, seed=1).exceptAll(cut["walks"]).isEmpty()
+def test_every_search_gives_identical_rows_under_another_cut(spark, awkward_folder, cut):
+    network = RoadMap.in_folder(spark, awkward_folder).network()
+    for name, result in search_all(spark, network, awkward_folder).items():
+        assert_rows(result, cut[name])
+    reseeded = Router(network, read_requests(spark, awkward_folder)).walks(WALKS, seed=1)
+    assert not reseeded.exceptAll(cut["walks"]).isEmpty()
 
 
 def test_a_few_searches_read_only_their_own_regions(spark):
     points = {f"town {n:02}": (n, n) for n in range(36)}
     names = list(points)
-    network = network_of(spark, points, [(a, b, 2) for a, b in zip(names, names[1:])], region_towns=9)
+    network = network_of(spark, points, [(a, b, 2) for a, b in zip(names, names[1:])])
     search = network.towns.where("x = 0").selectExpr("array(region) AS regions", "0 AS seed")
     untouched = network.in_regions(search, 1, lambda _, rows: rows, search.select("seed").schema)
-    assert "EqualTo(region,0)" in untouched._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(src_region,0)" in untouched._jdf.queryExecution().executedPlan().toString()
 
     request = spark.createDataFrame([(1, names[0], names[-1])], "request_id long, origin string, goal string")
     assert paths_of(Router(network, request).hill_climb()) == {1: names}
@@ -126,7 +154,7 @@ def test_components_when_nearly_every_road_crosses_a_border(spark):
     entries = [(*draw.sample(list(points), 2), 1) for _ in range(120)]
     plain = PlainMap(points, entries)
     expected = {a: min(b for b in points if plain.least_cost(a, b) is not None) for a in points}
-    found = with_components(network_of(spark, points, entries, region_towns=15))
+    found = with_components(network_of(spark, points, entries, region_roads=24))
     assert {row.town: row.component for row in found.collect()} == expected
 
 
