@@ -1,41 +1,59 @@
-"""Newton's method for logistic regression, stated on sums that add up over any partitioning of the rows."""
+"""Newton's method for logistic regression, stated on sums that add up over any partitioning of the rows.
+
+The likelihood lacks a unique finite maximum exactly if some direction lowers no row's margin (Albert and Anderson
+1984). A fit is refused only on such a `witness`, checked against all rows. Rows that the model is not yet sure of
+suggest one: whatever part of the estimates, or of a step, leaves their margins alone. Rows that a refuted witness did not raise
+join them for the next try.
+"""
 
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 
-MAX_STEPS = 100
-# A fit has converged once a step changes no estimate by more than this share.
-_TOLERANCE = 1e-8
-# The least ratio of eigenvalues at which a scaled information matrix is inverted.
+MAX_STEPS = 200
+# A fit has converged once a step changes no estimate by more than this share, or gains less than rounding does.
+_TOLERANCE, _NO_GAIN = 1e-8, 1e-22
+# Eigenvalues of a scaled matrix below this share of the greatest count as zero.
 _SINGULAR = 1e-13
-# Estimates that still move this much, for this little log-likelihood, are on their way to infinity.
-_LONG_STRIDE, _NO_GAIN = 1e-3, 1e-14
+# The model is sure of a row from this margin on. A margin that a witness moves by less than the second number,
+# as a share of what it could, stays where it is.
+_SURE_MARGIN, _ROUNDING = 12, 1e-9
 
 STATE_SCHEMA = """struct<
     status: string, steps: int, n: bigint, positives: bigint, log_likelihood: double,
-    estimates: array<double>, direction: array<double>, std_errors: array<double>>"""
+    estimates: array<double>, direction: array<double>, std_errors: array<double>, witness: array<double>>"""
+# `NewtonState.probe` as SQL, for a column `state`.
+PROBE = "concat(zip_with(state.estimates, state.direction, (estimate, change) -> estimate + change), state.witness)"
 
 
-def likelihood_sums(rows: np.ndarray, estimates: np.ndarray) -> np.ndarray:
-    """Row count, positives, log-likelihood, gradient and information matrix, as one flat array.
+def likelihood_sums(rows: np.ndarray, probe: np.ndarray) -> np.ndarray:
+    """As one flat array: the counts of rows, positives, sure rows and rows against the witness; the log-likelihood,
+    its gradient and information matrix at the trial estimates; and the Gram matrix of the rows that are not sure.
 
-    `rows` holds the design, column of ones included, and last the 0/1 label.
+    `rows` holds the design, column of ones included, and last the 0/1 label. `probe` is a `NewtonState`'s.
     """
     design, sign = rows[:, :-1], 2 * rows[:, -1] - 1
-    margin = sign * (design @ estimates)
+    margin, rise = sign * (np.reshape(probe, (2, -1)) @ design.T)
     loss = np.logaddexp(0, -margin)
-    miss = np.exp(-margin - loss)
+    witness = np.abs(probe[design.shape[1] :])
+    rounding = _ROUNDING * np.abs(design).max(axis=0, initial=0) @ witness
+    is_held = witness.any() & (rise <= rounding)
+    miss, unsure = np.exp(-margin - loss), design[(margin < _SURE_MARGIN) | is_held]
     information = design.T @ (design * (miss * np.exp(-loss))[:, None])
-    totals = [len(rows), rows[:, -1].sum(), -loss.sum()]
-    return np.concatenate([totals, design.T @ (sign * miss), information.ravel()])
+    totals = [len(rows), rows[:, -1].sum(), len(rows) - len(unsure), np.sum(rise < -rounding), -loss.sum()]
+    return np.concatenate([totals, design.T @ (sign * miss), information.ravel(), (unsure.T @ unsure).ravel()])
+
+
+def count_sums(n_terms: int) -> int:
+    return 5 + n_terms + 2 * n_terms**2
 
 
 @dataclass(frozen=True)
 class NewtonState:
-    """A fit in progress: `estimates` are the best so far, and `trial` is to be evaluated next.
+    """A fit in progress: `estimates` are the best so far, and `probe` is to be evaluated next.
 
-    `status` is 'running', 'ok', or 'no_fit' where the likelihood has no unique finite maximum.
+    `status` is 'running', 'ok', 'no_fit' where it is proven that no unique finite maximum exists, or
+    'unfinished' where the steps ran out, or the sums overflowed, before either was established.
     """
 
     status: str
@@ -46,41 +64,45 @@ class NewtonState:
     estimates: list[float]
     direction: list[float]
     std_errors: list[float]
+    witness: list[float]
 
     @classmethod
     def start(cls, estimates: list[float]) -> "NewtonState":
         zeros = [0.0] * len(estimates)
-        return cls("running", 0, 0, 0, -np.inf, zeros, list(estimates), zeros)
+        return cls("running", 0, 0, 0, -np.inf, zeros, list(estimates), zeros, zeros)
 
     @property
-    def trial(self) -> np.ndarray:
-        return np.add(self.estimates, self.direction)
+    def probe(self) -> np.ndarray:
+        """The trial estimates, and then the witness."""
+        return np.append(np.add(self.estimates, self.direction), self.witness)
 
     def as_dict(self) -> dict:
         return asdict(self)
 
     def advance(self, sums: np.ndarray) -> "NewtonState":
-        """Take one step, given the `likelihood_sums` of all rows at `trial`."""
-        trial, p = self.trial, len(self.estimates)
-        (n, positives, likelihood), gradient, information = sums[:3], sums[3 : 3 + p], sums[3 + p :]
+        """Take one step, given the `likelihood_sums` of all rows for `probe`."""
+        p = len(self.estimates)
+        (n, positives, sure, against, likelihood), gradient, trial = sums[:5], sums[5 : 5 + p], self.probe[:p]
+        information, unsure = sums[5 + p :].reshape(2, p, p)
         state = replace(self, steps=self.steps + 1, n=int(n), positives=int(positives))
-        # A likelihood above one half puts every row on its own side, which proves complete separation.
-        if positives in (0, n) or likelihood > -np.log(2) or state.steps > MAX_STEPS:
+        # A likelihood above one half puts every row on its own side, so the trial itself is a witness.
+        if positives in (0, n) or likelihood > -np.log(2) or (any(self.witness) and not against):
             return replace(state, status="no_fit")
+        if state.steps > MAX_STEPS or not np.isfinite(unsure).all():
+            return replace(state, status="unfinished")
         if not likelihood >= max(self.log_likelihood, -n * np.log(2)) * (1 + 1e-10):
             return replace(state, direction=[part / 2 for part in self.direction])
 
-        # Dependent features are singular at once. Quasi-complete separation becomes so, or strides on in vain.
-        covariance = _inverse(information.reshape(p, p))
-        if covariance is None:
+        _, free = _split_spectrum(unsure)
+        if free.any() and not sure:
             return replace(state, status="no_fit")
-        direction, errors = covariance @ gradient, np.sqrt(covariance.diagonal())
-        state = replace(state, log_likelihood=float(likelihood), std_errors=errors.tolist())
+        covariance, flat = _split_spectrum(information)
+        direction, errors = covariance @ (gradient - flat.T @ gradient), np.sqrt(covariance.diagonal())
+        witness = _next_witness(free, self.witness, direction if state.steps % 3 else trial)
+        state = replace(state, log_likelihood=float(likelihood), std_errors=errors.tolist(), witness=witness)
         stride = np.max(np.abs(direction) / (np.abs(trial) + np.minimum(errors, 1)))
-        if stride <= _TOLERANCE:
+        if not any(witness) and (stride <= _TOLERANCE or gradient @ direction < _NO_GAIN):
             return replace(state, status="ok", estimates=(trial + direction).tolist())
-        if stride > _LONG_STRIDE and gradient @ direction < _NO_GAIN:
-            return replace(state, status="no_fit")
         return replace(state, estimates=trial.tolist(), direction=direction.tolist())
 
 
@@ -88,16 +110,24 @@ def fit_block(rows: np.ndarray) -> NewtonState:
     """Run Newton's method to its end on rows that are at hand."""
     state = NewtonState.start([0.0] * (rows.shape[1] - 1))
     while state.status == "running":
-        state = state.advance(likelihood_sums(rows, state.trial))
+        state = state.advance(likelihood_sums(rows, state.probe))
     return state
 
 
-def _inverse(information: np.ndarray) -> np.ndarray | None:
-    """None if the matrix is singular, judged regardless of the features' units."""
-    scale = np.sqrt(information.diagonal())
-    if not (np.isfinite(information).all() and scale.all()):
-        return None
-    values, vectors = np.linalg.eigh(information / np.outer(scale, scale))
-    if values[0] <= _SINGULAR * values[-1]:
-        return None
-    return (vectors / values) @ vectors.T / np.outer(scale, scale)
+def _next_witness(free: np.ndarray, refuted: list[float], fresh: np.ndarray) -> list[float]:
+    """The `free` part of the last witness, or else of a fresh guess, with a greatest entry of 1; zero if it has none."""
+    guess = np.array(refuted) if any(refuted) else fresh
+    part = free @ guess
+    size = np.abs(part).max()
+    return (part / size if size > _ROUNDING * np.abs(guess).max() else 0 * part).tolist()
+
+
+def _split_spectrum(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of a Gram matrix, kept finite, and the projection on its null space; whatever the features' units."""
+    scale = np.sqrt(matrix.diagonal())
+    scale[scale == 0] = 1
+    values, vectors = np.linalg.eigh(matrix / scale / scale[:, None])
+    floor = _SINGULAR * max(values[-1], 1)
+    null = vectors[:, values <= floor]
+    inverse = (vectors / np.maximum(values, floor)) @ vectors.T / scale / scale[:, None]
+    return inverse, null @ null.T * scale / scale[:, None]

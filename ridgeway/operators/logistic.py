@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ridgeway.functions.arrow import to_matrix, to_numpy, with_columns
 from ridgeway.functions.distributions import chi_squared_tail, normal_two_sided, p_value
-from ridgeway.functions.newton import STATE_SCHEMA, NewtonState, fit_block, likelihood_sums
+from ridgeway.functions.newton import PROBE, STATE_SCHEMA, NewtonState, count_sums, fit_block, likelihood_sums
 from ridgeway.functions.numeric import finite
 from ridgeway.functions.sql import array, exprs, literal, literals, quoted
 from ridgeway.operators.combine import attach, stack
@@ -28,13 +28,14 @@ from ridgeway.runtime.scratch import snapshot
 
 # Groups are cut into blocks of about this many rows, so that no task needs a large group whole.
 BLOCK_ROWS = 20_000
+_GUESS_ROWS = 10_000
 
 _RUNNING = "state.status = 'running'"
 
 
 @dataclass(frozen=True)
 class LogisticModels:
-    """One row per group in `table`: `status` ('ok' or 'no_fit'), `n`, `positives` and `steps`, and for a
+    """One row per group in `table`: the `status` of its `NewtonState`, `n`, `positives` and `steps`, and for a
     fitted model its `log_likelihood` and the arrays `estimates` and `std_errors`, intercept first.
     """
 
@@ -94,8 +95,8 @@ def fit_logistic_subsets(
     members = array(f"coalesce({condition}, false)" for condition in conditions)
     design = snapshot(_design(rows, features, target, f"{members} AS members"))
     states = [NewtonState.start(guess) for guess in _first_guesses(design.rows, len(conditions), len(features) + 1)]
-    while trials := {i: state.trial for i, state in enumerate(states) if state.status == "running"}:
-        for subset, sums in zip(trials, _subset_sums(design.rows, trials)):
+    while probes := {i: state.probe for i, state in enumerate(states) if state.status == "running"}:
+        for subset, sums in zip(probes, _subset_sums(design.rows, probes)):
             states[subset] = states[subset].advance(sums)
     design.discard()
     schema = StructType.fromDDL(f"subset int, state {STATE_SCHEMA}")
@@ -150,17 +151,16 @@ def _advance_groups(blocks: DataFrame, states: DataFrame, by: list[str]) -> Data
     """One Newton step for every group in `states`."""
 
     @F.pandas_udf("array<double>")
-    def block_sums(packed: pd.Series, trials: pd.Series) -> pd.Series:
-        pairs = zip(map(np.frombuffer, packed), trials)
-        return pd.Series(likelihood_sums(values.reshape(-1, len(trial) + 1), trial) for values, trial in pairs)
+    def block_sums(packed: pd.Series, probes: pd.Series) -> pd.Series:
+        pairs = zip(map(np.frombuffer, packed), probes)
+        return pd.Series(likelihood_sums(values.reshape(-1, len(probe) // 2 + 1), probe) for values, probe in pairs)
 
     def advance(totals: pa.Table) -> pa.Table:
         group = totals.select([*by, "state"])[:1]
         state = NewtonState(**group["state"][0].as_py()).advance(to_numpy(totals.sort_by("position")["total"]))
         return with_columns(group, state=pa.array([state.as_dict()], group["state"].type))
 
-    trial = F.expr("zip_with(state.estimates, state.direction, (estimate, change) -> estimate + change)")
-    partial = blocks.join(states, by).withColumn("sums", block_sums("packed", trial))
+    partial = blocks.join(states, by).withColumn("sums", block_sums("packed", F.expr(PROBE)))
     return _add_up(partial, *by, "state").groupBy(*by).applyInArrow(advance, states.schema)
 
 
@@ -171,31 +171,31 @@ def _design(rows: DataFrame, features: Sequence[str], target: str, *others: str)
 
 
 def _first_guesses(design: DataFrame, n_subsets: int, n_terms: int) -> list[list[float]]:
-    """The weighted mean of the fits to each partition's first batch, which saves half of the passes."""
+    """The weighted mean of the fits to each partition's first rows, which saves half of the passes."""
 
-    def weighted_fits(number: int, vectors: np.ndarray, members: np.ndarray) -> np.ndarray | int:
-        if number:
-            return 0
+    def weighted_fits(vectors: np.ndarray, members: np.ndarray) -> np.ndarray:
         fits = [fit_block(vectors[is_member]) for is_member in members.T]
         return np.array([np.multiply([1, *fit.estimates], fit.n * (fit.status == "ok")) for fit in fits])
 
-    totals = _sum_batches(design, weighted_fits, (n_subsets, n_terms + 1))
+    # The low 33 bits of this id count the rows of a partition.
+    heads = design.where(f"monotonically_increasing_id() % {2**33} < {_GUESS_ROWS}")
+    totals = _sum_batches(heads, weighted_fits, (n_subsets, n_terms + 1))
     return (totals[:, 1:] / np.maximum(totals[:, :1], 1)).tolist()
 
 
-def _subset_sums(design: DataFrame, trials: dict[int, np.ndarray]) -> np.ndarray:
-    def sums(_: int, vectors: np.ndarray, members: np.ndarray) -> np.ndarray:
-        return np.array([likelihood_sums(vectors[members[:, i]], trial) for i, trial in trials.items()])
+def _subset_sums(design: DataFrame, probes: dict[int, np.ndarray]) -> np.ndarray:
+    def sums(vectors: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return np.array([likelihood_sums(vectors[members[:, i]], probe) for i, probe in probes.items()])
 
-    p = len(next(iter(trials.values())))
-    return _sum_batches(design, sums, (len(trials), 3 + p + p * p))
+    n_terms = len(next(iter(probes.values()))) // 2
+    return _sum_batches(design, sums, (len(probes), count_sums(n_terms)))
 
 
-def _sum_batches(design: DataFrame, term: Callable[..., np.ndarray | int], shape: tuple[int, int]) -> np.ndarray:
+def _sum_batches(design: DataFrame, term: Callable[..., np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """Add up `term` over all batches of the design, in one pass. Only the model-sized total is collected."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = (term(n, to_matrix(rows["vector"]), to_matrix(rows["members"])) for n, rows in enumerate(batches))
+        terms = (term(to_matrix(rows["vector"]), to_matrix(rows["members"])) for rows in batches)
         yield pa.record_batch({"sums": [sum(terms, np.zeros(shape)).ravel()]})
 
     totals = np.zeros(shape)
