@@ -60,10 +60,15 @@ def driven_costs(paths: DataFrame, roads: DataFrame) -> DataFrame:
 
 def expand_frontier(paths: DataFrame, roads: DataFrame, key: str) -> DataFrame:
     """Every way to extend a path that keeps to roads by one road, to a town it has not visited."""
-    ends = paths.selectExpr(key, "path", "try_element_at(path, -1) AS src")
-    steps = ends.join(both_directions(roads), "src").where("NOT array_contains(path, dst)")
-    return steps.join(driven_costs(paths.select(key, "path"), roads), key).selectExpr(
-        key, "dst AS next_town", "distance AS step_distance", "driven_cost + distance AS cost"
+    # Only the first leg carries the path through the lookup, so the paths are read once.
+    legs = paths.selectExpr(key, "path", f"posexplode_outer({_LEGS}) AS (offset, ends)").selectExpr(
+        key, "offset", "ends.`0` AS from_town", "ends.`1` AS to_town", "IF(offset > 0, NULL, path) AS path"
+    )
+    totals = exprs(path="max(path)", missing="count(offset) - count(distance)", driven="coalesce(sum(distance), 0)")
+    driven = with_road_distance(legs, roads, "from_town", "to_town").groupBy(key).agg(*totals).where("missing = 0")
+    steps = driven.selectExpr("*", "try_element_at(path, -1) AS src").join(both_directions(roads, ()), "src")
+    return steps.where("NOT array_contains(path, dst)").selectExpr(
+        key, "dst AS next_town", "distance AS step_distance", "driven + distance AS cost"
     )
 
 

@@ -5,7 +5,7 @@ All arithmetic is on microseconds since the plan's start, inside the plan's row:
 
 from pyspark.sql import DataFrame
 
-from ridgeway.functions.arrays import running_totals, total
+from ridgeway.functions.arrays import running_totals
 from ridgeway.functions.sql import computed_once, exprs, first_match
 
 _SECOND = 1_000_000
@@ -97,14 +97,16 @@ def _usable(plans: DataFrame, weighted: bool) -> DataFrame:
 
 
 def _laid_out(plans: DataFrame, normalize: bool = False) -> DataFrame:
-    """Add the arrays `lengths` and `ends`."""
-    whole = f"coalesce(nullif({total('phases.fraction')}, 0), 1)" if normalize else "1"
-    return (
-        _usable(plans, weighted=True)
-        .selectExpr("*", computed_once(f"days * {_DAY} / {whole} AS unit"))
-        .selectExpr("*", "transform(phases.fraction, f -> bigint(rint(f * unit))) AS lengths")
-        .selectExpr("*", computed_once(f"{running_totals('lengths')} AS ends"))
-    )
+    """Add the arrays `lengths` and `ends`. To `normalize`, the ends are what is rounded, so errors cannot add up."""
+    usable = _usable(plans, weighted=True)
+    if not normalize:
+        lengths = f"transform(phases.fraction, f -> bigint(rint(f * (days * {_DAY})))) AS lengths"
+        return usable.selectExpr("*", lengths).selectExpr("*", computed_once(f"{running_totals('lengths')} AS ends"))
+    # Sums taken in doubling passes can be out of order by a last digit.
+    sums = computed_once(f"sort_array({running_totals('phases.fraction')}) AS sums")
+    end = f"bigint(rint(coalesce(try_divide(so_far, element_at(sums, -1)), 0) * (days * {_DAY})))"
+    ended = usable.selectExpr("*", sums).selectExpr("*", computed_once(f"transform(sums, so_far -> {end}) AS ends"))
+    return ended.selectExpr("*", "transform(ends, (stop, at) -> stop - coalesce(get(ends, at - 1), 0)) AS lengths")
 
 
 def _micros_between(earlier: str, later: str) -> str:

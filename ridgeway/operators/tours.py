@@ -35,9 +35,19 @@ def places_by_name(tours: DataFrame) -> DataFrame:
 
 
 def planned_stops(tours: DataFrame) -> DataFrame:
-    """Add as `points` the `stops` that have coordinates in `locations`, each at its first mention."""
-    point = "(stop AS name, try_element_at(locations, stop).x AS x, try_element_at(locations, stop).y AS y)"
-    return _with_points(tours, f"transform(array_distinct(stops), stop -> {point})")
+    """Add as `points` the `stops` that have coordinates in `locations`, each at its first mention.
+
+    Spark searches a map entry by entry, so stops and locations are merged by one sort instead. It puts each
+    location right before the first stop of its name.
+    """
+    places = "transform(map_entries(locations), e -> (e.key AS name, -1 AS seq, e.value.x AS x, e.value.y AS y))"
+    stops = "transform(stops, (stop, at) -> (stop AS name, at AS seq, bigint(NULL) AS x, bigint(NULL) AS y))"
+    merged = tours.selectExpr("*", computed_once(f"sort_array(concat({places}, {stops})) AS merged"))
+    pairs = "transform(merged, (entry, at) -> (get(merged, at + 1) AS stop, entry AS place))"
+    visited = f"filter({pairs}, p -> p.place.seq < 0 AND p.stop.name = p.place.name)"
+    point = "(p.place.name AS name, p.place.x AS x, p.place.y AS y)"
+    in_order = f"sort_array(transform({visited}, p -> (p.stop.seq AS seq, {point} AS point))).point"
+    return _with_points(merged, in_order).drop("merged")
 
 
 def tour_length(resolution: int | None = None) -> str:

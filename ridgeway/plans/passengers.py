@@ -56,7 +56,7 @@ def passenger_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every passenger's side in a reproducible random split of exactly 70% and 30%."""
-    ids = PASSENGERS.read(spark, folder).select("passenger_id").distinct()
+    ids = snapshot(PASSENGERS.read(spark, folder).select("passenger_id").distinct()).rows
     split = exact_split(ids, "passenger_id")
     return split.label(ids).selectExpr("*", f"{split.n_train}L AS n_train", f"{split.n_test}L AS n_test")
 

@@ -6,25 +6,19 @@ listed AS (
            len(phases) AS n, (generate_subscripts(phases, 1) - 1)::INT AS seq, unnest(phases) AS phase
     FROM work_plans WHERE end_at >= start_at)"""
 
-# `{whole}` is what the fractions are divided by.
-_LAID_OUT = (
+_AS_GIVEN = (
     _PHASES
     + """,
 sound AS (
     SELECT * FROM listed
     QUALIFY count(*) FILTER (phase.fraction BETWEEN 0 AND 1) OVER (PARTITION BY plan_id) = n),
-timed AS (SELECT *, round(phase.fraction * (days * 86400000000 / {whole}))::BIGINT AS micros FROM sound),
+timed AS (SELECT *, round(phase.fraction * (days * 86400000000))::BIGINT AS micros FROM sound),
 laid_out AS (
     SELECT plan_id, seq, phase.task AS task, end_at,
            start_at + to_microseconds((sum(micros) OVER (PARTITION BY plan_id ORDER BY seq))::BIGINT) AS phase_end,
            phase_end - to_microseconds(micros) AS phase_start
     FROM timed)"""
 )
-_AS_GIVEN = _LAID_OUT.format(whole="1")
-_NORMALIZED = _LAID_OUT.format(
-    whole="""coalesce(nullif(list_sum(list(phase.fraction) OVER (
-        PARTITION BY plan_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)), 0), 1)"""
-)
 
 EVEN_SCHEDULE_JOB = f"""
 WITH {_PHASES}
@@ -34,8 +28,6 @@ FROM listed"""
 
 WEIGHTED_SCHEDULE_JOB = f"WITH {_AS_GIVEN} SELECT plan_id, seq, task, phase_start, phase_end FROM laid_out"
 
-NORMALIZED_SCHEDULE = f"WITH {_NORMALIZED} SELECT plan_id, seq, task, phase_start, phase_end FROM laid_out"
-
 SCHEDULE_OVERRUNS = f"""
 WITH {_AS_GIVEN}
 SELECT plan_id, max(phase_end) AS scheduled_end,

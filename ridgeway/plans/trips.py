@@ -27,7 +27,8 @@ def format_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """Every way to extend a trip by one road to a town it has not visited."""
-    return paths.expand_frontier(_trips(spark, folder), _roads(spark, folder), "trip_id")
+    roads = snapshot(_roads(spark, folder).select("town_a", "town_b", "distance")).rows
+    return paths.expand_frontier(_trips(spark, folder), roads, "trip_id")
 
 
 def trip_audit(spark: SparkSession, folder: str) -> DataFrame:

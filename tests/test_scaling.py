@@ -1,16 +1,18 @@
 """Properties of plans and runs that matter on a cluster."""
 
 import re
+import time
 
 import pytest
 
 from ridgeway.operators.paths import path_costs
 from ridgeway.operators.requests import validate
 from ridgeway.operators.scoring import predict_linear
-from ridgeway.plans import advertising, grids, schedules, series, tours
+from ridgeway.plans import advertising, grids, passengers, schedules, series, tours, trips
 from ridgeway.runtime import scratch
 from ridgeway.runtime.files import OwnFolder
-from tests.support import configured
+from ridgeway.sources.tables import TOURS
+from tests.support import configured, write_table
 
 # Too large to broadcast, and skewed, at the size of a test.
 AS_IF_HUGE = {
@@ -70,6 +72,27 @@ def test_one_scan_and_no_needless_shuffle(spark, awkward_folder, query, shuffles
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "scans"), [(trips.expand_frontier, "trips", 1), (passengers.train_test_split, "passengers", 0)]
+)
+def test_an_input_is_prepared_only_once(spark, awkward_folder, query, table, scans):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert final_plan(query(spark, awkward_folder)).count(f"/{table}.parquet") == scans
+
+
+def test_the_time_to_measure_a_tour_grows_with_its_stops_and_not_their_square(spark, tmp_path):
+    def seconds(n_tours, n_stops):
+        places = {f"stop {n}": (n, 0) for n in range(n_stops)}
+        folder = tmp_path / str(n_tours)
+        write_table(TOURS, TOURS.path(folder), [(n, list(places), places, None, None) for n in range(n_tours)])
+        started = time.perf_counter()
+        assert {row.tour_length for row in tours.tour_cost(spark, str(folder)).collect()} == {2 * (n_stops - 1)}
+        return time.perf_counter() - started
+
+    many_short = seconds(400, 100)
+    assert seconds(1, 40_000) < 10 * many_short
+
+
 def test_a_fit_reads_only_its_columns(spark, awkward_folder):
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(advertising.ols_multiple(spark, awkward_folder)))
     assert re.findall(r"(\w+)#", columns) == ["brand_id", "tv", "radio", "units_sold"]
