@@ -43,8 +43,10 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def revisions(records: DataFrame) -> DataFrame:
     """The records that `require_year_keys` accepts, each as one version of an area's year."""
+    file_no = "file_no" if "file_no" in records.columns else "file_id AS file_no"
     return records.where("reason IS NULL").selectExpr(
-        "area_id", "try_cast(row_key AS int) AS year", "issued_at", "file_id", "line_no", *FIGURES, "1L AS versions"
+        *("area_id", "try_cast(row_key AS int) AS year"),
+        *("issued_at", file_no, "file_id", "line_no", *FIGURES, "1L AS versions"),
     )
 
 
@@ -53,7 +55,7 @@ def latest(versions: DataFrame) -> DataFrame:
 
     The result has the form of the input, so batches can be merged in any order.
     """
-    order = "issued_at, file_id, line_no"
+    order = "issued_at, file_no, file_id, line_no"
     winners = versions.groupBy("area_id", "year").agg(
         *exprs(record=f"max(struct({order}, {', '.join(FIGURES)}))", versions="sum(versions)")
     )

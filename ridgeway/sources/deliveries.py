@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgeway.functions.numeric import finite_or_null
 from ridgeway.functions.sql import computed_once, exprs, first_match, literal, literals
 from ridgeway.functions.text import is_integer, parse_decimal
+from ridgeway.operators.combine import stack
+from ridgeway.runtime.files import Folder
 from ridgeway.sources.inputs import NULL_MARKERS, Input, read_parquet
 from ridgeway.sources.tables import ECONOMY_FILES
 
@@ -19,29 +21,36 @@ _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 # A field with neither a comma nor a quote inside. Most lines hold no others and can simply be split.
 _PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 _BYTE_ORDER_MARK = literal(r"\A\ufeff")
+# The same file names as a glob and as a regular expression.
+_CSV_NAMES, _CSV_ENDING = "*.[cC][sS][vV]{,.gz}", literal("[.][cC][sS][vV]([.]gz)?$")
 
 
 def read_deliveries(spark: SparkSession, source: Input) -> DataFrame:
-    """One row per delivery, from the table of deliveries or from a folder of `<area>/<file>.csv`.
+    """One row per delivery, from the table of deliveries or from a folder of `<area>/<name>.csv`, gzipped or not.
 
-    In a folder, a file is issued when it was last modified, in UTC. A file or area whose name is a number has that
-    id; any other gets a hash of its path.
+    In a folder, a file is issued when it was last modified, in UTC. Its id is a hash of that time, its text and its
+    path below the folder, so a name may be used in several areas, and again for a later issue. An area whose name
+    is a number has that id, and any other a hash. A file whose name is a number has it as `file_no`.
+    A file of another kind has no text, and its path as `skipped`.
     """
     if source.format == "parquet":
         return read_parquet(spark, source.path, ECONOMY_FILES)
-    files = spark.read.text(source.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    root = literal(f"^[^/]*(//[^/]*)?(/[^/]+){{{Folder(spark, source.path).depth()}}}")
     modified = "unix_micros(_metadata.file_modification_time)"
-    located = files.selectExpr(
-        "regexp_replace(_metadata.file_path, '[.]csv$', '') AS file",
-        "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS area",
+    located = (
+        f"regexp_replace(_metadata.file_path, {root}, '') AS file",
         f"TIMESTAMP_NTZ '1970-01-01' + {modified} * INTERVAL '0.000001' SECOND AS issued_at",
-        "value AS csv_text",
     )
-    ids = [
-        f"coalesce(try_cast(substring_index({path}, '/', -1) AS bigint), xxhash64({path})) AS {path}_id"
-        for path in ("file", "area")
-    ]
-    return located.selectExpr(*ids, "issued_at", "csv_text")
+    texts = spark.read.text(source.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_CSV_NAMES)
+    listed = spark.read.format("binaryFile").load(source.path, recursiveFileLookup=True).selectExpr(*located)
+    others = listed.where(f"file NOT RLIKE {_CSV_ENDING}").selectExpr("*", "file AS skipped")
+    files = stack([texts.selectExpr(*located, "value AS csv_text"), others])
+    return files.selectExpr("*", "regexp_replace(file, '/[^/]*$', '') AS area").selectExpr(
+        "xxhash64(file, issued_at, csv_text) AS file_id",
+        "coalesce(try_cast(substring_index(area, '/', -1) AS bigint), xxhash64(area)) AS area_id",
+        "try_cast(substring_index(substring_index(file, '/', -1), '.', 1) AS bigint) AS file_no",
+        *("issued_at", "csv_text", "skipped"),
+    )
 
 
 def split_records(files: DataFrame, numbers: Mapping[str, str]) -> DataFrame:
@@ -49,18 +58,23 @@ def split_records(files: DataFrame, numbers: Mapping[str, str]) -> DataFrame:
 
     `numbers` maps output columns to the headers they are read from; what is no decimal becomes null.
     `row_key` is the first field, and `reason` says why a line is rejected and is null otherwise.
+    A `skipped` file is rejected as one line, its path.
     """
-    carried = [column for column in files.columns if column != "csv_text"]
+    carried = [column for column in files.columns if column not in ("csv_text", "skipped")]
     positions = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in numbers.values())
     headed = _with_header(files).selectExpr("*", f"array({positions}) AS positions")
     texts = (f"get(fields, positions[{index}])" for index in range(len(numbers)))
     values = ", ".join(f"{parse_decimal(text)} AS {column}" for text, column in zip(texts, numbers))
     records = _lines(headed, [*carried, "positions"]).where("NOT is_header").selectExpr("*", computed_once(values))
-    return records.selectExpr(
+    records = records.selectExpr(
         *(*carried, "line_no", "line", "reason"),
         "nullif(get(fields, 0), '') AS row_key",
         *(f"{finite_or_null(column)} AS {column}" for column in numbers),
     )
+    if "skipped" not in files.columns:
+        return records
+    refused = files.where("skipped IS NOT NULL").selectExpr(*carried, "skipped AS line", "'not_a_csv_file' AS reason")
+    return stack([records, refused])
 
 
 def infer_column_types(files: DataFrame, key: str = "file_id") -> DataFrame:

@@ -19,7 +19,7 @@ class EconomyFigures(IncrementalJob):
 
     FIGURES = Output(
         "figures",
-        "area_id bigint, year int, issued_at timestamp_ntz, file_id bigint, line_no int, "
+        "area_id bigint, year int, issued_at timestamp_ntz, file_no bigint, file_id bigint, line_no int, "
         + "".join(f"{name} double, " for name in economy.FIGURES)
         + "versions bigint",
         key=("area_id", "year"),

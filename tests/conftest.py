@@ -3,10 +3,11 @@ from functools import cache, partial
 
 import pytest
 
+from ridgeway import cli
 from ridgeway.runtime.scratch import discard_scratch
 from ridgeway.runtime.session import build_session
 from tests import awkward_tables
-from tests.support import ALL_TABLES, Results, write_table
+from tests.support import ALL_TABLES, Results, as_dicts, write_table
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +63,15 @@ def results(spark):
 @pytest.fixture
 def result_of(results, folder):
     return results(folder)
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command into the test's output folder, and return a reader of the tables there."""
+
+    def run_command(*arguments):
+        options = cli.build_parser().parse_args([*map(str, arguments), "--output", str(tmp_path / "out")])
+        cli.run(spark, options)
+        return lambda name: as_dicts(spark.read.parquet(str(tmp_path / "out" / name)))
+
+    return run_command

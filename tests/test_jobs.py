@@ -1,36 +1,25 @@
 """Jobs from the command line: CSV inputs, quarantines, side outputs and resuming."""
 
 import csv
+import gzip
 import os
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
 
-from ridgeway import cli
 from ridgeway.plans import advertising_sql, economy_sql, passengers_sql
 from ridgeway.runtime.files import Folder
 from ridgeway.sources import tables
 from ridgeway.streaming.economy import EconomyFigures
 from tests import awkward_tables
-from tests.support import as_dicts, assert_rows, run_sql
+from tests.support import as_dicts, assert_rows, grouped, run_sql
 
 BAD_RANGES = {"missing_start": 1, "missing_end": 1, "reversed_range": 1, "no_phases": 1}
 BAD_STARTS = {"no_cells": 3, "missing_start": 1, "start_is_no_cell": 2}
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    """Run a command into the test's output folder, and return a reader of the tables there."""
-
-    def run_command(*arguments):
-        options = cli.build_parser().parse_args([*map(str, arguments), "--output", str(tmp_path / "out")])
-        cli.run(spark, options)
-        return lambda name: as_dicts(spark.read.parquet(str(tmp_path / "out" / name)))
-
-    return run_command
-
-
 @pytest.fixture
 def map_options(awkward_folder):
     towns, road_lists = tables.TOWNS.path(awkward_folder), tables.ROAD_LISTS.path(awkward_folder)
@@ -62,10 +51,15 @@ def reasons(rows):
     return Counter(row["reason"] for row in rows)
 
 
+def by_file(records):
+    """The records of each file, whatever its id."""
+    return sorted(sorted(str(row | {"file_id": 0}) for row in rows) for rows in grouped(records, "file_id").values())
+
+
 def test_a_folder_of_deliveries_reads_like_the_table(run, awkward_folder, tmp_path):
     delivered = deliver(tmp_path / "in", awkward_tables.economy_files())
     read = run("scan-deliveries", "--format", "csv", "--input", delivered)
-    assert_rows(read("records"), run_sql(awkward_folder, economy_sql.CSV_SCAN))
+    assert by_file(read("records")) == by_file(as_dicts(run_sql(awkward_folder, economy_sql.CSV_SCAN)))
     assert reasons(read("quarantine")) == {"wrong_field_count": 3, "broken_quoting": 3, "broken_header": 1}
     assert (3, '"1991",1,2,3') in [(row["line_no"], row["line"]) for row in read("quarantine")]
 
@@ -75,11 +69,33 @@ def test_older_and_repeated_deliveries_change_no_figure(spark, run, awkward_fold
     for arrivals in (newest_first[:1], newest_first[1:], []):
         run("merge-deliveries", "--format", "csv", "--input", deliver(tmp_path / "in", arrivals))
     job = EconomyFigures(spark, str(tmp_path / "out"))
-    figures = job.read(job.FIGURES).drop("issued_at", "line_no")
+    figures = job.read(job.FIGURES).drop("issued_at", "file_id", "line_no")
     assert_rows(figures, run_sql(awkward_folder, economy_sql.ECONOMY_UPSERT))
     assert reasons(as_dicts(job.read(job.QUARANTINE)))["bad_key"] == 4
 
 
+def test_a_file_name_may_recur_in_other_areas_and_in_later_issues(spark, run, tmp_path):
+    def merge(*issues):
+        files = [(2024, area, datetime(2024, month, 1), f'"",GNP\n1990,{gnp}') for area, month, gnp in issues]
+        run("merge-deliveries", "--format", "csv", "--input", deliver(tmp_path / "in", files))
+        return job.read(job.FIGURES).select("area_id", "gnp", "versions")
+
+    job = EconomyFigures(spark, str(tmp_path / "out"))
+    assert_rows(merge((1, 1, 5), (2, 1, 5)), [(1, 5.0, 1), (2, 5.0, 1)])
+    assert_rows(merge((3, 1, 5), (1, 2, 999)), [(1, 999.0, 2), (2, 5.0, 1), (3, 5.0, 1)])
+
+
+def test_every_file_of_a_folder_is_read_or_reported(run, tmp_path):
+    text = b'"",GNP\n1990,5'
+    for name in ("1/2024.csv", "2/2024.csv", "2/loud.CSV", "2/packed.csv.gz", "2/notes.txt"):
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    read = run("scan-deliveries", "--format", "csv", "--input", tmp_path / "in")
+    assert len({(row["file_id"], row["line_no"]) for row in read("records") if row["gnp"] == 5}) == 4
+    assert [(row["line"], row["reason"]) for row in read("quarantine")] == [("/2/notes.txt", "not_a_csv_file")]
+
+
 def test_simple_regression_summarises_its_model(run, awkward_folder):
     read = run("simple-regression", "--input", tables.ECONOMY_FILES.path(awkward_folder), "--points", 5)
     line, (fit,), (errors,) = read("fitted_line"), read("fit_statistics"), read("residual_statistics")
@@ -87,6 +103,7 @@ def test_simple_regression_summarises_its_model(run, awkward_folder):
     assert len(line) == 5 and line[0]["n"] == fit["n"] == errors["n"]
     assert (slope["t_value"] ** 2, slope["p_value"]) == pytest.approx((fit["f_value"], fit["f_p_value"]))
     assert fit["r2"] == pytest.approx(line[0]["corr"] ** 2)
+    assert "Durbin-Watson" in read("summary")[0]["summary"]
     assert {"missing_gnp", "missing_employed", "broken_quoting"} <= reasons(read("quarantine")).keys()
 
 
