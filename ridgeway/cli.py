@@ -5,13 +5,14 @@ A command's options are the parameters of its job, so the two cannot drift apart
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from ridgeway.catalog import describe_queries, save_query
-from ridgeway.jobs import descent, intake, local_search, regression, routes, schedules, survival
+from ridgeway.jobs import classification, descent, file_models, intake, local_search, regression, routes, schedules, survival
 from ridgeway.runtime.scratch import discard_scratch
 from ridgeway.runtime.session import build_session
 from ridgeway.sources.inputs import Input
@@ -22,8 +23,11 @@ BATCH_JOBS = {
     "merge-deliveries": economy.merge_deliveries,
     "simple-regression": regression.simple_regression,
     "multiple-regression": regression.multiple_regression,
+    "csv-regression": file_models.csv_regression,
     "score-sales": regression.score_sales,
     "gradient-descent": descent.gradient_descent,
+    "multi-descent": descent.multi_descent,
+    "csv-classifier": classification.csv_classifier,
     "prepare-passengers": survival.prepare_passengers,
     "survival-classifier": survival.survival_classifier,
     "predict-survival": survival.predict_survival,
@@ -31,6 +35,8 @@ BATCH_JOBS = {
     "screen-requests": intake.screen_requests,
     "compare-routes": routes.compare_routes,
     "overlay-routes": routes.overlay_routes,
+    "custom-routes": routes.custom_routes,
+    "session-journeys": routes.session_journeys,
     "plan-tours": local_search.plan_tours,
     "search-peaks": local_search.search_peaks,
     "even-schedule": schedules.even_schedule,
@@ -63,7 +69,18 @@ _HELP = {
     "tolerance": "stop once a step changes the cost by no more than this",
     "test_share": "share of the rows to hold out",
     "seed": "seed of all random draws",
-    "region_towns": "towns per map region; a task holds one region at a time, and four at most",
+    "region_roads": "most roads per map region; a task holds one region at a time, and four at most",
+    "files": "CSV file, or folder of files with one header",
+    "target": "column to predict",
+    "predictors": "columns to predict it from",
+    "group": "columns whose values get a model each",
+    "key": "column that identifies a row; an unnamed one is row_key",
+    "label": "column of the class, 0 or 1 once it is coded",
+    "discard": "columns that are no features",
+    "codes": """codes of text columns as JSON, such as '{"sex": {"male": 1, "female": 0}}'""",
+    "multi_line": "allow line breaks in quoted fields",
+    "title_case": "accept town names in any letter case",
+    "cooling": "exponential:START,DECAY, geometric:RATIO,FLOOR or reciprocal",
     "walkers": "walks per grid",
     "steps": "steps per walk",
     "normalize": "scale each plan's fractions to add up to 1",
@@ -135,6 +152,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, text = "--" + parameter.name.replace("_", "-"), _HELP[parameter.name]
     if parameter.annotation is bool:
         command.add_argument(flag, action="store_true", help=text)
+    elif parameter.annotation == Sequence[str]:
+        command.add_argument(flag, nargs="+", required=parameter.default is parameter.empty, default=(), help=text)
+    elif parameter.default is None:
+        command.add_argument(flag, type=json.loads, help=text)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, required=True, help=text)
     else:

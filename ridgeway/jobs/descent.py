@@ -1,14 +1,17 @@
-"""The job that fits a line through the origin to every x-y series."""
+"""Jobs that fit models through the origin by batch gradient descent, one per group."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from ridgeway.functions.sql import first_match
-from ridgeway.operators.descent import DEFAULT_RATE, DEFAULT_TOLERANCE, descend_through_origin, descent_steps
+from ridgeway.functions.sql import first_match, literals, quoted
+from ridgeway.operators.descent import DEFAULT_RATE, DEFAULT_TOLERANCE, descend, descend_through_origin, descent_steps
 from ridgeway.operators.preparation import incomplete_conditions
+from ridgeway.operators.reports import descent_reports
 from ridgeway.runtime.parallel import once
 from ridgeway.runtime.scratch import checkpoint
+from ridgeway.sources.inference import read_any, require_columns
 from ridgeway.sources.inputs import Input, read_input, screen
 from ridgeway.sources.outputs import JobOutput
 from ridgeway.sources.tables import XY_POINTS
@@ -37,3 +40,34 @@ def gradient_descent(
         quarantine=lambda: unusable,
     )
     return out
+
+
+def multi_descent(
+    spark: SparkSession,
+    source: Input,
+    output: str,
+    target: str,
+    predictors: Sequence[str],
+    group: Sequence[str] = (),
+    rate: float = DEFAULT_RATE,
+    tolerance: float = DEFAULT_TOLERANCE,
+) -> JobOutput:
+    """Fit a column of your choice on any number of others by batch gradient descent, unscaled and without intercept.
+
+    Writes `steps` (all thetas and the cost after every step), `models` (one row per group and term), readable
+    `reports` and `quarantine`.
+    """
+    rows, by = read_any(spark, source), [quoted(name) for name in group]
+    require_columns(rows, group, numeric=[*predictors, target])
+    used, unusable = screen(rows, first_match(incomplete_conditions(rows, [*predictors, target])))
+    history = descend(used, predictors, target, by, rate, tolerance, trace_every=1)
+    model = {"target": target, "predictors": predictors, "group": group, "rate": rate, "tolerance": tolerance}
+    out = JobOutput(spark, output, "multi_descent", [source.path], source=source, **model)
+    steps, _ = out.tables(steps=lambda: history, quarantine=lambda: unusable)
+    last = steps.where("status != 'running'")
+    terms = f"inline(arrays_zip(array({literals(predictors)}), thetas)) AS (term, theta)"
+    out.tables(
+        models=lambda: last.selectExpr(*by, terms, "n", "cost", "iterations", "status"),
+        reports=lambda: descent_reports(last, predictors, target, by),
+    )
+    return out

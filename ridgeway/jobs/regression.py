@@ -9,6 +9,7 @@ from ridgeway.datasets import advertising, economy
 from ridgeway.functions.sql import first_match
 from ridgeway.operators.linear import CORRELATION, LinearModels
 from ridgeway.operators.preparation import incomplete_conditions
+from ridgeway.operators.reports import linear_summaries
 from ridgeway.operators.residuals import residual_statistics, residuals
 from ridgeway.operators.scoring import predict_linear, with_residuals
 from ridgeway.runtime.parallel import once
@@ -26,8 +27,8 @@ _SALES_COLUMNS = (*advertising.FEATURES, advertising.TARGET)
 def simple_regression(spark: SparkSession, source: Input, output: str, points: int = 100) -> JobOutput:
     """Fit national product on employment over all CSV deliveries.
 
-    Writes `fitted_line`, `coefficients`, `coefficient_tests`, `fit_statistics`, `residual_statistics` and
-    `quarantine`.
+    Writes `fitted_line`, `coefficients`, `coefficient_tests`, `fit_statistics`, `residual_statistics`, a readable
+    `summary` and `quarantine`.
     """
     parsed = economy.parse(read_deliveries(spark, source), source.headers)
     missing = first_match(incomplete_conditions(parsed, ["gnp", "employed"]))
@@ -58,8 +59,8 @@ def simple_regression(spark: SparkSession, source: Input, output: str, points: i
 def multiple_regression(spark: SparkSession, source: Input, output: str, points: int = 100) -> JobOutput:
     """Fit sales on TV and radio spend over all advertising results.
 
-    Writes `fitted_plane`, `coefficients`, `coefficient_tests`, `fit_statistics`, `residual_statistics` and
-    `quarantine`.
+    Writes `fitted_plane`, `coefficients`, `coefficient_tests`, `fit_statistics`, `residual_statistics`, a readable
+    `summary` and `quarantine`.
     """
     results = read_input(spark, source, _SALES_INPUT)
     used, unusable = screen(results, first_match(incomplete_conditions(results, _SALES_COLUMNS)))
@@ -100,9 +101,11 @@ def score_sales(spark: SparkSession, source: Input, output: str) -> JobOutput:
 def _summary_tables(
     model: Callable[[], LinearModels], rows: Callable[[], DataFrame], order: Sequence[str]
 ) -> dict[str, Callable[[], DataFrame]]:
+    diagnostics = once(lambda: snapshot(residual_statistics(residuals(rows(), model()), order)).rows)
     return {
         "coefficients": lambda: model().coefficients(),
         "coefficient_tests": lambda: model().coefficient_tests(),
         "fit_statistics": lambda: model().fit_statistics(),
-        "residual_statistics": lambda: residual_statistics(residuals(rows(), model()), order),
+        "residual_statistics": diagnostics,
+        "summary": lambda: linear_summaries(model(), diagnostics()),
     }

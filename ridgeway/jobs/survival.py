@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgeway.datasets import passengers
 from ridgeway.datasets.passengers import FEATURES, TARGET
-from ridgeway.operators.logistic import LogisticModels, fit_logistic
-from ridgeway.operators.metrics import accuracy, confusion_matrix
+from ridgeway.jobs.classification import Classification, train_and_evaluate
 from ridgeway.operators.preparation import add_intercept
-from ridgeway.operators.roc import rank_thresholds, roc_area, roc_curve
-from ridgeway.operators.scoring import predict_class
-from ridgeway.operators.splits import DEFAULT_TEST_SHARE, exact_split
-from ridgeway.runtime.parallel import once
-from ridgeway.runtime.scratch import snapshot
+from ridgeway.operators.splits import DEFAULT_TEST_SHARE
+from ridgeway.runtime.parallel import together
 from ridgeway.sources.inputs import Input, read_input, screen
 from ridgeway.sources.outputs import JobOutput
 from ridgeway.sources.tables import PASSENGERS
@@ -40,42 +36,15 @@ def survival_classifier(
 ) -> JobOutput:
     """Train the survival model on a random part of the passengers and evaluate it on the rest.
 
-    Writes `model`, `coefficient_tests`, `fit_statistics`, `predictions` for both sides, the test side's
+    Writes `model`, `coefficient_tests`, `fit_statistics`, `summary`, `predictions` for both sides, the test side's
     `accuracy`, `confusion_matrix`, `roc_curve` and `roc_area`, and `quarantine`.
     """
     complete, unusable = _read_complete(spark, source)
-
-    @once
-    def sides() -> DataFrame:
-        rows = snapshot(complete).rows
-        return exact_split(rows, "passenger_id", test_share, seed).label(rows)
-
     out = JobOutput(
         spark, output, "survival_classifier", [source.path], source=source, test_share=test_share, seed=seed
     )
-    stored, _ = out.tables(
-        model=lambda: fit_logistic(sides().where("side = 'train'"), FEATURES, TARGET).table,
-        quarantine=lambda: unusable,
-    )
-    model = LogisticModels(stored, FEATURES, TARGET).fitted()
-
-    def predict() -> DataFrame:
-        scored = predict_class(sides(), model.coefficients(), FEATURES)
-        return scored.select("passenger_id", TARGET, "side", "probability", "predicted")
-
-    predictions, *_ = out.tables(
-        predictions=predict, coefficient_tests=model.coefficient_tests, fit_statistics=model.fit_statistics
-    )
-    held_out = predictions.where("side = 'test' AND predicted IS NOT NULL").selectExpr(
-        f"{TARGET} AS actual", "probability AS score", "predicted"
-    )
-    thresholds = once(lambda: rank_thresholds(held_out))
-    out.tables(
-        accuracy=lambda: accuracy(held_out),
-        confusion_matrix=lambda: confusion_matrix(held_out),
-        roc_curve=lambda: roc_curve(thresholds()),
-        roc_area=lambda: roc_area(thresholds()),
-    )
+    plan = Classification("passenger_id", FEATURES, TARGET, passengers.CODES, test_share, seed)
+    together(spark, lambda: train_and_evaluate(out, complete, plan), lambda: out.table("quarantine", lambda: unusable))
     return out
 
 

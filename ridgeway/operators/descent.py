@@ -11,10 +11,12 @@ import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from ridgeway.functions.arrow import to_matrix
 from ridgeway.functions.numeric import finite
 from ridgeway.functions.sql import array, exprs, literal, literals, quoted
 from ridgeway.operators.moments import moments
@@ -24,6 +26,10 @@ DEFAULT_TOLERANCE = 1e-4
 # A cost that rises by no more than this has not risen.
 COST_NOISE = 1e-9
 
+_STEP = StructType().add("step", "integer").add("thetas", ArrayType(DoubleType()))
+_STEP.add("cost", "double").add("status", "string")
+_STEPS_AT_ONCE = 50_000
+
 
 def squared_error_costs(
     points: DataFrame, x: str, y: str, thetas: Sequence[float], by: Sequence[str] = ()
@@ -101,24 +107,26 @@ def descend(
     run), and with `trace_every` also a 'running' row for step 0 and every so many steps after it.
     """
     _check_settings([rate], tolerance)
-    width = len(features) + 1
-
-    def run(means: np.ndarray, cov: np.ndarray) -> list[dict]:
-        products = _mean_products(means, cov.reshape(width, width), standardize)
-        return [
-            {"step": step, "thetas": thetas, "cost": cost, "status": status}
-            for step, thetas, cost, status in _steps(products, rate, tolerance, max_steps)
-            if status != "running" or (trace_every and step % trace_every == 0)
-        ]
-
-    @F.pandas_udf("array<struct<step: int, thetas: array<double>, cost: double, status: string>>")
-    def history(means: pd.Series, cov: pd.Series) -> pd.Series:
-        return pd.Series(map(run, means, cov))
-
-    summaries = moments(rows, [*features, target], by).where("n > 0")
-    return summaries.select(*by, "n", F.inline_outer(history("means", "cov"))).selectExpr(
-        "*", "step - int(status = 'diverged') AS iterations"
-    )
+    width, settings = len(features) + 1, (rate, tolerance, max_steps)
+    summaries = moments(rows, [*features, target], by).where("n > 0").select(*by, "n", "means", "cov")
+
+    def histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = enumerate(zip(to_matrix(batch["means"]), to_matrix(batch["cov"]).reshape(-1, width, width)))
+            reported = (
+                (group, step, thetas, cost, status)
+                for group, (means, cov) in groups
+                for step, thetas, cost, status in _steps(_mean_products(means, cov, standardize), *settings)
+                if status != "running" or (trace_every and step % trace_every == 0)
+            )
+            while part := list(itertools.islice(reported, _STEPS_AT_ONCE)):
+                group, *values = zip(*part)
+                keys = batch.drop_columns(["means", "cov"]).take(list(group))
+                steps = pa.record_batch(list(map(list, values)), to_arrow_schema(_STEP))
+                yield pa.record_batch([*keys.columns, *steps.columns], [*keys.schema.names, *_STEP.names])
+
+    schema = StructType([*summaries.drop("means", "cov").schema, *_STEP])
+    return summaries.mapInArrow(histories, schema).selectExpr("*", "step - int(status = 'diverged') AS iterations")
 
 
 def _check_settings(rates: Sequence[float], tolerance: float) -> None:

@@ -47,7 +47,8 @@ _LOGISTIC_FIGURES = {
 }
 _LOGISTIC_NOTES = {
     "Not fitted: only one outcome occurs.": "minority = 0",
-    "Not fitted: the features are dependent or separate the outcomes.": "status != 'ok' AND minority > 0",
+    "Not fitted: the features are dependent or separate the outcomes.": "status = 'no_fit' AND minority > 0",
+    "Not finished: the fit neither converged nor proved impossible.": "status = 'unfinished'",
     "Fewer than 10 cases of the rarer outcome per feature: estimates may be inflated.": "is_sparse",
     "The features together are not significant at the 5% level.": "lr_p_value > 0.05",
 }
@@ -82,6 +83,15 @@ def logistic_summaries(models: LogisticModels) -> DataFrame:
     return _render(facts, models.by, _title("Logistic regression", models), _LOGISTIC_FIGURES, _LOGISTIC_NOTES)
 
 
+def descent_reports(runs: DataFrame, features: Sequence[str], target: str, by: Sequence[str]) -> DataFrame:
+    """Summarise the last steps of `descend`."""
+    lines = (f"format_string('%-28s%14.6g', {literal(name)}, thetas[{n}])" for n, name in enumerate(features))
+    facts = runs.selectExpr("*", f"concat_ws({_NEW_LINE}, '', {', '.join(lines)}) AS term_lines")
+    notes = {"The cost rose in the last step: lower the learning rate.": "status = 'diverged'"}
+    title = f"Gradient descent: {target} ~ {' + '.join(features)}"
+    return _render(facts, by, title, {"Iterations": "iterations", "Cost": "cost"}, notes)
+
+
 def _title(method: str, models: LinearModels | LogisticModels) -> str:
     return f"{method}: {models.target} ~ {' + '.join(models.features)}"
 

@@ -6,6 +6,7 @@ from ridgeway.functions.numeric import exact_squared_distance, straight_line
 from ridgeway.functions.sql import exprs, first_match, literal
 from ridgeway.functions.text import strip, title_case
 from ridgeway.operators.combine import attach
+from ridgeway.operators.ordering import in_order
 from ridgeway.operators.roads import locate
 
 ENDS = ("origin", "goal")
@@ -23,10 +24,13 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return strip_names(requests.select("request_id", *ENDS)).distinct()
 
 
+def title_case_names(requests: DataFrame) -> DataFrame:
+    return requests.withColumns({end: title_case(end) for end in ENDS})
+
+
 def normalize_names(requests: DataFrame, towns: DataFrame) -> DataFrame:
     """Title-case both names, and add `origin_known` and `goal_known` for the cleaned ones."""
-    cleaned = requests.withColumns({end: title_case(end) for end in ENDS})
-    located = locate(cleaned, towns, *ENDS, how="left")
+    located = locate(title_case_names(requests), towns, *ENDS, how="left")
     return located.selectExpr(*requests.columns, *(f"{end}_x IS NOT NULL AS {end}_known" for end in ENDS))
 
 
@@ -51,6 +55,20 @@ def summarize_sessions(validated: DataFrame) -> DataFrame:
     return validated.groupBy("session_id").agg(*exprs(requests="count(*)", **refusals, last_status=last_status))
 
 
+def journey_legs(requests: DataFrame) -> DataFrame:
+    """Each session's requests, in the order asked, as legs from `src` to `dst` that `seq` numbers from 1.
+
+    A leg's `kind` is 'request', or 'transfer' from one request's goal to the next one's origin.
+    """
+    ordered = in_order(requests, ["asked_at", "request_id"], ["session_id"])
+    legs = ordered.with_running_sums(number="1").with_next("origin").rows.selectExpr(
+        "session_id",
+        """stack(2, int(2 * number - 1), 'request', origin, goal, int(2 * number), 'transfer', goal, next_origin)
+           AS (seq, kind, src, dst)""",
+    )
+    return legs.where("dst IS NOT NULL")
+
+
 def with_straight_line(requests: DataFrame, towns: DataFrame) -> DataFrame:
     """The requests between known towns, with the `straight_line` distance between their ends."""
     distance = straight_line("origin_x", "origin_y", "goal_x", "goal_y")
@@ -60,19 +78,20 @@ def with_straight_line(requests: DataFrame, towns: DataFrame) -> DataFrame:
 def best_candidates(requests: DataFrame, towns: DataFrame, edges: DataFrame, k: int = 1) -> DataFrame:
     """Per request, the `k` neighbours of its origin that lie nearest its goal; ties go to the first name.
 
-    `edges` holds the roads in both directions. Spark keeps each task's best `k` before it shuffles.
+    `edges` holds the roads in both directions. Requests with the same ends are expanded once, and Spark keeps each
+    task's best `k` before it shuffles.
     """
-    targeted = locate(requests.where("origin != goal"), towns, "goal")
+    targeted = locate(requests.where("origin != goal").select(*ENDS).distinct(), towns, "goal")
     to_goal = ("dst_x", "dst_y", "goal_x", "goal_y")
     candidates = targeted.join(edges.withColumnRenamed("src", "origin"), "origin").selectExpr(
-        *("request_id", "origin", "dst AS next_town", "distance AS road_distance"),
+        *(*ENDS, "dst AS next_town", "distance AS road_distance"),
         f"{straight_line(*to_goal)} AS score",
         f"{exact_squared_distance(*to_goal)} AS squared",
         f"squared < {exact_squared_distance('src_x', 'src_y', 'goal_x', 'goal_y')} AS improves",
     )
-    rank = "row_number() OVER (PARTITION BY request_id ORDER BY squared, next_town) AS rank"
+    rank = "row_number() OVER (PARTITION BY origin, goal ORDER BY squared, next_town) AS rank"
     best = candidates.selectExpr("*", rank).where(f"rank <= {k}")
     degrees = edges.selectExpr("src AS origin").groupBy("origin").agg(*exprs(n_candidates="int(count(*))"))
-    return attach(best, degrees, ["origin"]).select(
+    return requests.join(attach(best, degrees, ["origin"]), list(ENDS)).select(
         "request_id", "rank", "n_candidates", "next_town", "score", "road_distance", "improves"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgeway.datasets.advertising import CHANNELS, FEATURES, TARGET, TIME_ORDER, fit_sales
 from ridgeway.functions.sql import exprs, literals
+from ridgeway.jobs.descent import multi_descent
 from ridgeway.jobs.regression import multiple_regression, score_sales
 from ridgeway.operators import moments
 from ridgeway.operators.combine import attach
@@ -128,6 +129,13 @@ def gradient_descent_multi_trace(spark: SparkSession, folder: str) -> DataFrame:
     return steps.selectExpr("step", _THETA_PER_TERM, "cost", "status")
 
 
+def multi_descent_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every brand's sales on its unscaled spend in three channels, by gradient descent."""
+    source, output = Input(AD_RESULTS.path(folder)), scratch_path(spark, "descent")
+    job = multi_descent(spark, source, output, "units_sold", ["tv", "radio", "newspaper"], ["brand_id"], rate=0.00003)
+    return job.read("models")
+
+
 def stream_brand_models(spark: SparkSession, folder: str) -> DataFrame:
     """Every brand's sales model once all results have streamed in, each counting once."""
     job = BrandModels(spark, scratch_path(spark, "brand-models"))

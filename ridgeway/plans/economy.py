@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeway.datasets import economy
+from ridgeway.jobs.file_models import csv_regression
 from ridgeway.jobs.intake import scan_deliveries
 from ridgeway.jobs.regression import simple_regression
 from ridgeway.operators.linear import CORRELATION
@@ -29,7 +30,7 @@ def csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
 def economy_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current figures per area and year, after merging all deliveries into a stored table."""
     job = merge_deliveries(spark, Input(ECONOMY_FILES.path(folder)), scratch_path(spark, "figures"))
-    return job.read(job.FIGURES).drop("issued_at", "line_no")
+    return job.read(job.FIGURES).drop("issued_at", "file_no", "line_no")
 
 
 def simple_regression_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +59,10 @@ def stream_area_models(spark: SparkSession, folder: str) -> DataFrame:
     job = AreaModels(spark, scratch_path(spark, "area-models"))
     job.catch_up(ECONOMY_FILES.path(folder))
     return job.read(job.MODELS)
+
+
+def csv_regression_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unemployment on the price deflator and the armed forces, fitted in every delivered file on its own."""
+    source, output = Input(ECONOMY_FILES.path(folder)), scratch_path(spark, "file-models")
+    fitted = csv_regression(spark, source, output, "Unemployed", ["GNP.deflator", "Armed.Forces"]).read("coefficients")
+    return fitted.select("file_id", "term", "status", "n", "estimate", "std_error", "p_value", "r2")

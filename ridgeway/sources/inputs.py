@@ -43,8 +43,9 @@ def screen(rows: DataFrame, problem: str) -> tuple[DataFrame, DataFrame]:
 
     `problem` is SQL for the reason to refuse a row that could be read, and null for a good one.
     """
-    judged = rows.selectExpr("* EXCEPT (read_error)", f"coalesce(read_error, {problem}) AS reason")
-    return judged.where("reason IS NULL").drop("reason", "raw_line"), judged.where("reason IS NOT NULL")
+    judged = rows.selectExpr("* EXCEPT (read_error)", f"coalesce(read_error, {problem}) AS _reason")
+    refused = judged.where("_reason IS NOT NULL").withColumnsRenamed({"reason": "given_reason", "_reason": "reason"})
+    return judged.where("_reason IS NULL").drop("_reason", "raw_line"), refused
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -56,19 +57,9 @@ def read_csv(
     spark: SparkSession, path: str, table: Table, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read CSV files of any size that share one header. A file with another header fails the job."""
-    options = {"header": True, "escape": '"', "enforceSchema": False}
-    named = enumerate(spark.read.options(**options).csv(path).columns)
-    found = ["" if name == f"_c{position}" else name for position, name in named]
+    found, lines = csv_fields(spark, path)
     positions = _column_positions(found, table, headers or {})
     table.check_columns(positions, path)
-
-    fields = [f"field_{position}" for position in range(len(found))]
-    lines = spark.read.options(**options, columnNameOfCorruptRecord="_malformed")
-    all_text = StructType([StructField(name, StringType()) for name in [*found, "_malformed"]])
-    lines = lines.schema(all_text).csv(path).toDF(*fields, "malformed")
-    # Spark checks a line's field count only if it parses every field; the generator keeps them all in use.
-    lines = lines.selectExpr(f"explode(array(array({', '.join(fields)}))) AS fields", "malformed")
-
     typed, errors = [], {"malformed_line": "malformed IS NOT NULL"}
     for column, kind in table.columns.items():
         text = f"fields[{positions[column]}]" if column in positions else "string(NULL)"
@@ -80,6 +71,22 @@ def read_csv(
     return judged.selectExpr(*typed, "read_error", f"{raw_line} AS raw_line")
 
 
+def csv_fields(spark: SparkSession, path: str, multi_line: bool = False) -> tuple[list[str], DataFrame]:
+    """The header of CSV files, and per record its `fields` as texts and, if their number is wrong, itself as `malformed`.
+
+    Only with `multi_line` may a quoted field hold line breaks; Spark can then not split a file over tasks.
+    """
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
+    named = enumerate(spark.read.options(**options).csv(path).columns)
+    found = ["" if name == f"_c{position}" else name for position, name in named]
+    fields = [f"field_{position}" for position in range(len(found))]
+    lines = spark.read.options(**options, columnNameOfCorruptRecord="_malformed")
+    all_text = StructType([StructField(name, StringType()) for name in [*found, "_malformed"]])
+    lines = lines.schema(all_text).csv(path).toDF(*fields, "malformed")
+    # Spark checks a line's field count only if it parses every field; the generator keeps them all in use.
+    return found, lines.selectExpr(f"explode(array(array({', '.join(fields)}))) AS fields", "malformed")
+
+
 def _column_positions(found: list[str], table: Table, headers: Mapping[str, str]) -> dict[str, int]:
     names = [name.lower() for name in found]
     wanted = {column: headers.get(column, column).lower() for column in table.columns}
