@@ -125,7 +125,8 @@ def _next_witness(free: np.ndarray, refuted: list[float], fresh: np.ndarray) ->
 def _split_spectrum(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of a Gram matrix, kept finite, and the projection on its null space; whatever the features' units."""
     scale = np.sqrt(matrix.diagonal())
-    scale[scale == 0] = 1
+    # A feature whose rows have all but lost their weight must not be scaled up to look informative.
+    scale = np.maximum(scale, _ROUNDING * (scale.max() or 1))
     values, vectors = np.linalg.eigh(matrix / scale / scale[:, None])
     floor = _SINGULAR * max(values[-1], 1)
     null = vectors[:, values <= floor]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ridgeway.datasets.passengers import fit_survival
 from ridgeway.plans import scores_sql
@@ -134,7 +135,7 @@ def test_batches_leave_no_scratch_tables_and_compaction_frees_what_it_replaces(
     rows, scratch = kind.source.read(spark, awkward_folder), Path(scratch_path(spark, "probe")).parent
     key, before = rows.columns[0], set(scratch.iterdir())
     for batch in range(n_batches):
-        job.merge(rows.withColumn(key, rows[key] * 100 + batch))
+        job.merge(rows.withColumn(key, F.xxhash64(key, F.lit(batch))))
         assert set(scratch.iterdir()) == before
     assert len(list(tmp_path.glob("batch-*/quarantine"))) == n_batches
     assert len(list(tmp_path.glob("batch-*/seen"))) == sum(divmod(n_batches, incremental.COMPACTION))
