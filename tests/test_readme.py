@@ -17,5 +17,5 @@ def test_python_examples(spark, capsys):
 
 def test_commands_parse_and_all_are_listed():
     examples = re.findall(r"(?:-m ridgeway|__main__\.py) (.*--output.*)", README.replace("\\\n", ""))
-    assert len([cli.build_parser().parse_args(shlex.split(example)) for example in examples]) == 4
+    assert len([cli.build_parser().parse_args(shlex.split(example)) for example in examples]) == 5
     assert [name for name in cli.BATCH_JOBS | cli.STREAMS if f"`{name}`" not in README] == []
