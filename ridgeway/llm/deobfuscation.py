@@ -44,7 +44,7 @@ _LONE_CHARACTER = f"^.[{CLOSERS}]*$"
 
 @dataclass(frozen=True)
 class Lattice:
-    """Per written character, its `readings` and their `costs`, infinite where there is none; and the stretches' ends."""
+    """Per written character, its `readings` and their `costs`, infinite for none; and where stretches end."""
 
     readings: np.ndarray
     costs: np.ndarray
@@ -52,7 +52,7 @@ class Lattice:
 
 
 def restore(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """Add `restored`: the likeliest plain reading of the whole text, in lower case and singly spaced; empty for null."""
+    """Add `restored`: the likeliest plain reading of the whole text, lower-cased and singly spaced; empty for null."""
     return annotate(docs, lambda texts: {"restored": restore_texts(texts, model)}, "restored string")
 
 

@@ -49,7 +49,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
     other. Other columns are ignored, and an empty table gives an empty one. Only texts with a band are shuffled.
     """
     library = _Library.of(templates, k)
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), readable_text().alias("text"))
+    identity = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    texts = docs.select(identity.alias("key"), readable_text().alias("text"))
     key = f"key {texts.schema['key'].dataType.simpleString()}"
 
     hashed = texts.mapInArrow(partial(_hash_grams, sizes=library.gram_sizes), f"{key}, n_words long, grams array<long>")
@@ -113,7 +114,7 @@ class _Library:
         for template, (k, edits) in enumerate(zip(self.gram_words.tolist(), self.max_edits.tolist())):
             own = hashes[self.words_of(template)]
             grams = _roll(own, k)[: len(own) - k + 1].tolist()
-            rows += [(gram, template, place, len(own), edits, len(grams) - k * edits) for place, gram in enumerate(grams)]
+            rows += [(gram, template, at, len(own), edits, len(grams) - k * edits) for at, gram in enumerate(grams)]
         names = ("gram", "template", "place", "length", "max_edits", "min_votes")
         return docs.sparkSession.createDataFrame(pa.table(dict(zip(names, np.array(rows).T))))
 

@@ -62,7 +62,8 @@ def pack(items: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_P
 def pack_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY, cluster: str = "") -> DataFrame:
     """`pack` for texts. Without the name of a `cluster` column, texts that differ only in case are one cluster."""
     clusters = F.col(cluster) if cluster else F.xxhash64(F.lower("text"))
-    return pack(docs.select("doc_id", "source", tokenizer.count().alias("n_tokens"), clusters.alias("cluster")), capacity)
+    items = docs.select("doc_id", "source", tokenizer.count().alias("n_tokens"), clusters.alias("cluster"))
+    return pack(items, capacity)
 
 
 def assemble(placements: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -15,7 +15,8 @@ WINDOW copies AS (PARTITION BY digest)
 # The columns that do not depend on how the archives are laid out.
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT DISTINCT page_id, url, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest
+    SELECT DISTINCT page_id, url, strlen(coalesce(html, '')) AS payload_bytes,
+                    sha1(coalesce(html, '')) AS payload_digest
     FROM pages
 ), linked AS (
     SELECT *, CASE WHEN payload_bytes >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END

@@ -38,7 +38,7 @@ _COMMON_RIDGE, _TERM_RIDGE = 0.1, 3.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`coefficients` weigh the log count of each term of `lexicon`, then that of all words; the last is the intercept."""
+    """`coefficients` weigh the log count of each term of `lexicon`, then of all words; the last is the intercept."""
 
     spelling: CharacterModel
     lexicon: tuple[str, ...]
