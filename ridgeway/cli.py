@@ -12,7 +12,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from ridgeway.catalog import describe_queries, save_query
-from ridgeway.jobs import classification, descent, file_models, intake, local_search, regression, routes, schedules, survival
+from ridgeway.jobs import (
+    classification,
+    descent,
+    file_models,
+    intake,
+    local_search,
+    regression,
+    routes,
+    schedules,
+    survival,
+)
 from ridgeway.runtime.scratch import discard_scratch
 from ridgeway.runtime.session import build_session
 from ridgeway.sources.inputs import Input

@@ -2,8 +2,8 @@
 
 The likelihood lacks a unique finite maximum exactly if some direction lowers no row's margin (Albert and Anderson
 1984). A fit is refused only on such a `witness`, checked against all rows. Rows that the model is not yet sure of
-suggest one: whatever part of the estimates, or of a step, leaves their margins alone. Rows that a refuted witness did not raise
-join them for the next try.
+suggest one: whatever part of the estimates, or of a step, leaves their margins alone. Rows that a refuted witness
+did not raise join them for the next try.
 """
 
 from dataclasses import asdict, dataclass, replace
@@ -115,7 +115,7 @@ def fit_block(rows: np.ndarray) -> NewtonState:
 
 
 def _next_witness(free: np.ndarray, refuted: list[float], fresh: np.ndarray) -> list[float]:
-    """The `free` part of the last witness, or else of a fresh guess, with a greatest entry of 1; zero if it has none."""
+    """The `free` part of the last witness, or else of a fresh guess, with a greatest entry of 1; zero if none."""
     guess = np.array(refuted) if any(refuted) else fresh
     part = free @ guess
     size = np.abs(part).max()

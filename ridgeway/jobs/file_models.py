@@ -18,7 +18,9 @@ from ridgeway.sources.inputs import Input
 from ridgeway.sources.outputs import JobOutput
 
 
-def csv_regression(spark: SparkSession, source: Input, output: str, target: str, predictors: Sequence[str]) -> JobOutput:
+def csv_regression(
+    spark: SparkSession, source: Input, output: str, target: str, predictors: Sequence[str]
+) -> JobOutput:
     """Fit a column of your choice on an intercept and others, separately in every CSV file.
 
     Columns go by their exact header, and their types are inferred per file. Writes `column_types`, `coefficients`,
@@ -37,7 +39,8 @@ def csv_regression(spark: SparkSession, source: Input, output: str, target: str,
     gaps = first_match({f"missing_{header}": f"{column} IS NULL" for column, header in zip(columns, headers)})
     parsed = split_records(files, dict(zip(columns, headers))).selectExpr("*", f"coalesce(reason, {gaps}) AS fault")
     lines = parsed.selectExpr("file_id", "line_no", *columns, "fault AS reason", "nvl2(fault, line, NULL) AS line")
-    records = once(lambda: snapshot(attach(lines, judged, ["file_id"]).where("refusal IS NULL OR line_no IS NULL")).rows)
+    admitted = attach(lines, judged, ["file_id"]).where("refusal IS NULL OR line_no IS NULL")
+    records = once(lambda: snapshot(admitted).rows)
     fits = once(lambda: fit_linear(records().where("reason IS NULL"), features, response, ["file_id"]).stored())
 
     def models() -> LinearModels:
@@ -68,7 +71,8 @@ def csv_regression(spark: SparkSession, source: Input, output: str, target: str,
 def _judge_files(files: DataFrame, column_types: DataFrame, headers: Sequence[str]) -> DataFrame:
     """Per file, the `refusal` that its column types give, or null. Of equal headers the first counts."""
     kinds = ", ".join(f"min_by(inferred_type, position) FILTER (WHERE column_name = {literal(h)})" for h in headers)
-    typed = attach(files.select("file_id"), column_types.groupBy("file_id").agg(*exprs(kinds=f"array({kinds})")), ["file_id"])
+    named = column_types.groupBy("file_id").agg(*exprs(kinds=f"array({kinds})"))
+    typed = attach(files.select("file_id"), named, ["file_id"])
     reasons = {
         "missing_column": "kinds IS NULL OR exists(kinds, kind -> kind IS NULL)",
         "not_numeric": "array_contains(kinds, 'text')",

@@ -72,7 +72,7 @@ def read_csv(
 
 
 def csv_fields(spark: SparkSession, path: str, multi_line: bool = False) -> tuple[list[str], DataFrame]:
-    """The header of CSV files, and per record its `fields` as texts and, if their number is wrong, itself as `malformed`.
+    """The header of CSV files, and per record its `fields` and, if their number is wrong, itself as `malformed`.
 
     Only with `multi_line` may a quoted field hold line breaks; Spark can then not split a file over tasks.
     """
