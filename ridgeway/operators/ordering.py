@@ -1,16 +1,21 @@
 """Window functions over groups, or whole tables, that are too large for one task.
 
 Rows are cut into consecutive slices of similar size. Windows run inside a slice, and one summary row per
-slice carries totals and boundary values across the cuts. `order` ascends, and identifies a row in its group.
+slice carries totals and boundary values across the cuts. A row finds its slice by a binary search among the cuts,
+so rows are shuffled only once, for the window. `order` ascends, and identifies a row in its group.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ridgeway.functions.sql import exprs, quoted
-from ridgeway.runtime.scratch import checkpoint
+from ridgeway.runtime.scratch import Snapshot, snapshot
+
+# The cuts are placed by a sample of about this many keys per slice.
+_SAMPLE_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -60,31 +65,46 @@ class OrderedRows:
         )
         return replace(self, sliced=linked)
 
+    def squared_steps(self, column: str) -> DataFrame:
+        """Per group, `squared_steps`: the sum of the squared differences between consecutive values of `column`.
 
-def in_order(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> OrderedRows:
-    """Slice `rows` by range. The cuts come from a sample, so the checkpoint fixes them for all readers."""
-    return OrderedRows(checkpoint(_slice(rows, order, by)), order, by)
-
-
-def squared_steps(rows: DataFrame, column: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, `squared_steps`: the sum of the squared differences between consecutive values of `column`."""
-    within, across = _within_slice(order, by), _across_slices(by)
-    linked = _slice(rows, order, by).selectExpr(
-        *by, "_slice", f"{column} AS _value", f"lag({column}) {within} AS _before", f"lead({column}) {within} AS _after"
-    )
-    slices = linked.groupBy(*by, "_slice").agg(
-        *exprs(
-            _inside="sum(pow(_value - _before, 2))",
-            _first="max(IF(_before IS NULL, _value, NULL))",
-            _last="max(IF(_after IS NULL, _value, NULL))",
+        Rows may repeat, since adjacent copies add nothing.
+        """
+        within, across = _within_slice(self.order, self.by), _across_slices(self.by)
+        linked = self.sliced.selectExpr(
+            *(*self.by, "_slice", f"{column} AS _value"),
+            *(f"lag({column}) {within} AS _before", f"lead({column}) {within} AS _after"),
         )
-    )
-    bridged = slices.selectExpr("*", f"pow(_first - lag(_last) {across}, 2) AS _bridge")
-    return bridged.groupBy(*by).agg(*exprs(squared_steps="coalesce(sum(_inside), 0) + coalesce(sum(_bridge), 0)"))
+        slices = linked.groupBy(*self.by, "_slice").agg(
+            *exprs(
+                _inside="sum(pow(_value - _before, 2))",
+                _first="max(IF(_before IS NULL, _value, NULL))",
+                _last="max(IF(_after IS NULL, _value, NULL))",
+            )
+        )
+        bridged = slices.selectExpr("*", f"pow(_first - lag(_last) {across}, 2) AS _bridge").groupBy(*self.by)
+        return bridged.agg(*exprs(squared_steps="coalesce(sum(_inside), 0) + coalesce(sum(_bridge), 0)"))
+
+
+def in_order(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> OrderedRows:
+    """Store `rows`, and give each the number of its slice, of which there is one per shuffle partition."""
+    stored, n_slices = snapshot(rows, rows="count(*)"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*(F.col(quoted(name)).alias(f"key_{n}") for n, name in enumerate([*by, *order])))
+    cuts, strides = _cuts(stored, key, n_slices), [1 << bit for bit in reversed(range(n_slices.bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    return OrderedRows(stored.rows.withColumn("_slice", F.aggregate(F.lit(strides), F.lit(0), advance)), order, by)
 
 
-def _slice(rows: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*map(quoted, [*by, *order])).selectExpr("*", "spark_partition_id() AS _slice")
+def _cuts(stored: Snapshot, key: Column, n_slices: int) -> Column:
+    """A constant array of fewer than `n_slices` keys in order. They decide the sizes of slices, but no result."""
+    stride = max(stored.measured["rows"] // (n_slices * _SAMPLE_PER_SLICE), 1)
+    sample = stored.rows.where(F.xxhash64(key) % stride == 0).agg(F.sort_array(F.collect_set(key)).alias("keys"))
+    spaced = f"transform(sequence(1L, {n_slices}), n -> get(keys, int(n * size(keys) div {n_slices})))"
+    ((listed,),) = sample.selectExpr(f"to_json(array_compact({spaced}))").collect()
+    return F.sort_array(F.from_json(F.lit(listed), sample.schema["keys"].dataType))
 
 
 def _listed(columns: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from ridgeway.functions.numeric import finite
 from ridgeway.functions.sql import exprs, literals, quoted
 from ridgeway.operators.combine import attach
 from ridgeway.operators.linear import LinearModels
-from ridgeway.operators.ordering import squared_steps
+from ridgeway.operators.ordering import in_order
 from ridgeway.operators.scoring import predict_linear, with_residuals
 
 # The normal approximation behind the omnibus test needs this many rows.
@@ -44,10 +44,11 @@ def residuals(rows: DataFrame, models: LinearModels) -> DataFrame:
 def residual_statistics(errors: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Normality tests of `residual`, and its Durbin-Watson statistic along `order`.
 
-    Rows that agree in `order` must be copies. They are merged before the sort, since adjacent copies add
-    nothing to the sum of squared differences, and count in full everywhere else.
+    Rows that agree in `order` must be copies. They add nothing to the sum of squared differences, and count in
+    full everywhere else.
     """
-    shape = errors.groupBy(*by).agg(
+    ordered = in_order(errors.select(*by, *order, "residual"), order, by)
+    shape = ordered.rows.groupBy(*by).agg(
         *exprs(
             n="count(*)",
             skew="skewness(residual)",
@@ -55,9 +56,8 @@ def residual_statistics(errors: DataFrame, order: Sequence[str], by: Sequence[st
             rss="sum(residual * residual)",
         )
     )
-    steps = squared_steps(errors.select(*by, *order, "residual").distinct(), "residual", order, by)
     tested = (
-        attach(shape.where("n > 0"), steps, by)
+        attach(shape.where("n > 0"), ordered.squared_steps("residual"), by)
         .selectExpr("*", *_NORMAL_SCORES)
         .selectExpr(
             "*",

@@ -37,7 +37,8 @@ def roc_curve(thresholds: OrderedRows, drop_redundant: bool = True) -> DataFrame
     turns = "NOT (hits <=> next_hits AND alarms <=> next_alarms)" if drop_redundant else "true"
     summed = stepped.with_running_sums(tp="hits", fp="alarms", point=f"int(is_first OR {turns})")
     kept = summed.rows.where(f"{_BOTH_CLASSES} AND (is_first OR {turns})")
-    here = "struct(point, score AS threshold, tp, fp, tp / total_tp AS tpr, fp / total_fp AS fpr)"
+    # Without `score`, the slices' totals and their rows read the same columns, and so share one shuffle.
+    here = "struct(point, -descending AS threshold, tp, fp, tp / total_tp AS tpr, fp / total_fp AS fpr)"
     origin = "struct(0L AS point, double(NULL) AS threshold, 0L AS tp, 0L AS fp, 0D AS tpr, 0D AS fpr)"
     return kept.selectExpr(*thresholds.by, f"inline(IF(is_first, array({origin}, {here}), array({here})))")
 

@@ -5,7 +5,7 @@ import pytest
 
 from ridgeway.datasets.scores import judged
 from ridgeway.operators import metrics, roc
-from ridgeway.operators.ordering import in_order, squared_steps
+from ridgeway.operators.ordering import in_order
 from ridgeway.plans import scores, scores_sql
 from tests.support import as_dicts, assert_rows, configured, grouped, is_finite, once_each, read_rows, run_sql
 
@@ -40,8 +40,8 @@ def test_order_carries_across_slices_without_groups(spark):
         rows = ordered.with_next("id").with_running_sums(so_far="id").rows
         expected = [(n, n + 1 if n < 499 else None, n == 0, n * (n + 1) // 2, 124_750) for n in range(500)]
         assert_rows(rows.select("id", "next_id", "is_first", "so_far", "total_so_far"), expected)
-        squares = spark.range(500).selectExpr("id", "id * id AS square")
-        assert_rows(squared_steps(squares, "square", ["id"]), [(sum((2 * n + 1) ** 2 for n in range(499)),)])
+        squares = in_order(spark.range(500).selectExpr("id", "id * id AS square"), ["id"])
+        assert_rows(squares.squared_steps("square"), [(sum((2 * n + 1) ** 2 for n in range(499)),)])
 
 
 def test_approximate_areas(result_of, folder):
