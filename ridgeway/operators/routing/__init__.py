@@ -5,9 +5,10 @@ hundreds for best-first search, a thousand for annealing. Instead the map is cut
 Spark brings each search together with the region it is in, a task advances it as far as that region allows,
 and only searches that cross a border are shuffled again. Answers never depend on where the borders lie.
 
-- `network`: the regions, and the salted cogroup that pairs work with them;
+- `network`: the regions and their margins, and the salted cogroup that pairs work with them;
 - `components`: which towns are connected at all;
 - `cheapest`: cheapest routes, sharing one search among requests with a common end;
+- `spelling`: paths as single strings while they are searched;
 - `relay`: the loop that hands step-by-step searches from region to region;
 - `best_first`, `walks`: greedy and priority search, hill climbing and annealing, on that loop;
 - `router`: all of the above behind one object that takes and returns requests.

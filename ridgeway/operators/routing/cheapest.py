@@ -4,7 +4,7 @@ Pairs that share an end share one search tree, rooted there, so a town that a th
 is searched once. A tree is a table of labels, the best known cost and path of a town; only the towns that
 were asked for and those on region borders have one. Each pass
 
-1. spreads new labels through the regions that received them (`relaxation`),
+1. spreads new labels through the regions that received them, and through their margins (`relaxation`),
 2. joins the improved border labels with the roads between regions, and
 3. keeps the best label per tree and town.
 
@@ -24,6 +24,7 @@ from ridgeway.functions.sql import exprs, literal
 from ridgeway.operators.combine import attach, stack
 from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.operators.routing.relaxation import FOUND_SCHEMA, grow_trees
+from ridgeway.operators.routing.spelling import names_in, spelled
 from ridgeway.runtime.scratch import snapshot
 
 # The radius is this many straight lines plus this many typical roads, and holds for this many passes.
@@ -39,7 +40,7 @@ def cheapest_routes(network: RoadNetwork, pairs: DataFrame, with_paths: bool = T
     Among equally cheap routes the first in name order is taken. Without `with_paths`, `path` is empty.
     """
     return _reach_all(network, _root_at_busier_end(pairs), with_paths).selectExpr(
-        "IF(outward, root, town) AS origin", "IF(outward, town, root) AS goal", "path", "cost"
+        "IF(outward, root, town) AS origin", "IF(outward, town, root) AS goal", f"{names_in('path')} AS path", "cost"
     )
 
 
@@ -92,7 +93,7 @@ def _reach_all(network: RoadNetwork, wanted: DataFrame, with_paths: bool) -> Dat
             *(*_TREE, "town", "cost", "path", "fresh", "bound", "holds_all", *_BOX),
             *("radius IS NOT NULL AS wanted", "array(region) AS regions", "xxhash64(root) AS seed"),
         )
-        found = network.in_regions(active, labels.measured["active"], task, schema, with_crossings=False)
+        found = network.in_regions(active, labels.measured["active"], task, schema, with_margins=True)
         spread = labels.rows.where("NOT is_final").selectExpr(
             *_TREE, "town", "region", "cost", "path", "false AS fresh", "x", "y", "radius"
         )
@@ -108,7 +109,7 @@ def _first_labels(network: RoadNetwork, wanted: DataFrame, with_paths: bool) ->
     radius = f"{per_line} * straight_line + {literal(_SPARE_ROADS * network.typical_distance)}"
     both_ends = f"""stack(2, root, root_region, 0L, true, NULL, NULL, NULL, town, region, NULL, NULL, x, y, {radius})
                     AS (town, region, cost, fresh, x, y, radius)"""
-    path = "array(root)" if with_paths else "CAST(array() AS array<string>)"
+    path = spelled("root") if with_paths else "''"
     return wanted.selectExpr(*_TREE, both_ends).selectExpr("*", f"IF(fresh, {path}, NULL) AS path")
 
 
@@ -116,7 +117,7 @@ def _with_offers(network: RoadNetwork, found: DataFrame, with_paths: bool) -> Da
     """The labels that the regions found, and fresh ones that border towns offer across the border."""
     crossings = network.crossings.select("src", "dst", "dst_region", "distance")
     leaving = found.join(crossings, F.expr("town = src AND border AND cost + distance <= bound"), "left")
-    path = "IF(outward, array_append(path, dst), array_prepend(path, dst))" if with_paths else "path"
+    path = f"IF(outward, path || {spelled('dst')}, {spelled('dst')} || path)" if with_paths else "path"
     both = f"""stack(2, town, region, cost, path, false, dst, dst_region, cost + distance, {path}, true)
                AS (town, region, cost, path, fresh)"""
     return leaving.selectExpr(*_TREE, both).where("town IS NOT NULL")

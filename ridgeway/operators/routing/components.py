@@ -8,30 +8,42 @@ from pyspark.sql import DataFrame
 
 from ridgeway.functions.arrow import positions, sorted_names
 from ridgeway.operators.components import connected_components
+from ridgeway.operators.roads import locate
 from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.runtime.scratch import snapshot
 
+_LINK = "src string, dst string"
+
 
 def with_components(network: RoadNetwork) -> DataFrame:
     """The network's towns with their `component`, as a stored table.
 
-    Roads are stored by region, so each batch of them covers a compact area. Turning every batch into stars first
-    leaves Spark a graph of small diameter, which takes few steps.
+    Each region is first contracted to its connected parts. Only the links between parts, far fewer than the
+    roads, go through the iterative search, and each batch of them as stars, which take few steps.
     """
-    stars = network.roads.where("src < dst").select("src", "dst").mapInArrow(_as_stars, "src string, dst string")
-    named = network.towns.join(connected_components(stars).withColumnRenamed("node", "town"), "town", "left")
-    return snapshot(named.selectExpr("* EXCEPT (component)", "coalesce(component, town) AS component")).rows
+    inner = network.roads.where("src < dst AND src_region = dst_region").select("src", "dst", "src_region")
+    regions = inner.union(network.towns.select("town", "town", "region")).groupBy("src_region")
+    parts = snapshot(regions.applyInArrow(_as_stars, _LINK).toDF("town", "part")).rows
+    bridges = locate(network.crossings.where("src < dst"), parts, "src", "dst", details=["part"])
+    links = bridges.selectExpr("src_part AS src", "dst_part AS dst").distinct().mapInArrow(_batches_as_stars, _LINK)
+    merged = connected_components(links).withColumnRenamed("node", "part")
+    named = network.towns.join(parts, "town").join(merged, "part", "left")
+    return snapshot(named.selectExpr("* EXCEPT (part, component)", "coalesce(component, part) AS component")).rows
 
 
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each town of a batch to the first one that the batch connects it to."""
+def _batches_as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names = sorted_names(*pa.table(batch).columns)
-        first, links = np.arange(len(names)), np.array([positions(end, names) for end in batch.columns])
-        while links.size:
-            np.minimum.at(first, links.max(axis=0), links.min(axis=0))
-            while not np.array_equal(first, jumped := first[first]):
-                first = jumped
-            links = first[links]
-            links = links[:, links[0] != links[1]]
-        yield pa.record_batch({"src": names, "dst": names.take(first)})
+        yield from _as_stars(pa.table(batch)).to_batches()
+
+
+def _as_stars(roads: pa.Table) -> pa.Table:
+    """Link each town to the first one that these roads connect it to."""
+    names = sorted_names(roads["src"], roads["dst"])
+    first, links = np.arange(len(names)), np.array([positions(roads[end], names) for end in ("src", "dst")])
+    while links.size:
+        np.minimum.at(first, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(first, jumped := first[first]):
+            first = jumped
+        links = first[links]
+        links = links[:, links[0] != links[1]]
+    return pa.table({"src": names, "dst": names.take(first)})

@@ -17,15 +17,19 @@ from ridgeway.functions.sql import exprs
 from ridgeway.operators.combine import attach, stack
 from ridgeway.operators.roads import both_directions, dispensable_roads, locate, undirected_roads
 from ridgeway.operators.routing.region import RegionRoads
-from ridgeway.runtime.parallel import parallelism
+from ridgeway.runtime.parallel import once, parallelism
 from ridgeway.runtime.scratch import snapshot
 
 # Roads per region, each direction counted, and the fewest regions: no map goes to one task whole.
 REGION_ROADS, MIN_REGIONS = 250_000, 3
+# A region is cut into bands. Its margins are the bands of other regions that most of its roads lead to.
+BANDS, MAX_MARGINS = 4, 8
 # A region's searches are split over tasks that each get a copy of its roads. For fewer rows of searches than a
 # sixteenth of its roads, or than the first number, a copy isn't worth making; above the second a task
 # would hold too much.
 MIN_TASK_SEARCHES, MAX_TASK_SEARCHES = 1_000, 100_000
+# One label of a search tree may sweep a whole area, so this many already pay for a copy.
+MIN_TASK_LABELS = 100
 # A task advances so many searches at once that together they could reach this many roads.
 BATCH_ROADS = 8_000_000
 # Up to this many searches, the numbers of their regions are collected.
@@ -39,8 +43,8 @@ log = logging.getLogger(__name__)
 class RoadNetwork:
     """`entries(src, dst, distance)` and `towns(town, x, y)`, in whole numbers, prepared for routing.
 
-    - `towns`: with their `region`;
-    - `roads`: in both directions, with both ends' position and region, stored by region;
+    - `towns`: with their `region` and `band`;
+    - `roads`: in both directions, with both ends' position, region and band, stored by region;
     - `crossings`: the roads between regions;
     - `least_stretch`: no route is shorter than this times the straight line between its ends;
     - `typical_distance`: the geometric mean of the roads.
@@ -58,7 +62,7 @@ class RoadNetwork:
         self.n_regions = max(math.ceil(roads.measured["roads"] / region_roads), MIN_REGIONS)
         self._min_task_searches = max(roads.measured["roads"] // self.n_regions // 16, MIN_TASK_SEARCHES)
         self.towns = _assign_regions(towns, roads.rows, self.n_regions)
-        self._store(locate(roads.rows, self.towns, "dst", "src", details=["region"]))
+        self._store(locate(roads.rows, self.towns, "dst", "src", details=["region", "band"]))
         roads.discard()
 
     def thinned(self, slack: float) -> "RoadNetwork":
@@ -79,20 +83,21 @@ class RoadNetwork:
         n_searches: int,
         task: Callable[[RegionRoads, pa.Table], pa.Table],
         schema: StructType,
-        with_crossings: bool = True,
+        with_margins: bool = False,
     ) -> DataFrame:
         """Call `task` on shares of `searches`, each with the roads of the `regions` that its rows list.
 
         Busy regions are salted into lanes by the column `seed`. Lanes are sized for at most `n_searches` rows.
-        Without `with_crossings`, a town keeps just one of its roads out of the region.
+        `with_margins` is for rows that list one region, and gives the roads of `_with_margins` instead.
         """
         per_core = math.ceil(n_searches / parallelism(searches.sparkSession))
-        per_task = min(max(per_core, self._min_task_searches), MAX_TASK_SEARCHES)
+        fewest = min(self._min_task_searches, MIN_TASK_LABELS) if with_margins else self._min_task_searches
+        per_task = min(max(per_core, fewest), MAX_TASK_SEARCHES)
         n_lanes = max(math.ceil(n_searches / per_task), 1)
         log.info("advancing %d rows of searches on a map of %d regions", n_searches, self.n_regions)
         demand = searches.groupBy("regions").agg(*exprs(lanes=f"least(ceil(count(*) / {per_task}), {n_lanes})"))
-        roads = self._rows_for(searches, n_searches, with_crossings)
-        needed = roads.join(demand.selectExpr("*", "explode_outer(regions) AS src_region"), "src_region")
+        roads = self._rows_for(searches, n_searches, with_margins)
+        needed = roads.join(demand.selectExpr("*", "explode_outer(regions) AS area"), "area")
 
         # A region's lanes go to consecutive partitions, so that no task gets two of them.
         n_tasks = n_lanes + min(self.n_regions - 1, n_searches)
@@ -114,19 +119,35 @@ class RoadNetwork:
     def _store(self, roads: DataFrame) -> None:
         self.roads = snapshot(roads.repartitionById(self.n_regions, F.col("src_region"))).rows
         self.crossings = snapshot(self.roads.where("src_region != dst_region")).rows
+        self._widened = once(self._with_margins)
 
-    def _rows_for(self, searches: DataFrame, n_searches: int, with_crossings: bool) -> DataFrame:
-        """The roads, and a row for each town. The last few searches name their regions, so that Parquet skips others.
+    def _with_margins(self) -> DataFrame:
+        """For each region as `area`, the roads within it and its margins, so that a route which weaves along a border
+        is found in one pass and not in one per crossing.
 
-        One crossing is enough to mark a border town, so then a town with roads to half of the map bloats no region.
+        One further road is enough to mark a border town, so a town with roads to half of the map bloats no area.
         """
-        marked = [self.roads.where("src_region = dst_region"), self.crossings.dropDuplicates(["src"])]
+        touched = self.crossings.groupBy("src_region", "dst_band").count()
+        ranked = touched.selectExpr("*", "rank() OVER (PARTITION BY src_region ORDER BY -count, dst_band) AS rank")
+        margins = ranked.where(f"rank <= {min(MAX_MARGINS, self.n_regions - 1)}").select("src_region", "dst_band")
+        own = self.towns.sparkSession.range(self.n_regions * BANDS).selectExpr(f"int(id div {BANDS})", "int(id)")
+        within = self.roads.join(own.union(margins).toDF("area", "src_band"), "src_band")
+        within = within.join(own.union(margins).toDF("area", "dst_band"), ["area", "dst_band"])
+        rows = stack([within, self._as_areas(self.crossings.dropDuplicates(["src"]))])
+        return snapshot(rows.repartitionById(self.n_regions, F.col("area"))).rows
+
+    def _as_areas(self, roads: DataFrame) -> DataFrame:
+        """`roads` and a row for each town, with their own region as `area`."""
         towns = self.towns.selectExpr("town AS src", "x AS src_x", "y AS src_y", "region AS src_region")
-        rows = stack([*([self.roads] if with_crossings else marked), towns])
+        return stack([roads, towns]).selectExpr("*", "src_region AS area")
+
+    def _rows_for(self, searches: DataFrame, n_searches: int, with_margins: bool) -> DataFrame:
+        """The rows of all areas. The last few searches name their regions, so that Parquet skips the others."""
+        rows = (self._widened() if with_margins else self._as_areas(self.roads)).drop("src_band", "dst_band")
         if n_searches >= min(self.n_regions, FEW_SEARCHES):
             return rows
         named = {region for row in searches.select("regions").collect() for region in row.regions}
-        return rows.where(F.col("src_region").isin(named))
+        return rows.where(F.col("area").isin(named))
 
 
 def in_batches(rows: pa.Table, search: np.ndarray, region: RegionRoads) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -148,7 +169,7 @@ def _copy_per_lane(regions: DataFrame, n_lanes: int, n_tasks: int) -> DataFrame:
 
 
 def _assign_regions(towns: DataFrame, roads: DataFrame, n_regions: int) -> DataFrame:
-    """Cut the map into strips, and these into tiles, by rank. A town counts once more for each of its roads, so
+    """Cut the map into strips, and these into bands, by rank. A town counts once more for each of its roads, so
     regions have as many roads as each other however towns and roads cluster.
     """
     weighted = towns.select("town", "x", "y").union(roads.select("src", "src_x", "src_y"))
@@ -156,5 +177,6 @@ def _assign_regions(towns: DataFrame, roads: DataFrame, n_regions: int) -> DataF
     winding = strips.selectExpr("*", "spark_partition_id() AS strip").selectExpr(
         "*", "IF(strip % 2 = 0, y, ~y) AS along"
     )
-    tiles = winding.repartitionByRange(n_regions, "strip", "along", "town")
-    return snapshot(tiles.selectExpr("town", "x", "y", "spark_partition_id() AS region").distinct()).rows
+    bands = winding.repartitionByRange(n_regions * BANDS, "strip", "along", "town")
+    placed = bands.selectExpr("town", "x", "y", "spark_partition_id() AS band").distinct()
+    return snapshot(placed.selectExpr("*", f"int(band div {BANDS}) AS region")).rows

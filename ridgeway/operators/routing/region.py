@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from ridgeway.functions.arrow import ArrowColumn, enumerate_runs, positions, sorted_names, to_numpy
+from ridgeway.operators.routing.spelling import spell
 
 
 class RegionRoads:
@@ -33,6 +34,10 @@ class RegionRoads:
         """Each town as a path of its own. Paths are tuples of names, which NumPy joins and compares in bulk."""
         return np.fromiter(zip(to_numpy(self.names)), object, self.size)
 
+    @cached_property
+    def spellings(self) -> np.ndarray:
+        return spell(self.names)
+
     def number(self, names: ArrowColumn) -> np.ndarray:
         return positions(names, self.names)
 

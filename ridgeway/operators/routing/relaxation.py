@@ -6,11 +6,11 @@ A cell is a (tree, town) pair, numbered `tree * towns + town`.
 import numpy as np
 import pyarrow as pa
 
-from ridgeway.functions.arrow import distinct, enumerate_runs, is_among, number_groups, to_numpy, to_tuples
+from ridgeway.functions.arrow import distinct, enumerate_runs, is_among, number_groups, to_numpy
 from ridgeway.operators.routing.network import in_batches
 from ridgeway.operators.routing.region import RegionRoads
 
-FOUND_SCHEMA = """root string, outward boolean, town string, region int, cost bigint, path array<string>,
+FOUND_SCHEMA = """root string, outward boolean, town string, region int, cost bigint, path string,
     border boolean, bound double"""
 
 _UNREACHED = 2**62
@@ -42,14 +42,15 @@ class _Trees:
         """The labels that the other regions, or the requests, have not seen yet."""
         region = self.region
         self._relax()
-        edge = distinct(region.source[~region.inside[region.target]])
+        is_own = region.region == region.region[self.cells[0] % region.size]
+        edge = distinct(region.source[is_own[region.source] & ~is_own[region.target]])
         borders = np.add.outer(np.arange(len(self.trees)) * region.size, edge).ravel()
         borders = borders[self.costs[borders] < _UNREACHED]
         borders = borders[self._is_promising(borders, self.costs[borders])]
         cells = distinct(np.concatenate([borders, self.wanted[self.costs[self.wanted] < _UNREACHED]]))
 
         stands = (self.costs[self.cells] == self.given) & (self.given < _UNREACHED)
-        starts, known = self.cells[stands], to_tuples(self.labels["path"].filter(stands))
+        starts, known = self.cells[stands], to_numpy(self.labels["path"].filter(stands))
         paths = self._trace(cells, starts, known) if with_paths else np.repeat(known[:1], len(cells))
         seen = ~to_numpy(self.labels["fresh"], null=True)[stands] & is_among(starts, cells)
         is_news, at = np.ones(len(cells), bool), np.searchsorted(cells, starts[seen])
@@ -122,7 +123,7 @@ class _Trees:
         while changed.size:
             owner, nth = enumerate_runs(first_step[changed + 1] - first_step[changed])
             to = later[first_step[changed][owner] + nth]
-            so_far, stop = paths[changed][owner], self.region.stops[town[to]]
+            so_far, stop = paths[changed][owner], self.region.spellings[town[to]]
             offers = np.where(outward[to], so_far, stop) + np.where(outward[to], stop, so_far)
             better = np.less(offers, paths[to], out=np.ones(len(to), bool), where=has_path[to])
             paths[to[better]], has_path[to] = offers[better], True

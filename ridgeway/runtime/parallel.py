@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from typing import TypeVar
 
@@ -20,12 +21,15 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 def once(build: Callable[[], T]) -> Callable[[], T]:
-    """Defer `build` until its result is first needed, and share that result between threads."""
-    lock, cached = threading.Lock(), cache(build)
+    """Defer `build` until its result is first needed, and share that result between threads.
+
+    It runs in the present context, so the scratch tables that it writes last as long as if it ran now.
+    """
+    lock, cached, context = threading.Lock(), cache(build), copy_context()
 
     def result() -> T:
         with lock:
-            return cached()
+            return context.run(cached)
 
     return result
 
