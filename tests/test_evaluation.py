@@ -44,6 +44,17 @@ def test_order_carries_across_slices_without_groups(spark):
         assert_rows(squares.squared_steps("square"), [(sum((2 * n + 1) ** 2 for n in range(499)),)])
 
 
+def test_slices_are_even_and_in_order_with_a_dominant_group_and_odd_keys(spark):
+    rows = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 'busy', concat('\"é', id % 50)) AS name",
+        "CASE id % 7 WHEN 0 THEN double('nan') WHEN 1 THEN double('-inf') WHEN 2 THEN NULL ELSE sin(id) END AS level",
+        "CAST(timestamp_micros(id) AS timestamp_ntz) AS at",
+    )
+    sliced = in_order(rows, ["level", "at"], ["name"]).sliced.orderBy("name", "level", "at")
+    numbers = sliced.toArrow()["_slice"].to_numpy()
+    assert (np.diff(numbers) >= 0).all() and np.bincount(numbers).max() < 1.5 * 30_000 / 8
+
+
 def test_approximate_areas(result_of, folder):
     assert_rows(result_of(scores.approx_roc_auc), run_sql(folder, scores_sql.ROC_AUC), absolute=0.003)
 

@@ -5,8 +5,10 @@ import time
 
 import pytest
 
+from ridgeway.operators import roc
 from ridgeway.operators.paths import path_costs
 from ridgeway.operators.requests import validate
+from ridgeway.operators.residuals import residual_statistics
 from ridgeway.operators.scoring import predict_linear
 from ridgeway.plans import advertising, grids, passengers, schedules, series, tours, trips
 from ridgeway.runtime import scratch
@@ -30,6 +32,17 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(node):
+    """How many rows each shuffle below a node of an executed plan wrote."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan())
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+    return sum((shuffled_rows(node.children().apply(n)) for n in range(node.children().size())), own)
+
+
 def score_by_group(rows, keys):
     coefficients = keys.selectExpr("key", "'x' AS term", "2D AS estimate")
     return predict_linear(rows.selectExpr("key", "sqrt(id) AS x"), coefficients, ["x"], ["key"])
@@ -80,6 +93,22 @@ def test_an_input_is_prepared_only_once(spark, awkward_folder, query, table, sca
         assert final_plan(query(spark, awkward_folder)).count(f"/{table}.parquet") == scans
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: roc.roc_area(roc.rank_thresholds(rows, ["key"])),
+        lambda rows: roc.roc_curve(roc.rank_thresholds(rows, ["key"])),
+        lambda rows: residual_statistics(rows, ["id"], ["key"]),
+    ],
+    ids=["roc_area", "roc_curve", "residual_statistics"],
+)
+def test_rows_are_put_in_order_by_one_shuffle(spark, operator):
+    columns = ("id", "id % 3 AS key", "sin(id) AS score", "int(id % 2) AS actual", "cos(id) AS residual")
+    result = operator(spark.range(20_000).selectExpr(*columns))
+    result.collect()
+    assert [n for n in shuffled_rows(result._jdf.queryExecution().executedPlan()) if n > 1000] == [20_000]
+
+
 def test_the_time_to_measure_a_tour_grows_with_its_stops_and_not_their_square(spark, tmp_path):
     def seconds(n_tours, n_stops):
         places = {f"stop {n}": (n, 0) for n in range(n_stops)}
