@@ -79,6 +79,7 @@ _HELP = {
     "tolerance": "stop once a step changes the cost by no more than this",
     "test_share": "share of the rows to hold out",
     "seed": "seed of all random draws",
+    "landmarks": "towns to measure the whole map from first, which narrows the searches of many far pairs",
     "region_roads": "most roads per map region; a task holds one region at a time, and four at most",
     "files": "CSV file, or folder of files with one header",
     "target": "column to predict",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgeway.operators.requests import distinct_requests
 from ridgeway.operators.roads import adjacency_entries, undirected_roads
+from ridgeway.operators.routing.landmarks import with_landmarks
 from ridgeway.operators.routing.network import REGION_ROADS, RoadNetwork
 from ridgeway.sources.inputs import read_parquet
 from ridgeway.sources.tables import ROAD_LISTS, ROUTE_REQUESTS, TOWNS
@@ -31,9 +32,9 @@ class RoadMap:
         """One row per two-way road."""
         return undirected_roads(self.entries(), self.towns)
 
-    def network(self, region_roads: int = REGION_ROADS) -> RoadNetwork:
+    def network(self, region_roads: int = REGION_ROADS, landmarks: int = 0) -> RoadNetwork:
         """The map, prepared for routing. This runs Spark jobs."""
-        return RoadNetwork(self.entries(), self.towns, region_roads)
+        return with_landmarks(RoadNetwork(self.entries(), self.towns, region_roads), landmarks)
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ and only searches that cross a border are shuffled again. Answers never depend o
 - `network`: the regions and their margins, and the salted cogroup that pairs work with them;
 - `components`: which towns are connected at all;
 - `cheapest`: cheapest routes, sharing one search among requests with a common end;
+- `landmarks`: optional lower bounds that narrow the searches for far pairs;
 - `spelling`: paths as single strings while they are searched;
 - `relay`: the loop that hands step-by-step searches from region to region;
 - `best_first`, `walks`: greedy and priority search, hill climbing and annealing, on that loop;

@@ -10,9 +10,11 @@ were asked for and those on region borders have one. Each pass
 
 As in A*, a tree grows only where cost plus a lower bound of the remaining way can still beat its answers.
 For the first passes it also stays within a radius, which is enough for near pairs. A tree that has not reached
-all its towns by then grows without one, a ring of regions per pass, until it has.
+all its towns by then grows without one, a ring of regions per pass, until it has. On a map with `landmarks` the radius
+is close to the true cost of far pairs too, so a tree keeps it for as long as it can grow.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridgeway.functions.numeric import straight_line
-from ridgeway.functions.sql import exprs, literal
+from ridgeway.functions.sql import array, exprs, literal
 from ridgeway.operators.combine import attach, stack
 from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.operators.routing.relaxation import FOUND_SCHEMA, grow_trees
@@ -29,9 +31,10 @@ from ridgeway.runtime.scratch import snapshot
 
 # The radius is this many straight lines plus this many typical roads, and holds for this many passes.
 _DETOUR, _SPARE_ROADS, _NARROW_PASSES = 3, 32, 2
+# With landmarks it is this many times their lower bound, plus this many typical roads.
+_GUIDED_DETOUR, _GUIDED_SPARE_ROADS = 1.15, 12
 
 _TREE = ["root", "outward"]
-_BOX = {"west": "min(x)", "east": "max(x)", "south": "min(y)", "north": "max(y)"}
 
 
 def cheapest_routes(network: RoadNetwork, pairs: DataFrame, with_paths: bool = True) -> DataFrame:
@@ -44,16 +47,12 @@ def cheapest_routes(network: RoadNetwork, pairs: DataFrame, with_paths: bool = T
     )
 
 
-def least_costs_to(network: RoadNetwork, towns: DataFrame, goal: Row) -> DataFrame:
-    """Each `town` of `towns` with its `cost` to `goal`, which is one of their rows and connected to all."""
-    wanted = towns.selectExpr(
-        "false AS outward",
-        f"{literal(goal.town)} AS root",
-        f"{goal.region} AS root_region",
-        *("town", "region", "x", "y"),
-        f"{straight_line('x', 'y', f'{goal.x}L', f'{goal.y}L')} AS straight_line",
-    )
-    return _reach_all(network, wanted, with_paths=False).select("town", "cost")
+def least_costs_to(network: RoadNetwork, towns: DataFrame, goals: Sequence[Row]) -> DataFrame:
+    """Each `town` of `towns` with its `cost` to each `goal`. These are a few of their rows, connected to all."""
+    roots = array(f"({literal(goal.town)}, {goal.region}, {goal.x}L, {goal.y}L)" for goal in goals)
+    wanted = towns.selectExpr("town", "region", "x", "y", f"inline({roots}) AS (root, root_region, root_x, root_y)")
+    wanted = wanted.selectExpr("*", "false AS outward", f"{straight_line('x', 'y', 'root_x', 'root_y')} AS line")
+    return _reach_all(network, wanted, with_paths=False).selectExpr("town", "root AS goal", "cost")
 
 
 def _root_at_busier_end(pairs: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def _root_at_busier_end(pairs: DataFrame) -> DataFrame:
         "IF(outward, origin_region, goal_region) AS root_region",
         "IF(outward, goal, origin) AS town",
         *(f"IF(outward, goal_{name}, origin_{name}) AS {name}" for name in ("region", "x", "y")),
-        f"{straight_line('origin_x', 'origin_y', 'goal_x', 'goal_y')} AS straight_line",
+        f"{straight_line('origin_x', 'origin_y', 'goal_x', 'goal_y')} AS line",
     )
 
 
@@ -78,8 +77,9 @@ def _reach_all(network: RoadNetwork, wanted: DataFrame, with_paths: bool) -> Dat
     candidates, answers, schema = _first_labels(network, wanted, with_paths), [], StructType.fromDDL(FOUND_SCHEMA)
     while True:
         best = snapshot(_best_labels(candidates))
+        widen = len(answers) == _NARROW_PASSES and not network.n_landmarks
         labels = snapshot(
-            _with_tree_facts(best.rows, widen=len(answers) == _NARROW_PASSES),
+            _with_tree_facts(best.rows, 2 + network.n_landmarks, widen),
             active="count_if(is_active)",
             unreached="count_if(is_final AND cost IS NULL)",
         )
@@ -90,12 +90,12 @@ def _reach_all(network: RoadNetwork, wanted: DataFrame, with_paths: bool) -> Dat
         if not labels.measured["active"]:
             return stack(answers)
         active = labels.rows.where("is_active").selectExpr(
-            *(*_TREE, "town", "cost", "path", "fresh", "bound", "holds_all", *_BOX),
+            *(*_TREE, "town", "cost", "path", "fresh", "bound", "holds_all", "low", "high"),
             *("radius IS NOT NULL AS wanted", "array(region) AS regions", "xxhash64(root) AS seed"),
         )
         found = network.in_regions(active, labels.measured["active"], task, schema, with_margins=True)
         spread = labels.rows.where("NOT is_final").selectExpr(
-            *_TREE, "town", "region", "cost", "path", "false AS fresh", "x", "y", "radius"
+            *_TREE, "town", "region", "cost", "path", "false AS fresh", "place", "radius"
         )
         candidates = stack([spread, _with_offers(network, found, with_paths)])
 
@@ -103,12 +103,19 @@ def _reach_all(network: RoadNetwork, wanted: DataFrame, with_paths: bool) -> Dat
 def _first_labels(network: RoadNetwork, wanted: DataFrame, with_paths: bool) -> DataFrame:
     """A label for every root, `fresh` until its region has spread it, and a blank one for every wanted town.
 
-    Wanted towns are those with a position and a radius.
+    Wanted towns are those with a radius and a `place`: their x, y and costs to the landmarks.
     """
     per_line = literal(_DETOUR * max(network.least_stretch, 1.0))
-    radius = f"{per_line} * straight_line + {literal(_SPARE_ROADS * network.typical_distance)}"
-    both_ends = f"""stack(2, root, root_region, 0L, true, NULL, NULL, NULL, town, region, NULL, NULL, x, y, {radius})
-                    AS (town, region, cost, fresh, x, y, radius)"""
+    wanted = network.with_marks(wanted, "town", "root").selectExpr(
+        "*",
+        "concat(array(bigint(x), bigint(y)), town_marks) AS place",
+        "array_max(zip_with(town_marks, root_marks, (a, b) -> abs(a - b))) AS least_cost",
+        f"""IF(least_cost > 0,
+               {literal(_GUIDED_DETOUR)} * least_cost + {literal(_GUIDED_SPARE_ROADS * network.typical_distance)},
+               {per_line} * line + {literal(_SPARE_ROADS * network.typical_distance)}) AS radius""",
+    )
+    both_ends = """stack(2, root, root_region, 0L, true, NULL, NULL, town, region, NULL, NULL, place, radius)
+                   AS (town, region, cost, fresh, place, radius)"""
     path = spelled("root") if with_paths else "''"
     return wanted.selectExpr(*_TREE, both_ends).selectExpr("*", f"IF(fresh, {path}, NULL) AS path")
 
@@ -127,21 +134,23 @@ def _best_labels(candidates: DataFrame) -> DataFrame:
     """Each town's `best` label. An offer that only ties with a label is not fresh."""
     best = "min(struct(cost, path, fresh)) FILTER (WHERE cost IS NOT NULL)"
     places = candidates.groupBy(*_TREE, "town", "region")
-    return places.agg(*exprs(best=best, x="max(x)", y="max(y)", radius="max(radius)"))
+    return places.agg(*exprs(best=best, place="max(place)", radius="max(radius)"))
 
 
-def _with_tree_facts(labels: DataFrame, widen: bool) -> DataFrame:
+def _with_tree_facts(labels: DataFrame, n_axes: int, widen: bool) -> DataFrame:
     """The labels, with what their regions must know of the whole tree.
 
-    That is the box around the wanted towns, the `bound` beyond which no cost can matter, and whether the region
-    `holds_all` wanted towns and may thus lower the bound itself. A label `is_active` if its region has a fresh one.
+    That is the box from `low` to `high` around the wanted towns' places, the `bound` beyond which no cost can
+    matter, and whether the region `holds_all` wanted towns and may thus lower the bound itself. A label
+    `is_active` if its region has a fresh one.
 
     A tree that lacks an answer loses its radius, and spreads all its labels again, when it has no fresh one or it
     is time to `widen`. Any other tree without a fresh label `is_final`, and keeps only those of its wanted towns.
     """
     trees = labels.groupBy(*_TREE).agg(
         *exprs(
-            **_BOX,
+            low=array(f"min(place[{axis}])" for axis in range(n_axes)),
+            high=array(f"max(place[{axis}])" for axis in range(n_axes)),
             grows="max(best.fresh)",
             widens=f"max(best IS NULL AND radius < double('inf')) AND ({widen} OR NOT max(best.fresh))",
             reach="least(max(radius), max(IF(radius IS NULL, NULL, coalesce(best.cost, double('inf')))))",
@@ -150,7 +159,7 @@ def _with_tree_facts(labels: DataFrame, widen: bool) -> DataFrame:
         )
     )
     informed = attach(labels, trees, _TREE).selectExpr(
-        *(*_TREE, "town", "region", "best.cost", "best.path", "x", "y", *_BOX),
+        *(*_TREE, "town", "region", "best.cost", "best.path", "place", "low", "high"),
         "IF(widens, best IS NOT NULL, best.fresh) AS fresh",
         "IF(widens, radius + double('inf'), radius) AS radius",
         "IF(widens, double('inf'), reach) AS bound",

@@ -47,7 +47,8 @@ class RoadNetwork:
     - `roads`: in both directions, with both ends' position, region and band, stored by region;
     - `crossings`: the roads between regions;
     - `least_stretch`: no route is shorter than this times the straight line between its ends;
-    - `typical_distance`: the geometric mean of the roads.
+    - `typical_distance`: the geometric mean of the roads;
+    - `n_landmarks`: to how many towns the costs of all others are known.
     """
 
     def __init__(self, entries: DataFrame, towns: DataFrame, region_roads: int = REGION_ROADS):
@@ -62,6 +63,7 @@ class RoadNetwork:
         self.n_regions = max(math.ceil(roads.measured["roads"] / region_roads), MIN_REGIONS)
         self._min_task_searches = max(roads.measured["roads"] // self.n_regions // 16, MIN_TASK_SEARCHES)
         self.towns = _assign_regions(towns, roads.rows, self.n_regions)
+        self._marks, self.n_landmarks = None, 0
         self._store(locate(roads.rows, self.towns, "dst", "src", details=["region", "band"]))
         roads.discard()
 
@@ -71,6 +73,18 @@ class RoadNetwork:
         thinned._store(self.roads.join(dispensable_roads(self.roads, slack), ["src", "dst"], "left_anti"))
         return thinned
 
+    def marked(self, marks: DataFrame, n_landmarks: int) -> "RoadNetwork":
+        """The map with each `town`'s `marks`, its costs to the landmarks."""
+        marked = copy.copy(self)
+        marked._marks, marked.n_landmarks, marked._widened = marks, n_landmarks, once(marked._with_margins)
+        return marked
+
+    def with_marks(self, rows: DataFrame, *ends: str) -> DataFrame:
+        """For each column of towns in `ends`, add `<end>_marks`; empty on a map without landmarks."""
+        if self._marks is None:
+            return rows.selectExpr("*", *(f"CAST(array() AS array<bigint>) AS {end}_marks" for end in ends))
+        return locate(rows, self._marks, *ends, details=["marks"])
+
     def undirected(self) -> DataFrame:
         """Each road once: `town_a`, `town_b`, `distance` and both towns' positions."""
         ends = {"src": "town_a", "dst": "town_b"}
@@ -134,7 +148,7 @@ class RoadNetwork:
         within = self.roads.join(own.union(margins).toDF("area", "src_band"), "src_band")
         within = within.join(own.union(margins).toDF("area", "dst_band"), ["area", "dst_band"])
         rows = stack([within, self._as_areas(self.crossings.dropDuplicates(["src"]))])
-        return snapshot(rows.repartitionById(self.n_regions, F.col("area"))).rows
+        return snapshot(self.with_marks(rows, "src").repartitionById(self.n_regions, F.col("area"))).rows
 
     def _as_areas(self, roads: DataFrame) -> DataFrame:
         """`roads` and a row for each town, with their own region as `area`."""

@@ -5,7 +5,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from ridgeway.functions.arrow import ArrowColumn, enumerate_runs, positions, sorted_names, to_numpy
+from ridgeway.functions.arrow import ArrowColumn, enumerate_runs, positions, sorted_names, to_matrix, to_numpy
 from ridgeway.operators.routing.spelling import spell
 
 
@@ -28,6 +28,15 @@ class RegionRoads:
         order = np.argsort(src * self.size + dst)
         self.source, self.target, self.distance = src[order], dst[order], to_numpy(roads["distance"])[order]
         self._first_road = np.searchsorted(self.source, np.arange(self.size + 1))
+        self._rows, self._own = rows, own
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        """One row of all towns for x, one for y and one per landmark. Only towns inside have their costs to those."""
+        given = to_matrix(self._rows["src_marks"]).T
+        marks = np.zeros((len(given), self.size), np.int64)
+        marks[:, self._own] = given
+        return np.vstack([self.x, self.y, marks])
 
     @cached_property
     def stops(self) -> np.ndarray:

@@ -6,7 +6,7 @@ A cell is a (tree, town) pair, numbered `tree * towns + town`.
 import numpy as np
 import pyarrow as pa
 
-from ridgeway.functions.arrow import distinct, enumerate_runs, is_among, number_groups, to_numpy
+from ridgeway.functions.arrow import distinct, enumerate_runs, is_among, number_groups, to_matrix, to_numpy
 from ridgeway.operators.routing.network import in_batches
 from ridgeway.operators.routing.region import RegionRoads
 
@@ -31,7 +31,7 @@ class _Trees:
         self.region, self.labels, self.stretch = region, labels, stretch
         self.cells = tree * region.size + region.number(labels["town"])
         self.trees = labels.take(np.flatnonzero(np.diff(tree, prepend=-1)))
-        self.box = [to_numpy(self.trees[side]) for side in ("west", "east", "south", "north")]
+        self.low, self.high = (to_matrix(self.trees[corner]).T.copy() for corner in ("low", "high"))
         self.bound = to_numpy(self.trees["bound"])
         self.given = to_numpy(labels["cost"], null=_UNREACHED)
         self.wanted = np.sort(self.cells[to_numpy(labels["wanted"])])
@@ -94,9 +94,10 @@ class _Trees:
 
     def _is_promising(self, cells: np.ndarray, costs: np.ndarray) -> np.ndarray:
         tree, town = np.divmod(cells, self.region.size)
-        (west, east, south, north), x, y = self.box, self.region.x[town], self.region.y[town]
-        to_box = np.hypot(x - x.clip(west[tree], east[tree]), y - y.clip(south[tree], north[tree]))
-        return self.region.inside[town] & ((costs + self.stretch * to_box) * _MARGIN <= self.bound[tree])
+        places = self.region.places.take(town, axis=1)
+        to_box = np.abs(places - places.clip(self.low.take(tree, axis=1), self.high.take(tree, axis=1)))
+        rest = np.maximum(self.stretch * np.hypot(*to_box[:2]), to_box[2:].max(axis=0, initial=0))
+        return self.region.inside[town] & ((costs + rest) * _MARGIN <= self.bound[tree])
 
     def _cheapest_steps(self, cells: np.ndarray) -> np.ndarray:
         """All steps on cheapest ways to `cells`, as columns (cell, next cell), in the order of the first."""

@@ -134,7 +134,7 @@ def signposts(network: RoadNetwork, goal: str) -> DataFrame:
     root = towns.where(f"town = {literal(goal)}").first()
     if root is None:
         raise ValueError(f"{goal} is no town of the map")
-    costs = least_costs_to(network, towns.where(f"component = {literal(root.component)}"), root)
+    costs = least_costs_to(network, towns.where(f"component = {literal(root.component)}"), [root]).drop("goal")
     onward = locate(network.roads, costs, "src", "dst", details=["cost"]).where("dst_cost + distance = src_cost")
     next_towns = onward.withColumnRenamed("src", "town").groupBy("town").agg(*exprs(next_town="min(dst)"))
     signed = towns.join(costs, "town", "left").join(next_towns, "town", "left")

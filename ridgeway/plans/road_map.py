@@ -10,7 +10,7 @@ from ridgeway.operators.combine import attach
 from ridgeway.operators.forest import trace_to_roots
 from ridgeway.operators.roads import judge_entries, list_places, shortcuts
 from ridgeway.operators.routing.components import with_components
-from ridgeway.runtime.scratch import checkpoint, scratch_path
+from ridgeway.runtime.scratch import scratch_path
 from ridgeway.sources.tables import ROAD_LISTS, TOWNS
 
 
@@ -44,7 +44,7 @@ def heuristic_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def road_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every town's connected road network, and the size of that network."""
-    towns = checkpoint(with_components(RoadMap.in_folder(spark, folder).network()).select("town", "component"))
+    towns = with_components(RoadMap.in_folder(spark, folder).network()).select("town", "component")
     sizes = towns.groupBy("component").agg(*exprs(n_towns="count(*)"))
     return attach(towns, sizes, ["component"]).select("town", "component", "n_towns")
 

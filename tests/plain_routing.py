@@ -43,7 +43,7 @@ class PlainMap:
 
     def cheapest(self, origin, goal):
         path = [origin]
-        while step := self.next_town(path[-1], goal):
+        while (step := self.next_town(path[-1], goal)) is not None:
             path.append(step)
         return path if path[-1] == goal else None
 

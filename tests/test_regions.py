@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from functools import partial
+from itertools import product
 
 import pytest
 
@@ -15,6 +16,7 @@ from ridgeway.operators.routing import network as regions
 from ridgeway.operators.routing import walks
 from ridgeway.operators.routing.best_first import weighted_estimate
 from ridgeway.operators.routing.components import with_components
+from ridgeway.operators.routing.landmarks import with_landmarks
 from ridgeway.operators.routing.network import RoadNetwork
 from ridgeway.operators.routing.router import Router
 from ridgeway.operators.routing.walks import Annealing
@@ -148,6 +150,39 @@ def test_a_few_searches_read_only_their_own_regions(spark):
     assert paths_of(Router(network, request).hill_climb()) == {1: names}
 
 
+def routes_between(spark, network, pairs):
+    numbered = [(n, *ends) for n, ends in enumerate(pairs)]
+    requests = spark.createDataFrame(numbered, "request_id long, origin string, goal string")
+    paths = paths_of(Router(network, snapshot(requests).rows).cheapest())
+    return [paths[n] for n in range(len(pairs))]
+
+
+def test_a_route_that_weaves_along_a_border_does_not_take_a_pass_per_crossing(spark, caplog):
+    points = {f"{x:02}/{y:02}": (x, y) for x in range(24) for y in range(12)}
+    entries = [(f"{x:02}/{y + x % 2:02}", f"{x + 1:02}/{y + 1 - x % 2:02}", 2) for x in range(23) for y in range(11)]
+    network, pairs = network_of(spark, points, entries), [(f"00/{y:02}", f"23/{y + 1:02}") for y in range(11)]
+    assert network.crossings.count() > 40
+    with caplog.at_level("INFO", regions.log.name):
+        assert routes_between(spark, network, pairs) == [PlainMap(points, entries).cheapest(*ends) for ends in pairs]
+    assert 0 < len(caplog.records) <= 3
+
+
+def test_far_pairs_with_ties_and_a_tunnel_are_exact_with_and_without_landmarks(spark):
+    draw = random.Random(0)
+    # Made-up names, many of which begin with another one and hold the characters that close and escape a name.
+    names = ["".join(letters) for size in range(5) for letters in product("\x00\x01\x02é", repeat=size)]
+    at = dict(zip(product(range(16), repeat=2), draw.sample(names, 256)))
+    points = {name: (10 * x, 10 * y) for (x, y), name in at.items()} | {"isle": (-50, 0), "islet": (-50, 90)}
+    entries = [(at[x, y], at[to], 10) for x, y in at for to in ((x + 1, y), (x, y + 1)) if to in at]
+    entries += [(at[2, 1], at[13, 14], 1), ("isle", "islet", 99)]
+    pairs, plain = [("isle", "islet"), *(draw.sample(list(points), 2) for _ in range(150))], PlainMap(points, entries)
+    network = network_of(spark, points, entries, region_roads=250)
+    guided = with_landmarks(network)
+    assert guided.n_landmarks >= 4
+    for routes in together(spark, *(partial(routes_between, spark, each, pairs) for each in (network, guided))):
+        assert routes == [plain.cheapest(*ends) for ends in pairs]
+
+
 def test_components_when_nearly_every_road_crosses_a_border(spark):
     draw = random.Random(0)
     points = {f"town {n}": (draw.randrange(999), draw.randrange(999)) for n in range(150)}
