@@ -14,6 +14,7 @@ _STATUS_LINE = re.compile(rb"HTTP/\d(?:\.\d)? +(\d{3})")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+_LENGTH, _READ_BYTES = re.compile(r"[0-9]{1,30}"), 1 << 20
 
 
 class Malformed(ValueError):
@@ -75,7 +76,7 @@ def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         while line := stream.readline():
             if line.strip():
                 yield _parse_record(line, stream)
-    except (EOFError, OSError, OverflowError, zlib.error) as error:
+    except (EOFError, OSError, zlib.error) as error:
         raise Malformed("damaged_archive") from error
 
 
@@ -88,8 +89,17 @@ def _parse_record(version: bytes, stream: io.BufferedIOBase) -> tuple[dict[str,
             spelled, _, value = line.partition(":")
             name = spelled.lower()
             fields[name] = value.strip()
-    if version.startswith(b"WARC/") and fields.get("content-length", "").isdecimal():
-        block = stream.read(int(fields["content-length"]))
+    if version.startswith(b"WARC/") and _LENGTH.fullmatch(fields.get("content-length", "")):
+        block = _read_up_to(stream, int(fields["content-length"]))
         if stream.read(len(_BLANK_LINE)) == _BLANK_LINE:
             return fields, block
     raise Malformed("damaged_archive")
+
+
+def _read_up_to(stream: io.BufferedIOBase, size: int) -> bytes:
+    """In pieces, since one read would first reserve all the memory that a damaged header may claim."""
+    pieces = []
+    while size and (piece := stream.read(min(size, _READ_BYTES))):
+        pieces.append(piece)
+        size -= len(piece)
+    return b"".join(pieces)
