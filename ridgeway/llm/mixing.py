@@ -86,8 +86,8 @@ def _with_weights(totals: DataFrame, weights: Mapping[str | None, float] | Seque
         pairs = [(source, float(weight)) for source, weight in weights.items()]
         named = totals.sparkSession.createDataFrame(pairs, "name string, weight double")
         return totals.join(named, F.expr("source <=> name"), "left").drop("name").fillna(0.0, ["weight"])
-    stored = snapshot(totals.selectExpr("*", "source IS NULL AS unnamed")).rows
-    ranked = in_order(stored, ["unnamed", "source"]).with_running_sums(rank="1").rows
+    ordered = in_order(totals.selectExpr("*", "source IS NULL AS unnamed"), ["unnamed", "source"])
+    ranked = ordered.with_running_sums(rank="1").rows
     cycle = array(literal(float(weight)) for weight in weights)
     return ranked.selectExpr("source", "source_size", f"{cycle}[(rank - 1) % {len(weights)}] AS weight")
 
