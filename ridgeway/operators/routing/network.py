@@ -46,6 +46,7 @@ class RoadNetwork:
     - `towns`: with their `region` and `band`;
     - `roads`: in both directions, with both ends' position, region and band, stored by region;
     - `crossings`: the roads between regions;
+    - `areas()`: the roads of each region and its margins, stored at the first call;
     - `least_stretch`: no route is shorter than this times the straight line between its ends;
     - `typical_distance`: the geometric mean of the roads;
     - `n_landmarks`: to how many towns the costs of all others are known.
@@ -76,7 +77,7 @@ class RoadNetwork:
     def marked(self, marks: DataFrame, n_landmarks: int) -> "RoadNetwork":
         """The map with each `town`'s `marks`, its costs to the landmarks."""
         marked = copy.copy(self)
-        marked._marks, marked.n_landmarks, marked._widened = marks, n_landmarks, once(marked._with_margins)
+        marked._marks, marked.n_landmarks, marked.areas = marks, n_landmarks, once(marked._with_margins)
         return marked
 
     def with_marks(self, rows: DataFrame, *ends: str) -> DataFrame:
@@ -133,7 +134,7 @@ class RoadNetwork:
     def _store(self, roads: DataFrame) -> None:
         self.roads = snapshot(roads.repartitionById(self.n_regions, F.col("src_region"))).rows
         self.crossings = snapshot(self.roads.where("src_region != dst_region")).rows
-        self._widened = once(self._with_margins)
+        self.areas = once(self._with_margins)
 
     def _with_margins(self) -> DataFrame:
         """For each region as `area`, the roads within it and its margins, so that a route which weaves along a border
@@ -157,7 +158,7 @@ class RoadNetwork:
 
     def _rows_for(self, searches: DataFrame, n_searches: int, with_margins: bool) -> DataFrame:
         """The rows of all areas. The last few searches name their regions, so that Parquet skips the others."""
-        rows = (self._widened() if with_margins else self._as_areas(self.roads)).drop("src_band", "dst_band")
+        rows = (self.areas() if with_margins else self._as_areas(self.roads)).drop("src_band", "dst_band")
         if n_searches >= min(self.n_regions, FEW_SEARCHES):
             return rows
         named = {region for row in searches.select("regions").collect() for region in row.regions}

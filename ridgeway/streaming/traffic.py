@@ -64,6 +64,7 @@ class RouteAnswers(IncrementalJob):
         super().__init__(spark, output)
         self._network = RoadMap.at(spark, towns, road_lists).network()
         self._towns = with_components(self._network)
+        self._network.areas()
 
     def update(self, rows: DataFrame) -> Mapping[Output, DataFrame]:
         validated = validate(strip_names(rows), self._towns)
