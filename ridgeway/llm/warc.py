@@ -134,12 +134,15 @@ def list_pages(records: DataFrame) -> DataFrame:
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
-    """Group by the id of the first segment, order by number, and check the numbers and the declared total length."""
+    """Group by the id of the first segment, order by number, and check the numbers and the declared total length.
+
+    Each task drops its repeats of a segment before the shuffle, so a group is as large as one copy of its record.
+    """
     numbered = segments.withColumns({name: F.col(name).try_cast("bigint") for name in ("number", "total")})
     grouped = numbered.groupBy(*exprs(origin="coalesce(origin, record_id)")).agg(
         *exprs(
             head=f"min(IF(number = 1, struct({', '.join(_HEADER)}, archive), NULL))",
-            parts="sort_array(array_distinct(collect_list(struct(number, block))))",
+            parts="sort_array(array_distinct(collect_set(struct(number, block))))",
             total="max(total)",
         )
     )
