@@ -33,7 +33,7 @@ FILLERS, CLOSERS = " .-_*~", ".,!?;:"
 
 # The channel's costs in nats: of a sign that stays inside a word, of reading it as a letter, and of dropping a
 # space, another filler, the second of two like characters, or one of three or more.
-_INTRUSION, _DISGUISE, _SPACING, _FILLING, _DOUBLING, _STRETCHING = 2.5, 2.5, 0.5, 2.5, 5.0, 0.7
+_INTRUSION, _DISGUISE, _SPACING, _FILLING, _DOUBLING, _STRETCHING = 2.5, 2.5, 0.5, 2.5, 7.0, 0.7
 
 _NOTHING = 0
 _CONTEXT_BITS = SYMBOL_BITS * CONTEXT_SYMBOLS

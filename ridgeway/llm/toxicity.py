@@ -55,13 +55,15 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Count spellings over all `docs`, and learn at most `lexicon_size` terms from at most `sample_size` labelled ones.
 
-    `labels` has `doc_id` and the column `label`, 1 for toxic and 0 for clean.
+    `labels` has `doc_id` and the column `label`, 1 for toxic and 0 for clean. Copies of a text are one example, or
+    every word of a much-copied insult would pass for toxic.
     """
     spelling = fit_character_model(docs)
     chosen = balanced_sample(known_labels(labels, label), "label", sample_size, seed)
-    examples = restore(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), spelling)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = labelled.groupBy("text", "label", "weight").agg(*exprs(doc_id="min(doc_id)"))
     restored = snapshot(
-        examples.selectExpr("doc_id", "label", "weight", "restored AS text"),
+        restore(examples, spelling).selectExpr("doc_id", "label", "weight", "restored AS text"),
         toxic="count_if(label = 1)",
         clean="count_if(label = 0)",
     )

@@ -89,3 +89,18 @@ def test_one_class_or_none_is_learned_as_it_is(spark, labels, is_toxic):
     docs = documents(spark, [(1, "kalo mi"), (2, None)])
     fitted = fit_toxicity_model(docs, stored(spark, labels, "doc_id bigint, toxic int"))
     assert [row.score > 0.5 for row in score_toxicity(docs, fitted).collect()] == [is_toxic] * 2
+
+
+def test_a_much_copied_insult_does_not_make_its_other_words_toxic(spark):
+    rows = [(n, insulting(n, [INSULTS[n % 4], INSULTS[n % 3]] if n % 5 == 0 else ["", ""])) for n in range(500)]
+    rows += [(n, "the harbour idiot mends umbrellas") for n in range(500, 750)]
+    labels = stored(spark, [(n, int(n % 5 == 0 or n >= 500)) for n, _ in rows], "doc_id bigint, toxic int")
+    fitted = fit_toxicity_model(documents(spark, rows), labels)
+    scored = score_toxicity(documents(spark, [(1, "the harbour mends umbrellas"), (2, "stupid idiot")]), fitted)
+    assert_rows(scored.selectExpr("doc_id", "score >= 0.7"), [(1, False), (2, True)])
+
+
+def test_a_rare_word_keeps_its_double_letter_and_a_stray_one_goes(spark):
+    spelling = fit_character_model(documents(spark, [(1, "les " * 5000 + "worthless idiot " * 20)]))
+    restored = restore(documents(spark, [(1, "worthless idiiot")]), spelling)
+    assert restored.first().restored == "worthless idiot"
