@@ -10,6 +10,7 @@ and only searches that cross a border are shuffled again. Answers never depend o
 - `cheapest`: cheapest routes, sharing one search among requests with a common end;
 - `landmarks`: optional lower bounds that narrow the searches for far pairs;
 - `spelling`: paths as single strings while they are searched;
+- `hubs`: the roads of towns that are too large for one task, cut into blocks;
 - `relay`: the loop that hands step-by-step searches from region to region;
 - `best_first`, `walks`: greedy and priority search, hill climbing and annealing, on that loop;
 - `router`: all of the above behind one object that takes and returns requests.

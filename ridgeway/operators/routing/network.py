@@ -16,12 +16,15 @@ from ridgeway.functions.numeric import straight_line
 from ridgeway.functions.sql import exprs
 from ridgeway.operators.combine import attach, stack
 from ridgeway.operators.roads import both_directions, dispensable_roads, locate, undirected_roads
-from ridgeway.operators.routing.region import RegionRoads
+from ridgeway.operators.routing.hubs import cut_hubs
+from ridgeway.operators.routing.region import BUSY_ROADS, RegionRoads
 from ridgeway.runtime.parallel import once, parallelism
 from ridgeway.runtime.scratch import snapshot
 
 # Roads per region, each direction counted, and the fewest regions: no map goes to one task whole.
 REGION_ROADS, MIN_REGIONS = 250_000, 3
+# A town with more roads is a hub, and no search task gets more of them than this.
+HUB_ROADS = 50_000
 # A region is cut into bands. Its margins are the bands of other regions that most of its roads lead to.
 BANDS, MAX_MARGINS = 4, 8
 # A region's searches are split over tasks that each get a copy of its roads. For fewer rows of searches than a
@@ -47,12 +50,17 @@ class RoadNetwork:
     - `roads`: in both directions, with both ends' position, region and band, stored by region;
     - `crossings`: the roads between regions;
     - `areas()`: the roads of each region and its margins, stored at the first call;
+    - `hubs()`: the map with its hubs cut into blocks, stored at the first call; None if it has no hub;
     - `least_stretch`: no route is shorter than this times the straight line between its ends;
     - `typical_distance`: the geometric mean of the roads;
     - `n_landmarks`: to how many towns the costs of all others are known.
     """
 
-    def __init__(self, entries: DataFrame, towns: DataFrame, region_roads: int = REGION_ROADS):
+    def __init__(
+        self, entries: DataFrame, towns: DataFrame, region_roads: int = REGION_ROADS, hub_roads: int = HUB_ROADS
+    ):
+        if hub_roads < BUSY_ROADS:
+            raise ValueError(f"a block of a hub must hold at least {BUSY_ROADS} roads")
         roads = snapshot(
             both_directions(undirected_roads(entries, towns)),
             roads="count(*)",
@@ -64,7 +72,7 @@ class RoadNetwork:
         self.n_regions = max(math.ceil(roads.measured["roads"] / region_roads), MIN_REGIONS)
         self._min_task_searches = max(roads.measured["roads"] // self.n_regions // 16, MIN_TASK_SEARCHES)
         self.towns = _assign_regions(towns, roads.rows, self.n_regions)
-        self._marks, self.n_landmarks = None, 0
+        self._marks, self.n_landmarks, self._hub_roads = None, 0, hub_roads
         self._store(locate(roads.rows, self.towns, "dst", "src", details=["region", "band"]))
         roads.discard()
 
@@ -131,10 +139,27 @@ class RoadNetwork:
         salted = attach(searches, demand, ["regions"]).selectExpr("*", "pmod(seed, lanes) AS lane")
         return grouped(salted).cogroup(grouped(_copy_per_lane(needed, n_lanes, n_tasks))).applyInArrow(run, schema)
 
+    def at_hubs(
+        self, waiting: DataFrame, n_waiting: int, task: Callable[[RegionRoads, pa.Table], pa.Table]
+    ) -> DataFrame:
+        """Call `task` on each row of `waiting` once per block of the hub in `town`. It returns rows of the same kind.
+
+        It is given the block's number as `region`, the hub's `degree`, and the roads `skipped` before the block.
+        """
+        hubs, schema = self.hubs(), waiting.schema.toNullable()
+        copies = waiting.drop("region").join(hubs.blocks.withColumnRenamed("area", "region"), "town")
+        return self.in_regions(
+            copies.selectExpr("*", "array(region) AS regions"),
+            n_waiting * hubs.most_blocks,
+            lambda block, rows: task(block, rows).select(schema.names),
+            schema,
+        )
+
     def _store(self, roads: DataFrame) -> None:
         self.roads = snapshot(roads.repartitionById(self.n_regions, F.col("src_region"))).rows
         self.crossings = snapshot(self.roads.where("src_region != dst_region")).rows
         self.areas = once(self._with_margins)
+        self.hubs = once(lambda: cut_hubs(self._as_areas(self.roads), self.n_regions, self._hub_roads))
 
     def _with_margins(self) -> DataFrame:
         """For each region as `area`, the roads within it and its margins, so that a route which weaves along a border
@@ -156,9 +181,12 @@ class RoadNetwork:
         towns = self.towns.selectExpr("town AS src", "x AS src_x", "y AS src_y", "region AS src_region")
         return stack([roads, towns]).selectExpr("*", "src_region AS area")
 
+    def _with_blocks(self) -> DataFrame:
+        return self.hubs().areas.drop("nth") if self.hubs() else self._as_areas(self.roads)
+
     def _rows_for(self, searches: DataFrame, n_searches: int, with_margins: bool) -> DataFrame:
         """The rows of all areas. The last few searches name their regions, so that Parquet skips the others."""
-        rows = (self.areas() if with_margins else self._as_areas(self.roads)).drop("src_band", "dst_band")
+        rows = (self.areas() if with_margins else self._with_blocks()).drop("src_band", "dst_band")
         if n_searches >= min(self.n_regions, FEW_SEARCHES):
             return rows
         named = {region for row in searches.select("regions").collect() for region in row.regions}

@@ -8,6 +8,11 @@ import pyarrow as pa
 from ridgeway.functions.arrow import ArrowColumn, enumerate_runs, positions, sorted_names, to_matrix, to_numpy
 from ridgeway.operators.routing.spelling import spell
 
+# What stands for the region of a hub, whose roads are in blocks of their own.
+AT_HUB = -1
+# A town with more roads is busy: searches take up only a few of its roads at a time.
+BUSY_ROADS = 64
+
 
 class RegionRoads:
     """The roads that leave the towns of a region, ordered by `source` and `target`.
@@ -24,7 +29,7 @@ class RegionRoads:
         self.x, self.y, self.region = details = np.zeros((3, self.size), np.int64)
         for values, name in zip(details, ("x", "y", "region")):
             values[own], values[dst] = to_numpy(rows[f"src_{name}"]), to_numpy(roads[f"dst_{name}"])
-        self.inside = np.bincount(own, minlength=self.size) > 0
+        self.inside = (np.bincount(own, minlength=self.size) > 0) & (self.region != AT_HUB)
         order = np.argsort(src * self.size + dst)
         self.source, self.target, self.distance = src[order], dst[order], to_numpy(roads["distance"])[order]
         self._first_road = np.searchsorted(self.source, np.arange(self.size + 1))
@@ -57,3 +62,16 @@ class RegionRoads:
         """For every road out of any of `towns`: the position of that town in `towns`, and the road."""
         owner, nth = enumerate_runs(self.degree(towns))
         return owner, self._first_road[towns][owner] + nth
+
+    def nth_road(self, towns: np.ndarray, nth: np.ndarray) -> np.ndarray:
+        return self._first_road[towns] + nth
+
+    def exit_to(self, towns: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which of each town's roads, counted from 0, leads to the other town; -1 if none does."""
+        wanted = towns * self.size + others
+        road = np.searchsorted(self._ends, wanted)
+        return np.where(self._ends.take(road, mode="clip") == wanted, road - self._first_road[towns], -1)
+
+    @cached_property
+    def _ends(self) -> np.ndarray:
+        return self.source * self.size + self.target
