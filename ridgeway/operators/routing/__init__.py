@@ -5,9 +5,11 @@ hundreds for best-first search, a thousand for annealing. Instead the map is cut
 Spark brings each search together with the region it is in, a task advances it as far as that region allows,
 and only searches that cross a border are shuffled again. Answers never depend on where the borders lie.
 
-- `network`: the regions and their margins, and the salted cogroup that pairs work with them;
+- `network`: the regions and their margins, and the salted shuffle that pairs work with them;
 - `components`: which towns are connected at all;
 - `cheapest`: cheapest routes, sharing one search among requests with a common end;
+- `hierarchy`, `far_pairs`: shortcuts built level by level, and the cheapest routes of many far pairs over them;
+- `cells`: the state of a task's searches, sized by what they reach;
 - `landmarks`: optional lower bounds that narrow the searches for far pairs;
 - `spelling`: paths as single strings while they are searched;
 - `hubs`: the roads of towns that are too large for one task, cut into blocks;
