@@ -53,8 +53,9 @@ def test_far_pairs_grow_no_trees_and_keep_the_order_of_ties(spark, network, monk
     )
     expected = {ends: plain.cheapest(*ends) for ends in PAIRS if plain.cheapest(*ends)}
     assert sorted(((row.origin, row.goal), row.path) for row in routes) == sorted(expected.items())
+    least_costs = {ends: plain.least_cost(*ends) for ends in expected}
     for rows in (routes, costs):
-        assert {(row.origin, row.goal): row.cost for row in rows} == {ends: plain.least_cost(*ends) for ends in expected}
+        assert {(row.origin, row.goal): row.cost for row in rows} == least_costs
     assert len(network.hierarchy()) == 3 and max(left_to_trees) < len(PAIRS) / 2
 
 
