@@ -124,7 +124,8 @@ class IncrementalJob(ABC):
             ids = snapshot(self._identify(rows).distinct()).rows
             new_ids = snapshot(ids.join(self.read(self._seen, ids), self._id, "left_anti")).rows
             rows = rows.join(new_ids, self._id, "left_semi")
-        return snapshot(rows.distinct(), rows="count(*)")
+        # Shuffling first spares each scan task a hash table of all the rows that it reads.
+        return snapshot(rows.repartition(self._id).distinct(), rows="count(*)")
 
     def _identify(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(f"{self.arrival} AS arrival", self._id)

@@ -1,8 +1,10 @@
 """Validate and answer route requests, and count reported trips, as they arrive. The map is static."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgeway.datasets.road_map import RoadMap
 from ridgeway.functions.sql import exprs
@@ -12,6 +14,7 @@ from ridgeway.operators.requests import ENDS, accepted, refused, strip_names, va
 from ridgeway.operators.routing.cheapest import cheapest_routes
 from ridgeway.operators.routing.components import with_components
 from ridgeway.operators.routing.router import locate_pairs
+from ridgeway.runtime.parallel import parallelism
 from ridgeway.runtime.scratch import snapshot
 from ridgeway.sources.inputs import read_parquet
 from ridgeway.sources.tables import ROUTE_REQUESTS, TOWNS, TRIPS
@@ -20,6 +23,8 @@ from ridgeway.streaming.incremental import IncrementalJob, Output
 REFUSED_REQUESTS = Output("quarantine", f"{ROUTE_REQUESTS.schema}, reason string")
 # A request that arrives more than this long after it was asked is late.
 LATE_AFTER = "INTERVAL '1' HOUR"
+# About the most legs that one task counts.
+TASK_LEGS = 250_000
 
 
 class RequestValidation(IncrementalJob):
@@ -101,12 +106,14 @@ class RoadUsage(IncrementalJob):
 
     def update(self, rows: DataFrame) -> Mapping[Output, DataFrame]:
         trips = rows.selectExpr("trip_id", "trunc(date(started_at), 'week') AS week_start", "visited AS path")
-        legs = priced_legs(trips, self._roads)
-        # A trip is in one batch only, so the distinct trips of successive batches add up.
-        counts = legs.where("distance IS NOT NULL").groupBy(*self.WEEKS.key).agg(
-            *exprs(passages="count(*)", n_trips="count(DISTINCT trip_id)")
-        )
-        off_road = legs.where("distance IS NULL")
+        legs = snapshot(priced_legs(trips, self._roads), driven="count(distance)")
+        tasks, key = max(math.ceil(legs.measured["driven"] / TASK_LEGS), parallelism(self.spark)), self.WEEKS.key
+        # A trip is in one batch and one share of it only, so the distinct trips of shares and batches add up.
+        driven = legs.rows.where("distance IS NOT NULL").selectExpr("*", f"pmod(hash(trip_id), {tasks}) AS share")
+        shares = driven.select("share", "trip_id", *key).repartitionById(tasks, F.col("share")).groupBy("share", *key)
+        parts = shares.agg(*exprs(passages="count(*)", n_trips="count(DISTINCT trip_id)")).repartition(tasks, *key)
+        counts = parts.groupBy(*key).agg(*exprs(passages="sum(passages)", n_trips="sum(n_trips)"))
+        off_road = legs.rows.where("distance IS NULL")
         return {
             self.WEEKS: self.accumulate(self.WEEKS, counts),
             self.QUARANTINE: off_road.selectExpr("trip_id", "leg", "from_town", "to_town", "'no_road' AS reason"),
