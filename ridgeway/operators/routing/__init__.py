@@ -6,6 +6,7 @@ Spark brings each search together with the region it is in, a task advances it a
 and only searches that cross a border are shuffled again. Answers never depend on where the borders lie.
 
 - `network`: the regions and their margins, and the salted shuffle that pairs work with them;
+- `bands`: where the map is cut;
 - `components`: which towns are connected at all;
 - `cheapest`: cheapest routes, sharing one search among requests with a common end;
 - `hierarchy`, `far_pairs`: shortcuts built level by level, and the cheapest routes of many far pairs over them;
