@@ -14,7 +14,7 @@ from ridgeway.operators.requests import ENDS, accepted, refused, strip_names, va
 from ridgeway.operators.routing.cheapest import cheapest_routes
 from ridgeway.operators.routing.components import with_components
 from ridgeway.operators.routing.router import locate_pairs
-from ridgeway.runtime.parallel import parallelism
+from ridgeway.runtime.parallel import parallelism, together
 from ridgeway.runtime.scratch import snapshot
 from ridgeway.sources.inputs import read_parquet
 from ridgeway.sources.tables import ROUTE_REQUESTS, TOWNS, TRIPS
@@ -68,11 +68,10 @@ class RouteAnswers(IncrementalJob):
     def __init__(self, spark: SparkSession, output: str, towns: str, road_lists: str):
         super().__init__(spark, output)
         self._network = RoadMap.at(spark, towns, road_lists).network()
-        self._towns = with_components(self._network)
-        self._network.areas()
+        self._towns, _ = together(spark, lambda: with_components(self._network), self._network.areas)
 
     def update(self, rows: DataFrame) -> Mapping[Output, DataFrame]:
-        validated = validate(strip_names(rows), self._towns)
+        validated = snapshot(validate(strip_names(rows), self._towns)).rows
         demand = accepted(validated).groupBy(*ENDS).agg(*exprs(requests="count(*)", last_asked_at="max(asked_at)"))
         unanswered = demand.join(self.read(self.ANSWERS, demand.select(*ENDS)), list(ENDS), "left_anti")
         pairs = locate_pairs(unanswered, self._towns).rows.where("reachable")

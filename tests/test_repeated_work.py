@@ -1,10 +1,35 @@
 """Routing does each costly step once, however many strategies and outputs need its result."""
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
 from ridgeway.operators.routing import network as regions
 from ridgeway.operators.routing.region import BUSY_ROADS, RegionRoads, pack_region
+from ridgeway.operators.routing.spelling import names_in, spell
+from ridgeway.sources.tables import ROAD_LISTS, ROUTE_REQUESTS, TOWNS
+from ridgeway.streaming import traffic
+from tests.support import assert_rows, write_table
 from tests.test_areas import CHAIN, POINTS
 from tests.test_regions import network_of
 
+ASKED = [("A", "D"), ("D", "B"), ("D", "B"), ("C", "B"), ("A", "Isle"), ("A", "Nowhere")]
+
+
+@pytest.fixture
+def inputs(spark, tmp_path):
+    """The requests, towns and road lists of a road from A to E, and of an island."""
+    towns = [(name, n, 0, None) for n, name in enumerate([*"ABCDE", "Isle"])]
+    road_lists = [(a, {b: 1}, None) for a, b in zip("ABCD", "BCDE")]
+    requests = [(n, 0, *ends, None, None) for n, ends in enumerate(ASKED)]
+    tables = ((ROUTE_REQUESTS, requests), (TOWNS, towns), (ROAD_LISTS, road_lists))
+    return [write_table(table, table.path(tmp_path), rows) for table, rows in tables]
+
+
+def counted(rows, reads):
+    """The same rows, each of which adds one to `reads` whenever it is computed."""
+    return rows.where(F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()(rows.columns[0]))
+
 
 def test_regions_and_areas_are_merged_from_one_packing_of_the_roads(spark, monkeypatch):
     network, packed = network_of(spark, POINTS, CHAIN), spark.sparkContext.accumulator(0)
@@ -22,3 +47,21 @@ def test_roads_are_counted_per_town_only_where_there_may_be_a_hub(spark, monkeyp
     spokes = [("town 000", town, 1) for town in list(POINTS)[-BUSY_ROADS:]]
     assert network_of(spark, POINTS, CHAIN, hub_roads=BUSY_ROADS).hubs() is None
     assert network_of(spark, POINTS, CHAIN + spokes, hub_roads=BUSY_ROADS).hubs() == "counted"
+
+
+def test_a_batch_of_requests_is_validated_once(spark, inputs, tmp_path, monkeypatch):
+    reads, validate = spark.sparkContext.accumulator(0), traffic.validate
+    monkeypatch.setattr(traffic, "validate", lambda *tables: counted(validate(*tables), reads))
+    job = traffic.RouteAnswers(spark, str(tmp_path / "out"), *inputs[1:])
+    job.catch_up(inputs[0])
+    answers = job.read(job.ANSWERS).select("requests", "path", "cost")
+    assert_rows(answers, [(1, "A → B → C → D", 3), (2, "D → C → B", 2), (1, "C → B", 1), (1, None, None)])
+    assert reads.value == len(ASKED)
+
+
+def test_spelled_paths_are_read_back_with_and_without_escapes(spark):
+    # Made-up names: empty ones, and some with the characters that close and escape a name.
+    paths = [[], [""], ["", "é", ""], ["A", "Бор 𝄞"], ["\x00", "a\x01\x02", "\x01\x01"]]
+    spelled = [("".join(spell(pa.array(path, pa.string()))),) for path in paths]
+    rows = spark.createDataFrame([*spelled, (None,)], "path string").selectExpr(names_in("path")).collect()
+    assert [names for (names,) in rows] == [*paths, None]
