@@ -4,9 +4,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ridgeway.jobs.routes import overlay_routes
 from ridgeway.operators.routing import network as regions
 from ridgeway.operators.routing.region import BUSY_ROADS, RegionRoads, pack_region
 from ridgeway.operators.routing.spelling import names_in, spell
+from ridgeway.sources.outputs import JobOutput
 from ridgeway.sources.tables import ROAD_LISTS, ROUTE_REQUESTS, TOWNS
 from ridgeway.streaming import traffic
 from tests.support import assert_rows, write_table
@@ -65,3 +67,14 @@ def test_spelled_paths_are_read_back_with_and_without_escapes(spark):
     spelled = [("".join(spell(pa.array(path, pa.string()))),) for path in paths]
     rows = spark.createDataFrame([*spelled, (None,)], "path string").selectExpr(names_in("path")).collect()
     assert [names for (names,) in rows] == [*paths, None]
+
+
+def test_roads_and_towns_are_marked_from_one_reading_of_the_legs(spark, inputs, tmp_path, monkeypatch):
+    reads, table = spark.sparkContext.accumulator(0), JobOutput.table
+    monkeypatch.setattr(JobOutput, "table", lambda *given: counted(table(*given), reads))
+    out = overlay_routes(spark, *inputs, str(tmp_path / "out"))
+    roads = out.read("roads").select("town_a", "town_b", "routes", "on_route")
+    assert_rows(roads, [("A", "B", 1, True), ("B", "C", 4, True), ("C", "D", 3, True), ("D", "E", 0, False)])
+    passing = {"A": 1, "B": 4, "C": 4, "D": 3, "E": 0, "Isle": 0}
+    assert_rows(out.read("towns").drop("x", "y"), [(town, n, n > 0) for town, n in passing.items()])
+    assert reads.value == out.read("legs").count()
