@@ -4,10 +4,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ridgeway.datasets.road_map import RoadMap
 from ridgeway.jobs.routes import overlay_routes
 from ridgeway.operators.routing import network as regions
+from ridgeway.operators.routing import router
 from ridgeway.operators.routing.region import BUSY_ROADS, RegionRoads, pack_region
 from ridgeway.operators.routing.spelling import names_in, spell
+from ridgeway.operators.routing.walks import Annealing
 from ridgeway.sources.outputs import JobOutput
 from ridgeway.sources.tables import ROAD_LISTS, ROUTE_REQUESTS, TOWNS
 from ridgeway.streaming import traffic
@@ -78,3 +81,11 @@ def test_roads_and_towns_are_marked_from_one_reading_of_the_legs(spark, inputs,
     passing = {"A": 1, "B": 4, "C": 4, "D": 3, "E": 0, "Isle": 0}
     assert_rows(out.read("towns").drop("x", "y"), [(town, n, n > 0) for town, n in passing.items()])
     assert reads.value == out.read("legs").count()
+
+
+def test_annealing_reads_the_requests_once_to_pair_them_and_once_to_place_them(spark, inputs):
+    reads, network = spark.sparkContext.accumulator(0), RoadMap.at(spark, *inputs[1:]).network()
+    routes = router.Router(network, counted(spark.read.parquet(inputs[0]), reads)).annealed(Annealing(steps=0))
+    fallbacks = [(n, "fallback", list(path), len(path) - 1) for n, path in enumerate(["ABCD", "DCB", "DCB", "CB"])]
+    assert_rows(routes, [*fallbacks, (4, "unreachable", None, None)])
+    assert reads.value == 2 * len(ASKED)
