@@ -11,6 +11,7 @@ from ridgeway.operators.routing import router
 from ridgeway.operators.routing.region import BUSY_ROADS, RegionRoads, pack_region
 from ridgeway.operators.routing.spelling import names_in, spell
 from ridgeway.operators.routing.walks import Annealing
+from ridgeway.plans.routes import route_method_gaps
 from ridgeway.sources.outputs import JobOutput
 from ridgeway.sources.tables import ROAD_LISTS, ROUTE_REQUESTS, TOWNS
 from ridgeway.streaming import traffic
@@ -89,3 +90,11 @@ def test_annealing_reads_the_requests_once_to_pair_them_and_once_to_place_them(s
     fallbacks = [(n, "fallback", list(path), len(path) - 1) for n, path in enumerate(["ABCD", "DCB", "DCB", "CB"])]
     assert_rows(routes, [*fallbacks, (4, "unreachable", None, None)])
     assert reads.value == 2 * len(ASKED)
+
+
+def test_compared_strategies_locate_their_pairs_once(spark, inputs, tmp_path, monkeypatch):
+    located, locate = [], router.locate
+    monkeypatch.setattr(router, "locate", lambda *given, **named: located.append(given) or locate(*given, **named))
+    gaps = route_method_gaps(spark, str(tmp_path))
+    assert_rows(gaps, [(method, 4, 4, 4, 8, 8, 1.0) for method in ("greedy", "hill_climb")])
+    assert len(located) == 1
