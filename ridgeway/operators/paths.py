@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ridgeway.functions.sql import exprs, first_match, literal
 from ridgeway.functions.text import NO_ROUTE, route_text
-from ridgeway.operators.combine import attach
+from ridgeway.operators.combine import attach, distinct_by_id, stack
 from ridgeway.operators.roads import both_directions, with_road_distance
 
 _LEGS = "IF(size(path) > 1, arrays_zip(slice(path, 1, size(path) - 1), slice(path, 2, size(path))), NULL)"
@@ -60,12 +60,11 @@ def driven_costs(paths: DataFrame, roads: DataFrame) -> DataFrame:
 
 def expand_frontier(paths: DataFrame, roads: DataFrame, key: str) -> DataFrame:
     """Every way to extend a path that keeps to roads by one road, to a town it has not visited."""
-    # Only the first leg carries the path through the lookup, so the paths are read once.
-    legs = paths.selectExpr(key, "path", f"posexplode_outer({_LEGS}) AS (offset, ends)").selectExpr(
-        key, "offset", "ends.`0` AS from_town", "ends.`1` AS to_town", "IF(offset > 0, NULL, path) AS path"
-    )
-    totals = exprs(path="max(path)", missing="count(offset) - count(distance)", driven="coalesce(sum(distance), 0)")
-    driven = with_road_distance(legs, roads, "from_town", "to_town").groupBy(key).agg(*totals).where("missing = 0")
+    # The paths stay in their partitions while their bare legs go to the roads and the distances come back.
+    paths = distinct_by_id(paths.select(key, "path"), key)
+    legs = priced_legs(paths, roads).repartition(key).selectExpr(key, "distance", "true AS is_leg")
+    totals = exprs(path="max(path)", missing="count(is_leg) - count(distance)", driven="coalesce(sum(distance), 0)")
+    driven = stack([legs, paths]).groupBy(key).agg(*totals).where("missing = 0")
     steps = driven.selectExpr("*", "try_element_at(path, -1) AS src").join(both_directions(roads, ()), "src")
     return steps.where("NOT array_contains(path, dst)").selectExpr(
         key, "dst AS next_town", "distance AS step_distance", "driven + distance AS cost"
