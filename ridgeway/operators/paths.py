@@ -42,12 +42,17 @@ def path_costs(paths: DataFrame, roads: DataFrame) -> DataFrame:
     `cost` is null for a null or empty path and for one with a missing leg.
     """
     others = [name for name in paths.columns if name != "path"]
-    legs = priced_legs(paths.selectExpr("*", "array_size(path) > 0 AS has_towns"), roads, keep_legless=True)
-    return legs.groupBy(*others).agg(
+    # One flag, null for a path without towns, is smaller to shuffle than the legs' numbers.
+    flagged = paths.selectExpr("*", "IF(array_size(path) > 0, size(path) > 1, NULL) AS has_legs")
+    legs = priced_legs(flagged, roads, keep_legless=True)
+    # The lookup scatters a path's legs, so summing them before they meet again would take memory and merge few.
+    gathered = legs.repartition(*others) if others else legs
+    missing = "count_if(has_legs) - count(distance)"
+    return gathered.groupBy(*others).agg(
         *exprs(
-            legs="int(count(leg))",
-            missing_legs="int(count(leg) - count(distance))",
-            cost="IF(max(has_towns) AND count(leg) = count(distance), coalesce(sum(distance), 0), NULL)",
+            legs="int(count_if(has_legs))",
+            missing_legs=f"int({missing})",
+            cost=f"IF(count(has_legs) > 0 AND {missing} = 0, coalesce(sum(distance), 0), NULL)",
         )
     )
 

@@ -1,14 +1,17 @@
 """What the queries on trips shuffle, and what they make of odd rows."""
 
 from datetime import datetime
+from itertools import combinations, product
 
 import pytest
 
+from ridgeway.operators.paths import path_costs
 from ridgeway.plans import trips
 from ridgeway.sources import tables
 from tests.support import assert_rows, configured, write_table
 
 NOW = datetime(2025, 6, 16)
+ROADS = "town_a string, town_b string, distance bigint"
 
 # Made up for these tests: `trip_id`, `request_id` and `visited`.
 ODD_TRIPS = [
@@ -87,3 +90,44 @@ def test_the_ways_to_extend_odd_trips(query_on, any_join):
             (None, "D", 5, 14),
         ],
     )
+
+
+def test_legs_go_to_the_roads_under_one_key_and_return_with_only_a_distance(spark):
+    paths = spark.createDataFrame([(1, ["A", "B", "C"])], "trip_id int, path array<string>")
+    roads = spark.createDataFrame([("A", "B", 3)], ROADS)
+    shuffles = sorted(map(sorted, shuffled_types(path_costs(paths, roads))))
+    assert shuffles == [["boolean", "integer", "long"], ["boolean", "integer", "string"], ["long", "string"]]
+
+
+def test_the_costs_of_odd_trips(query_on, any_join):
+    assert_rows(
+        query_on(trips.path_cost, ODD_TRIPS),
+        [
+            (1, 2, 0, 7),
+            (2, 0, 0, None),
+            (3, 0, 0, None),
+            (4, 0, 0, 0),
+            (5, 1, 1, None),
+            (6, 2, 2, None),
+            (7, 0, 0, 0),
+            (8, 0, 0, 0),
+            (9, 2, 1, None),
+            (10, 3, 0, 15),
+            (11, 2, 0, 7),
+            (None, 1, 0, 9),
+        ],
+    )
+
+
+def test_names_that_run_together_alike_are_different_roads(spark):
+    names = sorted(["", "1", ":", ":1", "A", "A:", "A:1", "AB", "ABC", "B", "BC", "C", "É", "ÉC"])
+    distances = {ends: n for n, ends in enumerate(combinations(names, 2), 1) if n % 5}
+    roads = spark.createDataFrame([(*ends, n) for ends, n in distances.items()], ROADS)
+    drives = list(enumerate(map(list, product(names, repeat=2))))
+    costs = path_costs(spark.createDataFrame(drives, ["trip_id", "path"]), roads)
+    assert_rows(costs.select("trip_id", "cost"), [(n, distances.get(tuple(sorted(path)))) for n, path in drives])
+
+
+def test_a_single_path_needs_no_id(spark):
+    path = spark.createDataFrame([(["A", "B", "A"],)], ["path"])
+    assert_rows(path_costs(path, spark.createDataFrame([("A", "B", 3)], ROADS)), [(2, 0, 6)])
