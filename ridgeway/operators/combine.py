Judge a trip's ends before looking up its roads in trip_audit

Symptom: trip_audit wrote 218 MB of shuffle and read 221 MB for 29 MB of input (205 and 207 MB before the last change to path costs).
Fix: Join the requests first and look up only trips without a fault so far. Legs carry numbers instead of the ends' names, and trips that send no legs are spread over the tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 301 -> 342 s, shuffle 2.36 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 289 -> 126 MB; at 6 GB of input CPU 933 -> 821 s, shuffle 15.15 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 340 -> 218 MB; with hot keys, at 1 GB of input CPU 334 -> 324 s, shuffle 2.36 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 289 -> 126 MB.

@@ -34,12 +34,13 @@ def attach_salted(rows: DataFrame, per_group: DataFrame, by: Sequence[str], spre
 
 
 def distinct_by_id(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct rows, partitioned by `key` alone. The different rows that share a `key` must be few.
+    """The distinct rows, partitioned by `key` alone. `_variant` numbers those that share a `key`; they must be few.
 
     Grouping by `key` then needs no further shuffle. Spark folds a `distinct` that ends `rows` into this one.
     """
     others = ", ".join(quoted(name) for name in rows.columns if name != key)
-    return rows.groupBy(key).agg(*exprs(_rows=f"collect_set(struct({others}))")).selectExpr(key, "inline(_rows)")
+    gathered = rows.groupBy(key).agg(*exprs(_rows=f"sort_array(collect_set(struct({others})))"))
+    return gathered.selectExpr(key, "posexplode(_rows) AS (_variant, _row)").select(key, "_row.*", "_variant")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -78,26 +78,32 @@ def expand_frontier(paths: DataFrame, roads: DataFrame, key: str) -> DataFrame:
 
 def audit_answers(paths: DataFrame, requests: DataFrame, roads: DataFrame, key: str) -> DataFrame:
     """Check whether each path answers the request that its `request_id` names; the first fault is its verdict."""
-    described = paths.selectExpr(
-        "*",
-        *_ends("first_town", "last_town"),
-        "coalesce(array_size(path), 0) AS n_towns",
-        "array_size(array_distinct(path)) AS n_distinct",
-    )
-    verdict = first_match(
+    fault = first_match(
         {
-            "no_request": "is_asked IS NULL",
+            "no_request": "request_variant IS NULL",
             "empty": "n_towns = 0",
             "wrong_start": "(first_town = origin) IS NOT TRUE",
             "wrong_end": "(last_town = goal) IS NOT TRUE",
-            "missing_road": "missing_legs > 0",
-            "repeated_town": "n_distinct < n_towns",
-        },
-        otherwise="ok",
+        }
+    )
+    on_the_way = first_match({"missing_road": "missing_legs > 0", "repeated_town": "has_repeats"}, otherwise="ok")
+    others = [name for name in paths.columns if name != "path"]
+    # Where different rows share an id, a number keeps them apart, so that no leg has to carry their ends' names.
+    answers = _describe(distinct_by_id(paths, key)).selectExpr(
+        *others,
+        f"dense_rank() OVER (PARTITION BY {key} ORDER BY first_town, last_town, n_towns, n_distinct) AS path_variant",
+        "IF(request_id IS NULL, NULL, path) AS path",
+    )
+    asked = distinct_by_id(requests.select("request_id", "origin", "goal"), "request_id")
+    matched = attach(answers, asked.withColumnRenamed("_variant", "request_variant"), ["request_id"])
+    # Only the paths without a fault so far are looked up in the roads.
+    screened = _describe(matched).selectExpr(
+        *(*others, "path_variant", "request_variant"),
+        "n_distinct < n_towns AS has_repeats",
+        f"{fault} AS _fault",
+        "IF(_fault IS NULL, path, NULL) AS path",
     )
-    asked = requests.selectExpr("request_id", "origin", "goal", "true AS is_asked")
-    matched = attach(path_costs(described, roads), asked, ["request_id"])
-    return matched.selectExpr(key, "request_id", f"{verdict} AS verdict")
+    return path_costs(screened, roads).selectExpr(key, "request_id", f"coalesce(_fault, {on_the_way}) AS verdict")
 
 
 def format_paths(paths: DataFrame) -> DataFrame:
@@ -109,5 +115,14 @@ def format_paths(paths: DataFrame) -> DataFrame:
     )
 
 
+def _describe(paths: DataFrame) -> DataFrame:
+    return paths.selectExpr(
+        "*",
+        *_ends("first_town", "last_town"),
+        "coalesce(array_size(path), 0) AS n_towns",
+        "array_size(array_distinct(path)) AS n_distinct",
+    )
+
+
 def _ends(first: str, last: str) -> list[str]:
     return [f"get(path, 0) AS {first}", f"try_element_at(path, -1) AS {last}"]

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ridgeway.functions.numeric import exact_product, exact_squared_distance, straight_line
-from ridgeway.functions.sql import exprs, first_match
+from ridgeway.functions.sql import exprs, first_match, quoted
 from ridgeway.operators.combine import attach, stack
 from ridgeway.operators.ordering import in_order
 
@@ -81,7 +81,9 @@ def both_directions(roads: DataFrame, details: Sequence[str] = ("x", "y")) -> Da
 def with_road_distance(pairs: DataFrame, roads: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Add `town_a`, `town_b` and the `distance` of the road between two names; null if there is none."""
     town_a, town_b = f"least({one_end}, {other_end})", f"greatest({one_end}, {other_end})"
-    keyed = pairs.selectExpr("*", f"{_road_key(town_a, town_b)} AS _road")
+    # Rows without any name would all meet in one task. A hash spreads them and, having no colon, is no road's key.
+    ids = ", ".join(quoted(name) for name, kind in pairs.dtypes if kind in ("int", "bigint", "string"))
+    keyed = pairs.selectExpr("*", f"coalesce({_road_key(town_a, town_b)}, string(hash({ids}))) AS _road")
     distances = roads.selectExpr("distance", f"{_road_key('town_a', 'town_b')} AS _road")
     found = attach(keyed, distances, ["_road"])
     return found.selectExpr(f"{town_a} AS town_a", f"{town_b} AS town_b", "* EXCEPT (_road)")

@@ -5,7 +5,7 @@ from itertools import combinations, product
 
 import pytest
 
-from ridgeway.operators.paths import path_costs
+from ridgeway.operators.paths import path_costs, priced_legs
 from ridgeway.plans import trips
 from ridgeway.sources import tables
 from tests.support import assert_rows, configured, write_table
@@ -54,8 +54,8 @@ def query_on(spark, tmp_path):
     return run
 
 
-def shuffled_types(rows):
-    """The column types of every shuffle that `rows` takes when nothing is small enough to broadcast."""
+def shuffles_of(rows):
+    """The plan nodes of the shuffles that `rows` takes when nothing is small enough to broadcast."""
 
     def below(node):
         kind = node.getClass().getSimpleName()
@@ -63,8 +63,7 @@ def shuffled_types(rows):
             return below(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
-        types = [field.dataType().typeName() for field in node.schema().fields()]
-        own = [types] if kind == "ShuffleExchangeExec" else []
+        own = [node] if kind == "ShuffleExchangeExec" else []
         return sum((below(node.children().apply(n)) for n in range(node.children().size())), own)
 
     with configured(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -72,6 +71,10 @@ def shuffled_types(rows):
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def shuffled_types(rows):
+    return [[field.dataType().typeName() for field in node.schema().fields()] for node in shuffles_of(rows)]
+
+
 def test_whole_paths_are_shuffled_only_to_drop_copies_and_to_meet_their_neighbours(query_on):
     shuffles = shuffled_types(query_on(trips.expand_frontier, ODD_TRIPS))
     assert sum("array" in types or "binary" in types for types in shuffles) == 2
@@ -131,3 +134,54 @@ def test_names_that_run_together_alike_are_different_roads(spark):
 def test_a_single_path_needs_no_id(spark):
     path = spark.createDataFrame([(["A", "B", "A"],)], ["path"])
     assert_rows(path_costs(path, spark.createDataFrame([("A", "B", 3)], ROADS)), [(2, 0, 6)])
+
+
+def test_only_trips_with_the_right_ends_send_their_legs_and_those_carry_no_names_of_ends(query_on):
+    reported = [(1, 7, list("AB" * 50 + "C")), (2, 7, list("AB" * 500)), (3, None, list("AC" * 500))]
+    shuffles = shuffles_of(query_on(trips.trip_audit, reported))
+    sizes = [(node.metrics().apply("shuffleRecordsWritten").value(), node.schema().fieldNames()) for node in shuffles]
+    assert [(n_rows, "first_town" in names) for n_rows, names in sizes if n_rows > 10] == [(102, False)] * 2
+
+
+def test_paths_without_legs_are_spread_over_the_tasks_of_the_lookup(spark):
+    paths = spark.range(4000).selectExpr("id", "CAST(NULL AS array<string>) AS path")
+    legs = priced_legs(paths, spark.createDataFrame([("A", "B", 3)], ROADS), keep_legless=True)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        tasks = legs.selectExpr("spark_partition_id() AS task", "distance").groupBy("task", "distance").count()
+        assert {(row.distance, row["count"] < 1000) for row in tasks.collect()} == {(None, True)}
+
+
+def test_the_verdicts_on_odd_trips(query_on, any_join):
+    assert_rows(
+        query_on(trips.trip_audit, ODD_TRIPS),
+        [
+            (1, 7, "ok"),
+            (2, 7, "empty"),
+            (3, 7, "empty"),
+            (4, 7, "wrong_start"),
+            (5, 7, "wrong_start"),
+            (6, 7, "missing_road"),
+            (7, None, "no_request"),
+            (8, 99, "no_request"),
+            (9, 7, "missing_road"),
+            (10, 7, "repeated_town"),
+            (11, 7, "wrong_end"),
+            (11, 7, "wrong_start"),
+            (None, 7, "ok"),
+        ],
+    )
+
+
+def test_different_rows_under_one_id_keep_their_own_verdicts(query_on, any_join):
+    asked = [(7, "A", "C"), (7, "A ", "C"), (8, "B", "C"), (8, None, "C"), (None, "A", "C")]
+    drives = [(1, 7, "AC"), (1, 7, "ABC"), (1, 7, "ABDC"), (2, 7, "ABC"), (2, 7, "ADC"), (3, 8, "AC"), (4, None, "AC")]
+    assert_rows(
+        query_on(trips.trip_audit, [(*ids, list(towns)) for *ids, towns in drives], asked),
+        [
+            *[(1, 7, "ok")] * 2,
+            (1, 7, "missing_road"),
+            (2, 7, "missing_road"),
+            *[(3, 8, "wrong_start")] * 2,
+            (4, None, "no_request"),
+        ],
+    )

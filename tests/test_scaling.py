@@ -6,7 +6,7 @@ import time
 import pytest
 
 from ridgeway.operators import roc
-from ridgeway.operators.paths import path_costs
+from ridgeway.operators.paths import audit_answers, path_costs
 from ridgeway.operators.requests import validate
 from ridgeway.operators.residuals import residual_statistics
 from ridgeway.operators.scoring import predict_linear
@@ -59,7 +59,13 @@ def cost_paths(rows, keys):
     return path_costs(paths, roads.withColumnRenamed("count", "distance"))
 
 
-@pytest.mark.parametrize("lookup", [score_by_group, validate_requests, cost_paths])
+def audit_paths(rows, keys):
+    paths = rows.selectExpr("xxhash64(id) AS trip_id", "key AS request_id", "array('a', string(id), 'z') AS path")
+    requests = keys.selectExpr("key AS request_id", "'a' AS origin", "'z' AS goal")
+    return audit_answers(paths, requests, keys.selectExpr("key AS town_a", "'z' AS town_b", "1 AS distance"), "trip_id")
+
+
+@pytest.mark.parametrize("lookup", [score_by_group, validate_requests, cost_paths, audit_paths])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, lookup):
     rows = spark.range(90_000, numPartitions=8).selectExpr("id", "string(IF(id % 3 = 0, 0, id % 9001)) AS key")
     with configured(spark, AS_IF_HUGE):
